@@ -20,12 +20,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
     """Write a whole table, in place of any earlier attempt, and mark it as finished."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**options)
         .partitionBy(list(partition_by))
         .parquet(path)
     )
