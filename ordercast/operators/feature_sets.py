@@ -82,8 +82,8 @@ def with_product_facts(
     return products.join(reviews, ["cutoff", "sku_id"], "left").join(catalogue, "sku_id", "left")
 
 
-def with_defaults(joined: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Fill what the joins left open, and put keys, features and any label in their order.
+def with_defaults(joined: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Fill what the joins left open; select the keys, the features and the columns to ``keep``.
 
     A catalogue entry counts only if it agrees with the category and brand that were logged.
     """
@@ -93,7 +93,7 @@ def with_defaults(joined: DataFrame, spec: FeatureSpec) -> DataFrame:
         "user_lv_cd": f"coalesce(user_lv_cd, {spec.level_without_profile})",
         **{name: f"if({listed}, {name}, {UNKNOWN})" for name in ATTRIBUTE_COLUMNS},
     }
-    names = ["cutoff", *PAIR, *spec.features, *({"label"} & set(joined.columns))]
+    names = ["cutoff", *PAIR, *spec.features, *keep]
     zero_by_default = [*ratio_columns("user"), *ratio_columns("product"), *REVIEW_COLUMNS]
     return joined.fillna(0, zero_by_default).selectExpr(
         *[f"{values.get(name, name)} AS {name}" for name in names]
@@ -129,4 +129,4 @@ def _with_context(
     for table, key in ((users, "user_id"), (products, "sku_id")):
         rows = lookup(rows, table, ["cutoff", key], weight="source_rows", spread_by=PAIR)
         rows = rows.drop("source_rows")
-    return with_defaults(rows, spec)
+    return with_defaults(rows, spec, keep=["label"] if "label" in rows.columns else [])
