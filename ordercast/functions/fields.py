@@ -19,6 +19,11 @@ PATTERNS = {
 }
 
 
+def field_texts(line: Column, count: int) -> list[Column]:
+    """The ``count`` comma-separated fields of a line, cut from its bytes without building an array."""
+    return [F.substring_index(F.substring_index(line, ",", n), ",", -1) for n in range(1, count + 1)]
+
+
 def without_fraction(text: Column) -> Column:
     """``7.0`` and ``7.9`` as ``7``. Unlike a cast through a float, this loses no digit of an id."""
     return F.substring_index(text, ".", 1)
@@ -51,8 +56,9 @@ class Field:
 
     def value(self, text: Column) -> Column:
         """The typed value; null for empty text and for days that do not exist."""
-        plain = without_fraction(text) if self.is_whole_number else F.nullif(text, F.lit(""))
-        return plain.try_cast(self.sql_type)
+        value = (without_fraction(text) if self.is_whole_number else text).try_cast(self.sql_type)
+        # A failing cast costs an exception, so the common empty fields must not get that far.
+        return F.when(text != "", value) if self.optional else value
 
     def is_readable(self, text: Column) -> Column:
         """Whether the text has the right form and, for a time, names a real one."""

@@ -12,14 +12,14 @@ ones can compete. The work grows with the history, not with users times products
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.operators.joins import broadcast_if_small
+from ordercast.operators.joins import LookupTable, broadcast_if_small
 from ordercast.operators.ordering import with_position
 from ordercast.schemas import PAIR
 
 # Popularity weighs as much as this many products of the user's own history.
 POPULARITY_WEIGHT = 2.0
 
-# The model takes a step that fewer of a product's users made than this for chance, not for taste.
+# The model puts a step that is rarer than this among a product's users down to chance, not taste.
 MIN_STEP_SHARE = 0.02
 
 
@@ -28,21 +28,15 @@ def recommend_unseen(history: DataFrame, catalogue: DataFrame, per_user: int) ->
 
     Only actions on products of the ``catalogue`` count.
     """
-    firsts = (
-        history.groupBy(*PAIR)
-        .agg(F.min("action_time").alias("first"), F.lit(1).alias("size"))
-        .join(catalogue, "sku_id", "left_semi")
-    )
-    touched = with_position(firsts, "position", ["user_id"], ["first", "sku_id"], group_sums=["size"])
-    touched = touched.select(*PAIR, "position", F.col("group_size").alias("history_size"))
-    popularity = broadcast_if_small(_popularity(touched))
-
-    linked = touched.join(broadcast_if_small(_links(touched, popularity)), "sku_id").select(
+    touched = _in_order_of_discovery(history, catalogue)
+    products = LookupTable(_popularity(touched), ["sku_id"], weight="users")
+    linked = touched.join(broadcast_if_small(_links(touched, products)), "sku_id").select(
         "user_id", F.col("target").alias("sku_id"), "history_size", "popularity", "step_share"
     )
+    popular = _most_popular(touched, products.rows, per_user)
     pull = F.col("step_share") + POPULARITY_WEIGHT * F.col("popularity")
     rated = (
-        linked.unionByName(_most_popular(touched, popularity, per_user), allowMissingColumns=True)
+        linked.unionByName(popular, allowMissingColumns=True)
         .unionByName(touched.selectExpr(*PAIR, "true AS seen"), allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
@@ -59,6 +53,18 @@ def recommend_unseen(history: DataFrame, catalogue: DataFrame, per_user: int) ->
     return ranked.where(F.col("user_rank") <= per_user)
 
 
+def _in_order_of_discovery(history: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each user's distinct products, with their ``position`` by first touch and their number."""
+    firsts = (
+        history.groupBy(*PAIR)
+        .agg(F.min("action_time").alias("first_touch"), F.lit(1).alias("size"))
+        .join(catalogue, "sku_id", "left_semi")
+    )
+    order = ["first_touch", "sku_id"]
+    numbered = with_position(firsts, "position", ["user_id"], order, group_sums=["size"])
+    return numbered.select(*PAIR, "position", F.col("group_size").alias("history_size"))
+
+
 def _popularity(touched: DataFrame) -> DataFrame:
     """Each product's users, its share of all touches and its rank by that share."""
     users = touched.groupBy("sku_id").agg(F.count("*").alias("users"))
@@ -66,35 +72,39 @@ def _popularity(touched: DataFrame) -> DataFrame:
     return ranked.selectExpr("sku_id", "users", "rank", "users / group_users AS popularity")
 
 
-def _links(touched: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Where the walk goes from each product, with the popularity of the target.
+def _links(touched: DataFrame, products: LookupTable) -> DataFrame:
+    """Where the walk goes from each product, with the popularity of the ``target``.
 
     A user steps from a product at most twice, so its shares add up to at most 1 and no more than
     ``1 / MIN_STEP_SHARE`` of them can be links.
     """
     following = touched.selectExpr("user_id", "position - 1 AS position", "sku_id AS next_id")
-    targets = popularity.selectExpr("sku_id AS target", "popularity")
-    return (
+    steps = (
         touched.join(following, ["user_id", "position"])
         .selectExpr("stack(2, sku_id, next_id, next_id, sku_id) AS (sku_id, target)")
         .groupBy("sku_id", "target")
         .agg(F.count("*").alias("steps"))
-        .join(popularity.select("sku_id", "users"), "sku_id")
-        .selectExpr("sku_id", "target", "steps / (2 * users) AS step_share")
+    )
+    by_target = (
+        products.attach(steps, spread_by=["target"])
+        .selectExpr("sku_id AS source", "target AS sku_id", "steps / (2 * users) AS step_share")
         .where(F.col("step_share") >= MIN_STEP_SHARE)
-        .join(targets, "target")
+    )
+    return products.attach(by_target, spread_by=["source"]).selectExpr(
+        "source AS sku_id", "sku_id AS target", "step_share", "popularity"
     )
 
 
-def _most_popular(touched: DataFrame, popularity: DataFrame, per_user: int) -> DataFrame:
+def _most_popular(touched: DataFrame, products: DataFrame, per_user: int) -> DataFrame:
     """For each user, enough of the most popular products that ``per_user`` of them are unseen.
 
     Every touched product pays for one more rank, so a long history is not unrolled in one task.
+    All users ask for the first ranks, and ever fewer for the later ones.
     """
     last_rank = F.col("position") + per_user
     ranks = F.sequence(F.when(F.col("position") == 1, 1).otherwise(last_rank), last_rank)
-    return (
-        touched.select("user_id", "history_size", F.explode(ranks).alias("rank"))
-        .join(popularity, "rank")
-        .select(*PAIR, "history_size", "popularity")
-    )
+    wanted = touched.select("user_id", "history_size", F.explode(ranks).alias("rank"))
+    demand = 1 / F.greatest(F.col("rank") - per_user, F.lit(1))
+    by_rank = LookupTable(products.withColumn("demand", demand), ["rank"], weight="demand")
+    found = by_rank.attach(wanted, spread_by=["user_id"], how="inner")
+    return found.select(*PAIR, "history_size", "popularity")

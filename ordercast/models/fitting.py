@@ -1,19 +1,14 @@
 """Small helpers shared by the models."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Result = TypeVar("Result")
-
 
 def assembler(inputs: Sequence[str]) -> VectorAssembler:
     """Packs the inputs, in order and unscaled, into a ``features`` vector."""
@@ -31,13 +26,6 @@ def order_probability() -> Column:
     return vector_to_array("probability")[1]
 
 
-def side_by_side(spark: SparkSession, *fits: Callable[[], Result]) -> list[Result]:
-    """Run independent fits at once. Each is a long chain of short jobs that leaves cores idle."""
-    with ThreadPoolExecutor(len(fits)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        return [future.result() for future in running]
-
-
 def model_report(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of figures that describe a fitted model, such as its loss after each round."""
     fields = StructType.fromDDL(schema)

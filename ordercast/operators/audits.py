@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.measures import is_type, sums
-from ordercast.operators.joins import lookup
-from ordercast.schemas import ACTION_TYPES, CANDIDATE, columns_of
+from ordercast.operators.joins import LookupTable
+from ordercast.schemas import ACTION_TYPES, CANDIDATE, PAIR, columns_of
 from ordercast.session import materialize
 from ordercast.sources.tables import Shop
 
@@ -54,19 +54,21 @@ def _actions_with_facts(shop: Shop) -> DataFrame:
         )
     )
     profiles = shop.users.selectExpr("user_id", "user_reg_tm", "true AS has_profile")
-    users = days.groupBy("user_id").agg(F.count("*").alias("user_rows")).join(profiles, "user_id", "left")
+    users = days.groupBy("user_id").count().join(profiles, "user_id", "left")
     listed = shop.products.selectExpr("sku_id", "cate AS listed_cate", "brand AS listed_brand")
     products = (
         days.groupBy("sku_id")
         .agg(
-            F.count("*").alias("product_rows"),
+            F.count("*").alias("count"),
             F.expr("min(cate) < max(cate) OR min(brand) < max(brand) AS has_several_codes"),
         )
         .join(listed, "sku_id", "left")
         .join(shop.reviews.selectExpr("sku_id", "true AS has_reviews").distinct(), "sku_id", "left")
     )
-    days = lookup(days, users, ["user_id"], weight="user_rows", spread_by=["sku_id", "day"])
-    return lookup(days, products, ["sku_id"], weight="product_rows", spread_by=["user_id", "day"])
+    for facts, key in ((users, "user_id"), (products, "sku_id")):
+        table = LookupTable(facts, [key], weight="count")
+        days = table.attach(days, spread_by=[*PAIR, "day"]).drop("count")
+    return days
 
 
 def audit_duplicates(actions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.measures import is_type
-from ordercast.operators.joins import broadcast_if_small, lookup
+from ordercast.operators.joins import LookupTable, broadcast_if_small
 from ordercast.schemas import CART_ADD, ORDER, PAIR
 from ordercast.session import materialize
 
@@ -32,12 +32,13 @@ def mine_rules(actions: DataFrame, min_support: int, one_basket_in: int) -> Data
     basket_count = baskets.select("user_id").distinct().count()
 
     pairs_held = _pairs_held(_frequent_items(baskets, min_support), min_support)
-    pairs = materialize(_frequent(pairs_held, ["a", "b"], min_support))
-    held = lookup(pairs_held, pairs, ["a", "b"], weight="support", spread_by=["user_id"], how="inner")
-    triples_held = _extend(materialize(held.drop("support")), ["user_id", "a"], "b", "c")
+    pairs = LookupTable(_frequent(pairs_held, ["a", "b"], min_support), ["a", "b"], weight="support")
+    frequent_held = pairs.attach(pairs_held, spread_by=["user_id"], how="left_semi")
+    triples_held = _extend(materialize(frequent_held), ["user_id", "a"], "b", "c")
     triples = _frequent(triples_held, ["a", "b", "c"], min_support)
 
-    support, confidence = F.col("support"), F.col("support") / F.col("antecedent_support")
+    support = F.col("rule_support")
+    confidence = support / F.col("antecedent_support")
     return (
         _rules_of(pairs, triples)
         .where(support * one_basket_in >= F.col("antecedent_support"))
@@ -58,8 +59,8 @@ def _frequent(held: DataFrame, items: list[str], min_support: int) -> DataFrame:
 
 def _frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
     """``user_id`` and item ``a`` for the products that are in enough baskets."""
-    supports = _frequent(baskets, ["sku_id"], min_support)
-    kept = lookup(baskets, supports, ["sku_id"], weight="support", spread_by=["user_id"], how="inner")
+    products = LookupTable(_frequent(baskets, ["sku_id"], min_support), ["sku_id"], weight="support")
+    kept = products.attach(baskets, spread_by=["user_id"], how="inner")
     return materialize(kept.select("user_id", F.struct("support", "sku_id").alias("a")))
 
 
@@ -93,17 +94,15 @@ def _pairs_held(items: DataFrame, min_support: int) -> DataFrame:
     return proposed.unionByName(probed.select("user_id", "a", "b").distinct())
 
 
-def _rules_of(pairs: DataFrame, triples: DataFrame) -> DataFrame:
+def _rules_of(pairs: LookupTable, triples: DataFrame) -> DataFrame:
     """Every way to single out one item of a frequent set as the consequent."""
-    from_pairs = pairs.selectExpr("support", "stack(2, a, b, b, a) AS (a, consequent)").selectExpr(
-        "array(a.sku_id) AS antecedent", "a.support AS antecedent_support", "consequent", "support"
+    of_rule = "support AS rule_support"
+    from_one = pairs.rows.selectExpr(of_rule, "stack(2, a, b, b, a) AS (a, consequent)").withColumns(
+        {"antecedent": F.array("a.sku_id"), "antecedent_support": F.col("a.support")}
     )
-    turned = triples.selectExpr("support", "stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, consequent)")
-    from_triples = lookup(
-        turned,
-        pairs.withColumnRenamed("support", "antecedent_support"),
-        ["a", "b"],
-        weight="antecedent_support",
-        spread_by=["consequent"],
-    ).withColumn("antecedent", F.array("a.sku_id", "b.sku_id"))
-    return from_pairs.unionByName(from_triples.drop("a", "b"))
+    turned = triples.selectExpr(of_rule, "stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, consequent)")
+    from_two = pairs.attach(turned, spread_by=["consequent"]).withColumns(
+        {"antecedent": F.array("a.sku_id", "b.sku_id"), "antecedent_support": F.col("support")}
+    )
+    columns = ["antecedent", "antecedent_support", "consequent", "rule_support"]
+    return from_one.select(*columns).union(from_two.select(*columns))

@@ -5,7 +5,7 @@ All functions accept the raw log or the daily counts that ``daily_counts`` makes
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordercast.config import HISTORY_START, WINDOWS
 from ordercast.functions.measures import sums
 from ordercast.operators.periods import action_day, around_cutoffs, during
-from ordercast.schemas import ACTION_TYPES, CANDIDATE, COUNT_COLUMNS
+from ordercast.schemas import ACTION_TYPES, CANDIDATE, COUNT_COLUMNS, PAIR
 
 
 def with_indicators(actions: DataFrame) -> DataFrame:
@@ -42,10 +42,15 @@ def window_counts(
     """The six counts over every trailing window, per cutoff and candidate.
 
     Any action in the widest window makes a row. The windows are nested, so one aggregation over
-    the widest fills them all. Works on streams too.
+    the widest fills them all. With a single cutoff it works on streams too.
     """
     if not windows or min(windows) < 1 or len(set(windows)) < len(windows):
         raise ValueError(f"windows must be distinct, positive numbers of days, not {windows}")
+    start, end = min(cutoffs) - timedelta(max(windows)), max(cutoffs)
+    if len(cutoffs) * max(windows) > (end - start).days:
+        # Overlapping cutoffs share actions. Days are counted and gathered by pair first, so that
+        # the rows are repeated and widened only after the last shuffle.
+        actions = daily_counts(during(actions, start, end)).repartition(*PAIR)
     return count_by_age(around_cutoffs(actions, cutoffs, before=max(windows)), windows)
 
 

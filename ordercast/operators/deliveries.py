@@ -1,4 +1,4 @@
-"""Reports on delivered action lines: how clean they are and what they change."""
+"""Reports on delivered lines: how clean they are and what they change."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -14,7 +14,7 @@ from ordercast.operators.joins import broadcast_if_small
 from ordercast.operators.periods import around_cutoffs, cutoff_rows, during
 from ordercast.schemas import CANDIDATE, COUNT_COLUMNS, ORDER, PAIR
 from ordercast.session import materialize
-from ordercast.sources.feeds import ACTION_FEED
+from ordercast.sources.feeds import ACTION_FEED, Feed
 
 REASON_COLUMNS = {
     "blank": "blank_lines",
@@ -26,6 +26,16 @@ REASON_COLUMNS = {
 IMPACTS = ["new_candidates", "recounted_candidates", "flipped_labels", "late_history_actions"]
 
 
+def count_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file and verdict, which is ``accepted`` or a reason for rejection: its lines."""
+    verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
+    return (
+        feed.classify(lines)
+        .groupBy("file_name", verdict)
+        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+    )
+
+
 def validate_action_files(lines: DataFrame) -> DataFrame:
     """Per file: its lines by class, and how many accepted ones are misfiled or repeated.
 
@@ -80,7 +90,8 @@ def _changed_pairs(
     before, after = max(spec.windows), spec.horizon_days
     in_reach = during(actions, min(cutoffs) - timedelta(before), max(cutoffs) + timedelta(after))
     touched = broadcast_if_small(late_days.select(*PAIR).distinct())
-    logged_days = daily_counts(in_reach.join(touched, PAIR, "left_semi"))
+    # Spark moves a broadcast join below the aggregation; a shuffled one sees counts, not actions.
+    logged_days = daily_counts(in_reach).join(touched, PAIR, "left_semi")
     both = logged_days.unionByName(late_days, allowMissingColumns=True).withColumns(
         {"late": F.col("late_actions").isNotNull(), "counted": F.greatest(*COUNT_COLUMNS) > 0}
     )

@@ -7,13 +7,14 @@ instead of five, and any number of cutoffs is built from the same scans.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.config import FeatureSpec
 from ordercast.operators.counts import window_counts
-from ordercast.operators.joins import lookup
+from ordercast.operators.joins import LookupTable
 from ordercast.operators.labels import with_labels
 from ordercast.operators.profiles import user_features
 from ordercast.operators.ratios import history_totals, with_ratios
@@ -28,6 +29,7 @@ from ordercast.schemas import (
     ratio_columns,
     window_columns,
 )
+from ordercast.session import side_by_side
 from ordercast.sources.tables import Shop
 
 
@@ -107,26 +109,29 @@ def _candidate_counts(
     return window_counts(actions, cutoffs, spec.windows)
 
 
-def _active_ratios(shop: Shop, entity: str, cutoffs: Sequence[date], spec: FeatureSpec) -> DataFrame:
-    """Ratios of exactly the users or products that have a candidate at each cutoff."""
-    days = max(spec.windows)
-    first_day = min(cutoffs) - timedelta(days)
-    totals = history_totals(shop.actions, entity, cutoffs, spec.history_start, listed_from=first_day)
-    return (
+def _entity_table(
+    shop: Shop, entity: str, cutoffs: Sequence[date], spec: FeatureSpec
+) -> LookupTable:
+    """All that is known about the users, or the products, that have a candidate at each cutoff."""
+    keys, days = ["cutoff", ENTITY_KEYS[entity]], max(spec.windows)
+    since = min(cutoffs) - timedelta(days)
+    totals = history_totals(shop.actions, entity, cutoffs, spec.history_start, listed_from=since)
+    active = (
         with_ratios(totals, entity)
         .where(F.datediff("cutoff", "last_day") <= days)
-        .select("cutoff", ENTITY_KEYS[entity], *ratio_columns(entity), "source_rows")
+        .select(*keys, *ratio_columns(entity), "source_rows")
     )
+    if entity == "user":
+        described = active.join(user_features(shop.users), "user_id", "left")
+    else:
+        described = with_product_facts(active, shop, cutoffs, spec)
+    return LookupTable(described, keys, weight="source_rows")
 
 
 def _with_context(
     rows: DataFrame, shop: Shop, cutoffs: Sequence[date], spec: FeatureSpec
 ) -> DataFrame:
-    users = _active_ratios(shop, "user", cutoffs, spec)
-    users = users.join(user_features(shop.users), "user_id", "left")
-    products = _active_ratios(shop, "product", cutoffs, spec)
-    products = with_product_facts(products, shop, cutoffs, spec)
-    for table, key in ((users, "user_id"), (products, "sku_id")):
-        rows = lookup(rows, table, ["cutoff", key], weight="source_rows", spread_by=PAIR)
-        rows = rows.drop("source_rows")
+    steps = [partial(_entity_table, shop, entity, cutoffs, spec) for entity in ENTITY_KEYS]
+    for table in side_by_side(rows.sparkSession, *steps):
+        rows = table.attach(rows, spread_by=PAIR).drop("source_rows")
     return with_defaults(rows, spec, keep=["label"] if "label" in rows.columns else [])

@@ -8,7 +8,7 @@ adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.operators.joins import lookup
+from ordercast.operators.joins import LookupTable
 from ordercast.session import materialize
 
 
@@ -29,17 +29,18 @@ def _distinct(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``lowest``: the lowest neighbour of one end of each edge, if that is lower than the end."""
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(
-        F.min("low").alias("lowest"), F.count("*").alias("degree")
+    """Add ``lowest``: the lowest id among one end of each edge and all neighbours of that end."""
+    lowest = (
+        edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("lowest"))
+        .groupBy(F.col("node").alias(end))
+        .agg(F.min("lowest").alias("lowest"), F.count("*").alias("edges"))
     )
-    return lookup(edges, lowest, [end], weight="degree", spread_by=["high", "low"])
+    return LookupTable(lowest, [end], weight="edges").attach(edges, spread_by=["high", "low"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest one."""
-    moved = _with_lowest_neighbour(edges, "low")
-    return _distinct(moved.selectExpr("high", "coalesce(lowest, low) AS low"))
+    return _with_lowest_neighbour(edges, "low").selectExpr("high", "lowest AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

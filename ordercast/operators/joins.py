@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ordercast.session import materialize
 
-BYTES_PER_FIELD = 8
+# What a hash table needs for each row on top of its values.
+ROW_OVERHEAD_BYTES = 24
 
 # A hot key is cut into pieces of a quarter of an average task, so that they pack evenly.
 PIECES_PER_TASK = 4
@@ -13,7 +14,7 @@ PIECES_PER_TASK = 4
 
 def _fits_broadcast(table: DataFrame, row_count: int) -> bool:
     """Whether a table of fixed-width columns is within the session's broadcast threshold."""
-    row_bytes = BYTES_PER_FIELD * (len(table.columns) + 1)
+    row_bytes = table._jdf.schema().defaultSize() + ROW_OVERHEAD_BYTES
     return row_count * row_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -28,32 +29,31 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _fits_broadcast(table, table.count()) else table
 
 
-def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: list[str],
-    *,
-    weight: str,
-    spread_by: list[str],
-    how: str = "left",
-) -> DataFrame:
-    """Join ``facts`` to a ``table`` with one row per key, however unevenly the keys occur.
-
-    A small table is broadcast. Otherwise the facts of each heavy key are spread over several
-    tasks by a hash of their ``spread_by`` columns, and the key's row is copied to each of them.
-    The table's ``weight`` column tells how heavy a key is; it affects balance, never the result.
+class LookupTable:
+    """A table with one row per key that facts can be joined to, however uneven their keys are.
+
+    It is computed and measured once. A small table is broadcast. Otherwise the facts of each heavy
+    key are salted over several tasks, and the key's row is copied to each of them. The ``weight``
+    column tells how many facts a key has, roughly; it affects balance, never the result.
     """
-    table = materialize(table)
-    row_count, total_weight = table.agg(F.count("*"), F.sum(weight)).first()
-    if _fits_broadcast(table, row_count):
-        return facts.join(F.broadcast(table), keys, how)
-
-    pieces = PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.greatest(F.ceil(F.col(weight) / (total_weight or 1) * pieces), F.lit(1))
-    # Fewer than ``pieces`` keys can each hold more than one piece of the total weight.
-    heavy = table.select(*keys, salts.alias("_salts")).where("_salts > 1")
-    salted = facts.join(F.broadcast(heavy), keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
-    )
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+
+    def __init__(self, rows: DataFrame, keys: list[str], *, weight: str) -> None:
+        self.rows = materialize(rows)
+        self.keys = keys
+        self.row_count, total_weight = self.rows.agg(F.count("*"), F.sum(weight)).first()
+        self._share = F.col(weight) / (total_weight or 1)
+
+    def attach(self, facts: DataFrame, *, spread_by: list[str], how: str = "left") -> DataFrame:
+        """Join the table to ``facts``, whose ``spread_by`` columns vary within a key."""
+        if _fits_broadcast(self.rows, self.row_count):
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+
+        pieces = PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.greatest(F.ceil(self._share * pieces), F.lit(1))
+        # Fewer than ``pieces`` keys can each hold more than one piece of the total weight.
+        heavy = self.rows.select(*self.keys, salts.alias("_salts")).where("_salts > 1")
+        salted = facts.join(F.broadcast(heavy), self.keys, "left").withColumn(
+            "_salt", F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
+        )
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt", "_salts")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.config import HISTORY_START
@@ -19,6 +19,12 @@ ORDERS = f"action_{ORDER}"
 MEDIAN_COLUMNS = [f"median_{code}" for code in NON_ORDER_TYPES]
 
 
+def counts_since(start: date) -> list[Column]:
+    """Aggregates: the six counts, leaving out the days before ``start``."""
+    counted = f"action_day >= DATE'{start}'"
+    return [F.expr(f"sum(if({counted}, {name}, 0)) AS {name}") for name in COUNT_COLUMNS]
+
+
 def history_totals(
     actions: DataFrame,
     entity: str,
@@ -40,7 +46,7 @@ def history_totals(
         with_indicators(during(actions, min(start, listed_from or start), max(cutoffs)))
         .groupBy(first_date_after("action_day", cutoffs).alias("stretch_end"), key)
         .agg(
-            *[F.expr(f"sum(if(action_day >= DATE'{start}', {c}, 0)) AS {c}") for c in COUNT_COLUMNS],
+            *counts_since(start),
             F.count("*").alias("source_rows"),
             F.max("action_day").alias("last_day"),
         )

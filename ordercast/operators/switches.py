@@ -7,7 +7,7 @@ from ordercast.config import VISIT_GAP_MINUTES
 from ordercast.functions.dates import seconds, time_slot
 from ordercast.functions.measures import is_type
 from ordercast.operators.graph import component_roots
-from ordercast.operators.joins import broadcast_if_small, lookup
+from ordercast.operators.joins import LookupTable
 from ordercast.schemas import VIEW
 from ordercast.session import materialize
 
@@ -64,25 +64,39 @@ def substitute_groups(
     least one in ``one_viewer_in`` of the viewers of each.
     """
     views = actions.where(is_type(VIEW))
-    viewers = materialize(views.groupBy("sku_id").agg(F.count_distinct("user_id").alias("viewers")))
-    audience = broadcast_if_small(viewers)
-    ends = ["sku_id", "next_sku_id"]
-    links = materialize(
-        product_switches(actions, gap_minutes)
-        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-        .agg(F.count_distinct("user_id").alias("users"))
-        .where(F.col("users") >= min_users)
-        .join(audience.toDF("low", "low_viewers"), "low")
-        .join(audience.toDF("high", "high_viewers"), "high")
-        .where(F.col("users") * one_viewer_in >= F.greatest("low_viewers", "high_viewers"))
-        .select("low", "high")
+    viewers = views.groupBy("sku_id").agg(F.count_distinct("user_id").alias("viewers"))
+    audience = LookupTable(viewers, ["sku_id"], weight="viewers")
+    links = materialize(_links(product_switches(actions, gap_minutes), audience, min_users, one_viewer_in))
+    degrees = (
+        links.select(F.explode(F.array("low", "high")).alias("sku_id"))
+        .groupBy("sku_id")
+        .agg(F.count("*").alias("links"))
     )
-    degrees = links.select(F.explode(F.array("low", "high")).alias("sku_id")).groupBy("sku_id").count()
-    members = (
-        viewers.join(component_roots(links).toDF("sku_id", "root"), "sku_id", "left")
+    members = materialize(
+        audience.rows.join(component_roots(links).toDF("sku_id", "root"), "sku_id", "left")
         .join(degrees, "sku_id", "left")
-        .selectExpr("sku_id", "coalesce(root, sku_id) AS group_sku_id", "coalesce(count, 0) AS links")
+        .select("sku_id", F.coalesce("root", "sku_id").alias("group_sku_id"), "links")
+        .fillna({"links": 0})
     )
     sizes = members.groupBy("group_sku_id").agg(F.count("*").alias("group_size"))
-    sized = lookup(members, sizes, ["group_sku_id"], weight="group_size", spread_by=["sku_id"])
+    groups = LookupTable(sizes, ["group_sku_id"], weight="group_size")
+    sized = groups.attach(members, spread_by=["sku_id"])
     return sized.select("sku_id", "group_sku_id", "group_size", "links")
+
+
+def _links(
+    switches: DataFrame, audience: LookupTable, min_users: int, one_viewer_in: int
+) -> DataFrame:
+    ends = ["sku_id", "next_sku_id"]
+    links = (
+        switches.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .agg(F.count_distinct("user_id").alias("users"))
+        .where(F.col("users") >= min_users)
+    )
+    for end in ("low", "high"):
+        links = (
+            audience.attach(links.withColumn("sku_id", F.col(end)), spread_by=["low", "high"])
+            .where(F.col("users") * one_viewer_in >= F.col("viewers"))
+            .drop("sku_id", "viewers")
+        )
+    return links.drop("users")

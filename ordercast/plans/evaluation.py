@@ -135,9 +135,14 @@ def threshold_sweep(
     cutoffs: tuple[date, ...] = config.BACKTEST_CUTOFFS,
     category: int = config.TARGET_CATEGORY,
     max_pct: int = 50,
+    scores_path: str | None = None,
 ) -> DataFrame:
-    """Grade every whole-percent threshold and mark the one with the best mean backtest score."""
-    best = decisions.best_products(_scores(spark, data_dir, cutoffs))
+    """Grade every whole-percent threshold and mark the one with the best mean backtest score.
+
+    To tune the purchase model's own threshold, pass a backtest's ``decisions`` as ``scores_path``.
+    """
+    scores = spark.read.parquet(scores_path) if scores_path else _scores(spark, data_dir, cutoffs)
+    best = decisions.best_products(scores)
     truth = _truth(spark, data_dir, cutoffs, category)
     return evaluation.sweep_thresholds(best, truth, cutoffs, max_pct)
 

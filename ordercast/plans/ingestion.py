@@ -4,21 +4,25 @@ The loaders read a table of raw lines from ``data_dir``, or headed CSV files fro
 """
 
 from datetime import date
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordercast import config
 from ordercast.config import FeatureSpec
-from ordercast.operators.deliveries import cutoff_impact, validate_action_files
-from ordercast.schemas import columns_of
+from ordercast.operators.deliveries import count_verdicts, cutoff_impact, validate_action_files
+from ordercast.operators.feature_sets import labelled_sets
+from ordercast.schemas import TABLES, columns_of
 from ordercast.session import output_folder
 from ordercast.sources.csv_files import read_lines
 from ordercast.sources.feeds import ACTION_FEED, FEEDS, USER_FEED
 from ordercast.sources.loaders import ActionTable, DailyCountTable, DimensionTable, ReviewTable
-from ordercast.sources.parquet import store, write_table
+from ordercast.sources.parquet import no_rows, store, write_table
+from ordercast.sources.refresh import delivery_folder, refresh_shop
 from ordercast.sources.scan import scan_with
-from ordercast.sources.tables import read_actions, read_table
+from ordercast.sources.tables import SHOP_TABLES, Shop, read_actions, read_shop, read_table
 
 
 def _delivery(spark: SparkSession, data_dir: str, table: str, csv_path: str | None) -> DataFrame:
@@ -122,6 +126,41 @@ def action_file_validation(
     return validate_action_files(_delivery(spark, data_dir, "user_actions", csv_path))
 
 
+def feed_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every file of all four feeds, its lines by verdict, each with a first line to look at."""
+    reports = [
+        count_verdicts(read_table(spark, data_dir, name), feed).select(F.lit(name).alias("feed"), "*")
+        for name, feed in FEEDS.values()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
+def import_csv_exports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    actions: str = "actions*.csv",
+    users: str = "users*.csv",
+    products: str = "products*.csv",
+    comments: str = "comments*.csv",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Turn a folder of headed CSV exports into the four tables that all other jobs read.
+
+    The options are file name patterns within ``data_dir``; users are GBK text. Returns the
+    location and size of each table. Their folder is the ``data_dir`` for later jobs.
+    """
+    patterns = dict(zip(SHOP_TABLES, (actions, users, products, comments)))
+    lines = {name: _delivery(spark, data_dir, name, f"{data_dir}/{patterns[name]}") for name in patterns}
+    folder = f"{delivery_folder(output_folder(spark, output_dir), lines)}/tables"
+    shop = refresh_shop(Shop(*(no_rows(spark, TABLES[name]) for name in SHOP_TABLES)), lines, folder)
+    sizes = [
+        table.agg(F.lit(folder), F.lit(name), F.count("*")).toDF("data_dir", "table_name", "row_count")
+        for name, table in zip(SHOP_TABLES, shop)
+    ]
+    return reduce(DataFrame.union, sizes)
+
+
 def daily_counts_late_merge(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +181,23 @@ def daily_counts_late_merge(
     return table.read()
 
 
+def features_from_daily_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = config.TRAINING_CUTOFF,
+    spec: FeatureSpec = FeatureSpec(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The labelled features of a cutoff, late actions included, from the daily count table.
+
+    This is the cheap way to rebuild a stale feature set: the log is not read again.
+    """
+    counts = daily_counts_late_merge(spark, data_dir, output_dir=output_dir)
+    shop = read_shop(spark, data_dir)._replace(actions=counts)
+    return labelled_sets(shop, [cutoff], spec).drop("cutoff")
+
+
 def late_action_cutoff_impact(
     spark: SparkSession,
     data_dir: str,

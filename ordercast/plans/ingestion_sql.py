@@ -1,9 +1,9 @@
 """The results of the ingestion jobs, stated in DuckDB SQL.
 
-DuckDB has no GBK decoder, so the two jobs on the user feed have no statement here.
+DuckDB has no GBK decoder, so the jobs that read the user feed have no statement here.
 """
 
-from ordercast.plans.features_sql import SIX_COUNTS, cutoffs
+from ordercast.plans.features_sql import SIX_COUNTS, TRAINING_FEATURE_SET, cutoffs
 
 
 def _is_number(position: int, digits: int = 9) -> str:
@@ -111,6 +111,11 @@ FROM {_ALL_ACTIONS}
 GROUP BY ALL
 """
 
+FEATURES_FROM_DAILY_COUNTS = f"""
+WITH merged AS {_ALL_ACTIONS}
+FROM (WITH user_actions AS (FROM merged) {TRAINING_FEATURE_SET})
+"""
+
 LATE_ACTION_CUTOFF_IMPACT = f"""
 WITH actions AS {_ALL_ACTIONS},
 days AS {cutoffs("2016-02-20", "2016-04-10")},

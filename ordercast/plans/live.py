@@ -1,9 +1,11 @@
-"""Jobs that run a stored table through a streaming job, in several deliveries with restarts.
+"""Jobs that run a stored table through a streaming job, in several micro-batches.
 
+Run again with the same ``output_dir``, a job resumes where it stopped.
 To run one of these jobs on a live source instead, use its class from ``ordercast.streaming``.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,29 +15,30 @@ from ordercast.config import Boosting, FeatureSpec
 from ordercast.functions.dates import midnight
 from ordercast.models.forecaster import Forecaster
 from ordercast.models.purchase import PurchaseModel
+from ordercast.operators.periods import during
 from ordercast.session import output_folder
-from ordercast.sources.tables import read_actions, read_shop, read_table
+from ordercast.sources.tables import read_shop
 from ordercast.streaming.aggregates import BrandDemand, OpenCarts, ProductConversion, WindowCounts
 from ordercast.streaming.alerts import AlertRule, BuyerAlerts
 from ordercast.streaming.cart_labels import CartOrderLabels
 from ordercast.streaming.ingest import ActionIngest
-from ordercast.streaming.replay import replay
+from ordercast.streaming.replay import replay_in_order, replay_table
 from ordercast.streaming.sessions import UserSessions
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def stream_action_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load action lines as they arrive, exactly once, and summarise the table by day and type."""
     job = ActionIngest(spark, f"{output_folder(spark, output_dir)}/live_actions")
     return (
-        replay(read_table(spark, data_dir, "action_lines"), job, deliveries)
+        replay_table(job, data_dir, "action_lines", batches)
         .groupBy(F.to_date("action_time").alias("action_day"), "action_type")
         .agg(
             F.count("*").alias("action_rows"),
@@ -52,12 +55,12 @@ def stream_window_counts(
     *,
     cutoff: date = config.PREDICTION_CUTOFF,
     windows: tuple[int, ...] = config.WINDOWS,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the next cutoff's candidates and their window counts current as actions arrive."""
     job = WindowCounts(spark, f"{output_folder(spark, output_dir)}/live_counts/{cutoff}", cutoff, windows)
-    return replay(read_actions(spark, data_dir), job, deliveries)
+    return replay_table(job, data_dir, "user_actions", batches)
 
 
 def stream_product_conversion(
@@ -65,12 +68,12 @@ def stream_product_conversion(
     data_dir: str,
     *,
     start: date = config.HISTORY_START,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep every product's running counts and conversion ratios current as actions arrive."""
     job = ProductConversion(spark, f"{output_folder(spark, output_dir)}/live_conversion", start)
-    return replay(read_actions(spark, data_dir), job, deliveries)
+    return replay_table(job, data_dir, "user_actions", batches)
 
 
 def stream_cart_order_labels(
@@ -78,24 +81,24 @@ def stream_cart_order_labels(
     data_dir: str,
     *,
     horizon_days: int = config.HORIZON_DAYS,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Label each cart add, as orders stream in, by whether an order follows within the horizon."""
     job = CartOrderLabels(spark, f"{output_folder(spark, output_dir)}/live_cart_labels", horizon_days)
-    return replay(read_actions(spark, data_dir), job, deliveries)
+    return replay_table(job, data_dir, "user_actions", batches)
 
 
 def stream_open_carts(
     spark: SparkSession,
     data_dir: str,
     *,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the live list of products that are in a cart and neither removed nor ordered."""
     job = OpenCarts(spark, f"{output_folder(spark, output_dir)}/live_carts")
-    return replay(read_actions(spark, data_dir), job, deliveries)
+    return replay_table(job, data_dir, "user_actions", batches)
 
 
 def stream_user_sessions(
@@ -103,12 +106,12 @@ def stream_user_sessions(
     data_dir: str,
     *,
     gap_minutes: int = config.VISIT_GAP_MINUTES,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Cut the action stream into visits, with their depth and their cart adds and orders."""
     job = UserSessions(spark, f"{output_folder(spark, output_dir)}/live_sessions", gap_minutes)
-    return replay(read_actions(spark, data_dir), job, deliveries)
+    return replay_table(job, data_dir, "user_actions", batches)
 
 
 def stream_trailing_brand_demand(
@@ -116,12 +119,12 @@ def stream_trailing_brand_demand(
     data_dir: str,
     *,
     days: int = 3,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track demand per category and brand over a trailing window that moves daily."""
     job = BrandDemand(spark, f"{output_folder(spark, output_dir)}/live_demand", days)
-    return replay(read_actions(spark, data_dir), job, deliveries)
+    return replay_table(job, data_dir, "user_actions", batches)
 
 
 def stream_live_buyer_alerts(
@@ -135,13 +138,15 @@ def stream_live_buyer_alerts(
     threshold: float = config.THRESHOLD,
     spec: FeatureSpec = FeatureSpec(),
     boosting: Boosting = Boosting(),
-    deliveries: int = DELIVERIES,
+    batches: int = 4,
+    batch_days: int = 4,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rescore a user's candidates whenever the user acts; alert when one first reaches the threshold.
 
-    Actions before ``live_from`` are the history and all later ones are streamed. Without a
-    ``model_path``, a model is trained and stored on cutoffs whose labels end by that date.
+    Actions before ``live_from`` are the history. All later ones are streamed in order of time,
+    ``batch_days`` at once, and the last batch takes whatever remains. Without a ``model_path``, a
+    model is trained and stored on cutoffs whose labels end by ``live_from``.
     """
     shop, folder = read_shop(spark, data_dir), output_folder(spark, output_dir)
     if model_path:
@@ -149,7 +154,11 @@ def stream_live_buyer_alerts(
     else:
         forecaster = Forecaster(shop, folder, spec, boosting)
         model = forecaster.stored_model(forecaster.stacked_cutoffs(live_from, cutoff_count + 1)[:-1])
-    job = BuyerAlerts(spark, f"{folder}/live_alerts", AlertRule(model, live_from, spec, category, threshold))
+    rule = AlertRule(model, live_from, spec, category, threshold)
+    job = BuyerAlerts(spark, f"{folder}/live_alerts", rule)
     job.start_from(shop)
-    live = shop.actions.where(F.col("action_time") >= midnight(live_from))
-    return replay(live.orderBy("action_time"), job, deliveries)
+
+    starts = [live_from + timedelta(batch_days * number) for number in range(batches)]
+    deliveries = [during(shop.actions, start, end) for start, end in pairwise(starts)]
+    rest = shop.actions.where(F.col("action_time") >= midnight(starts[-1]))
+    return replay_in_order(job, [*deliveries, rest])

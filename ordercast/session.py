@@ -2,17 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def get_session(app_name: str = "ordercast", **settings: str) -> SparkSession:
+def get_session(app_name: str = "ordercast") -> SparkSession:
     """The active session, or a new one. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once and return their results.
+
+    This pays where each step is a chain of short Spark jobs that would leave cores idle.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block and put the earlier values back."""

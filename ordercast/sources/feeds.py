@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.functions.fields import Field
+from ordercast.functions.fields import Field, field_texts
 from ordercast.session import session_settings
 
 # Spark decodes GBK only under these settings, which it reads when the expression is analysed.
@@ -55,7 +55,7 @@ class Feed:
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and a ``reason`` for rejection, which is null on usable lines."""
         text = F.col("text")
-        parts = list(zip(self.fields, _split(text, len(self.fields))))
+        parts = list(zip(self.fields, field_texts(text, len(self.fields))))
         times_readable = _all([field.is_readable(part) for field, part in parts if field.is_time])
         reason = (
             F.when(self._is_usable(text), None)
@@ -95,7 +95,7 @@ class Feed:
     def _is_usable(self, text: Column) -> Column:
         """One match of the whole line settles its form; few fields need a look at their value."""
         checks = [text.rlike(self._line_pattern), ~self._is_undecodable(text)]
-        for field, part in zip(self.fields, _split(text, len(self.fields))):
+        for field, part in zip(self.fields, field_texts(text, len(self.fields))):
             if field.is_time:
                 checks.append(field.value(part).isNotNull() | (part == ""))
             if field.bounds:
@@ -103,15 +103,10 @@ class Feed:
         return _all(checks)
 
     def _values(self) -> list[Column]:
-        parts = _split(F.col("text"), len(self.fields))
+        parts = field_texts(F.col("text"), len(self.fields))
         return [field.value(part).alias(field.name) for field, part in zip(self.fields, parts)]
 
 
-def _split(text: Column, count: int) -> list[Column]:
-    parts = F.split(text, ",")
-    return [F.get(parts, position) for position in range(count)]
-
-
 def _all(conditions: list[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

@@ -23,19 +23,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, if they are missing."""
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file within its file system."""
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, replacing any earlier text."""
     system, location = _resolve(spark, path)

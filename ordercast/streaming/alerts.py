@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from ordercast.config import TARGET_CATEGORY, THRESHOLD, FeatureSpec
 from ordercast.functions.dates import each_date
 from ordercast.functions.measures import sums
 from ordercast.models.purchase import PurchaseModel
-from ordercast.operators.counts import count_by_age, daily_counts
+from ordercast.operators.counts import count_by_age, daily_counts, with_indicators
 from ordercast.operators.feature_sets import with_defaults, with_product_facts
+from ordercast.operators.joins import LookupTable
 from ordercast.operators.periods import during
 from ordercast.operators.profiles import user_features
-from ordercast.operators.ratios import conversion_ratios, history_totals, ratio_medians, with_ratios
-from ordercast.schemas import ACTION_TYPES, COUNT_COLUMNS, PAIR
-from ordercast.sources.parquet import BatchTable, store, write_table
+from ordercast.operators.ratios import counts_since, history_totals, ratio_medians, with_ratios
+from ordercast.schemas import COUNT_COLUMNS, PAIR
+from ordercast.session import materialize
+from ordercast.sources.parquet import BatchTable, write_table
 from ordercast.sources.tables import Shop
 from ordercast.streaming.job import StreamJob
 from ordercast.streaming.live_table import LiveTable
@@ -44,7 +47,7 @@ class AlertRule:
 class BuyerAlerts(StreamJob):
     """Rescores all candidates of every user who acts, and alerts once per user and product.
 
-    A user is scored as if the cutoff were the midnight after their latest action, which is also
+    A user is scored as if the cutoff were the midnight after their latest action, whose time is
     the ``alert_time``. Window counts and the user's ratios include everything that has arrived.
     What changes slowly stays as it was when the job went live: profiles, the medians that fill
     ratios, and all product features.
@@ -62,24 +65,21 @@ class BuyerAlerts(StreamJob):
         if self.days.numbers():
             return
         live_from, spec = self.rule.live_from, self.rule.spec
-        totals = history_totals(shop.actions, "user", [live_from], spec.history_start)
-        totals = store(totals, f"{self.folder}/context/user_totals")
+        totals = materialize(history_totals(shop.actions, "user", [live_from], spec.history_start))
         write_table(ratio_medians(totals), f"{self.folder}/context/medians")
         write_table(user_features(shop.users), f"{self.folder}/context/profiles")
         write_table(self._product_features(shop), f"{self.folder}/context/products")
-        self.users.update(totals.withColumn("last_action", F.lit(None).cast("timestamp_ntz")), HISTORY_BATCH)
+        last_action = F.col("last_day").cast("timestamp_ntz")
+        self.users.update(totals.withColumn("last_action", last_action), HISTORY_BATCH)
         recent = during(shop.actions, live_from - timedelta(max(spec.windows)), live_from)
         self.days.write(HISTORY_BATCH, self._watched_days(recent))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         number += HISTORY_BATCH + 1
         self.days.write(number, self._watched_days(batch))
-        acting = self._updated_users(batch, number).persist()
-        try:
-            self.users.update(acting, number)
-            self.alerts.write(number, self._new_alerts(self._features(acting), number))
-        finally:
-            acting.unpersist()
+        acting = materialize(self._updated_users(batch, number))
+        self.users.update(acting, number)
+        self.alerts.write(number, self._new_alerts(self._features(acting), number))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -90,55 +90,68 @@ class BuyerAlerts(StreamJob):
     def _product_features(self, shop: Shop) -> DataFrame:
         """Features of every known product, also of those that nobody has acted on yet."""
         cutoffs, spec = [self.rule.live_from], self.rule.spec
-        ratios = conversion_ratios(shop.actions, "product", cutoffs, spec.history_start)
-        known = shop.products.select("sku_id").union(shop.reviews.select("sku_id")).distinct()
-        products = known.withColumn("cutoff", each_date(cutoffs)).join(ratios, ["cutoff", "sku_id"], "full")
-        return with_product_facts(products, shop, cutoffs, spec).drop("cutoff")
+        totals = history_totals(shop.actions, "product", cutoffs, spec.history_start)
+        products = (
+            shop.products.select("sku_id")
+            .union(shop.reviews.select("sku_id"))
+            .distinct()
+            .withColumn("cutoff", each_date(cutoffs))
+            .join(with_ratios(totals, "product"), ["cutoff", "sku_id"], "full")
+        )
+        described = with_product_facts(products, shop, cutoffs, spec)
+        return described.drop("cutoff", "last_day", *COUNT_COLUMNS)
 
     def _context(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/context/{name}")
 
+    @cached_property
+    def _products(self) -> LookupTable:
+        return LookupTable(self._context("products"), ["sku_id"], weight="source_rows")
+
     def _updated_users(self, batch: DataFrame, number: int) -> DataFrame:
         """The running totals and latest action of the users who act in a batch."""
-        in_history = f"to_date(action_time) >= DATE'{self.rule.spec.history_start}'"
-        added = batch.groupBy("user_id").agg(
-            F.max("action_time").alias("last_action"),
-            *[F.expr(f"count_if({in_history} AND action_type = {k}) AS action_{k}") for k in ACTION_TYPES],
-        )
-        so_far = self.users.read(before=number).join(added, "user_id", "left_semi")
+        counts = counts_since(self.rule.spec.history_start)
+        by_user = with_indicators(batch).groupBy("user_id")
+        added = by_user.agg(F.max("action_time").alias("last_action"), *counts)
         return (
-            so_far.unionByName(added)
+            self.users.read(before=number)
+            .join(added, "user_id", "left_semi")
+            .unionByName(added)
             .groupBy("user_id")
             .agg(F.max("last_action").alias("last_action"), *sums(COUNT_COLUMNS))
         )
 
     def _features(self, acting: DataFrame) -> DataFrame:
         """The feature rows of the acting users' candidates, with the user's ``last_action``."""
-        windows = self.rule.spec.windows
-        frozen = acting.withColumn("cutoff", each_date([self.rule.live_from]))
-        users = with_ratios(frozen, "user", self._context("medians")).drop("cutoff", *COUNT_COLUMNS)
-        clocks = acting.select("user_id", F.date_add(F.to_date("last_action"), 1).alias("cutoff"))
-        first_day = clocks.agg(F.date_sub(F.min("cutoff"), max(windows))).first()[0]
-        dated = (
-            self.days.read()
-            .where(F.col("action_day") >= first_day)
-            .join(clocks, "user_id")
+        windows, users = self.rule.spec.windows, self._user_features(acting)
+        first_day = users.rows.agg(F.date_sub(F.min("cutoff"), max(windows))).first()[0]
+        days = self.days.read().where(F.col("action_day") >= first_day)
+        in_window = (
+            users.attach(days, spread_by=["sku_id"], how="inner")
             .withColumn("days_before", F.datediff("cutoff", "action_day"))
-            .where(F.col("days_before").between(1, max(windows)))
+            .where(F.col("days_before") <= max(windows))
         )
-        joined = (
-            count_by_age(dated, windows)
-            .join(users.join(self._context("profiles"), "user_id", "left"), "user_id")
-            .join(self._context("products"), "sku_id", "left")
+        rows = users.attach(count_by_age(in_window, windows).drop("cutoff"), spread_by=["sku_id"])
+        rows = self._products.attach(rows, spread_by=["user_id"])
+        return with_defaults(rows, self.rule.spec, keep=["last_action"])
+
+    def _user_features(self, acting: DataFrame) -> LookupTable:
+        """Ratios and profile of the acting users, each with a ``cutoff`` of their own."""
+        at_start = acting.withColumn("cutoff", each_date([self.rule.live_from]))
+        users = (
+            with_ratios(at_start, "user", self._context("medians"))
+            .withColumn("cutoff", F.date_add(F.to_date("last_action"), 1))
+            .withColumn("user_actions", F.expr(" + ".join(COUNT_COLUMNS)))
+            .drop(*COUNT_COLUMNS)
+            .join(self._context("profiles"), "user_id", "left")
         )
-        return with_defaults(joined, self.rule.spec, keep=["last_action"])
+        return LookupTable(users, ["user_id"], weight="user_actions")
 
     def _new_alerts(self, features: DataFrame, number: int) -> DataFrame:
         raised = self.alerts.read([n for n in self.alerts.numbers() if n < number])
         return (
-            self.rule.model.score(features)
+            self.rule.model.score(features.join(raised, PAIR, "left_anti"))
             .groupBy(*PAIR)
             .agg(F.max("last_action").alias("alert_time"), F.max("score").alias("score"))
             .where(F.col("score") >= self.rule.threshold)
-            .join(raised, PAIR, "left_anti")
         )

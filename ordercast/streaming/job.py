@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordercast.session import session_settings
+from ordercast.sources import files
 
 # State grows with the number of keys, so it belongs on disk. A session's own choice comes first.
 STATE_DEFAULTS = {
@@ -23,6 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on a stream, with a trigger such as ``processingTime="1 minute"``."""
@@ -30,12 +32,23 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
         )
-        unset = {k: v for k, v in STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with session_settings(stream.sparkSession, unset):
+        # A stream cannot merge small partitions as it goes, so it gets one for each core.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}
+        unset = {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}
+        with session_settings(self.spark, unset):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Handle everything that has arrived since the last run, then stop."""
+        self.start(stream, availableNow=True).awaitTermination()
+
+    def has_started(self) -> bool:
+        """Whether the job has run before, and so would resume."""
+        return files.exists(self.spark, self.checkpoint)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the stream, with any state that Spark keeps for it."""
         return stream

@@ -1,31 +1,51 @@
-"""Feeding a stored table through a streaming job, to bring the job's tables up to date."""
+"""Feeding stored rows through a streaming job, to bring the job's tables up to date.
 
+A replay that was interrupted resumes from the job's checkpoint when it is run again.
+"""
+
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 
 from ordercast.sources import files
 from ordercast.sources.parquet import is_finished, write_table
+from ordercast.sources.tables import read_table, table_path
 from ordercast.streaming.job import StreamJob
 
+# Cutting a batch into files smaller than this costs more than their parallel reading saves.
+MIN_FILE_ROWS = 50_000
+
+# By default Spark ignores a new file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
-def replay(table: DataFrame, job: StreamJob, deliveries: int) -> DataFrame:
-    """Deliver all rows of ``table`` to the job's ``inbox`` folder, and return the job's result.
 
-    The rows arrive unchanged and in stored order, in several deliveries. The job handles each one,
-    stops, and resumes from its checkpoint for the next. A replay that was interrupted continues
-    with the files not yet delivered. Afterwards the job can go live on the same inbox.
+def replay_table(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
+    """Stream a whole source table in ``batches`` micro-batches or more; return the job's result.
+
+    The table's own files are streamed, oldest first. A micro-batch takes whole files, so a table
+    with too few of them is first cut into more, in the job's folder and with its rows unchanged.
     """
-    spark = job.spark
-    waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
-    if not is_finished(spark, waiting):
-        write_table(table, waiting, maxRecordsPerFile=ceil(table.count() / deliveries))
-    files.make_folder(spark, inbox)
-
-    names = files.list_names(spark, waiting)
-    for turn in range(deliveries):
-        for name in names[len(names) * turn // deliveries : len(names) * (turn + 1) // deliveries]:
-            files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        stream = spark.readStream.schema(table.schema).parquet(inbox)
-        job.start(stream, availableNow=True).awaitTermination()
+    spark, pieces = job.spark, f"{job.folder}/pieces"
+    rows = read_table(spark, data_dir, table)
+    source, file_count = table_path(data_dir, table), len(rows.inputFiles())
+    if file_count <= batches and not job.has_started():
+        batch_rows = ceil(rows.count() / batches)
+        per_core = max(batch_rows // spark.sparkContext.defaultParallelism, MIN_FILE_ROWS)
+        write_table(rows, pieces, maxRecordsPerFile=min(batch_rows, per_core))
+    if is_finished(spark, pieces):
+        source, file_count = pieces, len(files.list_names(spark, pieces))
+
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
+    job.catch_up(reader.option("maxFilesPerTrigger", max(file_count // batches, 1)).parquet(source))
+    return job.read()
+
+
+def replay_in_order(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Stream each delivery as one micro-batch, for jobs whose result depends on arrival order."""
+    for number, delivery in enumerate(deliveries):
+        folder = f"{job.folder}/inbox/{number}"
+        if not is_finished(job.spark, folder):
+            write_table(delivery, folder)
+        job.catch_up(job.spark.readStream.schema(delivery.schema).parquet(f"{job.folder}/inbox/*"))
     return job.read()
