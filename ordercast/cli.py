@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options_of(job):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):
-                    _add_option(command, field.name, field.type, getattr(option.default, field.name))
+                    _add_option(command, field.name, field.type, field.default)
             else:
                 _add_option(command, option.name, option.annotation, option.default)
     return parser
@@ -91,9 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
 def job_options(job: Callable, parsed: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments that a parsed command line gives a job."""
 
-    def value_of(name: str, default: object) -> object:
+    def value_of(name: str, default: object = None) -> object:
         if dataclasses.is_dataclass(default):
-            return type(default)(**{f.name: value_of(f.name, None) for f in dataclasses.fields(default)})
+            return type(default)(*[value_of(field.name) for field in dataclasses.fields(default)])
         value = getattr(parsed, name)
         return tuple(value) if isinstance(value, list) else value
 
@@ -104,7 +104,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then write its result or show the first rows."""
     parsed = build_parser().parse_args(arguments)
     job = jobs()[parsed.job]
-    result = job(get_session(f"ordercast {parsed.job}"), parsed.data_dir, **job_options(job, parsed))
+    spark = get_session(f"ordercast {parsed.job}")
+    result = job(spark, parsed.data_dir, **job_options(job, parsed))
     if parsed.result:
         result.write.parquet(parsed.result)
     else:

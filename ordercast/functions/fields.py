@@ -20,8 +20,9 @@ PATTERNS = {
 
 
 def field_texts(line: Column, count: int) -> list[Column]:
-    """The ``count`` comma-separated fields of a line, cut from its bytes without building an array."""
-    return [F.substring_index(F.substring_index(line, ",", n), ",", -1) for n in range(1, count + 1)]
+    """The ``count`` comma-separated fields of a line. Cutting is cheaper than splitting."""
+    through_field = [F.substring_index(line, ",", number) for number in range(1, count + 1)]
+    return [F.substring_index(text, ",", -1) for text in through_field]
 
 
 def without_fraction(text: Column) -> Column:
@@ -60,7 +61,10 @@ class Field:
         # A failing cast costs an exception, so the common empty fields must not get that far.
         return F.when(text != "", value) if self.optional else value
 
-    def is_readable(self, text: Column) -> Column:
-        """Whether the text has the right form and, for a time, names a real one."""
-        well_formed = text.rlike(rf"\A{self.pattern}\z")
-        return well_formed & self.value(text).isNotNull() if self.is_time else well_formed
+    def is_well_formed(self, text: Column) -> Column:
+        """Whether the text matches the field's pattern."""
+        return text.rlike(rf"\A{self.pattern}\z")
+
+    def is_real(self, text: Column) -> Column:
+        """Whether well-formed text is empty or has a value; the 30th of February has none."""
+        return (text == "") | self.value(text).isNotNull()

@@ -15,7 +15,9 @@ SOLVER_TOLERANCE = 1e-9
 SOLVER_STEPS = 500
 
 
-def with_logistic_probability(labelled: DataFrame, counts: Sequence[str], penalty: float) -> DataFrame:
+def with_logistic_probability(
+    labelled: DataFrame, counts: Sequence[str], penalty: float
+) -> DataFrame:
     """Fit a logistic regression on ``ln(1 + count)`` and add each row's ``probability``.
 
     The fit minimises the mean log loss plus ``penalty`` times the sum of squared weights. Most
@@ -42,7 +44,9 @@ def with_logistic_probability(labelled: DataFrame, counts: Sequence[str], penalt
     return scored.select(*labelled.columns, order_probability().alias("probability"))
 
 
-def tree_rules(labelled: DataFrame, counts: Sequence[str], depth: int, min_leaf_rows: int) -> DataFrame:
+def tree_rules(
+    labelled: DataFrame, counts: Sequence[str], depth: int, min_leaf_rows: int
+) -> DataFrame:
     """Fit one tree and list its leaves: their conditions, and the candidates that meet them.
 
     It is a regression tree on the 0/1 label. Orders are rare, so a classification tree would fold

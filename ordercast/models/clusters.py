@@ -20,7 +20,9 @@ MAX_STEPS = 100
 SETTLED_SHIFT = 0.005
 
 
-def cluster_users(actions: DataFrame, start: date, end: date, clusters: int, seed: int) -> DataFrame:
+def cluster_users(
+    actions: DataFrame, start: date, end: date, clusters: int, seed: int
+) -> DataFrame:
     """Cluster the users who acted in a range by the logarithms of their six action counts."""
     totals = history_totals(actions, "user", [end], start).select("user_id", *COUNT_COLUMNS)
     return with_clusters(*on_log_scale(totals, COUNT_COLUMNS), clusters, seed)
@@ -63,10 +65,11 @@ def with_clusters(points: DataFrame, axes: Sequence[str], clusters: int, seed: i
     Equal points are common, so the iterations run over the distinct ones, with weights.
     """
     points = materialize(points)
-    if points.isEmpty():
+    distinct = points.groupBy(*axes).agg(F.count("*").alias("weight"))
+    distinct = materialize(distinct.sortWithinPartitions(*axes))
+    if len(distinct.take(2)) < 2:
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)}).drop(*axes)
     packer = assembler(axes)
-    distinct = points.groupBy(*axes).agg(F.count("*").alias("weight")).sortWithinPartitions(*axes)
     learner = KMeans(
         k=clusters,
         maxIter=MAX_STEPS,
@@ -75,7 +78,7 @@ def with_clusters(points: DataFrame, axes: Sequence[str], clusters: int, seed: i
         weightCol="weight",
         predictionCol="cluster_id",
     )
-    model = learner.fit(materialize(packer.transform(distinct).select("features", "weight")))
+    model = learner.fit(packer.transform(distinct))
     assigned = model.transform(packer.transform(points))
     centres = assigned.groupBy("cluster_id").agg(*[F.expr(f"avg({a}) AS mean_{a}") for a in axes])
     squared = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in axes)

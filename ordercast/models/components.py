@@ -38,6 +38,11 @@ def principal_components(rows: DataFrame, inputs: Sequence[str], count: int) ->
         return []
     model = PCA(k=count, inputCol="features").fit(vectors)
     return [
-        Component(dict(zip(inputs, axis.tolist())), share * total_variance, share, float(mean.dot(axis)))
+        Component(
+            loadings=dict(zip(inputs, axis.tolist())),
+            eigenvalue=share * total_variance,
+            variance_share=share,
+            value_of_mean=float(mean.dot(axis)),
+        )
         for axis, share in zip(model.pc.toArray().T, model.explainedVariance.toArray().tolist())
     ]

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.measures import is_type, sums
 from ordercast.operators.joins import LookupTable
-from ordercast.schemas import ACTION_TYPES, CANDIDATE, PAIR, columns_of
+from ordercast.schemas import ACTION_TYPES, CANDIDATE, PAIR, Shop, columns_of
 from ordercast.session import materialize
-from ordercast.sources.tables import Shop
 
 SNAPSHOT_FAULTS = ["missing_dates", "off_calendar_rows", "decreases", "contradictions"]
 
@@ -34,7 +33,7 @@ def audit_integrity(shop: Shop, start: date, end: date, category: int) -> DataFr
     )
     return (
         _actions_with_facts(shop)
-        .selectExpr("user_id", "sku_id", f"stack({len(failing)}, {cells}) AS (check_name, action_rows)")
+        .selectExpr(*PAIR, f"stack({len(failing)}, {cells}) AS (check_name, action_rows)")
         .where("action_rows > 0")
         .unionByName(every_check, allowMissingColumns=True)
         .groupBy("check_name")
@@ -47,10 +46,11 @@ def audit_integrity(shop: Shop, start: date, end: date, category: int) -> DataFr
 
 
 def _actions_with_facts(shop: Shop) -> DataFrame:
-    """The log counted per candidate and day, with what the other tables know of user and product."""
+    """The log counted per candidate and day, with the facts about its users and products."""
     days = materialize(
         shop.actions.groupBy(*CANDIDATE, F.to_date("action_time").alias("day")).agg(
-            F.count("*").alias("logged"), F.count_if(~is_type(*ACTION_TYPES)).alias("of_unknown_type")
+            F.count("*").alias("logged"),
+            F.count_if(~is_type(*ACTION_TYPES)).alias("of_unknown_type"),
         )
     )
     profiles = shop.users.selectExpr("user_id", "user_reg_tm", "true AS has_profile")

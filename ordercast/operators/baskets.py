@@ -32,7 +32,7 @@ def mine_rules(actions: DataFrame, min_support: int, one_basket_in: int) -> Data
     basket_count = baskets.select("user_id").distinct().count()
 
     pairs_held = _pairs_held(_frequent_items(baskets, min_support), min_support)
-    pairs = LookupTable(_frequent(pairs_held, ["a", "b"], min_support), ["a", "b"], weight="support")
+    pairs = _support_table(pairs_held, ["a", "b"], min_support)
     frequent_held = pairs.attach(pairs_held, spread_by=["user_id"], how="left_semi")
     triples_held = _extend(materialize(frequent_held), ["user_id", "a"], "b", "c")
     triples = _frequent(triples_held, ["a", "b", "c"], min_support)
@@ -57,9 +57,13 @@ def _frequent(held: DataFrame, items: list[str], min_support: int) -> DataFrame:
     return counted.where(F.col("support") >= min_support)
 
 
+def _support_table(held: DataFrame, items: list[str], min_support: int) -> LookupTable:
+    return LookupTable(_frequent(held, items, min_support), items, weight="support")
+
+
 def _frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
     """``user_id`` and item ``a`` for the products that are in enough baskets."""
-    products = LookupTable(_frequent(baskets, ["sku_id"], min_support), ["sku_id"], weight="support")
+    products = _support_table(baskets, ["sku_id"], min_support)
     kept = products.attach(baskets, spread_by=["user_id"], how="inner")
     return materialize(kept.select("user_id", F.struct("support", "sku_id").alias("a")))
 
@@ -97,10 +101,12 @@ def _pairs_held(items: DataFrame, min_support: int) -> DataFrame:
 def _rules_of(pairs: LookupTable, triples: DataFrame) -> DataFrame:
     """Every way to single out one item of a frequent set as the consequent."""
     of_rule = "support AS rule_support"
-    from_one = pairs.rows.selectExpr(of_rule, "stack(2, a, b, b, a) AS (a, consequent)").withColumns(
+    pair_ways = "stack(2, a, b, b, a) AS (a, consequent)"
+    triple_ways = "stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, consequent)"
+    from_one = pairs.rows.selectExpr(of_rule, pair_ways).withColumns(
         {"antecedent": F.array("a.sku_id"), "antecedent_support": F.col("a.support")}
     )
-    turned = triples.selectExpr(of_rule, "stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, consequent)")
+    turned = triples.selectExpr(of_rule, triple_ways)
     from_two = pairs.attach(turned, spread_by=["consequent"]).withColumns(
         {"antecedent": F.array("a.sku_id", "b.sku_id"), "antecedent_support": F.col("support")}
     )

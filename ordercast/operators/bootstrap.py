@@ -29,16 +29,17 @@ def score_uncertainty(
         observed = kinds["users"].to_numpy()
         users = observed.sum()
         draws = np.random.default_rng(seed).multinomial(users, observed / users, resamples)
-        totals = pd.DataFrame(np.vstack([observed, draws]) @ kinds[counts].to_numpy(), columns=counts)
+        samples = np.vstack([observed, draws])
+        totals = pd.DataFrame(samples @ kinds[counts].to_numpy(), columns=counts)
         return totals.assign(cutoff=kinds["cutoff"].iloc[0], users=users, drawn=totals.index > 0)
 
-    schema = ", ".join(["cutoff DATE, users BIGINT, drawn BOOLEAN", *(f"{c} BIGINT" for c in counts)])
+    numbers = ", ".join(f"{name} BIGINT" for name in ["users", *counts])
     scores = (
         with_user_counts(match_users(predicted, truth))
         .groupBy("cutoff", *counts)
         .agg(F.count("*").alias("users"))
         .groupBy("cutoff")
-        .applyInPandas(resample, schema)
+        .applyInPandas(resample, f"cutoff DATE, drawn BOOLEAN, {numbers}")
         .withColumns(f_scores())
         .groupBy("cutoff")
         .agg(

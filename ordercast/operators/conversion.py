@@ -82,8 +82,9 @@ def conversion_by_segment(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 def conversion_by_hour(actions: DataFrame, holidays: Sequence[date]) -> DataFrame:
     """Orders per view for each kind of day and hour, and its ``weight`` against the whole log."""
-    all_72_rows = Window.partitionBy()
-    overall = F.try_divide(F.sum("order_rows").over(all_72_rows), F.sum("view_rows").over(all_72_rows))
+    # The window spans the finished report: 24 hours for each of three kinds of day.
+    report = Window.partitionBy()
+    overall = F.try_divide(F.sum("order_rows").over(report), F.sum("view_rows").over(report))
     return (
         actions.where(is_type(VIEW, ORDER))
         .groupBy(

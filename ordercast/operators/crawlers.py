@@ -39,7 +39,10 @@ def split_off_crawlers(actions: DataFrame, min_views: int) -> CrawlerSplit:
         crawled.groupBy("user_id", F.to_date("action_time").alias("day"), minute)
         .count()
         .groupBy("user_id")
-        .agg(F.count_distinct("day").alias("active_days"), F.max("count").alias("peak_minute_actions"))
+        .agg(
+            F.count_distinct("day").alias("active_days"),
+            F.max("count").alias("peak_minute_actions"),
+        )
     )
     described = (
         crawlers.join(breadth, "user_id")

@@ -59,6 +59,6 @@ def highest_pair_scores(scores: DataFrame) -> DataFrame:
 
 def rank_scores(scores: DataFrame) -> DataFrame:
     """Each pair's position from 1, best first, within its cutoff and among its user's pairs."""
-    best_first = F.desc("score")
-    ranked = with_position(highest_pair_scores(scores), "overall_rank", ["cutoff"], [best_first, *PAIR])
+    pairs, best_first = highest_pair_scores(scores), F.desc("score")
+    ranked = with_position(pairs, "overall_rank", ["cutoff"], [best_first, *PAIR])
     return with_position(ranked, "user_rank", USER, [best_first, "sku_id"])

@@ -1,4 +1,4 @@
-"""Reports on delivered lines: how clean they are and what they change."""
+"""What a delivery of late actions changes in the feature sets."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,60 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.config import FeatureSpec
-from ordercast.functions.dates import each_date, month_of
+from ordercast.functions.dates import each_date
 from ordercast.functions.measures import sums
 from ordercast.operators.counts import daily_counts
 from ordercast.operators.joins import broadcast_if_small
 from ordercast.operators.periods import around_cutoffs, cutoff_rows, during
 from ordercast.schemas import CANDIDATE, COUNT_COLUMNS, ORDER, PAIR
 from ordercast.session import materialize
-from ordercast.sources.feeds import ACTION_FEED, Feed
 
-REASON_COLUMNS = {
-    "blank": "blank_lines",
-    "header": "header_lines",
-    "bad_shape": "bad_shape",
-    "bad_time": "bad_time",
-    "bad_number": "bad_number",
-}
 IMPACTS = ["new_candidates", "recounted_candidates", "flipped_labels", "late_history_actions"]
 
 
-def count_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Per file and verdict, which is ``accepted`` or a reason for rejection: its lines."""
-    verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
-    return (
-        feed.classify(lines)
-        .groupBy("file_name", verdict)
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
-    )
-
-
-def validate_action_files(lines: DataFrame) -> DataFrame:
-    """Per file: its lines by class, and how many accepted ones are misfiled or repeated.
-
-    Equal lines are counted first, so each distinct text is parsed once.
-    """
-    texts = lines.groupBy("file_name", "raw_line").agg(F.count("*").alias("copies"))
-    copies, reason = F.col("copies"), F.col("reason")
-    accepted = reason.isNull()
-    month_tag = F.format_string("_%s_", F.replace(month_of("action_time"), F.lit("-")))
-    classes = {
-        **{column: reason == name for name, column in REASON_COLUMNS.items()},
-        "accepted": accepted,
-        "misfiled": accepted & ~F.col("file_name").contains(month_tag),
-    }
-    return (
-        ACTION_FEED.classify(texts)
-        .groupBy("file_name")
-        .agg(
-            F.sum(copies).alias("line_count"),
-            *[F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in classes.items()],
-            F.sum(F.when(accepted, copies - 1).otherwise(0)).alias("repeated"),
-        )
-    )
-
-
 def cutoff_impact(
     actions: DataFrame, late: DataFrame, cutoffs: Sequence[date], spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:

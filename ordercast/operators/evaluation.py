@@ -84,7 +84,9 @@ def grade(predicted: DataFrame, truth: DataFrame, cutoffs: Sequence[date]) -> Da
     )
 
 
-def grade_single_picks(predicted: DataFrame, truth: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def grade_single_picks(
+    predicted: DataFrame, truth: DataFrame, cutoffs: Sequence[date]
+) -> DataFrame:
     """``grade`` for at most one product per user, where one ``predicted`` count says it all."""
     return _as_single_picks(grade(predicted, truth, cutoffs))
 
@@ -159,10 +161,11 @@ def sweep_thresholds(
 
 def _with_best_threshold(swept: DataFrame) -> DataFrame:
     mean, threshold = F.col("mean_final_score"), F.col("threshold_pct")
-    whole_sweep = Window.partitionBy()
+    same_threshold, whole_sweep = Window.partitionBy(threshold), Window.partitionBy()
+    lowest_tied = F.min(F.when(F.col("tied"), threshold)).over(whole_sweep)
     return (
-        swept.withColumn("mean_final_score", F.avg("final_score").over(Window.partitionBy(threshold)))
+        swept.withColumn("mean_final_score", F.avg("final_score").over(same_threshold))
         .withColumn("tied", mean >= F.max(mean).over(whole_sweep) - TIE_TOLERANCE)
-        .withColumn("is_best", threshold == F.min(F.when(F.col("tied"), threshold)).over(whole_sweep))
+        .withColumn("is_best", threshold == lowest_tied)
         .drop("tied")
     )

@@ -25,8 +25,10 @@ def min_max_scaled(learned_from: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(scaled)})")
 
 
-def _per_feature(rows: DataFrame, features: Sequence[str], keep: str, *aggregates: str) -> DataFrame:
-    """Aggregate each feature's ``value`` in one pass. Every feature gets a row, even without data."""
+def _per_feature(
+    rows: DataFrame, features: Sequence[str], keep: str, *aggregates: str
+) -> DataFrame:
+    """Aggregate each feature's ``value`` in one pass, giving it a row even without data."""
     values = F.expr(f"array({', '.join(f'double({name})' for name in features)})")
     positions = rows.sparkSession.range(len(features), numPartitions=1).toDF("position")
     return (
@@ -39,7 +41,7 @@ def _per_feature(rows: DataFrame, features: Sequence[str], keep: str, *aggregate
 
 
 def label_correlations(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: its spread, its mean in each class and its Pearson correlation with the label."""
+    """Per feature: its spread, its class means and its Pearson correlation with the label."""
     summary = _per_feature(
         labelled,
         features,
@@ -66,18 +68,18 @@ def label_correlations(labelled: DataFrame, features: Sequence[str]) -> DataFram
 
 
 def count_drift(counts: DataFrame, features: Sequence[str], train: date, live: date) -> DataFrame:
-    """Per count feature: its mean at two cutoffs, and the population stability index between them."""
+    """Per count feature: its mean at two cutoffs, and their population stability index."""
+    measures = [*_distribution("train", train), *_distribution("live", live)]
+    old, new = F.col("train_shares"), F.col("live_shares")
+    index = sum((new[at] - old[at]) * F.log(new[at] / old[at]) for at in range(len(DRIFT_BINS)))
+    return _per_feature(counts, features, "cutoff", *measures).select(
+        "feature", "train_mean", "live_mean", index.alias("stability_index")
+    )
 
-    def measures(side: str, cutoff: date) -> list[str]:
-        here = f"cutoff = DATE'{cutoff}'"
-        everyone = f"count_if({here}) + {BIN_PRIOR * len(DRIFT_BINS)}D"
-        shares = [f"(count_if({here} AND value {b}) + {BIN_PRIOR}D) / ({everyone})" for b in DRIFT_BINS]
-        return [
-            f"avg(value) FILTER (WHERE {here}) AS {side}_mean",
-            f"array({', '.join(shares)}) AS {side}_shares",
-        ]
 
-    summary = _per_feature(counts, features, "cutoff", *measures("train", train), *measures("live", live))
-    shifts = F.zip_with("train_shares", "live_shares", lambda old, new: (new - old) * F.log(new / old))
-    index = F.aggregate(shifts, F.lit(0.0), lambda total, shift: total + shift)
-    return summary.select("feature", "train_mean", "live_mean", index.alias("stability_index"))
+def _distribution(side: str, cutoff: date) -> list[str]:
+    """Aggregates: the mean value at one cutoff, and the smoothed share of each bin."""
+    here = f"cutoff = DATE'{cutoff}'"
+    in_bins = [f"count_if({here} AND value {test}) + {BIN_PRIOR}D" for test in DRIFT_BINS]
+    shares = ", ".join(f"({in_bin}) / ({' + '.join(in_bins)})" for in_bin in in_bins)
+    return [f"avg(value) FILTER (WHERE {here}) AS {side}_mean", f"array({shares}) AS {side}_shares"]

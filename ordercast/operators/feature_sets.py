@@ -26,11 +26,11 @@ from ordercast.schemas import (
     PAIR,
     REVIEW_COLUMNS,
     UNKNOWN,
+    Shop,
     ratio_columns,
     window_columns,
 )
 from ordercast.session import side_by_side
-from ordercast.sources.tables import Shop
 
 
 def labelled_sets(

@@ -1,6 +1,6 @@
 """Exact medians that never gather a group's values in one place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The band reaches ten times the sketch's guaranteed rank error to either side of the middle.
@@ -21,9 +21,9 @@ def exact_medians(rows: DataFrame, group: str, columns: list[str]) -> DataFrame:
     bands = rows.groupBy(group).agg(
         *[F.expr(f"percentile_approx({c}, {ends}, {SKETCH_ACCURACY}) AS {c}_band") for c in columns]
     )
-    clamped = {c: f"nvl2({c}, least(greatest({c}, {c}_band[0]), {c}_band[1]), NULL)" for c in columns}
-    return (
-        rows.join(F.broadcast(bands), group)
-        .groupBy(group)
-        .agg(*[F.expr(f"median({value}) AS {name}") for name, value in clamped.items()])
-    )
+    return rows.join(F.broadcast(bands), group).groupBy(group).agg(*map(_median_in_band, columns))
+
+
+def _median_in_band(name: str) -> Column:
+    clamped = f"least(greatest({name}, {name}_band[0]), {name}_band[1])"
+    return F.expr(f"median({clamped}) FILTER (WHERE {name} IS NOT NULL) AS {name}")

@@ -25,21 +25,26 @@ def _slot_of(data_type: DataType) -> str:
     return "moment" if isinstance(data_type, DateType | TimestampNTZType) else "text"
 
 
+def _long_form(table: DataFrame) -> DataFrame:
+    """One row per cell: its column's ``position``, and its value in the slot of its kind."""
+    own_slots = [_slot_of(field.dataType) for field in table.schema]
+    slots = [slot for slot in SLOTS if slot in own_slots]
+    cells = []
+    for position, (name, own) in enumerate(zip(table.columns, own_slots)):
+        values = [f"CAST({name if slot == own else 'NULL'} AS {SLOTS[slot]})" for slot in slots]
+        cells.append(", ".join([str(position), *values]))
+    return table.selectExpr(f"stack({len(cells)}, {', '.join(cells)})").toDF("position", *slots)
+
+
 def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
-    """One row per column and value, null included, with the value in the slot of its kind."""
-    slots = [_slot_of(field.dataType) for field in table.schema]
-    used = [slot for slot in SLOTS if slot in slots]
-    cells = [
-        ", ".join([str(position), *(f"CAST({name if s == own else 'NULL'} AS {SLOTS[s]})" for s in used)])
-        for position, (name, own) in enumerate(zip(table.columns, slots))
-    ]
+    """One row per column and value, null included, with its ``row_count``."""
+    cells = _long_form(table)
     # A count of zero nulls for every column keeps the columns of an empty table in the result.
-    no_nulls = table.sparkSession.range(len(slots), numPartitions=1).selectExpr(
-        "id AS position", "0L AS row_count", *[f"CAST(NULL AS {t}) AS {s}" for s, t in SLOTS.items()]
-    )
+    nulls = [F.lit(None).cast(sql_type).alias(slot) for slot, sql_type in SLOTS.items()]
+    positions = table.sparkSession.range(len(table.columns), numPartitions=1).toDF("position")
+    no_nulls = positions.select("position", *nulls, F.lit(0).alias("row_count"))
     return (
-        table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, {', '.join(used)})")
-        .groupBy("position", *used)
+        cells.groupBy(*cells.columns)
         .agg(F.count("*").alias("row_count"))
         .unionByName(no_nulls, allowMissingColumns=True)
         .select(
@@ -90,7 +95,8 @@ def rank_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     of 2N, and joined back. A column with very many values is therefore never sorted in one task.
     """
     column = ["table_name", "column_name"]
-    counts = materialize(reduce(DataFrame.union, [_text_counts(*named) for named in tables.items()]))
+    per_table = [_text_counts(name, table) for name, table in tables.items()]
+    counts = materialize(reduce(DataFrame.union, per_table))
     same_column = Window.partitionBy(*column)
     at_least_as_frequent = F.sum("tied").over(same_column.orderBy(F.desc("row_count")))
     column_rows = F.sum(F.col("tied") * F.col("row_count")).over(same_column)

@@ -19,7 +19,7 @@ BAND_EDGES = (0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64)
 
 
 def labelled_scores(scores: DataFrame, actions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Each pair's highest score from 0 to 1, with the ``label`` that says whether it was ordered."""
+    """Each pair's highest score from 0 to 1, with a ``label`` of 1 if it was ordered."""
     probabilities = scores.where(F.col("cutoff").isin(*cutoffs) & F.col("score").between(0, 1))
     return with_labels(highest_pair_scores(probabilities), actions, cutoffs)
 

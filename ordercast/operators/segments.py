@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.operators.profiles import complete_profiles
-from ordercast.schemas import ATTRIBUTE_COLUMNS, UNKNOWN
-from ordercast.sources.tables import Shop
+from ordercast.schemas import ATTRIBUTE_COLUMNS, UNKNOWN, Shop
 
 # Conditions on complete profiles.
 USER_SEGMENTS = {

@@ -68,7 +68,8 @@ def estimate_reach(actions: DataFrame) -> DataFrame:
     """Per product, its exact views and orders and its estimated distinct viewers and buyers."""
 
     def users_who(action_type: int) -> Column:
-        return F.hll_sketch_estimate(_distinct_sketch(F.when(is_type(action_type), F.col("user_id"))))
+        user = F.when(is_type(action_type), F.col("user_id"))
+        return F.hll_sketch_estimate(_distinct_sketch(user))
 
     return (
         actions.groupBy("sku_id")
@@ -83,7 +84,7 @@ def estimate_reach(actions: DataFrame) -> DataFrame:
 
 
 def estimate_dominant_keys(actions: DataFrame, share: float) -> DataFrame:
-    """Every user and product with ``share`` of all rows or more, from one pass without a key shuffle.
+    """Every user and product with ``share`` of all rows or more, without a shuffle by key.
 
     To be sure of missing none, it also lists those that fall short by less than the sketch's error.
     """
@@ -91,9 +92,10 @@ def estimate_dominant_keys(actions: DataFrame, share: float) -> DataFrame:
     if share < 4 * error:
         raise ValueError(f"the sketch cannot tell shares below {4 * error} from its own error")
     most = int(1 / (share - 2 * error))
-    tops = [f"approx_top_k({key}, {most}, {COUNTERS}) AS {name}" for name, key in ENTITY_KEYS.items()]
+    tops = [f"approx_top_k({key}, {most}, {COUNTERS})" for key in ENTITY_KEYS.values()]
     return (
-        actions.selectExpr("count(*) AS total_rows", *tops)
+        actions.selectExpr("count(*)", *tops)
+        .toDF("total_rows", *ENTITY_KEYS)
         .unpivot("total_rows", list(ENTITY_KEYS), "entity", "top")
         .selectExpr("entity", "inline(top) AS (entity_id, rows_estimate)", "total_rows")
         .where(F.col("rows_estimate") >= (share - error) * F.col("total_rows"))

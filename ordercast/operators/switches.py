@@ -45,7 +45,7 @@ def next_products(actions: DataFrame, top: int, gap_minutes: int = VISIT_GAP_MIN
         .agg(F.count_distinct("user_id").alias("user_count"))
     )
     totals = switches.groupBy("sku_id").agg(F.sum("user_count").alias("all_switches"))
-    # Spark trims each product to its top rows before the shuffle; a sum in the same window would not.
+    # Spark trims each product to its top rows before the shuffle, unless the window sums too.
     most_first = Window.partitionBy("sku_id").orderBy(F.desc("user_count"), "next_sku_id")
     return (
         switches.withColumn("next_rank", F.row_number().over(most_first))
@@ -66,7 +66,8 @@ def substitute_groups(
     views = actions.where(is_type(VIEW))
     viewers = views.groupBy("sku_id").agg(F.count_distinct("user_id").alias("viewers"))
     audience = LookupTable(viewers, ["sku_id"], weight="viewers")
-    links = materialize(_links(product_switches(actions, gap_minutes), audience, min_users, one_viewer_in))
+    switches = product_switches(actions, gap_minutes)
+    links = materialize(_links(switches, audience, min_users, one_viewer_in))
     degrees = (
         links.select(F.explode(F.array("low", "high")).alias("sku_id"))
         .groupBy("sku_id")

@@ -28,7 +28,8 @@ def segment_conversion(
 ) -> DataFrame:
     """Buying in one category across age band, sex and level, with all subtotals."""
     in_category = read_actions(spark, data_dir).where(F.col("cate") == category)
-    return conversion.conversion_by_segment(in_category, read_table(spark, data_dir, "user_profiles"))
+    users = read_table(spark, data_dir, "user_profiles")
+    return conversion.conversion_by_segment(in_category, users)
 
 
 def review_state_conversion(

@@ -139,7 +139,9 @@ NEXT_VIEWED_PRODUCTS = f"""
 SELECT *, user_count / sum(user_count) OVER (PARTITION BY sku_id) AS switch_share,
        (row_number() OVER (PARTITION BY sku_id ORDER BY user_count DESC, next_sku_id))::INT
            AS next_rank
-FROM (SELECT sku_id, next_sku_id, count(DISTINCT user_id) AS user_count FROM {_SWITCHES} GROUP BY ALL)
+FROM (
+    SELECT sku_id, next_sku_id, count(DISTINCT user_id) AS user_count FROM {_SWITCHES} GROUP BY ALL
+)
 QUALIFY next_rank <= 5
 """
 

@@ -61,7 +61,7 @@ def decision_store(
 
 
 def score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scored pairs of each cutoff in one order, so a campaign can take any number from the top."""
+    """Each cutoff's scored pairs in one order, so a campaign can take any number from the top."""
     return decisions.rank_scores(_scores(spark, data_dir))
 
 

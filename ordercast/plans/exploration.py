@@ -9,10 +9,10 @@ from ordercast.operators import audits, segments
 from ordercast.operators.crawlers import split_off_crawlers
 from ordercast.operators.profiles import complete_profiles
 from ordercast.operators.profiling import profile_columns, rank_values
-from ordercast.schemas import columns_of
+from ordercast.schemas import SHOP_TABLES, columns_of
 from ordercast.session import output_folder
 from ordercast.sources.parquet import write_table
-from ordercast.sources.tables import SHOP_TABLES, read_actions, read_shop, read_table
+from ordercast.sources.tables import read_actions, read_shop, read_table
 
 CODED_COLUMNS = {
     "user_actions": ["model_id", "action_type", "cate", "brand"],
@@ -51,9 +51,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of every coded column with their frequencies, to check against the dictionary."""
-    return rank_values(
-        {name: read_table(spark, data_dir, name).select(*coded) for name, coded in CODED_COLUMNS.items()}
-    )
+    tables = {name: read_table(spark, data_dir, name) for name in CODED_COLUMNS}
+    return rank_values({name: rows.select(*CODED_COLUMNS[name]) for name, rows in tables.items()})
 
 
 def source_integrity_audit(

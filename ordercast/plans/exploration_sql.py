@@ -61,7 +61,9 @@ _CODED_COLUMNS = {
 }
 
 COLUMN_PROFILE = " UNION ALL ".join(
-    _profile(table, *column.split()) for table in _CODED_COLUMNS for column in TABLES[table].split(",")
+    _profile(table, *column.split())
+    for table in _CODED_COLUMNS
+    for column in TABLES[table].split(",")
 )
 
 VALUE_FREQUENCIES = " UNION ALL ".join(

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ordercast import config
 from ordercast.config import FeatureSpec
-from ordercast.operators.deliveries import count_verdicts, cutoff_impact, validate_action_files
+from ordercast.operators.deliveries import cutoff_impact
 from ordercast.operators.feature_sets import labelled_sets
-from ordercast.schemas import TABLES, columns_of
+from ordercast.schemas import SHOP_TABLES, TABLES, Shop, columns_of
 from ordercast.session import output_folder
 from ordercast.sources.csv_files import read_lines
 from ordercast.sources.feeds import ACTION_FEED, FEEDS, USER_FEED
@@ -22,7 +22,8 @@ from ordercast.sources.loaders import ActionTable, DailyCountTable, DimensionTab
 from ordercast.sources.parquet import no_rows, store, write_table
 from ordercast.sources.refresh import delivery_folder, refresh_shop
 from ordercast.sources.scan import scan_with
-from ordercast.sources.tables import SHOP_TABLES, Shop, read_actions, read_shop, read_table
+from ordercast.sources.tables import read_actions, read_shop, read_table
+from ordercast.sources.validation import count_verdicts, validate_action_files
 
 
 def _delivery(spark: SparkSession, data_dir: str, table: str, csv_path: str | None) -> DataFrame:
@@ -128,10 +129,10 @@ def action_file_validation(
 
 def feed_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file of all four feeds, its lines by verdict, each with a first line to look at."""
-    reports = [
-        count_verdicts(read_table(spark, data_dir, name), feed).select(F.lit(name).alias("feed"), "*")
-        for name, feed in FEEDS.values()
-    ]
+    reports = []
+    for name, feed in FEEDS.values():
+        verdicts = count_verdicts(read_table(spark, data_dir, name), feed)
+        reports.append(verdicts.select(F.lit(name).alias("feed"), "*"))
     return reduce(DataFrame.union, reports)
 
 
@@ -150,15 +151,17 @@ def import_csv_exports(
     The options are file name patterns within ``data_dir``; users are GBK text. Returns the
     location and size of each table. Their folder is the ``data_dir`` for later jobs.
     """
-    patterns = dict(zip(SHOP_TABLES, (actions, users, products, comments)))
-    lines = {name: _delivery(spark, data_dir, name, f"{data_dir}/{patterns[name]}") for name in patterns}
+    lines = {
+        table: _delivery(spark, data_dir, table, f"{data_dir}/{pattern}")
+        for table, pattern in zip(SHOP_TABLES, (actions, users, products, comments))
+    }
     folder = f"{delivery_folder(output_folder(spark, output_dir), lines)}/tables"
-    shop = refresh_shop(Shop(*(no_rows(spark, TABLES[name]) for name in SHOP_TABLES)), lines, folder)
+    empty_shop = Shop(*(no_rows(spark, TABLES[table]) for table in SHOP_TABLES))
     sizes = [
-        table.agg(F.lit(folder), F.lit(name), F.count("*")).toDF("data_dir", "table_name", "row_count")
-        for name, table in zip(SHOP_TABLES, shop)
+        rows.agg(F.lit(folder), F.lit(table), F.count("*"))
+        for table, rows in zip(SHOP_TABLES, refresh_shop(empty_shop, lines, folder))
     ]
-    return reduce(DataFrame.union, sizes)
+    return reduce(DataFrame.union, sizes).toDF("data_dir", "table_name", "row_count")
 
 
 def daily_counts_late_merge(

@@ -59,7 +59,8 @@ def stream_window_counts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the next cutoff's candidates and their window counts current as actions arrive."""
-    job = WindowCounts(spark, f"{output_folder(spark, output_dir)}/live_counts/{cutoff}", cutoff, windows)
+    folder = f"{output_folder(spark, output_dir)}/live_counts/{cutoff}"
+    job = WindowCounts(spark, folder, cutoff, windows)
     return replay_table(job, data_dir, "user_actions", batches)
 
 
@@ -85,7 +86,7 @@ def stream_cart_order_labels(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Label each cart add, as orders stream in, by whether an order follows within the horizon."""
-    job = CartOrderLabels(spark, f"{output_folder(spark, output_dir)}/live_cart_labels", horizon_days)
+    job = CartOrderLabels(spark, f"{output_folder(spark, output_dir)}/live_labels", horizon_days)
     return replay_table(job, data_dir, "user_actions", batches)
 
 
@@ -142,7 +143,7 @@ def stream_live_buyer_alerts(
     batch_days: int = 4,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Rescore a user's candidates whenever the user acts; alert when one first reaches the threshold.
+    """Rescore candidates whenever their user acts; alert when one first reaches the threshold.
 
     Actions before ``live_from`` are the history. All later ones are streamed in order of time,
     ``batch_days`` at once, and the last batch takes whatever remains. Without a ``model_path``, a
@@ -150,10 +151,10 @@ def stream_live_buyer_alerts(
     """
     shop, folder = read_shop(spark, data_dir), output_folder(spark, output_dir)
     if model_path:
-        model = PurchaseModel.load(model_path)
+        model = PurchaseModel.load(spark, model_path)
     else:
         forecaster = Forecaster(shop, folder, spec, boosting)
-        model = forecaster.stored_model(forecaster.stacked_cutoffs(live_from, cutoff_count + 1)[:-1])
+        model = forecaster.model(forecaster.stacked_cutoffs(live_from, cutoff_count + 1)[:-1])
     rule = AlertRule(model, live_from, spec, category, threshold)
     job = BuyerAlerts(spark, f"{folder}/live_alerts", rule)
     job.start_from(shop)

@@ -58,7 +58,8 @@ WITH starts AS (
 )
 SELECT a.user_id, session_start, max(action_time) AS session_end, count(*) AS action_rows,
        {_THREE_COUNTS}
-FROM user_actions AS a ASOF JOIN starts ON a.user_id = starts.user_id AND action_time >= session_start
+FROM user_actions AS a
+ASOF JOIN starts ON a.user_id = starts.user_id AND action_time >= session_start
 GROUP BY ALL
 """
 

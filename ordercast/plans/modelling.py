@@ -54,7 +54,8 @@ def feature_label_correlation(
     spec: FeatureSpec = FeatureSpec(),
 ) -> DataFrame:
     """A summary of each feature and of its relation to ordering."""
-    return label_correlations(labelled_sets(read_shop(spark, data_dir), [cutoff], spec), spec.features)
+    labelled = labelled_sets(read_shop(spark, data_dir), [cutoff], spec)
+    return label_correlations(labelled, spec.features)
 
 
 def window_count_drift(
@@ -79,7 +80,8 @@ def logistic_baseline(
     penalty: float = 0.0005,
 ) -> DataFrame:
     """A linear order model on the window counts: the yardstick that the trees must beat."""
-    fitted = with_logistic_probability(_labelled_counts(spark, data_dir, cutoff), WINDOW_COUNTS, penalty)
+    labelled = _labelled_counts(spark, data_dir, cutoff)
+    fitted = with_logistic_probability(labelled, WINDOW_COUNTS, penalty)
     return fitted.select(*CANDIDATE, "label", "probability")
 
 
@@ -92,7 +94,8 @@ def decision_tree_rules(
     min_leaf_rows: int = 10,
 ) -> DataFrame:
     """A few readable rules on the window counts that separate likely orders from the rest."""
-    return tree_rules(_labelled_counts(spark, data_dir, cutoff), WINDOW_COUNTS, depth, min_leaf_rows)
+    labelled = _labelled_counts(spark, data_dir, cutoff)
+    return tree_rules(labelled, WINDOW_COUNTS, depth, min_leaf_rows)
 
 
 def window_count_components(
@@ -119,9 +122,9 @@ def window_count_components(
     return model_report(
         spark,
         [
-            (number, feature, component.loadings[name], component.eigenvalue, component.variance_share)
+            (number, feature, loading, component.eigenvalue, component.variance_share)
             for number, component in components.items()
-            for feature, name in zip(WINDOW_COUNTS, inputs)
+            for feature, loading in zip(WINDOW_COUNTS, component.loadings.values())
         ],
         "component INT, feature STRING, loading DOUBLE, eigenvalue DOUBLE, variance_share DOUBLE",
     )

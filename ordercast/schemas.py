@@ -1,6 +1,9 @@
 """The data dictionary: table schemas, action codes and the names of derived columns."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 TABLES = {
     "user_actions": (
@@ -42,6 +45,17 @@ PROFILE_COLUMNS = ["age", "sex", "user_lv_cd"]
 ATTRIBUTE_COLUMNS = ["a1", "a2", "a3"]
 REVIEW_COLUMNS = ["comment_num", "has_bad_comment", "bad_comment_rate"]
 
+SHOP_TABLES = ("user_actions", "user_profiles", "products", "comment_snapshots")
+
+
+class Shop(NamedTuple):
+    """The four tables that features are built from, in the order of ``SHOP_TABLES``."""
+
+    actions: DataFrame
+    users: DataFrame
+    products: DataFrame
+    reviews: DataFrame
+
 
 def columns_of(table: str) -> list[str]:
     """Column names of a source table, in order."""

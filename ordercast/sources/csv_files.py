@@ -29,7 +29,8 @@ def read_lines(
     block = ["file_path", "file_block_start"]
     lines = materialize(
         spark.read.text(paths).select(
-            *[f"_metadata.{name}" for name in (*block, "file_name")],
+            *[f"_metadata.{name}" for name in block],
+            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").cast("binary" if feed.encoding else "string").alias(feed.raw_column),
         )
@@ -74,5 +75,6 @@ def read_monthly_actions(
     days = (start + timedelta(offset) for offset in range((end - start).days))
     months = sorted({f"{folder}/{day.strftime(month_name)}" for day in days})
     paths = [path for path in months if files.exists(spark, path)]
-    actions = read_csv(spark, paths, ACTION_FEED) if paths else no_rows(spark, TABLES["user_actions"])
-    return during(actions, start, end).drop("model_id")
+    if not paths:
+        return no_rows(spark, TABLES["user_actions"]).drop("model_id")
+    return during(read_csv(spark, paths, ACTION_FEED), start, end).drop("model_id")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercast.config import FeatureSpec
 from ordercast.operators.feature_sets import feature_schema, labelled_sets, scoring_sets
+from ordercast.schemas import Shop
 from ordercast.sources import files
 from ordercast.sources.parquet import write_partitions, write_table
-from ordercast.sources.tables import Shop, read_shop
+from ordercast.sources.tables import read_shop
 
 STATE_FILE = "_STATE"
 IN_PROGRESS = "in progress"

@@ -20,7 +20,7 @@ _DECODER_SETTINGS = {
     "spark.sql.legacy.codingErrorAction": "true",
 }
 # The decoder marks invalid bytes with U+FFFD and maps unassigned codes to the private use area.
-_UNDECODABLE = r"[�-]"
+_UNDECODABLE = r"[\x{FFFD}\p{Co}]"
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,8 @@ class Feed:
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and a ``reason`` for rejection, which is null on usable lines."""
         text = F.col("text")
-        parts = list(zip(self.fields, field_texts(text, len(self.fields))))
-        times_readable = _all([field.is_readable(part) for field, part in parts if field.is_time])
+        times = [(field, part) for field, part in self._parts(text) if field.is_time]
+        times_readable = _all([f.is_well_formed(part) & f.is_real(part) for f, part in times])
         reason = (
             F.when(self._is_usable(text), None)
             .when(text.isNull() | (text == ""), "blank")
@@ -66,8 +66,9 @@ class Feed:
             .when(~times_readable, "bad_time")
             .when(~text.rlike(self._line_pattern), "bad_number")
             .otherwise("out_of_range")
+            .alias("reason")
         )
-        return self._with_text(lines).select(*lines.columns, *self._values(), reason.alias("reason"))
+        return self._with_text(lines).select(*lines.columns, *self._values(), reason)
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The usable lines as typed rows, with their ``line_id``."""
@@ -95,16 +96,18 @@ class Feed:
     def _is_usable(self, text: Column) -> Column:
         """One match of the whole line settles its form; few fields need a look at their value."""
         checks = [text.rlike(self._line_pattern), ~self._is_undecodable(text)]
-        for field, part in zip(self.fields, field_texts(text, len(self.fields))):
+        for field, part in self._parts(text):
             if field.is_time:
-                checks.append(field.value(part).isNotNull() | (part == ""))
+                checks.append(field.is_real(part))
             if field.bounds:
                 checks.append(field.value(part).between(*field.bounds))
         return _all(checks)
 
+    def _parts(self, text: Column) -> list[tuple[Field, Column]]:
+        return list(zip(self.fields, field_texts(text, len(self.fields))))
+
     def _values(self) -> list[Column]:
-        parts = field_texts(F.col("text"), len(self.fields))
-        return [field.value(part).alias(field.name) for field, part in zip(self.fields, parts)]
+        return [field.value(part).alias(field.name) for field, part in self._parts(F.col("text"))]
 
 
 def _all(conditions: list[Column]) -> Column:

@@ -53,14 +53,15 @@ class _ActionLoader:
                 return
         number = _next_number(self.receipts)
         self.write_batch(lines, number)
-        self.receipts.write(number, lines.groupBy("file_name").agg(F.max("line_id").alias("line_id")))
+        last_lines = lines.groupBy("file_name").agg(F.max("line_id").alias("line_id"))
+        self.receipts.write(number, last_lines)
 
     def load_files(self, folder: str) -> None:
         """Load those headed CSV files of a folder whose names have not been loaded yet."""
         loaded = {row.file_name for row in self.receipts.read().select("file_name").collect()}
         names = [name for name in files.list_names(self.spark, folder) if name not in loaded]
         if names:
-            paths = [f"{folder}/{name}" for name in names]
+            paths = [files.literal(f"{folder}/{name}") for name in names]
             last_loaded = self._last_line_id() or 0
             self.load(read_lines(self.spark, paths, ACTION_FEED, after_line_id=last_loaded))
 
@@ -127,7 +128,7 @@ class DailyCountTable(_ActionLoader):
 
 
 class DimensionTable:
-    """The profiles or the catalogue. Each merge writes a new version; readers see the last whole one."""
+    """The profiles or the catalogue. Readers see the last version that a merge finished."""
 
     def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
         _, self.feed = FEEDS[table]
@@ -151,7 +152,7 @@ class DimensionTable:
 
 
 class ReviewTable:
-    """The review snapshots, stored by date. A merge reads and rewrites only the dates it changes."""
+    """The review snapshots, stored by date. A merge rewrites only the dates that it changes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -170,7 +171,8 @@ class ReviewTable:
         merged = materialize(upsert(self.read().where(changed), delivered, REVIEW_FEED.key))
         write_partitions(merged, self.path, "dt")
         self.quarantine.write(_next_number(self.quarantine), REVIEW_FEED.rejected(lines))
-        return self.read().withColumn("outcome", F.when(changed, F.col("outcome")).otherwise("kept"))
+        outcome = F.when(changed, F.col("outcome")).otherwise("kept")
+        return self.read().withColumn("outcome", outcome)
 
     def read(self) -> DataFrame:
         """All snapshots, with each row's ``outcome`` in the last merge that changed its date."""

@@ -1,21 +1,8 @@
 """Reading the source tables, always with their declared schemas."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercast.schemas import TABLES
-
-SHOP_TABLES = ("user_actions", "user_profiles", "products", "comment_snapshots")
-
-
-class Shop(NamedTuple):
-    """The four tables that features are built from, in the order of ``SHOP_TABLES``."""
-
-    actions: DataFrame
-    users: DataFrame
-    products: DataFrame
-    reviews: DataFrame
+from ordercast.schemas import SHOP_TABLES, TABLES, Shop
 
 
 def table_path(data_dir: str, table: str) -> str:

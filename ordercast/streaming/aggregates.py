@@ -39,7 +39,9 @@ class RunningAggregate(StreamJob):
 class WindowCounts(RunningAggregate):
     """The candidates of a coming cutoff with their trailing-window counts."""
 
-    def __init__(self, spark: SparkSession, folder: str, cutoff: date, windows: Sequence[int]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, cutoff: date, windows: Sequence[int]
+    ) -> None:
         self.cutoff = cutoff
         self.windows = windows
         super().__init__(spark, folder, CANDIDATE)

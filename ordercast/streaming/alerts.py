@@ -17,10 +17,9 @@ from ordercast.operators.joins import LookupTable
 from ordercast.operators.periods import during
 from ordercast.operators.profiles import user_features
 from ordercast.operators.ratios import counts_since, history_totals, ratio_medians, with_ratios
-from ordercast.schemas import COUNT_COLUMNS, PAIR
+from ordercast.schemas import COUNT_COLUMNS, PAIR, Shop
 from ordercast.session import materialize
 from ordercast.sources.parquet import BatchTable, write_table
-from ordercast.sources.tables import Shop
 from ordercast.streaming.job import StreamJob
 from ordercast.streaming.live_table import LiveTable
 

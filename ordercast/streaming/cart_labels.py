@@ -9,7 +9,9 @@ from ordercast.schemas import CART_ADD, ORDER, PAIR
 from ordercast.streaming.job import StreamJob
 from ordercast.streaming.live_table import LiveTable
 
-SCHEMA = "user_id BIGINT, sku_id BIGINT, cart_time TIMESTAMP_NTZ, order_time TIMESTAMP_NTZ, label INT"
+SCHEMA = (
+    "user_id BIGINT, sku_id BIGINT, cart_time TIMESTAMP_NTZ, order_time TIMESTAMP_NTZ, label INT"
+)
 SECONDS_PER_DAY = 86_400
 
 
@@ -29,10 +31,11 @@ class CartOrderLabels(StreamJob):
         self.labels = LiveTable(spark, f"{folder}/rows", SCHEMA, [*PAIR, "cart_time"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        period = time_slot(F.col("action_time"), self.horizon_seconds)
+        own_period = time_slot(F.col("action_time"), self.horizon_seconds)
+        first_period = own_period - is_type(ORDER).cast("int")
         return (
             stream.where(is_type(CART_ADD, ORDER))
-            .withColumn("period", F.explode(F.sequence(period - is_type(ORDER).cast("int"), period)))
+            .withColumn("period", F.explode(F.sequence(first_period, own_period)))
             .groupBy(*PAIR, "period")
             .agg(F.collect_set(F.struct("action_time", "action_type")).alias("actions"))
         )

@@ -50,7 +50,7 @@ class StreamJob(ABC):
         return files.exists(self.spark, self.checkpoint)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs inside the stream, with any state that Spark keeps for it."""
+        """The part of the job that runs inside the stream, where Spark keeps its state."""
         return stream
 
     @abstractmethod

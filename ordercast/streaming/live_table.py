@@ -50,4 +50,5 @@ class LiveTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self.key, "batch")]
-        return versions.groupBy(*self.key).agg(*[F.expr(f"max_by({v}, batch) AS {v}") for v in values])
+        newest = [F.expr(f"max_by({name}, batch) AS {name}") for name in values]
+        return versions.groupBy(*self.key).agg(*newest)

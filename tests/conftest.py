@@ -5,12 +5,13 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from ordercast.session import session_settings
 from tests import datasets
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone whose clocks change in the season, to expose any use of the zone."""
+    """A local session in a zone whose clocks change in the season, to expose any use of it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -24,6 +25,17 @@ def spark():
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Makes a few rows take the paths of a big table: nothing fits a broadcast or a single task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -37,8 +37,8 @@ BAD_CLOCKS = ["24:00:00", "23:59:60", "1:02:03", "10:00", "10:00:00.5", "10:00:0
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows of plain Python values as a table with the given Spark schema."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
-    names = [name for name, _ in fields]
-    return pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows], pa.schema(fields))
+    records = [dict(zip(dict(fields), row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 def write_tables(folder: Path, **tables) -> str:
@@ -108,7 +108,8 @@ def _profile(draw: random.Random, user: int) -> tuple:
 
 def _product(draw: random.Random, product: int) -> tuple:
     attributes = [draw.choice([-1, 1, 2]) for _ in range(3)]
-    return product, *attributes, draw.choice([8] * 9 + [4]), 100 + product % 3 + (draw.random() < 0.2)
+    cate = draw.choice([8] * 9 + [4])
+    return product, *attributes, cate, 100 + product % 3 + (draw.random() < 0.2)
 
 
 def _review(draw: random.Random, day: date, product: int) -> tuple:
@@ -116,7 +117,8 @@ def _review(draw: random.Random, day: date, product: int) -> tuple:
 
 
 def _snapshots(draw: random.Random) -> list[tuple]:
-    days = [*REVIEW_CALENDAR, date(2016, 1, 30), date(2016, 3, 23), date(2016, 3, 26), date(2016, 4, 16)]
+    off_calendar = [date(2016, 1, 30), date(2016, 3, 23), date(2016, 3, 26), date(2016, 4, 16)]
+    days = [*REVIEW_CALENDAR, *off_calendar]
     return [_review(draw, day, p) for day in days for p in PRODUCTS[1:] if draw.random() < 0.7]
 
 
@@ -137,24 +139,31 @@ def _line(draw: random.Random, row: tuple) -> str | None:
     if draw.random() < 2 / 3:
         fields[at] += ".0" if isinstance(row[at], int) else ""
     elif draw.random() < 0.3:
-        return draw.choice([None, "", ";".join(fields), ",".join(fields[1:]), ",".join([*fields, ""])])
+        misshapen = [";".join(fields), ",".join(fields[1:]), ",".join([*fields, ""])]
+        return draw.choice([None, "", *misshapen])
     elif isinstance(row[at], datetime):
-        fields[at] = draw.choice([f"{draw.choice(BAD_DAYS)} 10:00:00", f"2016-03-01 {draw.choice(BAD_CLOCKS)}"])
+        day, clock = draw.choice(BAD_DAYS), draw.choice(BAD_CLOCKS)
+        fields[at] = draw.choice([f"{day} 10:00:00", f"2016-03-01 {clock}"])
+    elif isinstance(row[at], date):
+        fields[at] = draw.choice(BAD_DAYS)
     else:
-        fields[at] = draw.choice(BAD_DAYS if isinstance(row[at], date) else BAD_NUMBERS + ODD_NUMBERS)
+        fields[at] = draw.choice(BAD_NUMBERS + ODD_NUMBERS)
     return ",".join(fields)
 
 
 def _deliveries(draw: random.Random) -> dict[str, list[tuple]]:
-    actions = ["user_id,sku_id,time,model_id,type,cate,brand"] + [_line(draw, a) for a in _actions(draw, 150)]
+    actions = ["user_id,sku_id,time,model_id,type,cate,brand"]
+    actions += [_line(draw, row) for row in _actions(draw, 150)]
     users = [_line(draw, _profile(draw, user)) for user in draw.choices(USERS, k=120)]
     encoded = [line and line.encode("gbk") for line in users]
     encoded += [b"3,\xff26,0,1,", b"3,\x81,0,1,", b"3,\xaa\xa1,0,1,", "3,36-45岁,0,1,".encode()]
     days = [date(2016, 3, 21), date(2016, 4, 15), date(2016, 4, 18)]
-    reviews = [_line(draw, _review(draw, draw.choice(days), p)) for p in draw.choices(PRODUCTS, k=150)]
+    reviewed = draw.choices(PRODUCTS, k=150)
+    reviews = [_line(draw, _review(draw, draw.choice(days), product)) for product in reviewed]
     products = [_line(draw, _product(draw, product)) for product in draw.choices(PRODUCTS, k=50)]
+    sent_again = numbered(actions[:40], file_name="", first=5000)
     return {
-        "action_lines": numbered(actions, "actions_201603_1.csv") + numbered(actions[:40], "", 5000),
+        "action_lines": numbered(actions, "actions_201603_1.csv") + sent_again,
         "user_lines": numbered(encoded),
         "product_lines": numbered(products),
         "comment_lines": numbered(reviews),

@@ -1,6 +1,11 @@
 """Building small tables, running DuckDB and comparing results."""
 
+import itertools
 import math
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,11 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercast.schemas import TABLES
 from tests.datasets import arrow_table
 
-# Settings under which a few rows behave like a big table: nothing is broadcast or merged.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+
+class Stopped(Exception):
+    """Stands for a job that is killed midway."""
+
+
+def fail_after(step: Callable, calls: int = 1) -> Callable:
+    """A stand-in for ``step`` that does its work, but stops the job after that many calls."""
+    counter = itertools.count(1)
+
+    def stand_in(*arguments):
+        step(*arguments)
+        if next(counter) >= calls:
+            raise Stopped
+
+    return stand_in
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change; there must be some."""
+    found = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert found
+    return found
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -57,7 +79,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     found = rows_of(actual)
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     differences = [pair for pair in zip(found, wanted) if not _same(*pair)]
-    assert not differences, f"{len(differences)} rows differ, first (found, wanted): {differences[0]}"
+    assert not differences, f"{len(differences)} rows differ; (found, wanted): {differences[0]}"
     assert len(found) == len(wanted)
 
 
@@ -65,10 +87,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     """The result has the column names, types and rows of the statement."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(actual, expected)
 
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, in the form that ``explain("formatted")`` prints."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -6,8 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from ordercast.cli import jobs
-from ordercast.session import session_settings
-from tests.support import AS_IF_LARGE, assert_matches_sql
+from tests.support import assert_matches_sql
 
 
 def statement_of(job) -> str | None:
@@ -16,7 +15,7 @@ def statement_of(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-every_stated_job = pytest.mark.parametrize("job", [job for job in jobs().values() if statement_of(job)])
+every_stated_job = pytest.mark.parametrize("job", list(filter(statement_of, jobs().values())))
 
 
 @every_stated_job
@@ -25,9 +24,8 @@ def test_on_sample_tables(spark, sample_dir, job):
 
 
 @every_stated_job
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, job):
-    with session_settings(spark, AS_IF_LARGE):
-        assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement_of(job))
+def test_on_awkward_tables_with_the_plans_of_large_ones(spark, as_if_large, awkward_dir, job):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement_of(job))
 
 
 @every_stated_job
