@@ -41,7 +41,20 @@ STACKED_CUTOFFS = 8
 LABELLED_CUTOFFS = cutoffs_ending(RETRAINING_CUTOFF, 11)
 
 # Review snapshots are taken every Monday, and once more on the last day of the log.
-REVIEW_CALENDAR = (*cutoffs_ending(date(2016, 4, 11), 11, step_days=7), date(2016, 4, 15))
+REVIEW_CALENDAR = (
+    date(2016, 2, 1),
+    date(2016, 2, 8),
+    date(2016, 2, 15),
+    date(2016, 2, 22),
+    date(2016, 2, 29),
+    date(2016, 3, 7),
+    date(2016, 3, 14),
+    date(2016, 3, 21),
+    date(2016, 3, 28),
+    date(2016, 4, 4),
+    date(2016, 4, 11),
+    date(2016, 4, 15),
+)
 
 # Public holidays of the season: the Spring Festival week and the Qingming weekend.
 HOLIDAYS = (

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.functions.dates import time_slot
-from ordercast.functions.measures import count_of, is_type
+from ordercast.functions.measures import count_of, is_type, sums
 from ordercast.operators.joins import broadcast_if_small
-from ordercast.schemas import CART_ADD, ORDER, VIEW
+from ordercast.schemas import CART_ADD, ORDER, PAIR, VIEW
+from ordercast.session import materialize
 
 SECONDS_PER_MINUTE = 60
 
@@ -32,12 +33,15 @@ def split_off_crawlers(actions: DataFrame, min_views: int) -> CrawlerSplit:
         .where((F.col("view_rows") >= min_views) & ~F.col("shops"))
         .drop("shops")
     )
-    crawled = actions.join(crawlers, "user_id", "left_semi")
+    day = F.to_date("action_time").alias("day")
+    minute = time_slot(F.col("action_time"), SECONDS_PER_MINUTE).alias("minute")
+    crawled = materialize(
+        actions.groupBy(*PAIR, day, minute).count().join(crawlers, "user_id", "left_semi")
+    )
     breadth = crawled.groupBy("user_id").agg(F.count_distinct("sku_id").alias("product_count"))
-    minute = time_slot(F.col("action_time"), SECONDS_PER_MINUTE)
     pace = (
-        crawled.groupBy("user_id", F.to_date("action_time").alias("day"), minute)
-        .count()
+        crawled.groupBy("user_id", "day", "minute")
+        .agg(*sums(["count"]))
         .groupBy("user_id")
         .agg(
             F.count_distinct("day").alias("active_days"),

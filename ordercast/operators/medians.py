@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The band reaches ten times the sketch's guaranteed rank error to either side of the middle.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 1000
 BAND = 10 / SKETCH_ACCURACY
 
 

@@ -1,6 +1,7 @@
 """Estimates from summaries of bounded size, for logs where exact answers cost too much."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from ordercast.schemas import ENTITY_KEYS, NON_ORDER_TYPES, ORDER, VIEW
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8%. Small sets take less room.
 REGISTER_BITS = 14
 
-# A frequent-items sketch with this many counters is off by less than 4 / COUNTERS of all rows.
-COUNTERS = 20_000
+# A frequent-items sketch is off by less than this many times the rows per counter.
+FREQUENT_ITEMS_ERROR = 3
+
+# Sketches of the whole log are merged in two steps, so that no task receives one per input split.
+SKETCHES_PER_MERGE = 1000
 
 
 def _distinct_sketch(value: Column) -> Column:
@@ -88,15 +92,17 @@ def estimate_dominant_keys(actions: DataFrame, share: float) -> DataFrame:
 
     To be sure of missing none, it also lists those that fall short by less than the sketch's error.
     """
-    error = 4 / COUNTERS
-    if share < 4 * error:
-        raise ValueError(f"the sketch cannot tell shares below {4 * error} from its own error")
-    most = int(1 / (share - 2 * error))
-    tops = [f"approx_top_k({key}, {most}, {COUNTERS})" for key in ENTITY_KEYS.values()]
+    error = share / 4
+    counters, most = ceil(FREQUENT_ITEMS_ERROR / error), int(1 / (share - 2 * error))
+    sketches = [f"approx_top_k_accumulate({key}, {counters})" for key in ENTITY_KEYS.values()]
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})")
     return (
-        actions.selectExpr("count(*)", *tops)
-        .toDF("total_rows", *ENTITY_KEYS)
-        .unpivot("total_rows", list(ENTITY_KEYS), "entity", "top")
+        actions.groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(F.count("*"), *map(F.expr, sketches))
+        .toDF("merge_group", "total_rows", *ENTITY_KEYS)
+        .unpivot("total_rows", list(ENTITY_KEYS), "entity", "sketch")
+        .groupBy("entity")
+        .agg(F.sum("total_rows").alias("total_rows"), top.alias("top"))
         .selectExpr("entity", "inline(top) AS (entity_id, rows_estimate)", "total_rows")
         .where(F.col("rows_estimate") >= (share - error) * F.col("total_rows"))
     )

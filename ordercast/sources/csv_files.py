@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.dates import month_of
 from ordercast.functions.fields import without_fraction
+from ordercast.operators.joins import broadcast_if_small
 from ordercast.operators.ordering import with_running_total
 from ordercast.operators.periods import during
 from ordercast.schemas import TABLES
@@ -36,9 +37,15 @@ def read_lines(
         )
     )
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    blocks = with_running_total(blocks, "through", "size", [], block)
-    line_id = after_line_id + F.col("through") - (F.col("last") - F.col("serial"))
-    return lines.join(blocks, block).select(line_id.alias("line_id"), "file_name", feed.raw_column)
+    block_id = F.xxhash64(*block).alias("block_id")
+    shifts = with_running_total(blocks, "through", "size", [], block).select(
+        block_id, (after_line_id + F.col("through") - F.col("last")).alias("shift")
+    )
+    return (
+        lines.select("*", block_id)
+        .join(broadcast_if_small(shifts), "block_id")
+        .selectExpr("serial + shift AS line_id", "file_name", feed.raw_column)
+    )
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], feed: Feed) -> DataFrame:

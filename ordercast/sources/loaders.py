@@ -13,7 +13,6 @@ from ordercast.functions.measures import sums
 from ordercast.operators.counts import daily_counts
 from ordercast.operators.merge import upsert
 from ordercast.schemas import CANDIDATE, COUNT_COLUMNS, TABLES, columns_of
-from ordercast.session import materialize
 from ordercast.sources import files
 from ordercast.sources.csv_files import read_lines
 from ordercast.sources.feeds import ACTION_FEED, FEEDS, REVIEW_FEED, Feed
@@ -152,11 +151,18 @@ class DimensionTable:
 
 
 class ReviewTable:
-    """The review snapshots, stored by date. A merge rewrites only the dates that it changes."""
+    """The review snapshots, stored by date. A merge rewrites only the dates that it changes.
+
+    Replacing a date is not atomic, so the merged dates are staged first, and the quarantine is
+    written last. A staged merge without its quarantine was interrupted and is published again.
+    """
+
+    SCHEMA = f"{TABLES['comment_snapshots']}, outcome STRING"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.path = f"{folder}/rows"
+        self.staged = BatchTable(spark, f"{folder}/staged", self.SCHEMA)
         self.quarantine = _quarantine(spark, folder, REVIEW_FEED)
 
     def start_from(self, snapshots: DataFrame) -> None:
@@ -166,15 +172,21 @@ class ReviewTable:
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Merge raw lines, and return the whole table with each row's ``outcome`` in this merge."""
+        number = _next_number(self.quarantine)
+        if number in self.staged.numbers():
+            self._publish(number)
         delivered = REVIEW_FEED.accepted(lines)
         changed = F.col("dt").isin([row.dt for row in delivered.select("dt").distinct().collect()])
-        merged = materialize(upsert(self.read().where(changed), delivered, REVIEW_FEED.key))
-        write_partitions(merged, self.path, "dt")
-        self.quarantine.write(_next_number(self.quarantine), REVIEW_FEED.rejected(lines))
+        self.staged.write(number, upsert(self.read().where(changed), delivered, REVIEW_FEED.key))
+        self._publish(number)
+        self.quarantine.write(number, REVIEW_FEED.rejected(lines))
         outcome = F.when(changed, F.col("outcome")).otherwise("kept")
         return self.read().withColumn("outcome", outcome)
 
     def read(self) -> DataFrame:
         """All snapshots, with each row's ``outcome`` in the last merge that changed its date."""
-        reader = self.spark.read.schema(f"{TABLES['comment_snapshots']}, outcome STRING")
-        return reader.parquet(self.path).select(*columns_of("comment_snapshots"), "outcome")
+        stored = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        return stored.select(*columns_of("comment_snapshots"), "outcome")
+
+    def _publish(self, number: int) -> None:
+        write_partitions(self.staged.read([number]).drop("batch"), self.path, "dt")

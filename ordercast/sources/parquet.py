@@ -1,5 +1,6 @@
 """Parquet writes that can be repeated after a failure without doing harm."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +70,13 @@ class BatchTable:
 
     def numbers(self) -> list[int]:
         """The finished batches, oldest first."""
+        return sorted(self.newest_first())
+
+    def newest_first(self) -> Iterator[int]:
+        """The finished batches, checked one by one, for readers that need only the last few."""
         names = files.list_names(self.spark, self.path)
-        found = sorted(int(name.removeprefix("batch=")) for name in names)
-        return [number for number in found if is_finished(self.spark, self._folder(number))]
+        found = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
+        return (number for number in found if is_finished(self.spark, self._folder(number)))
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all finished ones, with their ``batch`` number."""

@@ -29,8 +29,7 @@ class LiveTable:
 
     def update(self, changed: DataFrame, number: int) -> None:
         """Store the new rows of some keys as batch ``number``."""
-        earlier = self._needed(before=number)
-        if earlier and number % self.snapshot_every == 0:
+        if self._is_snapshot(number) and (earlier := self._needed(before=number)):
             numbered = changed.withColumn("batch", F.lit(number))
             changed = self._newest(self.batches.read(earlier).unionByName(numbered))
         self.batches.write(number, changed)
@@ -44,9 +43,17 @@ class LiveTable:
         return self._newest(versions if among is None else versions.where(among))
 
     def _needed(self, before: int | None) -> list[int]:
-        numbers = [n for n in self.batches.numbers() if before is None or n < before]
-        snapshot = max((n for n in numbers if n % self.snapshot_every == 0), default=0)
-        return [n for n in numbers if n >= snapshot]
+        """The batches back to the latest snapshot."""
+        needed = []
+        for number in self.batches.newest_first():
+            if before is None or number < before:
+                needed.append(number)
+                if self._is_snapshot(number):
+                    break
+        return needed
+
+    def _is_snapshot(self, number: int) -> bool:
+        return number % self.snapshot_every == 0
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self.key, "batch")]

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ordercast.sources import loaders
 from ordercast.sources.loaders import ActionTable, DailyCountTable, DimensionTable, ReviewTable
-from ordercast.sources.parquet import BatchTable
+from ordercast.sources.parquet import BatchTable, write_partitions
 from tests.datasets import action, numbered
 from tests.support import Stopped, assert_rows, fail_after, files_in, frame
 
@@ -112,3 +113,16 @@ def test_a_review_merge_touches_only_the_delivered_dates(spark, tmp_path):
     table.start_from(frame(spark, "comment_snapshots", stored))
     after_an_empty_delivery = table.merge(frame(spark, "comment_lines", []))
     assert_rows(after_an_empty_delivery.select("outcome"), [("kept",)] * 4)
+
+
+def test_a_review_merge_that_lost_rows_while_publishing_is_repaired(spark, tmp_path, monkeypatch):
+    day = date(2016, 4, 11)
+    table = ReviewTable(spark, str(tmp_path))
+    table.start_from(frame(spark, "comment_snapshots", [(day, 1, 1, 0, 0.0), (day, 2, 1, 0, 0.0)]))
+    lines = frame(spark, "comment_lines", numbered([f"{day},1,2,0,0"]))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        lose_a_row = fail_after(lambda rows, *to: write_partitions(rows.where("sku_id = 1"), *to))
+        patch.setattr(loaders, "write_partitions", lose_a_row)
+        table.merge(lines)
+    assert table.read().count() == 1
+    assert_rows(table.merge(lines)["sku_id", "comment_num"], [(1, 2), (2, 1)])
