@@ -12,7 +12,7 @@ ones can compete. The work grows with the history, not with users times products
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.operators.joins import LookupTable, broadcast_if_small
+from ordercast.operators.joins import LookupTable, measured
 from ordercast.operators.ordering import with_position
 from ordercast.schemas import PAIR
 
@@ -30,7 +30,7 @@ def recommend_unseen(history: DataFrame, catalogue: DataFrame, per_user: int) ->
     """
     touched = _in_order_of_discovery(history, catalogue)
     products = LookupTable(_popularity(touched), ["sku_id"], weight="users")
-    linked = touched.join(broadcast_if_small(_links(touched, products)), "sku_id").select(
+    linked = touched.join(measured(_links(touched, products)), "sku_id").select(
         "user_id", F.col("target").alias("sku_id"), "history_size", "popularity", "step_share"
     )
     popular = _most_popular(touched, products.rows, per_user)

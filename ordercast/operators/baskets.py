@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.measures import is_type
-from ordercast.operators.joins import LookupTable, broadcast_if_small
+from ordercast.operators.joins import LookupTable, measured
 from ordercast.schemas import CART_ADD, ORDER, PAIR
 from ordercast.session import materialize
 
@@ -78,8 +78,8 @@ def _pairs_held(items: DataFrame, min_support: int) -> DataFrame:
     """``user_id``, ``a`` and ``b`` for every basket that holds a pair that might be frequent."""
     outsized = items.groupBy("user_id").count().where(F.col("count") >= OUTSIZED_BASKET)
     biggest_first = Window.partitionBy("a").orderBy(F.desc("count"), "user_id")
-    aside = broadcast_if_small(
-        items.join(broadcast_if_small(outsized), "user_id")
+    aside = measured(
+        items.join(measured(outsized), "user_id")
         .withColumn("place", F.row_number().over(biggest_first))
         .where(F.col("place") < min_support)
         .select("user_id", F.col("a.sku_id").alias("sku_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.dates import time_slot
 from ordercast.functions.measures import count_of, is_type, sums
-from ordercast.operators.joins import broadcast_if_small
+from ordercast.operators.joins import measured
 from ordercast.schemas import CART_ADD, ORDER, PAIR, VIEW
 from ordercast.session import materialize
 
@@ -23,7 +23,7 @@ class CrawlerSplit(NamedTuple):
 
 def split_off_crawlers(actions: DataFrame, min_views: int) -> CrawlerSplit:
     """Find the users with ``min_views`` views or more but no cart add and no order."""
-    crawlers = broadcast_if_small(
+    crawlers = measured(
         actions.groupBy("user_id")
         .agg(
             F.count("*").alias("action_rows"),

@@ -10,7 +10,7 @@ from ordercast.config import FeatureSpec
 from ordercast.functions.dates import each_date
 from ordercast.functions.measures import sums
 from ordercast.operators.counts import daily_counts
-from ordercast.operators.joins import broadcast_if_small
+from ordercast.operators.joins import measured
 from ordercast.operators.periods import around_cutoffs, cutoff_rows, during
 from ordercast.schemas import CANDIDATE, COUNT_COLUMNS, ORDER, PAIR
 from ordercast.session import materialize
@@ -46,7 +46,7 @@ def _changed_pairs(
     """Changes per cutoff, user and product. Only pairs with a late action are looked up."""
     before, after = max(spec.windows), spec.horizon_days
     in_reach = during(actions, min(cutoffs) - timedelta(before), max(cutoffs) + timedelta(after))
-    touched = broadcast_if_small(late_days.select(*PAIR).distinct())
+    touched = measured(late_days.select(*PAIR).distinct())
     # Spark moves a broadcast join below the aggregation; a shuffled one sees counts, not actions.
     logged_days = daily_counts(in_reach).join(touched, PAIR, "left_semi")
     both = logged_days.unionByName(late_days, allowMissingColumns=True).withColumns(

@@ -5,7 +5,7 @@ narrow table and everything about a product in another, so the wide candidate ro
 instead of five, and any number of cutoffs is built from the same scans.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ordercast.config import FeatureSpec
 from ordercast.operators.counts import window_counts
-from ordercast.operators.joins import LookupTable
-from ordercast.operators.labels import with_labels
+from ordercast.operators.joins import LookupTable, measured
+from ordercast.operators.labels import ordered_pairs, with_labels
 from ordercast.operators.profiles import user_features
 from ordercast.operators.ratios import history_totals, with_ratios
 from ordercast.operators.reviews import reviews_as_of
@@ -46,9 +46,13 @@ def labelled_sets(
     Both choices narrow the candidates before the joins. Ratios and their medians always come from
     all actions.
     """
-    counts = _candidate_counts(shop, cutoffs, spec, category)
-    labelled = with_labels(counts, shop.actions, cutoffs, spec.horizon_days)
-    return _with_context(take_half(labelled, half) if half else labelled, shop, cutoffs, spec)
+
+    def labelled_counts() -> DataFrame:
+        ordered = measured(ordered_pairs(shop.actions, cutoffs, spec.horizon_days))
+        labelled = with_labels(_candidate_counts(shop, cutoffs, spec, category), ordered)
+        return take_half(labelled, half) if half else labelled
+
+    return with_defaults(_with_context(labelled_counts, shop, cutoffs, spec), spec, keep=["label"])
 
 
 def scoring_sets(
@@ -59,7 +63,8 @@ def scoring_sets(
     category: int | None = None,
 ) -> DataFrame:
     """Features without a label, for cutoffs whose outcome is not known yet."""
-    return _with_context(_candidate_counts(shop, cutoffs, spec, category), shop, cutoffs, spec)
+    counts = partial(_candidate_counts, shop, cutoffs, spec, category)
+    return with_defaults(_with_context(counts, shop, cutoffs, spec), spec)
 
 
 def feature_schema(spec: FeatureSpec, *, labelled: bool) -> str:
@@ -129,9 +134,11 @@ def _entity_table(
 
 
 def _with_context(
-    rows: DataFrame, shop: Shop, cutoffs: Sequence[date], spec: FeatureSpec
+    candidates: Callable[[], DataFrame], shop: Shop, cutoffs: Sequence[date], spec: FeatureSpec
 ) -> DataFrame:
-    steps = [partial(_entity_table, shop, entity, cutoffs, spec) for entity in ENTITY_KEYS]
-    for table in side_by_side(rows.sparkSession, *steps):
+    """Prepare the candidates, the user table and the product table at once, and join them."""
+    entities = [partial(_entity_table, shop, entity, cutoffs, spec) for entity in ENTITY_KEYS]
+    rows, *tables = side_by_side(shop.actions.sparkSession, candidates, *entities)
+    for table in tables:
         rows = table.attach(rows, spread_by=PAIR).drop("source_rows")
-    return with_defaults(rows, spec, keep=["label"] if "label" in rows.columns else [])
+    return rows

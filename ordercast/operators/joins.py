@@ -12,21 +12,33 @@ ROW_OVERHEAD_BYTES = 24
 PIECES_PER_TASK = 4
 
 
-def _fits_broadcast(table: DataFrame, row_count: int) -> bool:
-    """Whether a table of fixed-width columns is within the session's broadcast threshold."""
-    row_bytes = table._jdf.schema().defaultSize() + ROW_OVERHEAD_BYTES
-    return row_count * row_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _shuffle_tasks(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a join side of fixed-width columns once, and mark it for broadcast if it fits.
+def _join_strategy(table: DataFrame, row_count: int) -> str:
+    """The cheapest safe way to join to a table of fixed-width columns, as a join hint.
+
+    No task holds more of it in memory than the session's broadcast threshold: either all of it, or
+    its share after a shuffle, which still spares the other side a sort. Beyond that, both sides
+    are sorted and can spill.
+    """
+    size = row_count * (table._jdf.schema().defaultSize() + ROW_OVERHEAD_BYTES)
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size <= limit * _shuffle_tasks(table) else "merge"
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and choose the join strategy by its true size.
 
     Knowing the size in advance spares the other side the shuffle that adaptive execution would
-    start before it found out. A bigger table is joined by a shuffle of both sides, the one shape
-    in which adaptive execution splits skewed partitions.
+    start before it found out. A table too big to broadcast is joined by a fresh shuffle of both
+    sides, the one shape in which adaptive execution splits skewed partitions.
     """
     table = materialize(table)
-    return F.broadcast(table) if _fits_broadcast(table, table.count()) else table
+    return table.hint(_join_strategy(table, table.count()))
 
 
 class LookupTable:
@@ -40,15 +52,16 @@ class LookupTable:
     def __init__(self, rows: DataFrame, keys: list[str], *, weight: str) -> None:
         self.rows = materialize(rows)
         self.keys = keys
-        self.row_count, total_weight = self.rows.agg(F.count("*"), F.sum(weight)).first()
+        row_count, total_weight = self.rows.agg(F.count("*"), F.sum(weight)).first()
+        self._strategy = _join_strategy(self.rows, row_count)
         self._share = F.col(weight) / (total_weight or 1)
 
     def attach(self, facts: DataFrame, *, spread_by: list[str], how: str = "left") -> DataFrame:
         """Join the table to ``facts``, whose ``spread_by`` columns vary within a key."""
-        if _fits_broadcast(self.rows, self.row_count):
+        if self._strategy == "broadcast":
             return facts.join(F.broadcast(self.rows), self.keys, how)
 
-        pieces = PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = PIECES_PER_TASK * _shuffle_tasks(facts)
         salts = F.greatest(F.ceil(self._share * pieces), F.lit(1))
         # Fewer than ``pieces`` keys can each hold more than one piece of the total weight.
         heavy = self.rows.select(*self.keys, salts.alias("_salts")).where("_salts > 1")
@@ -56,4 +69,5 @@ class LookupTable:
             "_salt", F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
         )
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt", "_salts")
+        joined = salted.join(copies.hint(self._strategy), [*self.keys, "_salt"], how)
+        return joined.drop("_salt", "_salts")

@@ -30,17 +30,14 @@ def ordered_pairs(
     )
 
 
-def with_labels(
-    rows: DataFrame, actions: DataFrame, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
-    """Add ``label``: 1 if the row's user orders its product within the horizon, else 0.
+def with_labels(rows: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Add ``label``: 1 if the row's cutoff, user and product are among ``ordered_pairs``, else 0.
 
     Category and brand take no part in the match, so neither a repeat order nor an order logged
     under another brand costs a buyer the label.
     """
     key = ["cutoff", *PAIR]
-    labels = ordered_pairs(actions, cutoffs, horizon_days).select(*key, "label")
-    return rows.join(labels, key, "left").fillna({"label": 0})
+    return rows.join(ordered.select(*key, "label"), key, "left").fillna({"label": 0})
 
 
 def ground_truth(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.measures import sums
-from ordercast.operators.joins import broadcast_if_small
+from ordercast.operators.joins import measured
 from ordercast.session import materialize
 
 Order = Sequence[Column | str]
@@ -53,7 +53,7 @@ def with_position(
     shifts = runs.withColumns(
         {"_shift": start + _in_earlier_slices("_rows", group) - F.col("_first"), **totals}
     ).select("_slice", *group, "_shift", *totals)
-    return sliced.join(broadcast_if_small(shifts), ["_slice", *group]).select(
+    return sliced.join(measured(shifts), ["_slice", *group]).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name), *totals
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.measures import sums
 from ordercast.operators.decisions import highest_pair_scores
-from ordercast.operators.labels import with_labels
+from ordercast.operators.labels import ordered_pairs, with_labels
 from ordercast.operators.ordering import with_running_total
 
 # Scores are kept within these limits for the log loss, so that one sure miss is not infinite.
@@ -21,7 +21,7 @@ BAND_EDGES = (0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64)
 def labelled_scores(scores: DataFrame, actions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Each pair's highest score from 0 to 1, with a ``label`` of 1 if it was ordered."""
     probabilities = scores.where(F.col("cutoff").isin(*cutoffs) & F.col("score").between(0, 1))
-    return with_labels(highest_pair_scores(probabilities), actions, cutoffs)
+    return with_labels(highest_pair_scores(probabilities), ordered_pairs(actions, cutoffs))
 
 
 def auc_and_log_loss(labelled: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ordercast.functions.codes import pair_key
 from ordercast.operators import decisions, evaluation, score_quality, yardsticks
 from ordercast.operators.bootstrap import score_uncertainty
 from ordercast.operators.counts import candidates
-from ordercast.operators.labels import ground_truth, with_labels
+from ordercast.operators.labels import ground_truth, ordered_pairs, with_labels
 from ordercast.schemas import PAIR
 from ordercast.session import output_folder
 from ordercast.sources.parquet import store
@@ -110,7 +110,7 @@ def evaluation_against_labels(
     else:
         actions = read_actions(spark, data_dir)
         in_category = candidates(actions.where(F.col("cate") == category), cutoffs)
-        truth = with_labels(in_category, actions, cutoffs)
+        truth = with_labels(in_category, ordered_pairs(actions, cutoffs))
     scores = decisions.usable_scores(_scores(spark, data_dir, cutoffs))
     return evaluation.grade(scores.where(F.col("score") >= threshold), truth, cutoffs)
 

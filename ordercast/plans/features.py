@@ -197,7 +197,8 @@ def stratified_half_split(
 ) -> DataFrame:
     """The labelled candidates of a cutoff, dealt into two halves that keep the class ratio."""
     actions = read_actions(spark, data_dir)
-    return with_halves(with_labels(candidates(actions, [cutoff]), actions, [cutoff])).drop("cutoff")
+    labelled = with_labels(candidates(actions, [cutoff]), ordered_pairs(actions, [cutoff]))
+    return with_halves(labelled).drop("cutoff")
 
 
 def train_validation_split(
@@ -212,7 +213,7 @@ def train_validation_split(
     """The labelled candidates of several cutoffs, each drawn for training or for validation."""
     actions = read_actions(spark, data_dir)
     cutoffs = cutoffs_ending(last_cutoff, cutoff_count)
-    labelled = with_labels(candidates(actions, cutoffs), actions, cutoffs)
+    labelled = with_labels(candidates(actions, cutoffs), ordered_pairs(actions, cutoffs))
     return with_sides(labelled, validation_share, seed)
 
 

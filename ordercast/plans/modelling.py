@@ -15,7 +15,7 @@ from ordercast.models.fitting import model_report, on_log_scale
 from ordercast.operators.counts import window_counts
 from ordercast.operators.feature_analysis import count_drift, label_correlations, min_max_scaled
 from ordercast.operators.feature_sets import labelled_sets, scoring_sets
-from ordercast.operators.labels import with_labels
+from ordercast.operators.labels import ordered_pairs, with_labels
 from ordercast.operators.periods import during
 from ordercast.schemas import CANDIDATE, window_columns
 from ordercast.session import materialize, output_folder
@@ -27,7 +27,7 @@ WINDOW_COUNTS = window_columns(config.WINDOWS)
 
 def _labelled_counts(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     actions = read_actions(spark, data_dir)
-    return with_labels(window_counts(actions, [cutoff]), actions, [cutoff])
+    return with_labels(window_counts(actions, [cutoff]), ordered_pairs(actions, [cutoff]))
 
 
 def scaled_feature_vectors(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.dates import month_of
 from ordercast.functions.fields import without_fraction
-from ordercast.operators.joins import broadcast_if_small
+from ordercast.operators.joins import measured
 from ordercast.operators.ordering import with_running_total
 from ordercast.operators.periods import during
 from ordercast.schemas import TABLES
@@ -43,7 +43,7 @@ def read_lines(
     )
     return (
         lines.select("*", block_id)
-        .join(broadcast_if_small(shifts), "block_id")
+        .join(measured(shifts), "block_id")
         .selectExpr("serial + shift AS line_id", "file_name", feed.raw_column)
     )
 

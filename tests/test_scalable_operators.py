@@ -1,6 +1,7 @@
 """The operators that split hot groups give what a plain computation gives."""
 
 import random
+import re
 import statistics
 from itertools import accumulate, combinations, groupby, pairwise
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ordercast.operators.baskets import OUTSIZED_BASKET, mine_rules
 from ordercast.operators.graph import component_roots
-from ordercast.operators.joins import LookupTable, broadcast_if_small
+from ordercast.operators.joins import LookupTable, measured
 from ordercast.operators.medians import exact_medians
 from ordercast.operators.ordering import with_position, with_running_total
 from ordercast.plans.behaviour import association_rules
 from ordercast.plans.behaviour_sql import ASSOCIATION_RULES
+from ordercast.session import session_settings
 from tests.datasets import action, write_tables
 from tests.support import assert_matches_sql, assert_rows, frame, plan_of
 
@@ -70,11 +72,16 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, skewed_rows):
     assert largest_task_share(table.attach(facts, spread_by=["id"], how="inner")) < 0.25
 
 
-def test_a_side_is_broadcast_only_within_the_threshold(spark):
-    facts = spark.range(10**9)
-    small, big = (spark.range(size).distinct() for size in (100, 2_000_000))
-    assert "BroadcastHashJoin" in plan_of(facts.join(broadcast_if_small(small), "id"))
-    assert "BroadcastHashJoin" not in plan_of(facts.join(broadcast_if_small(big), "id"))
+@pytest.mark.parametrize(
+    ("rows", "strategy"),
+    [(100, "BroadcastHashJoin"), (1000, "ShuffledHashJoin"), (10_000, "SortMergeJoin")],
+)
+def test_the_measured_size_chooses_the_join(spark, rows, strategy):
+    facts, table = spark.range(10**9), spark.range(rows).withColumn("weight", F.lit(1))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        looked_up = LookupTable(table, ["id"], weight="weight").attach(facts, spread_by=["id"])
+        for joined in (facts.join(measured(table), "id"), looked_up):
+            assert re.search(r"\w+Join", plan_of(joined))[0] == strategy
 
 
 def test_medians_are_exact_at_every_size(spark, as_if_large):
