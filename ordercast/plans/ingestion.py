@@ -18,7 +18,13 @@ from ordercast.schemas import SHOP_TABLES, TABLES, Shop, columns_of
 from ordercast.session import output_folder
 from ordercast.sources.csv_files import read_lines
 from ordercast.sources.feeds import ACTION_FEED, FEEDS, USER_FEED
-from ordercast.sources.loaders import ActionTable, DailyCountTable, DimensionTable, ReviewTable
+from ordercast.sources.loaders import (
+    ActionLoader,
+    ActionTable,
+    DailyCountTable,
+    DimensionTable,
+    ReviewTable,
+)
 from ordercast.sources.parquet import no_rows, store, write_table
 from ordercast.sources.refresh import delivery_folder, refresh_shop
 from ordercast.sources.scan import scan_with
@@ -33,6 +39,13 @@ def _delivery(spark: SparkSession, data_dir: str, table: str, csv_path: str | No
     return read_table(spark, data_dir, lines_table)
 
 
+def _load_actions(table: ActionLoader, data_dir: str, csv_path: str | None) -> None:
+    if csv_path:
+        table.load_files(csv_path)
+    else:
+        table.load(read_table(table.spark, data_dir, "action_lines"))
+
+
 def load_action_files(
     spark: SparkSession,
     data_dir: str,
@@ -45,10 +58,7 @@ def load_action_files(
     A rerun loads only the lines, or the files of the ``csv_path`` folder, that are new.
     """
     table = ActionTable(spark, f"{output_folder(spark, output_dir)}/actions")
-    if csv_path:
-        table.load_files(csv_path)
-    else:
-        table.load(read_table(spark, data_dir, "action_lines"))
+    _load_actions(table, data_dir, csv_path)
     return table.read()
 
 
@@ -164,6 +174,15 @@ def import_csv_exports(
     return reduce(DataFrame.union, sizes).toDF("data_dir", "table_name", "row_count")
 
 
+def _current_daily_counts(
+    spark: SparkSession, data_dir: str, csv_path: str | None, output_dir: str | None
+) -> DailyCountTable:
+    table = DailyCountTable(spark, f"{output_folder(spark, output_dir)}/daily_counts")
+    table.start_from(read_actions(spark, data_dir))
+    _load_actions(table, data_dir, csv_path)
+    return table
+
+
 def daily_counts_late_merge(
     spark: SparkSession,
     data_dir: str,
@@ -175,13 +194,7 @@ def daily_counts_late_merge(
 
     The log is read on the first run only.
     """
-    table = DailyCountTable(spark, f"{output_folder(spark, output_dir)}/daily_counts")
-    table.start_from(read_actions(spark, data_dir))
-    if csv_path:
-        table.load_files(csv_path)
-    else:
-        table.load(read_table(spark, data_dir, "action_lines"))
-    return table.read()
+    return _current_daily_counts(spark, data_dir, csv_path, output_dir).read()
 
 
 def features_from_daily_counts(
@@ -190,13 +203,14 @@ def features_from_daily_counts(
     *,
     cutoff: date = config.TRAINING_CUTOFF,
     spec: FeatureSpec = FeatureSpec(),
+    csv_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The labelled features of a cutoff, late actions included, from the daily count table.
 
     This is the cheap way to rebuild a stale feature set: the log is not read again.
     """
-    counts = daily_counts_late_merge(spark, data_dir, output_dir=output_dir)
+    counts = _current_daily_counts(spark, data_dir, csv_path, output_dir).as_actions()
     shop = read_shop(spark, data_dir)._replace(actions=counts)
     return labelled_sets(shop, [cutoff], spec).drop("cutoff")
 

@@ -1,6 +1,7 @@
 """The Spark session, and scratch space that outlives any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Settings belong to the whole session, so threads that change them briefly must take turns.
+SETTINGS_LOCK = threading.Lock()
+
 
 def get_session(app_name: str = "ordercast") -> SparkSession:
     """The active session, or a new one. Master and sizing come from ``spark-submit``."""

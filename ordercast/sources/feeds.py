@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.functions.fields import Field, field_texts
-from ordercast.session import session_settings
+from ordercast.session import SETTINGS_LOCK, session_settings
 
 # Spark decodes GBK only under these settings, which it reads when the expression is analysed.
 _DECODER_SETTINGS = {
@@ -87,7 +87,7 @@ class Feed:
     def _with_text(self, lines: DataFrame) -> DataFrame:
         if not self.encoding:
             return lines.withColumn("text", F.col(self.raw_column))
-        with session_settings(lines.sparkSession, _DECODER_SETTINGS):
+        with SETTINGS_LOCK, session_settings(lines.sparkSession, _DECODER_SETTINGS):
             return lines.withColumn("text", F.decode(self.raw_column, self.encoding))
 
     def _is_undecodable(self, text: Column) -> Column:

@@ -5,6 +5,8 @@ be offered the same delivery again, or be stopped midway and restarted, without
 time may write to a folder.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,13 @@ def _next_number(table: BatchTable) -> int:
     return max(table.numbers(), default=0) + 1
 
 
-class _ActionLoader:
+class ActionLoader(ABC):
     """Takes in every action line exactly once, although equal lines are separate actions.
 
     Line ids rise with delivery, so the highest id loaded tells new lines from known ones. It is
     kept in a receipt that is written last: a load that fails earlier is redone under the same
-    batch number, in place of what it left behind.
+    batch number, in place of what it left behind. Files get their line ids as they are loaded, so
+    feed a table either from files or from a table of lines, not from both.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
@@ -69,15 +72,16 @@ class _ActionLoader:
         self.quarantine.write(number, ACTION_FEED.rejected(lines))
         self.table.write(number, self._rows_of(ACTION_FEED.accepted(lines)))
 
+    @abstractmethod
     def _rows_of(self, actions: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """What to store for some accepted lines, with its ``action_month``."""
 
     def _last_line_id(self) -> int | None:
         newest = self.receipts.numbers()[-1:]
         return self.receipts.read(newest).agg(F.max("line_id")).first()[0] if newest else None
 
 
-class ActionTable(_ActionLoader):
+class ActionTable(ActionLoader):
     """Delivered actions as typed rows, stored by the month in which they happened."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -91,7 +95,7 @@ class ActionTable(_ActionLoader):
         return actions.withColumn("action_month", month_of("action_time"))
 
 
-class DailyCountTable(_ActionLoader):
+class DailyCountTable(ActionLoader):
     """The six counts per day and candidate, from which every feature can be built.
 
     Late actions touch all days, so merging them in place would rewrite the whole table. Instead
@@ -113,8 +117,11 @@ class DailyCountTable(_ActionLoader):
 
     def read(self) -> DataFrame:
         """One row per day and candidate; ``late_actions`` counts its delivered lines."""
-        by_day = self.table.read().groupBy("action_day", *CANDIDATE)
-        return by_day.agg(*sums(self.MEASURES))
+        return self.as_actions().groupBy("action_day", *CANDIDATE).agg(*sums(self.MEASURES))
+
+    def as_actions(self) -> DataFrame:
+        """The stored counts as they lie, which the feature operators take in place of the log."""
+        return self.table.read().drop("batch")
 
     def _rows_of(self, actions: DataFrame) -> DataFrame:
         return self._laid_out(daily_counts(actions, F.count("*").alias("late_actions")))

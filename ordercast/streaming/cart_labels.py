@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordercast.functions.dates import seconds, time_slot
 from ordercast.functions.measures import is_type, time_of
 from ordercast.schemas import CART_ADD, ORDER, PAIR
 from ordercast.streaming.job import StreamJob
@@ -12,40 +11,42 @@ from ordercast.streaming.live_table import LiveTable
 SCHEMA = (
     "user_id BIGINT, sku_id BIGINT, cart_time TIMESTAMP_NTZ, order_time TIMESTAMP_NTZ, label INT"
 )
-SECONDS_PER_DAY = 86_400
 
 
 class CartOrderLabels(StreamJob):
     """Keeps, for each distinct cart add, the first order of that pair within the horizon.
 
-    A join of the two streams would pair every add with every order and keep both for ever.
-    Instead time is cut into periods one horizon long. An add belongs to its own period, and an
-    order to its own and the one before, so each state row holds all that its adds depend on. It
-    holds distinct times, which the seconds of two periods bound however often rows repeat, and
-    only the rows that a batch touches are labelled again.
+    A join of the two streams would pair every add with every order. Instead the state has one row
+    per pair and day, with all that the day's adds depend on: the day's own adds and orders, and
+    the earliest order of the days after it. Times are kept once, so the seconds of a day bound a
+    row however often actions repeat. Only the rows that a batch touches are labelled again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon_days: int) -> None:
         super().__init__(spark, folder)
-        self.horizon_seconds = horizon_days * SECONDS_PER_DAY
+        self.horizon_days = horizon_days
         self.labels = LiveTable(spark, f"{folder}/rows", SCHEMA, [*PAIR, "cart_time"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        own_period = time_slot(F.col("action_time"), self.horizon_seconds)
-        first_period = own_period - is_type(ORDER).cast("int")
+        reach = F.when(is_type(ORDER), self.horizon_days).otherwise(0)
+        own_day = F.col("days_back") == 0
         return (
             stream.where(is_type(CART_ADD, ORDER))
-            .withColumn("period", F.explode(F.sequence(first_period, own_period)))
-            .groupBy(*PAIR, "period")
-            .agg(F.collect_set(F.struct("action_time", "action_type")).alias("actions"))
+            .withColumn("days_back", F.explode(F.sequence(F.lit(0), reach)))
+            .groupBy(*PAIR, F.date_sub(F.to_date("action_time"), "days_back").alias("day"))
+            .agg(
+                F.collect_set(F.when(own_day, F.struct("action_time", "action_type"))).alias("own"),
+                F.min(F.when(~own_day, F.col("action_time"))).alias("later_order"),
+            )
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        from_now_on = Window.partitionBy(*PAIR, "period").orderBy(F.desc("action_time"))
-        in_time = F.col("next_order") < F.col("action_time") + seconds(self.horizon_seconds)
+        rest_of_day = Window.partitionBy(*PAIR, "day").orderBy(F.desc("action_time"))
+        next_order = F.coalesce(F.min(time_of(ORDER)).over(rest_of_day), "later_order")
+        in_time = F.expr(f"next_order < action_time + INTERVAL {self.horizon_days:d} DAYS")
         labelled = (
-            batch.select(*PAIR, "period", F.inline("actions"))
-            .withColumn("next_order", F.min(time_of(ORDER)).over(from_now_on))
+            batch.select(*PAIR, "day", "later_order", F.inline("own"))
+            .withColumn("next_order", next_order)
             .where(is_type(CART_ADD))
             .select(
                 *PAIR,

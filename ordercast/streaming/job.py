@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordercast.session import session_settings
+from ordercast.session import SETTINGS_LOCK, session_settings
 from ordercast.sources import files
 
 # State grows with the number of keys, so it belongs on disk. A session's own choice comes first.
@@ -37,8 +37,8 @@ class StreamJob(ABC):
         # A stream cannot merge small partitions as it goes, so it gets one for each core.
         cores = str(self.spark.sparkContext.defaultParallelism)
         defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-        unset = {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
+        chosen = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
+        with SETTINGS_LOCK, session_settings(self.spark, chosen):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from ordercast.session import session_settings
 from tests import datasets
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +28,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes a few rows take the paths of a big table: nothing fits a broadcast or a single task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercast.schemas import TABLES
 from tests.datasets import arrow_table
 
+# Settings under which a few rows take the paths of a big table: nothing is broadcast or merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stopped(Exception):
     """Stands for a job that is killed midway."""
@@ -59,10 +65,14 @@ def _sort_key(row: tuple) -> list:
     return [repr(exact), repr(row)]
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    columns = [column.to_pylist() for column in _as_arrow(result).columns]
+    return sorted(zip(*columns), key=_sort_key)
 
 
 def _same(left, right) -> bool:
@@ -83,9 +93,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The result has the column names, types and rows of the statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _as_arrow(result), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(actual, expected)

@@ -1,33 +1,60 @@
 """Every job whose result SQL can state gives that result, on ordinary and on difficult input."""
 
-from importlib import import_module
-from importlib.util import find_spec
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ordercast.cli import jobs
-from tests.support import assert_matches_sql
-
-
-def statement_of(job) -> str | None:
-    """The constant that bears the job's name in the SQL module beside it."""
-    module = f"{job.__module__}_sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
-
-
-every_stated_job = pytest.mark.parametrize("job", list(filter(statement_of, jobs().values())))
-
-
-@every_stated_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, statement_of(job))
-
-
-@every_stated_job
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, as_if_large, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement_of(job))
-
-
-@every_stated_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, statement_of(job))
+from ordercast.plans import (
+    behaviour_sql,
+    evaluation_sql,
+    exploration_sql,
+    features_sql,
+    ingestion_sql,
+    live_sql,
+    modelling_sql,
+)
+from ordercast.session import session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
+
+SQL_MODULES = (
+    behaviour_sql,
+    evaluation_sql,
+    exploration_sql,
+    features_sql,
+    ingestion_sql,
+    live_sql,
+    modelling_sql,
+)
+
+# A job's statement is the constant that bears its name.
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for name in jobs()
+    for module in SQL_MODULES
+    if hasattr(module, name.upper())
+}
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def runs(spark, request):
+    """A data folder and the results of the selected jobs on it, computed a few at a time.
+
+    The awkward tables also take the paths that large tables would.
+    """
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = sorted({test.callspec.params["name"] for test in tests})
+    settings = AS_IF_LARGE if request.param == "awkward_dir" else {}
+
+    def run(name: str):
+        return jobs()[name](spark, folder).toArrow()
+
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(runs, name):
+    folder, results = runs
+    assert_matches_sql(results[name].result(), folder, STATEMENTS[name])

@@ -8,10 +8,11 @@ import pytest
 from ordercast.config import LABELLED_CUTOFFS
 from ordercast.functions.dates import month_of
 from ordercast.operators.counts import window_counts
-from ordercast.operators.labels import ordered_pairs
+from ordercast.operators.labels import ground_truth, ordered_pairs
 from ordercast.operators.periods import during
 from ordercast.operators.ratios import history_totals
 from ordercast.operators.switches import next_products
+from ordercast.session import session_settings
 from ordercast.sources.tables import read_actions
 from tests.support import plan_of
 
@@ -61,3 +62,21 @@ def test_a_log_stored_by_month_is_pruned_by_month(spark, log, tmp_path):
 
 def test_top_products_are_trimmed_before_the_shuffle(log):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(next_products(log, 5)))
+
+
+def test_a_best_seller_is_split_when_the_catalogue_is_too_big_to_broadcast(spark, as_if_large):
+    orders = spark.range(20_000).selectExpr(
+        "id AS user_id",
+        "if(id < 18000, 0, id) AS sku_id",
+        f"TIMESTAMP_NTZ'{CUTOFF}' AS action_time",
+        "4 AS action_type",
+        "8 AS cate",
+    )
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, scaled_down):
+        truth = ground_truth(orders, spark.range(20_000).toDF("sku_id"), [CUTOFF])
+        assert len(truth.collect()) == 20_000
+    assert "skew=true" in plan_of(truth)

@@ -12,7 +12,7 @@ from ordercast.models.purchase import PurchaseModel
 from ordercast.operators.feature_sets import labelled_sets, scoring_sets
 from ordercast.operators.periods import during
 from ordercast.plans import live, live_sql
-from ordercast.schemas import PAIR
+from ordercast.schemas import PAIR, TABLES
 from ordercast.sources.parquet import BatchTable
 from ordercast.sources.tables import read_actions, read_shop
 from ordercast.streaming.aggregates import OpenCarts
@@ -97,6 +97,19 @@ def test_a_late_add_does_not_reopen_a_cart(spark, tmp_path):
     assert_rows(deliver(job, removals, adds), [(1, 3, at("10:00:01"), at("10:00"))])
 
 
+def test_a_running_job_is_readable_after_each_batch(spark, tmp_path):
+    job, inbox = OpenCarts(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(spark.readStream.schema(TABLES["user_actions"]).parquet(str(inbox)))
+    try:
+        for arriving, open_carts in [(acts(2, "10:00"), 1), (acts(4, "11:00"), 0)]:
+            frame(spark, "user_actions", [arriving]).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert job.read().count() == open_carts
+    finally:
+        query.stop()
+
+
 def test_a_cart_add_takes_its_earliest_order_whichever_arrives_first(spark, tmp_path):
     job = CartOrderLabels(spark, str(tmp_path), horizon_days=5)
     adds = [acts(2, "10:00"), acts(2, "10:00:01"), acts(2, "10:00", day=6), acts(2, "10:00", day=7)]
