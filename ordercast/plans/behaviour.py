@@ -14,19 +14,31 @@ from ordercast.sources.tables import read_actions, read_table
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By category and brand, how many viewed products go on to the cart and then to an order."""
+    """By category and brand, how many viewed products go on to the cart and then to an order.
+
+    A journey is one user with one product. It counts for a step only if it took the steps before,
+    in order of time; ``other_ordered`` are the journeys that reached an order some other way.
+    """
     return conversion.funnel(read_actions(spark, data_dir))
 
 
 def order_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from first contact with a product to its first order, to justify windows and horizon."""
+    """Days from first contact with a product to its first order, to justify windows and horizon.
+
+    One row per category and number of days. ``cumulative_share`` is the part of the category's
+    ordered pairs that took no longer.
+    """
     return conversion.lead_times(read_actions(spark, data_dir))
 
 
 def segment_conversion(
     spark: SparkSession, data_dir: str, *, category: int = config.TARGET_CATEGORY
 ) -> DataFrame:
-    """Buying in one category across age band, sex and level, with all subtotals."""
+    """Buying in one category across age band, sex and level, with all subtotals.
+
+    It shows whether users with ``unknown`` values behave differently, and so whether the defaults
+    that the model gives them are harmless. A subtotal reads ``all``.
+    """
     in_category = read_actions(spark, data_dir).where(F.col("cate") == category)
     users = read_table(spark, data_dir, "user_profiles")
     return conversion.conversion_by_segment(in_category, users)
@@ -38,7 +50,11 @@ def review_state_conversion(
     *,
     review_calendar: tuple[date, ...] = config.REVIEW_CALENDAR,
 ) -> DataFrame:
-    """Orders per view by the review state that a product had when the shopper acted."""
+    """Orders per view by the review state that a product had when the shopper acted.
+
+    One row per category, review count and bad-review flag. Both are -1 where the product had no row
+    in the last snapshot period before that day.
+    """
     snapshots = read_table(spark, data_dir, "comment_snapshots")
     return conversion_by_review_state(read_actions(spark, data_dir), snapshots, review_calendar)
 
@@ -46,14 +62,23 @@ def review_state_conversion(
 def hour_and_holiday_weights(
     spark: SparkSession, data_dir: str, *, holidays: tuple[date, ...] = config.HOLIDAYS
 ) -> DataFrame:
-    """Weights for times of day and holidays, from how often views turn into orders then."""
+    """Weights for times of day and holidays, from how often views turn into orders then.
+
+    One row per kind of day (holiday, weekend or weekday) and hour. A ``weight`` of 2 means twice as
+    many orders per view as in the whole log.
+    """
     return conversion.conversion_by_hour(read_actions(spark, data_dir), holidays)
 
 
 def association_rules(
     spark: SparkSession, data_dir: str, *, min_support: int = 3, one_basket_in: int = 5
 ) -> DataFrame:
-    """Rules of the form: users who cart or order these products also cart or order that one."""
+    """Rules of the form: users who cart or order these products also cart or order that one.
+
+    A user's basket is all that they ever put in the cart or ordered. The ``antecedent`` lists one
+    or two product ids. A rule is kept if ``min_support`` baskets hold it, and at least one in
+    ``one_basket_in`` of those with the antecedent.
+    """
     return mine_rules(read_actions(spark, data_dir), min_support, one_basket_in)
 
 
@@ -64,7 +89,12 @@ def next_viewed_products(
     top: int = 5,
     gap_minutes: int = config.VISIT_GAP_MINUTES,
 ) -> DataFrame:
-    """For each product, those that shoppers most often look at next, as further candidates."""
+    """For each product, those that shoppers most often look at next, as further candidates.
+
+    A switch is two views in a row of different products within one visit. ``user_count`` counts
+    each user once, and ``switch_share`` relates it to all switches away from the product, listed or
+    not.
+    """
     return next_products(read_actions(spark, data_dir), top, gap_minutes)
 
 
@@ -76,5 +106,9 @@ def substitute_product_groups(
     one_viewer_in: int = 10,
     gap_minutes: int = config.VISIT_GAP_MINUTES,
 ) -> DataFrame:
-    """Groups of products that shoppers compare with one another, directly or through a chain."""
+    """Groups of products that shoppers compare with one another, directly or through a chain.
+
+    Two products are linked if enough of their viewers switched between them. Each viewed product
+    gets a row, with the lowest id of its group, the group's size and its own number of ``links``.
+    """
     return substitute_groups(read_actions(spark, data_dir), min_users, one_viewer_in, gap_minutes)

@@ -21,7 +21,11 @@ def approx_ratio_medians(
     end: date = config.PREDICTION_CUTOFF,
     accuracy: int = 1000,
 ) -> DataFrame:
-    """Estimates of the ten medians that fill the conversion ratios of users and products."""
+    """Estimates of the ten medians that fill the conversion ratios of users and products.
+
+    One row per entity and action type. ``pool_size`` is exact, and the estimate's rank in the pool
+    is within ``1 / accuracy`` of the middle.
+    """
     return sketches.estimate_ratio_medians(read_actions(spark, data_dir), start, end, accuracy)
 
 
@@ -44,10 +48,16 @@ def approx_rolling_candidates(
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's distinct viewers and buyers, which repeats and crawlers cannot inflate."""
+    """Each product's distinct viewers and buyers, which repeats and crawlers cannot inflate.
+
+    Row counts are exact. The distinct counts have a standard error below 1%.
+    """
     return sketches.estimate_reach(read_actions(spark, data_dir))
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
-    """The products and users that dominate the log and so distort ratios and training sets."""
+    """The products and users that dominate the log and so distort ratios and training sets.
+
+    Every id with ``share`` of all rows is listed, and none with less than half of that.
+    """
     return sketches.estimate_dominant_keys(read_actions(spark, data_dir), share)

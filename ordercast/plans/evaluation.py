@@ -38,7 +38,11 @@ def submission_export(
     single_file: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the submission file from delivered scores: one product per user at the threshold."""
+    """Write the submission file from delivered scores: one product per user at the threshold.
+
+    Ties go to the lowest ``sku_id``, and null or NaN scores never count. Returns the pairs as read
+    back from the file.
+    """
     picks = decisions.predictions(_scores(spark, data_dir, [cutoff]), threshold)
     path = write_submission(picks, output_folder(spark, output_dir), single_file=single_file)
     return read_submission(spark, path)
@@ -61,7 +65,11 @@ def decision_store(
 
 
 def score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cutoff's scored pairs in one order, so a campaign can take any number from the top."""
+    """Each cutoff's scored pairs in one order, so a campaign can take any number from the top.
+
+    A pair counts with its highest score. ``overall_rank`` runs through the cutoff and ``user_rank``
+    through one user's pairs; ties go to lower ids.
+    """
     return decisions.rank_scores(_scores(spark, data_dir))
 
 
@@ -72,7 +80,11 @@ def ground_truth_orders(
     cutoffs: tuple[date, ...] = config.BACKTEST_CUTOFFS,
     category: int = config.TARGET_CATEGORY,
 ) -> DataFrame:
-    """Who really ordered which catalogue product of the target category after each cutoff."""
+    """Who really ordered which catalogue product of the target category after each cutoff.
+
+    One row per cutoff and pair, with the number of its ``order_rows``. Buyers count even if nothing
+    they did before could have revealed them.
+    """
     truth = _truth(spark, data_dir, cutoffs, category)
     return truth.select("cutoff", *PAIR, pair_key().alias("pair_key"), "order_rows")
 
@@ -85,7 +97,11 @@ def evaluation_report(
     category: int = config.TARGET_CATEGORY,
     threshold: float = config.THRESHOLD,
 ) -> DataFrame:
-    """Precision, recall and F scores of delivered predictions, per cutoff and on average."""
+    """Precision, recall and F scores of delivered predictions, per cutoff and on average.
+
+    Each user's best product is predicted if it reaches the threshold. F11 grades the buyers found
+    and F12 the exact pairs. A cutoff without predictions or orders scores 0.
+    """
     picks = decisions.predictions(_scores(spark, data_dir, cutoffs), threshold)
     truth = _truth(spark, data_dir, cutoffs, category)
     return evaluation.with_mean_scores(evaluation.grade_single_picks(picks, truth, cutoffs))
@@ -123,7 +139,12 @@ def prediction_hits_misses(
     category: int = config.TARGET_CATEGORY,
     threshold: float = config.THRESHOLD,
 ) -> DataFrame:
-    """For each predicted or real buyer: a hit, the wrong product, a false alarm or a miss."""
+    """For each predicted or real buyer: a hit, the wrong product, a false alarm or a miss.
+
+    ``outcome`` is ``pair_hit``, ``wrong_product`` or ``false_alarm`` for a predicted user. A missed
+    buyer is ``below_threshold``, which a lower threshold would fix, or ``never_scored``, which only
+    more candidates would.
+    """
     decided = decisions.decide(_scores(spark, data_dir, cutoffs), threshold)
     return evaluation.user_outcomes(decided, _truth(spark, data_dir, cutoffs, category))
 
@@ -157,7 +178,11 @@ def backtest_score_uncertainty(
     resamples: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
-    """Each backtest score with its standard error, so that real gains can be told from noise."""
+    """Each backtest score with its standard error, so that real gains can be told from noise.
+
+    The error is the spread of the score when the ``user_count`` predicted or real buyers are drawn
+    anew, with replacement. The seed makes it repeatable.
+    """
     picks = decisions.predictions(_scores(spark, data_dir, cutoffs), threshold)
     truth = _truth(spark, data_dir, cutoffs, category)
     return score_uncertainty(picks, truth, cutoffs, resamples, seed)
@@ -166,7 +191,11 @@ def backtest_score_uncertainty(
 def score_auc_logloss(
     spark: SparkSession, data_dir: str, *, cutoffs: tuple[date, ...] = config.BACKTEST_CUTOFFS
 ) -> DataFrame:
-    """How well delivered scores rank and fit real orders, apart from any threshold."""
+    """How well delivered scores rank and fit real orders, apart from any threshold.
+
+    Only scores from 0 to 1 are used, the highest of each pair. ``auc`` is exact, and null if all
+    pairs or none were ordered.
+    """
     scores, actions = _scores(spark, data_dir), read_actions(spark, data_dir)
     return score_quality.auc_and_log_loss(score_quality.labelled_scores(scores, actions, cutoffs))
 
@@ -178,7 +207,12 @@ def score_calibration(
     cutoffs: tuple[date, ...] = config.BACKTEST_CUTOFFS,
     edges: tuple[float, ...] = score_quality.BAND_EDGES,
 ) -> DataFrame:
-    """Claimed order chances beside observed order rates, by score band."""
+    """Claimed order chances beside observed order rates, by score band.
+
+    ``band`` is the number of edges that a score reaches. Where ``mean_score`` and ``order_rate``
+    part, the threshold does not mean what it says. ``lift`` compares the band's rate with that of
+    the whole cutoff.
+    """
     scores, actions = _scores(spark, data_dir), read_actions(spark, data_dir)
     return score_quality.calibration(score_quality.labelled_scores(scores, actions, cutoffs), edges)
 
@@ -191,7 +225,11 @@ def candidate_recall_by_window(
     category: int = config.TARGET_CATEGORY,
     windows: tuple[int, ...] = config.WIDE_WINDOWS,
 ) -> DataFrame:
-    """How many real orders each look-back window could catch, and how many candidates it costs."""
+    """How many real orders each look-back window could catch, and how many candidates it costs.
+
+    A model can only pick among candidates, so ``pair_recall`` and ``user_recall`` are the ceiling
+    of any model that uses the window.
+    """
     in_category = read_actions(spark, data_dir).where(F.col("cate") == category)
     truth = _truth(spark, data_dir, cutoffs, category)
     return yardsticks.recall_by_window(in_category, truth, cutoffs, windows)
@@ -205,7 +243,11 @@ def cart_rule_backtest(
     category: int = config.TARGET_CATEGORY,
     days: int = 3,
 ) -> DataFrame:
-    """Backtest the baseline that a user orders the product most recently left in the cart."""
+    """Backtest the baseline that a user orders the product most recently left in the cart.
+
+    A product is left in the cart if it was added in the last ``days`` and neither removed nor
+    ordered since. A model that scores lower than this is not worth its cost.
+    """
     in_category = read_actions(spark, data_dir).where(F.col("cate") == category)
     picks = yardsticks.cart_rule(in_category, cutoffs, days)
     truth = _truth(spark, data_dir, cutoffs, category)

@@ -38,19 +38,30 @@ def explore_unknown_segments(
 
 
 def clean_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete profiles, with a numeric age and marks for unknown age and sex."""
+    """The complete profiles, with a numeric age and marks for unknown age and sex.
+
+    Profiles with a null anywhere are left out. An age that is not one of the six bands, spelled
+    exactly, is unknown.
+    """
     return complete_profiles(read_table(spark, data_dir, "user_profiles"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, missing values, distinct values and range of every column of the four sources."""
+    """Rows, missing values, distinct values and range of every column of the four sources.
+
+    All counts are exact. NaN is missing, but codes such as -1 are values. Numbers report their
+    range in ``min_number`` and ``max_number``, dates and times in ``min_time`` and ``max_time``.
+    """
     return profile_columns(
         {name: read_table(spark, data_dir, name).select(*columns_of(name)) for name in SHOP_TABLES}
     )
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of every coded column with their frequencies, to check against the dictionary."""
+    """The values of every coded column with their frequencies, to check against the dictionary.
+
+    Values are shown as text and nulls are left out. Equally frequent values share a rank.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in CODED_COLUMNS}
     return rank_values({name: rows.select(*CODED_COLUMNS[name]) for name, rows in tables.items()})
 
@@ -63,12 +74,20 @@ def source_integrity_audit(
     end: date = config.PREDICTION_CUTOFF,
     category: int = config.TARGET_CATEGORY,
 ) -> DataFrame:
-    """Count the actions that disagree with the other tables and would silently get defaults."""
+    """Count the actions that disagree with the other tables and would silently get defaults.
+
+    One row per check, such as ``no_profile`` or ``catalogue_mismatch``, with the failing actions
+    and their distinct users and products. An action may fail several checks.
+    """
     return audits.audit_integrity(read_shop(spark, data_dir), start, end, category)
 
 
 def duplicate_action_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much exact repeats inflate the counts, by day and action type."""
+    """How much exact repeats inflate the counts, by day and action type.
+
+    Rows are copies if all their columns agree. ``surplus_share`` is the part of the rows that would
+    go if each were kept once.
+    """
     return audits.audit_duplicates(read_actions(spark, data_dir))
 
 
@@ -78,14 +97,22 @@ def comment_snapshot_audit(
     *,
     review_calendar: tuple[date, ...] = config.REVIEW_CALENDAR,
 ) -> DataFrame:
-    """Products whose review history has gaps, extra dates, shrinking totals or contradictions."""
+    """Products whose review history has gaps, extra dates, shrinking totals or contradictions.
+
+    ``decreases`` are rows with fewer reviews than the row before. ``contradictions`` are rows whose
+    bad-review flag and rate disagree. Sound products are not listed.
+    """
     return audits.audit_snapshots(read_table(spark, data_dir, "comment_snapshots"), review_calendar)
 
 
 def crawler_users(
     spark: SparkSession, data_dir: str, *, min_views: int = 100, output_dir: str | None = None
 ) -> DataFrame:
-    """Accounts that browse heavily and never shop. The log without them goes to ``clean_log``."""
+    """Accounts that browse heavily and never shop. The log without them goes to ``clean_log``.
+
+    Each row shows how broad and how fast the account browses, and its ``log_share``. Such accounts
+    add many candidates that never order and depress every product's ratios.
+    """
     crawlers, clean_log = split_off_crawlers(read_actions(spark, data_dir), min_views)
     write_table(clean_log, f"{output_folder(spark, output_dir)}/clean_log")
     return crawlers

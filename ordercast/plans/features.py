@@ -89,6 +89,9 @@ def feature_store_backfill(
     The ``first_run`` earliest cutoffs are committed on their own, so that a later failure does not
     lose them; a second run then builds whatever is still missing. Finished cutoffs are built again
     only if they are named in ``rebuild``.
+
+    The summary has a row for each cutoff with candidates. A count or mean that jumps from one
+    cutoff to the next points to a gap in a source.
     """
     features = FeatureStore.open(spark, data_dir, output_folder(spark, output_dir), spec)
     if first_run:
@@ -111,7 +114,11 @@ def feature_store_backfill(
 def user_basic_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Every profile as the integers that the model takes, stored once for all cutoffs."""
+    """Every profile as the integers that the model takes, stored once for all cutoffs.
+
+    Age bands become 0 to 5, and male, female and undisclosed become -1, 0 and 1. Incomplete
+    profiles stay, with -1 for whatever is missing or misspelled.
+    """
     users = user_features(read_table(spark, data_dir, "user_profiles"))
     return store(users, f"{output_folder(spark, output_dir)}/user_features")
 
@@ -124,7 +131,10 @@ def pair_action_counts(
     end: date = config.PREDICTION_CUTOFF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each action type counted per user and product over a date range, stored under that range."""
+    """Each action type counted per user and product over a date range, stored under that range.
+
+    A product that was logged under two brands or categories has a row for each.
+    """
     counts = range_counts(read_actions(spark, data_dir), start, end)
     return store(counts, f"{output_folder(spark, output_dir)}/pair_counts/{start}_{end}")
 
@@ -136,7 +146,11 @@ def nine_window_counts(
     cutoff: date = config.RETRAINING_CUTOFF,
     windows: tuple[int, ...] = config.WIDE_WINDOWS,
 ) -> DataFrame:
-    """Each action type counted per user and product over many trailing windows, side by side."""
+    """Each action type counted per user and product over many trailing windows, side by side.
+
+    ``action_2_7`` holds the cart adds of the last seven days. Use it to try windows that the model
+    does not have yet.
+    """
     return window_counts(read_actions(spark, data_dir), [cutoff], windows).drop("cutoff")
 
 
@@ -147,7 +161,11 @@ def user_conversion_ratios(
     start: date = config.HISTORY_START,
     cutoff: date = config.RETRAINING_CUTOFF,
 ) -> DataFrame:
-    """Each user's orders per view, cart add, cart removal, follow and click."""
+    """Each user's orders per view, cart add, cart removal, follow and click.
+
+    They tell a decisive shopper from a browser. A user without orders has 0. A buyer who never did
+    the other action gets the median of the buyers who did.
+    """
     return conversion_ratios(read_actions(spark, data_dir), "user", [cutoff], start).drop("cutoff")
 
 
@@ -158,7 +176,11 @@ def product_conversion_ratios(
     start: date = config.HISTORY_START,
     cutoff: date = config.RETRAINING_CUTOFF,
 ) -> DataFrame:
-    """Each product's orders per view, cart add, cart removal, follow and click."""
+    """Each product's orders per view, cart add, cart removal, follow and click.
+
+    They tell a product that sells from one that is only looked at. Gaps are filled as in
+    ``user_conversion_ratios``.
+    """
     ratios = conversion_ratios(read_actions(spark, data_dir), "product", [cutoff], start)
     return ratios.drop("cutoff")
 
@@ -171,7 +193,11 @@ def purchase_labels(
     horizon_days: int = config.HORIZON_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Who ordered what in the days after each cutoff, stored by cutoff as positive labels."""
+    """Who ordered what in the days after each cutoff, stored by cutoff as positive labels.
+
+    All categories count. Several orders of a pair give one row, with the lowest category and brand
+    that they were logged under.
+    """
     labels = ordered_pairs(read_actions(spark, data_dir), cutoffs, horizon_days)
     stored = store(labels, f"{output_folder(spark, output_dir)}/labels", "cutoff")
     return stored.where(F.col("cutoff").isin(*cutoffs))
@@ -185,7 +211,11 @@ def comment_snapshot_asof(
     review_calendar: tuple[date, ...] = config.REVIEW_CALENDAR,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each product's review state as it was known at each cutoff, stored by cutoff."""
+    """Each product's review state as it was known at each cutoff, stored by cutoff.
+
+    A snapshot taken on the cutoff day is not known yet. A product that is absent from the last
+    period before the cutoff has no row, rather than an outdated one.
+    """
     snapshots = read_table(spark, data_dir, "comment_snapshots")
     states = reviews_as_of(snapshots, cutoffs, review_calendar)
     stored = store(states, f"{output_folder(spark, output_dir)}/review_states", "cutoff")
@@ -195,7 +225,11 @@ def comment_snapshot_asof(
 def stratified_half_split(
     spark: SparkSession, data_dir: str, *, cutoff: date = config.TRAINING_CUTOFF
 ) -> DataFrame:
-    """The labelled candidates of a cutoff, dealt into two halves that keep the class ratio."""
+    """The labelled candidates of a cutoff, dealt into two halves that keep the class ratio.
+
+    ``class_position`` numbers each label's candidates from 0 in key order, and ``half`` is ``even``
+    or ``odd`` after it.
+    """
     actions = read_actions(spark, data_dir)
     labelled = with_labels(candidates(actions, [cutoff]), ordered_pairs(actions, [cutoff]))
     return with_halves(labelled).drop("cutoff")
@@ -210,7 +244,11 @@ def train_validation_split(
     validation_share: float = Boosting.validation_share,
     seed: int = Boosting.seed,
 ) -> DataFrame:
-    """The labelled candidates of several cutoffs, each drawn for training or for validation."""
+    """The labelled candidates of several cutoffs, each drawn for training or for validation.
+
+    The draw is by row, so a pair may be on both sides at different cutoffs. The same seed always
+    gives the same ``side``.
+    """
     actions = read_actions(spark, data_dir)
     cutoffs = cutoffs_ending(last_cutoff, cutoff_count)
     labelled = with_labels(candidates(actions, cutoffs), ordered_pairs(actions, cutoffs))
@@ -225,7 +263,11 @@ def time_decay_features(
     cutoff: date = config.PREDICTION_CUTOFF,
     half_life_days: float = 3.0,
 ) -> DataFrame:
-    """Action counts weighted by age, so that recent interest counts more than old interest."""
+    """Action counts weighted by age, so that recent interest counts more than old interest.
+
+    ``decayed_2`` sums a candidate's cart adds: 1 for each on the eve of the cutoff, and half as
+    much for every half-life before that.
+    """
     return decayed_counts(read_actions(spark, data_dir), cutoff, half_life_days, start)
 
 
@@ -236,5 +278,9 @@ def pair_recency_features(
     cutoff: date = config.PREDICTION_CUTOFF,
     days: int = max(config.WINDOWS),
 ) -> DataFrame:
-    """How recently each user touched each product, and its standing among the user's choices."""
+    """How recently each user touched each product, and its standing among the user's choices.
+
+    Seconds count back from the cutoff. ``category_share`` and ``category_rank`` compare a candidate
+    with the same user's others in its category: most actions first, then most recent.
+    """
     return recency_features(read_actions(spark, data_dir), cutoff, days)

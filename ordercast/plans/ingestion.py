@@ -69,7 +69,11 @@ def load_user_file_gbk(
     csv_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load the GBK-encoded user export into a typed table, with its Chinese age bands intact."""
+    """Load the GBK-encoded user export into a typed table, with its Chinese age bands intact.
+
+    Every usable line gives a row, also for a user who comes again. The others go to ``quarantine``
+    with their original bytes.
+    """
     folder = f"{output_folder(spark, output_dir)}/user_export"
     lines = _delivery(spark, data_dir, "user_profiles", csv_path)
     write_table(USER_FEED.rejected(lines), f"{folder}/quarantine")
@@ -133,7 +137,12 @@ def comment_snapshot_merge(
 def action_file_validation(
     spark: SparkSession, data_dir: str, *, csv_path: str | None = None
 ) -> DataFrame:
-    """For each delivered action file, how many lines are usable and why the rest are not."""
+    """For each delivered action file, how many lines are usable and why the rest are not.
+
+    Each line counts in one class: blank, header, wrong number of fields, bad time, bad number or
+    accepted. Of the accepted ones, ``misfiled`` belong to a month that the file name does not
+    carry, and ``repeated`` copy another line of the file.
+    """
     return validate_action_files(_delivery(spark, data_dir, "user_actions", csv_path))
 
 
@@ -193,6 +202,9 @@ def daily_counts_late_merge(
     """Keep the daily count table behind all features, and add late actions to it exactly once.
 
     The log is read on the first run only.
+
+    One row per day and candidate. ``late_actions`` tells how many of its actions came from
+    deliveries.
     """
     return _current_daily_counts(spark, data_dir, csv_path, output_dir).read()
 
@@ -223,7 +235,12 @@ def late_action_cutoff_impact(
     spec: FeatureSpec = FeatureSpec(),
     csv_path: str | None = None,
 ) -> DataFrame:
-    """Which stored feature sets a late delivery makes stale, and how much it changes in each."""
+    """Which stored feature sets a late delivery makes stale, and how much it changes in each.
+
+    Per cutoff, it counts the candidates that are new, the known ones whose window counts rise and
+    those whose label turns to 1. ``late_history_actions`` are the lines before the cutoff; any of
+    them can move a ratio, and so makes the set ``stale`` too.
+    """
     late = ACTION_FEED.accepted(_delivery(spark, data_dir, "user_actions", csv_path))
     return cutoff_impact(read_actions(spark, data_dir), late, cutoffs, spec)
 

@@ -35,7 +35,10 @@ def stream_action_ingest(
     batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load action lines as they arrive, exactly once, and summarise the table by day and type."""
+    """Load action lines as they arrive, exactly once, and summarise the table by day and type.
+
+    Lines are judged as in ``load_action_files``, and a line is accepted however old its time is.
+    """
     job = ActionIngest(spark, f"{output_folder(spark, output_dir)}/live_actions")
     return (
         replay_table(job, data_dir, "action_lines", batches)
@@ -58,7 +61,10 @@ def stream_window_counts(
     batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the next cutoff's candidates and their window counts current as actions arrive."""
+    """Keep the next cutoff's candidates and their window counts current as actions arrive.
+
+    When the cutoff comes, the counts are ready and equal those of a batch run over the whole log.
+    """
     folder = f"{output_folder(spark, output_dir)}/live_counts/{cutoff}"
     job = WindowCounts(spark, folder, cutoff, windows)
     return replay_table(job, data_dir, "user_actions", batches)
@@ -72,7 +78,10 @@ def stream_product_conversion(
     batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep every product's running counts and conversion ratios current as actions arrive."""
+    """Keep every product's running counts and conversion ratios current as actions arrive.
+
+    The ratios are those of ``product_conversion_ratios``, over everything from ``start`` on.
+    """
     job = ProductConversion(spark, f"{output_folder(spark, output_dir)}/live_conversion", start)
     return replay_table(job, data_dir, "user_actions", batches)
 
@@ -85,7 +94,11 @@ def stream_cart_order_labels(
     batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Label each cart add, as orders stream in, by whether an order follows within the horizon."""
+    """Label each cart add, as orders stream in, by whether an order follows within the horizon.
+
+    ``order_time`` is the pair's first order at or after the add. A label of 0 is provisional: it
+    turns to 1 whenever such an order arrives.
+    """
     job = CartOrderLabels(spark, f"{output_folder(spark, output_dir)}/live_labels", horizon_days)
     return replay_table(job, data_dir, "user_actions", batches)
 
@@ -97,7 +110,11 @@ def stream_open_carts(
     batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the live list of products that are in a cart and neither removed nor ordered."""
+    """Keep the live list of products that are in a cart and neither removed nor ordered.
+
+    The times of the actions decide, not their order of arrival. A removal in the same instant as
+    the add clears the cart.
+    """
     job = OpenCarts(spark, f"{output_folder(spark, output_dir)}/live_carts")
     return replay_table(job, data_dir, "user_actions", batches)
 
@@ -110,7 +127,11 @@ def stream_user_sessions(
     batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Cut the action stream into visits, with their depth and their cart adds and orders."""
+    """Cut the action stream into visits, with their depth and their cart adds and orders.
+
+    One row per visit, also for one that is still going on. A pause of more than ``gap_minutes``
+    ends a visit, and a late action can join two.
+    """
     job = UserSessions(spark, f"{output_folder(spark, output_dir)}/live_sessions", gap_minutes)
     return replay_table(job, data_dir, "user_actions", batches)
 
@@ -123,7 +144,11 @@ def stream_trailing_brand_demand(
     batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Track demand per category and brand over a trailing window that moves daily."""
+    """Track demand per category and brand over a trailing window that moves daily.
+
+    Every date is a ``cutoff`` whose row counts the views, cart adds and orders of the ``days``
+    before it.
+    """
     job = BrandDemand(spark, f"{output_folder(spark, output_dir)}/live_demand", days)
     return replay_table(job, data_dir, "user_actions", batches)
 
@@ -148,6 +173,9 @@ def stream_live_buyer_alerts(
     Actions before ``live_from`` are the history. All later ones are streamed in order of time,
     ``batch_days`` at once, and the last batch takes whatever remains. Without a ``model_path``, a
     model is trained and stored on cutoffs whose labels end by ``live_from``.
+
+    One row per alerted user and product, with the time of the user's latest action then, the score
+    and the number of the batch.
     """
     shop, folder = read_shop(spark, data_dir), output_folder(spark, output_dir)
     if model_path:

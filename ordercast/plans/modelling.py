@@ -39,7 +39,11 @@ def scaled_feature_vectors(
     category: int = config.TARGET_CATEGORY,
     spec: FeatureSpec = FeatureSpec(),
 ) -> DataFrame:
-    """The category's features at the prediction date, on the scale of the training cutoff."""
+    """The category's features at the prediction date, on the scale of the training cutoff.
+
+    ``features`` is an array in the model's input order. The training range of each feature maps to
+    0 to 1; values are not clipped, so one outside it has never been seen in training.
+    """
     both = scoring_sets(read_shop(spark, data_dir), [train_cutoff, cutoff], spec)
     scaled = min_max_scaled(both.where(F.col("cutoff") == train_cutoff), spec.features)
     live = both.where((F.col("cutoff") == cutoff) & (F.col("cate") == category))
@@ -53,7 +57,11 @@ def feature_label_correlation(
     cutoff: date = config.TRAINING_CUTOFF,
     spec: FeatureSpec = FeatureSpec(),
 ) -> DataFrame:
-    """A summary of each feature and of its relation to ordering."""
+    """A summary of each feature and of its relation to ordering.
+
+    Defaults and -1 codes count as plain numbers, as they do for the model. The correlation is null
+    for a feature that never varies.
+    """
     labelled = labelled_sets(read_shop(spark, data_dir), [cutoff], spec)
     return label_correlations(labelled, spec.features)
 
@@ -66,7 +74,11 @@ def window_count_drift(
     cutoff: date = config.PREDICTION_CUTOFF,
     category: int = config.TARGET_CATEGORY,
 ) -> DataFrame:
-    """Whether the window counts at the prediction date still look like those in training."""
+    """Whether the window counts at the prediction date still look like those in training.
+
+    ``stability_index`` is the population stability index over the bins 0, 1, 2, 3 to 5 and more. It
+    is 0 for equal distributions; a large value calls for retraining.
+    """
     in_category = read_actions(spark, data_dir).where(F.col("cate") == category)
     counts = window_counts(in_category, [train_cutoff, cutoff])
     return count_drift(counts, WINDOW_COUNTS, train_cutoff, cutoff)
@@ -79,7 +91,10 @@ def logistic_baseline(
     cutoff: date = config.TRAINING_CUTOFF,
     penalty: float = 0.0005,
 ) -> DataFrame:
-    """A linear order model on the window counts: the yardstick that the trees must beat."""
+    """A linear order model on the window counts: the yardstick that the trees must beat.
+
+    Returns every candidate of the cutoff with its label and its fitted ``probability``.
+    """
     labelled = _labelled_counts(spark, data_dir, cutoff)
     fitted = with_logistic_probability(labelled, WINDOW_COUNTS, penalty)
     return fitted.select(*CANDIDATE, "label", "probability")
@@ -93,7 +108,11 @@ def decision_tree_rules(
     depth: int = 4,
     min_leaf_rows: int = 10,
 ) -> DataFrame:
-    """A few readable rules on the window counts that separate likely orders from the rest."""
+    """A few readable rules on the window counts that separate likely orders from the rest.
+
+    One row per leaf of a single tree. Every candidate meets the ``conditions`` of exactly one, and
+    ``order_rate`` is the share of them that ordered.
+    """
     labelled = _labelled_counts(spark, data_dir, cutoff)
     return tree_rules(labelled, WINDOW_COUNTS, depth, min_leaf_rows)
 
@@ -139,7 +158,11 @@ def user_clusters(
     clusters: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Users grouped into kinds of shopper by their mix of actions."""
+    """Users grouped into kinds of shopper by their mix of actions.
+
+    Each user comes with the six counts, a ``cluster_id`` and the ``distance`` to that cluster's
+    mean. Counts are compared on a log scale, so that a crawler does not take a cluster for itself.
+    """
     return cluster_users(read_actions(spark, data_dir), start, end, clusters, seed)
 
 
@@ -152,7 +175,11 @@ def product_clusters(
     clusters: int = 8,
     seed: int = 0,
 ) -> DataFrame:
-    """Catalogue products grouped into kinds by attributes, demand and reviews."""
+    """Catalogue products grouped into kinds by attributes, demand and reviews.
+
+    Each product comes with its demand, its review count, a ``cluster_id`` and the ``distance`` to
+    that cluster's mean. Products that nobody acted on are included.
+    """
     products = read_table(spark, data_dir, "products")
     snapshots = read_table(spark, data_dir, "comment_snapshots")
     actions = read_actions(spark, data_dir)
@@ -170,6 +197,9 @@ def unseen_product_recommendations(
     """Catalogue products that a user has not touched yet but users with a like history have.
 
     They reach orders that the candidate window cannot see.
+
+    Each user with a history gets ``per_user`` rows, or fewer if fewer products are left, ranked by
+    ``affinity``.
     """
     history = during(read_actions(spark, data_dir), start, cutoff)
     return recommend_unseen(history, read_table(spark, data_dir, "products"), per_user)
