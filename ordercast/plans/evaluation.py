@@ -14,7 +14,7 @@ from ordercast.operators.counts import candidates
 from ordercast.operators.labels import ground_truth, ordered_pairs, with_labels
 from ordercast.schemas import PAIR
 from ordercast.session import output_folder
-from ordercast.sources.parquet import store
+from ordercast.sources.parquet import store_cutoffs
 from ordercast.sources.submission import read_submission, write_submission
 from ordercast.sources.tables import read_actions, read_table
 
@@ -56,12 +56,12 @@ def decision_store(
     threshold: float = config.THRESHOLD,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store every user's best product and buy decision by cutoff, and return the stored table.
+    """Store every user's best product and buy decision by cutoff, and return them as stored.
 
     Naming ``cutoffs`` rewrites just those; by default all scored cutoffs are written.
     """
     decided = decisions.decide(_scores(spark, data_dir, cutoffs), threshold)
-    return store(decided, f"{output_folder(spark, output_dir)}/decisions", "cutoff")
+    return store_cutoffs(decided, f"{output_folder(spark, output_dir)}/decisions", cutoffs)
 
 
 def score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

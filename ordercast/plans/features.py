@@ -18,7 +18,7 @@ from ordercast.operators.sampling import with_halves, with_sides
 from ordercast.schemas import window_columns
 from ordercast.session import output_folder
 from ordercast.sources.feature_store import FeatureStore
-from ordercast.sources.parquet import store
+from ordercast.sources.parquet import store, store_cutoffs
 from ordercast.sources.tables import read_actions, read_shop, read_table
 
 # One feature from each source, as a quick sign that every join of a stored set found its rows.
@@ -199,8 +199,7 @@ def purchase_labels(
     that they were logged under.
     """
     labels = ordered_pairs(read_actions(spark, data_dir), cutoffs, horizon_days)
-    stored = store(labels, f"{output_folder(spark, output_dir)}/labels", "cutoff")
-    return stored.where(F.col("cutoff").isin(*cutoffs))
+    return store_cutoffs(labels, f"{output_folder(spark, output_dir)}/labels", cutoffs)
 
 
 def comment_snapshot_asof(
@@ -218,8 +217,7 @@ def comment_snapshot_asof(
     """
     snapshots = read_table(spark, data_dir, "comment_snapshots")
     states = reviews_as_of(snapshots, cutoffs, review_calendar)
-    stored = store(states, f"{output_folder(spark, output_dir)}/review_states", "cutoff")
-    return stored.where(F.col("cutoff").isin(*cutoffs))
+    return store_cutoffs(states, f"{output_folder(spark, output_dir)}/review_states", cutoffs)
 
 
 def stratified_half_split(

@@ -37,7 +37,7 @@ def stream_action_ingest(
 ) -> DataFrame:
     """Load action lines as they arrive, exactly once, and summarise the table by day and type.
 
-    Lines are judged as in ``load_action_files``, and a line is accepted however old its time is.
+    Lines are parsed as in ``load_action_files``, and a line is accepted however old its time is.
     """
     job = ActionIngest(spark, f"{output_folder(spark, output_dir)}/live_actions")
     return (

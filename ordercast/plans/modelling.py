@@ -19,7 +19,7 @@ from ordercast.operators.labels import ordered_pairs, with_labels
 from ordercast.operators.periods import during
 from ordercast.schemas import CANDIDATE, window_columns
 from ordercast.session import materialize, output_folder
-from ordercast.sources.parquet import write_partitions
+from ordercast.sources.parquet import write_cutoffs
 from ordercast.sources.tables import read_actions, read_shop, read_table
 
 WINDOW_COUNTS = window_columns(config.WINDOWS)
@@ -137,7 +137,7 @@ def window_count_components(
         for number in range(1, component_count + 1)
     }
     reduced = rows.withColumns(values).select("cutoff", *CANDIDATE, *values)
-    write_partitions(reduced, f"{output_folder(spark, output_dir)}/components", "cutoff")
+    write_cutoffs(reduced, f"{output_folder(spark, output_dir)}/components", [cutoff])
     return model_report(
         spark,
         [

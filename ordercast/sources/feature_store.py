@@ -10,7 +10,7 @@ from ordercast.config import FeatureSpec
 from ordercast.operators.feature_sets import feature_schema, labelled_sets, scoring_sets
 from ordercast.schemas import Shop
 from ordercast.sources import files
-from ordercast.sources.parquet import write_partitions, write_table
+from ordercast.sources.parquet import write_cutoffs
 from ordercast.sources.tables import read_shop
 
 STATE_FILE = "_STATE"
@@ -74,26 +74,19 @@ class FeatureStore:
         rebuild: Sequence[date],
     ) -> DataFrame:
         folders = {cutoff: f"{table}/cutoff={cutoff}" for cutoff in (*cutoffs, *rebuild)}
+        notes = {cutoff: f"{folder}/{STATE_FILE}" for cutoff, folder in folders.items()}
         missing = [
             cutoff
-            for cutoff, folder in folders.items()
-            if cutoff in rebuild or self._state(folder) != repr(self.spec)
+            for cutoff, note in notes.items()
+            if cutoff in rebuild or files.read_note(self.spark, note) != repr(self.spec)
         ]
         if missing:
-            self._write(build(missing), table, [folders[cutoff] for cutoff in missing])
+            rows = build(missing)
+            for cutoff in missing:
+                files.write_note(self.spark, notes[cutoff], IN_PROGRESS)
+            write_cutoffs(rows, table, missing)
+            for cutoff in missing:
+                files.write_note(self.spark, notes[cutoff], repr(self.spec))
         reader = self.spark.read.schema(schema).option("basePath", table)
         stored = reader.parquet(*sorted({folders[cutoff] for cutoff in cutoffs}))
         return stored.selectExpr("cutoff", "* EXCEPT (cutoff)")
-
-    def _write(self, rows: DataFrame, table: str, folders: list[str]) -> None:
-        for folder in folders:
-            files.write_note(self.spark, f"{folder}/{STATE_FILE}", IN_PROGRESS)
-        write_partitions(rows, table, "cutoff")
-        for folder in folders:
-            # Spark replaced every folder that got rows, so a surviving note means an empty set.
-            if self._state(folder) == IN_PROGRESS:
-                write_table(rows.drop("cutoff").limit(0), folder)
-            files.write_note(self.spark, f"{folder}/{STATE_FILE}", repr(self.spec))
-
-    def _state(self, folder: str) -> str | None:
-        return files.read_note(self.spark, f"{folder}/{STATE_FILE}")

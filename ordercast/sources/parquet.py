@@ -1,7 +1,8 @@
 """Parquet writes that can be repeated after a failure without doing harm."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,35 @@ def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a table, or the partitions of one, and return all that is then stored at ``path``."""
-    write = write_partitions if partition_by else write_table
-    write(rows, path, *partition_by)
+def write_cutoffs(rows: DataFrame, path: str, cutoffs: Sequence[date]) -> None:
+    """Replace the cutoffs that ``rows`` hold, and the named ones even if they are empty."""
+    spark = rows.sparkSession
+    folders = [f"{path}/cutoff={cutoff}" for cutoff in cutoffs]
+    earlier_files = {folder: files.list_names(spark, folder) for folder in folders}
+    write_partitions(rows, path, "cutoff")
+    for folder, names in earlier_files.items():
+        # Spark leaves a partition alone if it has no rows for it.
+        if names and names == files.list_names(spark, folder):
+            write_table(rows.drop("cutoff").limit(0), folder)
+
+
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a whole table and return it as stored."""
+    write_table(rows, path)
+    return _read_like(rows, path)
+
+
+def store_cutoffs(rows: DataFrame, path: str, cutoffs: Sequence[date]) -> DataFrame:
+    """``write_cutoffs``, returning the named cutoffs as stored, or all if none is named."""
+    write_cutoffs(rows, path, cutoffs)
+    stored = _read_like(rows, path)
+    return stored.where(F.col("cutoff").isin(*cutoffs)) if cutoffs else stored
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table that is written in numbered batches, one ``batch=<number>`` folder each.

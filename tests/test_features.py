@@ -113,10 +113,10 @@ def test_store_builds_only_what_is_missing_or_asked_for(shop, tmp_path):
 
 def test_store_does_not_trust_a_half_written_cutoff(shop, tmp_path, monkeypatch):
     store = FeatureStore(shop, str(tmp_path))
-    write = feature_store.write_partitions
+    write = feature_store.write_cutoffs
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         write_a_part = fail_after(lambda rows, *rest: write(rows.limit(3), *rest))
-        patch.setattr(feature_store, "write_partitions", write_a_part)
+        patch.setattr(feature_store, "write_cutoffs", write_a_part)
         store.labelled([CUTOFF])
     assert list(Path(store.path).rglob("*.parquet"))
     assert store.labelled([CUTOFF]).count() == candidates(shop.actions, [CUTOFF]).count()

@@ -94,11 +94,14 @@ def test_a_big_submission_is_ordered_across_its_parts(spark, as_if_large, tmp_pa
     assert len(submission_text(write_submission(pairs, str(tmp_path), single_file=True))) == 1
 
 
-def test_rewriting_one_cutoff_of_decisions_leaves_the_others(spark, tiny_dir, tmp_path):
+def test_rewriting_one_cutoff_of_decisions_leaves_the_others(spark, tiny_dir, empty_dir, tmp_path):
     first, second = BACKTEST_CUTOFFS[:2]
     before = rows_of(decision_store(spark, tiny_dir, output_dir=str(tmp_path)))
     untouched = files_in(tmp_path / f"decisions/cutoff={second}")
-    assert_rows(decision_store(spark, tiny_dir, cutoffs=(first,), output_dir=str(tmp_path)), before)
+    without_first = [row for row in before if row[0] != first]
+    for scores_dir, expected in [(tiny_dir, before), (empty_dir, without_first)]:
+        rewritten = decision_store(spark, scores_dir, cutoffs=(first,), output_dir=str(tmp_path))
+        assert_rows(spark.read.parquet(str(tmp_path / "decisions"))[rewritten.columns], expected)
     assert untouched == files_in(tmp_path / f"decisions/cutoff={second}")
 
 
