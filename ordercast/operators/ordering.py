@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.measures import sums
-from ordercast.operators.joins import measured
+from ordercast.operators.joins import LookupTable
 from ordercast.session import materialize
 
 Order = Sequence[Column | str]
@@ -52,8 +52,9 @@ def with_position(
     totals = {f"group_{c}": F.sum(c).over(Window.partitionBy(*group)) for c in group_sums}
     shifts = runs.withColumns(
         {"_shift": start + _in_earlier_slices("_rows", group) - F.col("_first"), **totals}
-    ).select("_slice", *group, "_shift", *totals)
-    return sliced.join(measured(shifts), ["_slice", *group]).select(
+    ).select("_slice", *group, "_rows", "_shift", *totals)
+    by_run = LookupTable(shifts, ["_slice", *group], weight="_rows")
+    return by_run.attach(sliced, spread_by=["_serial"], how="inner").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name), *totals
     )
 

@@ -45,6 +45,7 @@ def test_positions_continue_across_slices(spark, as_if_large, skewed_rows):
         total = sum(value for _, value, _ in members)
         expected += [(*row, position, total) for position, row in enumerate(members)]
     assert_rows(numbered, expected)
+    assert largest_task_share(numbered) < 0.25
 
 
 def test_running_totals_continue_across_slices(spark, as_if_large, skewed_rows):
