@@ -30,16 +30,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file, replacing any earlier text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing any earlier content."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, replacing any earlier text."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a short file, or ``None`` if it is missing."""
     system, location = _resolve(spark, path)
