@@ -1,0 +1,55 @@
+"""Tokenizing each distinct word once, for tokenizers that always split before a space."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+from ordercast.llm.words import between
+
+REMEMBERED_WORDS = 400_000
+REMEMBERED_LENGTH = 32
+
+
+class WordMemo:
+    """Applies ``compute`` to the words of texts, and remembers a bounded number of its results.
+
+    A word here starts with the space before it, so a text is exactly its words in a row.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType) -> None:
+        self._compute, self._result_type = compute, result_type
+        self._known = {}
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The result of every word, and the bounds of each text among them."""
+        words, bounds = cut_before_spaces(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        results = list(map(self._known.get, distinct))
+        new = [at for at, result in enumerate(results) if result is None]
+        if len(self._known) + len(new) > REMEMBERED_WORDS:
+            self._known.clear()
+        for at, result in zip(new, self._compute([distinct[at] for at in new])):
+            results[at] = result
+            if len(distinct[at]) <= REMEMBERED_LENGTH:
+                self._known[distinct[at]] = result
+        return pa.array(results, self._result_type).take(coded.indices), bounds
+
+
+def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever a space follows a visible character, and each text's bounds in that.
+
+    Visible here are printable ASCII and U+00C0 to U+07FF; after others the text just stays uncut.
+    """
+    _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, starts[-1])
+    visible = between(data, "!", "~")
+    visible[1:] |= between(data[:-1], "\xc3", "\xdf")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = visible[:-1] & (data[1:] == ord(" "))
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words, np.searchsorted(cuts, starts)
