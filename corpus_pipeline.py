@@ -12,8 +12,8 @@ from ordercast.llm import bpe, jobs, pii
 from ordercast.llm.jaccard_join import drop_near_duplicates
 from ordercast.llm.mixing import Mix, rotating_schedules
 from ordercast.llm.parity_sketch import Similarity
-from ordercast.llm.shipping import tokenizer_file
 from ordercast.llm.tables import read_documents
+from ordercast.llm.vocabulary import tokenizer_file
 from ordercast.session import output_folder
 from ordercast.sources.parquet import store
 

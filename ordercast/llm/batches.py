@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordercast.llm.shipping import ship_library
+from ordercast.shipping import ship_library
 
 # Work arrays are some tens of times the size of the text that they describe.
 SLICE_BYTES = 1 << 20
@@ -45,7 +45,8 @@ def map_texts(
                 results = map(pa.array, compute(_readable(part.column(at))), kinds)
                 yield pa.record_batch([*part.columns[: len(kept)], *results], names=schema.names)
 
-    return inputs.mapInArrow(with_added_columns, schema)
+    plainly_named = inputs.toDF(*(f"column_{number}" for number in range(len(sent))))
+    return plainly_named.mapInArrow(with_added_columns, schema)
 
 
 def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

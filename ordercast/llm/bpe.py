@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.llm.batches import map_texts
-from ordercast.llm.shipping import Vocabulary, ship_library
 from ordercast.llm.transducer import MergeTransducer, Utf8Stream
+from ordercast.llm.vocabulary import Vocabulary
 from ordercast.llm.word_memo import WordMemo
+from ordercast.shipping import ship_library
 
 # The pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +63,7 @@ class Codec:
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids."""
-        ids = np.frombuffer(packed, ID_TYPE)
+        ids = np.frombuffer(packed + b"\xff" * (-len(packed) % ID_TYPE.itemsize), ID_TYPE)
         windows = (ids[at : at + DECODE_WINDOW] for at in range(0, len(ids), DECODE_WINDOW))
         return "".join(self.decode_stream(windows))
 
@@ -106,7 +107,7 @@ def encode(
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Replace ``ids`` by ``text``, which is empty for null.
 
-    An id that the vocabulary lacks, and bytes that form no character, become U+FFFD.
+    An id that is cut off or unknown, and bytes that form no character, become U+FFFD.
     """
     ship_library(encoded.sparkSession)
     vocabulary = Vocabulary.load(encoded.sparkSession, rank_file)

@@ -13,10 +13,10 @@ from ordercast.llm.mixing import Mix, rotating_schedules
 from ordercast.llm.neighbour_index import NeighbourIndex
 from ordercast.llm.parity_sketch import Similarity
 from ordercast.llm.quality import QualityModel
-from ordercast.llm.shipping import tokenizer_file
 from ordercast.llm.tables import read_documents, read_embeddings, read_labels, read_pages
 from ordercast.llm.token_counts import count_tokens
 from ordercast.llm.toxicity import ToxicityModel
+from ordercast.llm.vocabulary import tokenizer_file
 from ordercast.session import output_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"

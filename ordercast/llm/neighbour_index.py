@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ordercast.llm import vectors
 from ordercast.llm.batches import list_column
-from ordercast.llm.shipping import ship_library
 from ordercast.llm.small_world import BATCH, NO_NODE, SmallWorld
 from ordercast.llm.words import bounds_of, enumerate_lists, scramble
+from ordercast.shipping import ship_library
 from ordercast.sources.parquet import store
 
 SHARD_ROWS = 8192

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ordercast.llm.feistel import Permutation
 from ordercast.llm.pii_formats import CANDIDATE, KINDS
-from ordercast.llm.shipping import ship_library
+from ordercast.shipping import ship_library
 
 RESULT_TYPE = "text string, findings array<struct<kind: string, start: int, end: int>>"
 

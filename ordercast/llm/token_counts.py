@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ordercast.llm.batches import map_texts
 from ordercast.llm.selection import only_keys, without_keys
-from ordercast.llm.shipping import Vocabulary
+from ordercast.llm.vocabulary import Vocabulary
 from ordercast.llm.word_memo import WordMemo
 from ordercast.llm.words import Lists
 from ordercast.operators.joins import LookupTable

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.llm.shipping import ship_library
 from ordercast.llm.words import enumerate_lists
+from ordercast.shipping import ship_library
 
 QUERY_BLOCK_ROWS = 8192
 

@@ -1,37 +1,16 @@
-"""Getting code and vocabulary files to executors that share no disk with the submitting machine."""
+"""Getting vocabulary files to executors that share no disk with the submitting machine."""
 
 import hashlib
-import io
 import os
-import zipfile
 from dataclasses import dataclass, field
-from functools import cache
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from ordercast.session import shared_folder
-from ordercast.sources import files
-
-PACKAGE = Path(__file__).resolve().parents[1]
 MAX_VOCABULARY_BYTES = 64 << 20
 
 
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library. One that came as an archive is with them already."""
-    path = f"{shared_folder(spark)}/{PACKAGE.name}-sources.zip"
-    if not PACKAGE.is_dir() or files.exists(spark, path):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(PACKAGE.parent).as_posix(), source.read_bytes())
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

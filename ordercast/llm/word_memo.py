@@ -42,7 +42,7 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     Visible here are printable ASCII and U+00C0 to U+07FF; after others the text just stays uncut.
     """
-    _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
+    _, offsets, content = pa.concat_arrays([texts]).cast(pa.large_string()).buffers()
     starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
     data = np.frombuffer(content, np.uint8, starts[-1])
     visible = between(data, "!", "~")

@@ -67,9 +67,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> Lists:
     """The UTF-8 bytes of each text, with a line feed after it so that no word spans two texts."""
-    kind = pa.large_string()
-    ended = pc.binary_join_element_wise(texts.cast(kind), pa.scalar("", kind), pa.scalar("\n", kind))
-    _, offsets, data = ended.buffers()
+    ended = pc.binary_join_element_wise(texts, *pa.array(["", "\n"], texts.type))
+    _, offsets, data = ended.cast(pa.large_string()).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(ended) + 1)
     return Lists(np.frombuffer(data, np.uint8, bounds[-1]), bounds)
 
