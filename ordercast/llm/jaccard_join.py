@@ -2,9 +2,9 @@
 
 1. Every text is sketched once. Texts with equal shingle sets get one representative.
 2. A text that shares none of its fullest segments with any other can have no link. Most go here.
-3. The others are sketched more finely and meet on their *rarest* segments, so that a passage which
-   many documents share brings none of them together. Buckets that have the same lowest document
-   form one cell, because near copies meet in many buckets.
+3. The others are sketched more finely and screened again. Those left meet on their *rarest*
+   segments, so that a passage which many documents share brings none of them together. Buckets
+   that have the same lowest document form one cell, because near copies meet in many buckets.
 4. Cells are cut into tiles of bounded size, where pairs are tested by Hamming distance and then
    verified. Candidate pairs never become rows.
 """
@@ -58,7 +58,9 @@ class JaccardJoin:
             F.max(F.size("keys")).alias("n_keys"),
         )
         self._sets = LookupTable(sets, _DIGEST, weight="copies")
-        self._texts = materialize(only_keys(texts, materialize(self._suspects())).distinct())
+        wanted = self._sets.rows.select("representative", "n_keys")
+        suspects = materialize(_not_alone(self._linkable.select("doc_id", "keys"), wanted))
+        self._texts = materialize(only_keys(texts, suspects).distinct())
         self._members = materialize(self._cell_members())
         cells = self._members.groupBy("cell").agg(
             F.count("*").alias("texts"), F.ceil(F.sum("blocks") / 2).alias("parts")
@@ -105,39 +107,28 @@ class JaccardJoin:
             roots = roots if edges.isEmpty() else component_roots(roots.union(edges))
         return roots.toDF("doc_id", "component_id")
 
-    def _suspects(self) -> DataFrame:
-        """The representatives that are not the only holder of every one of their keys."""
-        sole_holders = (
-            self._linkable.select("doc_id", F.explode("keys").alias("key"))
-            .groupBy("key")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .selectExpr("doc_id", "-1 AS shared")
-        )
-        balance = sole_holders.union(self._sets.rows.select("representative", "n_keys"))
-        totals = balance.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
-        return totals.where("shared > 0").select("doc_id")
-
     def _cell_members(self) -> DataFrame:
         """``cell``, ``doc_id`` and the share of a block that it fills. Partners share a cell."""
         adds = f"n_shingles long, bands {BANDS_TYPE}"
-        sketched = map_texts(self._texts, partial(_fine_sketches, self._rule), adds)
         share = F.greatest(F.lit(1 / self._block_texts), F.col("n_shingles") / BLOCK_SHINGLES)
-        segments = sketched.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            F.least(share, F.lit(1.0)).alias("blocks"),
-            F.posexplode("bands").alias("band", "sketch"),
-        ).select(
-            "doc_id", "text_hash", "blocks", "band", "sketch.spare", F.explode("sketch.keys").alias("key")
+        sketches = materialize(
+            map_texts(self._texts, partial(_fine_sketches, self._rule), adds, keep=["doc_id"])
+            .select("doc_id", F.least(share, F.lit(1.0)).alias("blocks"), F.inline("bands"))
+            .withColumn("sketch", F.monotonically_increasing_id())
+        )
+        wanted = sketches.select("sketch", F.size("keys") - F.col("spare"))
+        suspects = _not_alone(sketches.select("sketch", "keys"), wanted)
+        segments = materialize(sketches.join(suspects, "sketch", "left_semi")).select(
+            "sketch", "doc_id", "blocks", "spare", F.explode("keys").alias("key")
         )
         buckets = segments.groupBy("key").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("cell")
         )
         shared = LookupTable(buckets.where("holders > 1"), ["key"], weight="holders")
-        commonest = Window.partitionBy("doc_id", "text_hash", "band").orderBy(F.desc("holders"), "key")
+        commonest = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("holders"), "key")
         return (
             shared.attach(segments, spread_by=["doc_id"], how="inner")
+            .repartition("doc_id")
             .withColumn("place", F.row_number().over(commonest))
             .where("place > spare")
             .select("cell", "doc_id", "blocks")
@@ -177,6 +168,24 @@ def _fine_sketches(rule: Similarity, texts: pa.Array) -> list:
     return [sets.sizes, band_keys(sets, rule, spread=FINE, with_spare=True)]
 
 
+def _not_alone(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ids that may have a partner, because too few of their keys are theirs alone.
+
+    ``keyed`` has an id and its ``keys``. ``wanted`` has an id and the number of differing segments
+    that rules out any partner. Counting sole holders needs no join, so common keys cost nothing.
+    """
+    name, _ = keyed.columns
+    sole_holders = (
+        keyed.select(name, F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.min(name).alias(name), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .select(name, F.lit(-1).alias("lacking"))
+    )
+    balance = sole_holders.union(wanted).groupBy(name).agg(F.sum("lacking").alias("lacking"))
+    return balance.where("lacking > 0").select(name)
+
+
 def _pick(count: Column, *seed: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", *seed), count)
 
