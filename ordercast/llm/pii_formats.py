@@ -19,6 +19,9 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
+# The first digits of payment cards.
+CARD_NETWORKS = "23456"
+
 # Issuers' prefixes of access keys. They say what a key is for and are kept.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_live_|xox[abp]-"
 _MONTH = "|".join(MONTHS)
@@ -54,7 +57,7 @@ def iban_check(country: str, account: str) -> str:
 def _card(text: str, move: Permutation) -> str | None:
     """The first digit, which names the network, stays, and the check digit is worked out anew."""
     number = _digits(text)
-    if number[0] in "01" or luhn_digit(number[:-1]) != number[-1]:
+    if number[0] not in CARD_NETWORKS or luhn_digit(number[:-1]) != number[-1]:
         return None
     body = number[0] + _permuted(number[1:-1], move, [digits], f"card {number[0]}")
     return _with_digits(text, body + luhn_digit(body))
