@@ -1,9 +1,10 @@
 """Toxic passages as maximal scoring segments, and a document score from their significance.
 
 Words score their log-odds of toxic against clean text, smoothed by a Dirichlet prior (Monroe et
-al., "Fightin' Words", 2008). One scan finds all maximal segments (Ruzzo and Tompa, 1999). In clean
-text the best segment score follows an extreme-value law that depends on the text's length (Karlin
-and Altschul, 1990), so a passage is neither diluted by a long text nor made likely by one.
+al., "Fightin' Words", 2008); a form too rare to judge takes those of its stem. One scan finds all
+maximal segments (Ruzzo and Tompa, 1999). In clean text the best segment score follows an
+extreme-value law that depends on the text's length (Karlin and Altschul, 1990), so a passage is
+neither diluted by a long text nor made likely by one.
 """
 
 from collections.abc import Iterator
@@ -22,13 +23,16 @@ from ordercast.llm.words import Lists, between
 from ordercast.session import materialize
 
 FOLDS = 5
+STEM_BYTES = 4
 
 # The Dirichlet prior adds so many sightings to each word, shared by the classes as all words are.
 PRIOR_SIGHTINGS = 4.0
 # A word scores for itself if it leans to toxic texts by this many standard deviations.
-MIN_DEVIATIONS = 4.0
+MIN_DEVIATIONS = 3.2
 # Every other word costs at least this much, so that passages end.
 MIN_WORD_COST = 0.02
+# Equal scores of a few clean segments must not make every higher score look impossible.
+MAX_DECAY = 2.0
 
 # Without labels, a text is toxic from a combined significance of about one in a thousand.
 UNFITTED = Calibration(slope=2.0, intercept=-4.0)
@@ -59,7 +63,7 @@ def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int,
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashes of the words that signal toxic text, their log-odds, and that of the rest."""
+    """The words and stems that signal toxic text, their log-odds, and those of any other word."""
 
     hashes: np.ndarray
     log_odds: np.ndarray
@@ -78,8 +82,9 @@ class Lexicon:
         return cls(hashes[signals], (toxic - clean)[signals], other_word)
 
     def segments(self, texts: Lists) -> Iterator[tuple[int, int, int, float]]:
-        """Text, first word, last word and score of all maximal segments of texts of word hashes."""
-        entry = pc.index_in(texts.values, pa.array(self.hashes)).fill_null(-1).to_numpy()
+        """Text, first word, last word and score of all maximal segments of texts of ``_terms``."""
+        entries = (pc.index_in(hashes, pa.array(self.hashes)) for hashes in texts.values.T)
+        entry = pc.coalesce(*entries).fill_null(-1).to_numpy()
         places = np.flatnonzero(entry >= 0)
         hits = Lists(places, np.searchsorted(places, texts.bounds))
         for text in np.flatnonzero(hits.sizes).tolist():
@@ -93,20 +98,25 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Clean text has ``rate * exp(-decay * s)`` segments per word that score ``s`` or more."""
+    """Clean text has ``exp(log_rate - decay * s)`` segments per word that score ``s`` or more."""
 
-    rate: float
+    log_rate: float
     decay: float
 
     @classmethod
     def fit(cls, clean_scores: np.ndarray, clean_words: int) -> "ExtremeValues":
-        """By maximum likelihood. One segment of score 1 is assumed, as true log-odds decay at 1."""
-        segments = len(clean_scores) + 1
-        return cls(segments / (clean_words + 1), segments / (clean_scores.sum() + 1))
+        """From the excess of the higher half of the scores over the middle one.
+
+        One more excess of 1 is assumed, because true log-odds have a decay of 1.
+        """
+        peaks = np.sort(clean_scores)[len(clean_scores) // 2 :]
+        threshold = peaks[0] if len(peaks) else 0.0
+        decay = min((len(peaks) + 1) / ((peaks - threshold).sum() + 1), MAX_DECAY)
+        return cls(np.log((len(peaks) + 1) / (clean_words + 1)) + decay * threshold, decay)
 
     def surprise(self, scores: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the log of the Gumbel chance that a clean text of this length scores as high."""
-        log_expected = np.log(self.rate * n_words) - self.decay * scores
+        log_expected = self.log_rate + np.log(n_words) - self.decay * scores
         # Below this, the chance equals the expected number, whose exponential could underflow.
         bounded = np.maximum(log_expected, -30)
         return bounded - log_expected - np.log(-np.expm1(-np.exp(bounded)))
@@ -159,7 +169,7 @@ class ToxicityModel:
 
         def score_texts(texts: pa.Array) -> list:
             content, found = _tokens(texts)
-            segments = np.array(list(self.lexicon.segments(found.hashes))).reshape(-1, 4)
+            segments = np.array(list(self.lexicon.segments(_terms(content, found)))).reshape(-1, 4)
             (text, first, last), scores = segments.T[:3].astype(np.int64), segments[:, 3]
             n_words = found.hashes.sizes
             p_values = np.exp(-self.extremes.surprise(scores, n_words[text]))
@@ -188,6 +198,13 @@ def _tokens(texts: pa.Array) -> tuple[Lists, words.Words]:
     return content, words.find_words(content, in_word)
 
 
+def _terms(content: Lists, found: words.Words) -> Lists:
+    """For every word a row of two hashes: its own, and that of its stem."""
+    stem_ends = np.minimum(found.ends, found.starts + STEM_BYTES)
+    stems = ~words.hash_spans(content.values, found.starts, stem_ends)
+    return Lists(np.stack([found.hashes.values, stems]).T, found.hashes.bounds)
+
+
 def _code_points(content: Lists, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets into the bytes of all texts as code point offsets into their own."""
     continuations = np.flatnonzero(between(content.values, "\x80", "\xbf"))
@@ -210,11 +227,12 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def _word_counts(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words that lean most to toxic texts, their sightings by fold and label, and those of all.
 
-    A word is sighted once per text, so that repeating it proves nothing.
+    Stems count as words. Each is sighted once per text, so that repeating it proves nothing.
     """
 
     def distinct_words(texts: pa.Array) -> list:
-        found = words.distinct(_tokens(texts)[1].hashes)
+        terms = _terms(*_tokens(texts))
+        found = words.distinct(Lists(terms.values.ravel(), 2 * terms.bounds))
         return [list_column(found.values.view(np.int64), found.bounds)]
 
     cells = {
@@ -241,12 +259,12 @@ def _scores_out_of_fold(sample: DataFrame, blind: list[Lexicon]) -> tuple[np.nda
     """Label and length of each text, and text and score of each segment under its fold's lexicon."""
 
     def segment_scores(texts: pa.Array) -> list:
-        hashes = _tokens(texts)[1].hashes
+        terms = _terms(*_tokens(texts))
         scores = [[[] for _ in blind] for _ in range(len(texts))]
         for fold, lexicon in enumerate(blind):
-            for text, _, _, score in lexicon.segments(hashes):
+            for text, _, _, score in lexicon.segments(terms):
                 scores[text][fold].append(score)
-        return [hashes.sizes, scores]
+        return [terms.sizes, scores]
 
     adds = "n_words long, scores array<array<double>>"
     scored = map_texts(sample, segment_scores, adds, keep=["doc_id", "label", "fold"])

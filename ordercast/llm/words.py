@@ -84,11 +84,11 @@ def find_words(texts: Lists, in_word: np.ndarray | None = None) -> Words:
         in_word = (texts.values != ord(" ")) & ~between(texts.values, "\t", "\r")
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
-    hashes = _hash_spans(texts.values, starts, ends)
+    hashes = hash_spans(texts.values, starts, ends)
     return Words(Lists(hashes, np.searchsorted(starts, texts.bounds)), starts, ends)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each span, which are read eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
