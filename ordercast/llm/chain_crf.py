@@ -24,15 +24,18 @@ class ChainCrf:
 
     @classmethod
     def fit(
-        cls, codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_codes: int, ridge: float
+        cls, codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, basis: np.ndarray, ridge: float
     ) -> "ChainCrf":
-        """The field of the highest likelihood, under a Gaussian prior of precision ``ridge``."""
-        left = _linked(bounds)
+        """The field of the highest likelihood, under a Gaussian prior of precision ``ridge``.
+
+        The prior is on one parameter per row of ``basis``, which says how it adds to each code.
+        """
+        left, n_codes = _linked(bounds), basis.shape[1]
         agreements = np.count_nonzero(labels[left] == labels[left + 1])
         by_feature = np.asfortranarray(codes, np.intp)
 
         def unpack(parameters: np.ndarray) -> ChainCrf:
-            return cls(parameters[:-1].reshape(3, n_codes), parameters[-1])
+            return cls(parameters[:-1].reshape(3, -1) @ basis, parameters[-1])
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             field = unpack(parameters)
@@ -47,10 +50,10 @@ class ChainCrf:
             slopes = [sum(np.bincount(c, error, n_codes) for c in by_feature.T) for error in errors]
             before, after = forward[left], backward[left + 1]
             agree = field.coupling + np.logaddexp(before + after, 0) - np.logaddexp(before, after)
-            gradient = np.append(slopes, sigmoid(agree).sum() - agreements)
+            gradient = np.append(slopes @ basis.T, sigmoid(agree).sum() - agreements)
             return value + ridge * parameters @ parameters / 2, gradient + ridge * parameters
 
-        return unpack(minimise(loss, np.zeros(3 * n_codes + 1)))
+        return unpack(minimise(loss, np.zeros(3 * len(basis) + 1)))
 
     def marginals(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The chance that each item is good, given its whole chain."""

@@ -1,5 +1,6 @@
 """The shape of each line of a text, as small integer codes that hold in any language."""
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,13 @@ FEATURES = 12
 CODES_PER_FEATURE = (len(SHARE_STEPS) + 1) * (len(WORD_COUNT_STEPS) + 1)
 CODES = FEATURES * CODES_PER_FEATURE
 
+# The conditions that weights are learned for, as rows that mark the codes which meet them: "this
+# share is at least so high, in a line of at least so many words". A rare code thus inherits the
+# weight of the codes below it.
+BASIS = reduce(
+    np.kron, [np.eye(FEATURES), np.tri(len(WORD_COUNT_STEPS) + 1).T, np.tri(len(SHARE_STEPS) + 1).T]
+)
+
 SHORT_WORD_BYTES = 3
 LONG_WORD_BYTES = 20
 

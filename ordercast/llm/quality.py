@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordercast.llm.batches import list_column, map_texts
 from ordercast.llm.chain_crf import ChainCrf
 from ordercast.llm.learning import Calibration, labelled_sample
-from ordercast.llm.line_features import CODES, FEATURES, describe_lines
+from ordercast.llm.line_features import BASIS, FEATURES, describe_lines
 from ordercast.llm.words import Lists
 
 RUN_LINES = 16
@@ -48,7 +48,7 @@ class QualityModel:
         their lines, both chosen by hash. Without any label, every text with words scores 0.5.
         """
         sample = labelled_sample(docs, labels, max_docs)
-        model = cls(ChainCrf.fit(*_training_chains(sample, max_lines), CODES, ridge))
+        model = cls(ChainCrf.fit(*_training_chains(sample, max_lines), BASIS, ridge))
         shares = model.score(sample, keep=["doc_id", "label"]).where("n_lines > 0")
         found = shares.select("doc_id", "good_share", "label").toArrow().sort_by("doc_id")
         curve = UNFITTED.refit(found["good_share"].to_numpy(), found["label"].to_numpy())

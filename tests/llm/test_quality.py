@@ -47,7 +47,7 @@ def test_the_fit_maximises_the_penalised_likelihood():
         chances = [chances_of_labellings(field, CODES[a:b])[tuple(labels[a:b])] for a, b in pairwise(BOUNDS)]
         return np.log(chances).sum() - parameters @ parameters / 2
 
-    fitted = ChainCrf.fit(CODES, BOUNDS, labels, n_codes=4, ridge=1.0)
+    fitted = ChainCrf.fit(CODES, BOUNDS, labels, basis=np.eye(4), ridge=1.0)
     best = np.append(fitted.weights, fitted.coupling)
     steps = 0.05 * np.vstack([np.eye(13), -np.eye(13)])
     assert all(objective(best + step) < objective(best) for step in steps)
