@@ -1,5 +1,6 @@
 """The Spark session, and scratch space that outlives any executor."""
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -42,8 +43,18 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, for results that are read more than once."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() <= sys.maxsize:
+        return stored
+    # A checkpoint inherits its size estimate, and joins multiply estimates. In a loop the number
+    # would soon have millions of digits and stall the planner, so a senseless one is dropped.
+    plain = spark._jsparkSession.internalCreateDataFrame(
+        execution.toRdd(), stored._jdf.schema(), False
+    )
+    return DataFrame(plain, spark)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
