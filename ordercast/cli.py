@@ -6,8 +6,11 @@ Every job in ``ordercast.plans`` is a subcommand, and its keyword arguments are
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+import json
+import pkgutil
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -38,14 +41,18 @@ PLAN_MODULES = (
 )
 SHOWN_ROWS = 50
 
+# How option values are written: ISO dates, code as ``module:function``, and mappings as JSON.
+READERS = {date: date.fromisoformat, Callable: pkgutil.resolve_name, Mapping: json.loads}
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All runnable jobs by name."""
+
+def jobs(modules: Sequence[ModuleType] = PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All runnable jobs by name: the public functions of the modules that return a table."""
     return {
         name: member
-        for module in PLAN_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if inspect.signature(member).return_annotation is DataFrame
     }
 
 
@@ -62,7 +69,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default:
     many = get_origin(hint) is tuple
     parser.add_argument(
         flag,
-        type=date.fromisoformat if item is date else item,
+        type=READERS.get(item, item),
         nargs="*" if many else None,
         default=default,
         metavar=item.__name__.upper(),
@@ -70,11 +77,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = PLAN_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job. Settings objects are spread out into one option per field."""
-    parser = argparse.ArgumentParser(prog="ordercast", description="Purchase prediction on Spark.")
+    parser = argparse.ArgumentParser(prog="ordercast", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -105,10 +112,12 @@ def job_options(job: Callable, parsed: argparse.Namespace) -> dict[str, object]:
     return {option.name: value_of(option.name, option.default) for option in _options_of(job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = PLAN_MODULES
+) -> None:
     """Run one job, then write its result or show the first rows."""
-    parsed = build_parser().parse_args(arguments)
-    job = jobs()[parsed.job]
+    parsed = build_parser(modules).parse_args(arguments)
+    job = jobs(modules)[parsed.job]
     spark = get_session(f"ordercast {parsed.job}")
     result = job(spark, parsed.data_dir, **job_options(job, parsed))
     if parsed.result:

@@ -20,6 +20,9 @@ THRESHOLD = 0.04
 WINDOWS = (15, 3, 2, 1)
 WIDE_WINDOWS = (30, 21, 15, 10, 7, 5, 3, 2, 1)
 
+# Time-weighted counts halve in so many days.
+HALF_LIFE_DAYS = 3.0
+
 # A pause longer than this ends a visit.
 VISIT_GAP_MINUTES = 30
 
@@ -90,7 +93,11 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted-tree order classifier."""
+    """Settings of the boosted-tree order classifier.
+
+    Boosting reads its rows once for every level of every tree. ``max_rows`` bounds that work by
+    fitting on a seeded sample of about so many rows; by default all rows are used.
+    """
 
     rounds: int = 110
     depth: int = 6
@@ -100,3 +107,4 @@ class Boosting:
     min_leaf_rows: int = 3
     validation_share: float = 0.2
     seed: int = 0
+    max_rows: int | None = None

@@ -64,21 +64,33 @@ def count_by_age(dated: DataFrame, windows: Sequence[int]) -> DataFrame:
     return with_indicators(dated).groupBy("cutoff", *CANDIDATE).agg(*counts)
 
 
+def side_by_side_counts(stacked: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The columns of ``window_counts``, from ``range_counts`` stacked by ``window_days``."""
+    counts = [
+        F.expr(f"sum(if(window_days = {days}, {count}, 0)) AS {count}_{days}")
+        for days in windows
+        for count in COUNT_COLUMNS
+    ]
+    return stacked.groupBy(*CANDIDATE).agg(*counts)
+
+
 def candidates(actions: DataFrame, cutoffs: Sequence[date], days: int = max(WINDOWS)) -> DataFrame:
     """The candidates of each cutoff: those with any action in the ``days`` before it."""
     return around_cutoffs(actions, cutoffs, before=days).select("cutoff", *CANDIDATE).distinct()
 
 
 def decayed_counts(
-    actions: DataFrame, cutoff: date, half_life_days: float, start: date = HISTORY_START
+    actions: DataFrame, cutoffs: Sequence[date], half_life_days: float, start: date = HISTORY_START
 ) -> DataFrame:
-    """Counts in which the eve of the cutoff weighs 1 and weight halves with every half-life."""
+    """Counts in which the eve of each cutoff weighs 1 and weight halves with every half-life."""
     if half_life_days <= 0:
         raise ValueError(f"the half-life must be positive, not {half_life_days}")
-    age = F.datediff(F.lit(cutoff), "action_day") - 1
+    history = during(actions, start, max(cutoffs))
+    # Days are counted first if they have to be repeated for several cutoffs.
+    days = daily_counts(history) if len(cutoffs) > 1 else with_indicators(history)
     return (
-        with_indicators(during(actions, start, cutoff))
-        .withColumn("weight", F.pow(0.5, age / half_life_days))
-        .groupBy(*CANDIDATE)
+        around_cutoffs(days, cutoffs, before=(max(cutoffs) - start).days)
+        .withColumn("weight", F.pow(0.5, (F.col("days_before") - 1) / half_life_days))
+        .groupBy("cutoff", *CANDIDATE)
         .agg(*[F.expr(f"sum(weight * action_{code}) AS decayed_{code}") for code in ACTION_TYPES])
     )

@@ -8,18 +8,20 @@ instead of five, and any number of cutoffs is built from the same scans.
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.config import FeatureSpec
-from ordercast.operators.counts import window_counts
+from ordercast.functions.dates import each_date
+from ordercast.operators.counts import side_by_side_counts, window_counts
 from ordercast.operators.joins import LookupTable, measured
 from ordercast.operators.labels import ordered_pairs, with_labels
 from ordercast.operators.profiles import user_features
 from ordercast.operators.ratios import history_totals, with_ratios
 from ordercast.operators.reviews import reviews_as_of
-from ordercast.operators.sampling import Half, take_half
+from ordercast.operators.sampling import Half, take_half, with_halves
 from ordercast.schemas import (
     ATTRIBUTE_COLUMNS,
     ENTITY_KEYS,
@@ -33,6 +35,15 @@ from ordercast.schemas import (
 from ordercast.session import side_by_side
 
 
+class FeatureParts(NamedTuple):
+    """The tables that a cutoff's labelled set is made of, apart from ratios and the catalogue."""
+
+    user_features: DataFrame
+    review_states: DataFrame
+    range_counts: DataFrame
+    labels: DataFrame
+
+
 def labelled_sets(
     shop: Shop,
     cutoffs: Sequence[date],
@@ -48,13 +59,35 @@ def labelled_sets(
     """
 
     def labelled_counts() -> DataFrame:
-        ordered = measured(ordered_pairs(shop.actions, cutoffs, spec.horizon_days))
-        labelled = with_labels(_candidate_counts(shop, cutoffs, spec, category), ordered)
+        labelled = _labelled_counts(shop, cutoffs, spec, category)
         return take_half(labelled, half) if half else labelled
 
     return with_defaults(_with_context(labelled_counts, shop, cutoffs, spec), spec, keep=["label"])
 
 
+def halved_sets(shop: Shop, cutoffs: Sequence[date], spec: FeatureSpec) -> DataFrame:
+    """``labelled_sets`` over all categories, with the ``half`` that each row belongs to."""
+    rows = _with_context(
+        lambda: with_halves(_labelled_counts(shop, cutoffs, spec)), shop, cutoffs, spec
+    )
+    return with_defaults(rows, spec, keep=["label", "half"])
+
+
+def halved_set_from_parts(
+    parts: FeatureParts, shop: Shop, cutoff: date, spec: FeatureSpec
+) -> DataFrame:
+    """``halved_sets`` of one cutoff, for which the shop supplies only ratios and the catalogue."""
+
+    def halved_counts() -> DataFrame:
+        counts = side_by_side_counts(parts.range_counts, spec.windows)
+        return with_halves(
+            with_labels(counts.withColumn("cutoff", each_date([cutoff])), parts.labels)
+        )
+
+    rows = _with_context(halved_counts, shop, [cutoff], spec, parts)
+    return with_defaults(rows, spec, keep=["label", "half"])
+
+
 def scoring_sets(
     shop: Shop,
     cutoffs: Sequence[date],
@@ -80,13 +113,10 @@ def feature_schema(spec: FeatureSpec, *, labelled: bool) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
 
 
-def with_product_facts(
-    products: DataFrame, shop: Shop, cutoffs: Sequence[date], spec: FeatureSpec
-) -> DataFrame:
+def with_product_facts(products: DataFrame, catalogue: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the catalogue entry and the review state to rows of ``cutoff`` and ``sku_id``."""
-    catalogue = shop.products.withColumnsRenamed({"cate": "listed_cate", "brand": "listed_brand"})
-    reviews = reviews_as_of(shop.reviews, cutoffs, spec.review_calendar)
-    return products.join(reviews, ["cutoff", "sku_id"], "left").join(catalogue, "sku_id", "left")
+    listed = catalogue.withColumnsRenamed({"cate": "listed_cate", "brand": "listed_brand"})
+    return products.join(reviews, ["cutoff", "sku_id"], "left").join(listed, "sku_id", "left")
 
 
 def with_defaults(joined: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -114,31 +144,52 @@ def _candidate_counts(
     return window_counts(actions, cutoffs, spec.windows)
 
 
-def _entity_table(
-    shop: Shop, entity: str, cutoffs: Sequence[date], spec: FeatureSpec
-) -> LookupTable:
-    """All that is known about the users, or the products, that have a candidate at each cutoff."""
-    keys, days = ["cutoff", ENTITY_KEYS[entity]], max(spec.windows)
+def _labelled_counts(
+    shop: Shop, cutoffs: Sequence[date], spec: FeatureSpec, category: int | None = None
+) -> DataFrame:
+    ordered = measured(ordered_pairs(shop.actions, cutoffs, spec.horizon_days))
+    return with_labels(_candidate_counts(shop, cutoffs, spec, category), ordered)
+
+
+def _active_ratios(
+    actions: DataFrame, entity: str, cutoffs: Sequence[date], spec: FeatureSpec
+) -> DataFrame:
+    """The ratios of the users, or the products, that have a candidate at each cutoff."""
+    days = max(spec.windows)
     since = min(cutoffs) - timedelta(days)
-    totals = history_totals(shop.actions, entity, cutoffs, spec.history_start, listed_from=since)
-    active = (
+    totals = history_totals(actions, entity, cutoffs, spec.history_start, listed_from=since)
+    return (
         with_ratios(totals, entity)
         .where(F.datediff("cutoff", "last_day") <= days)
-        .select(*keys, *ratio_columns(entity), "source_rows")
+        .select("cutoff", ENTITY_KEYS[entity], *ratio_columns(entity), "source_rows")
     )
-    if entity == "user":
-        described = active.join(user_features(shop.users), "user_id", "left")
-    else:
-        described = with_product_facts(active, shop, cutoffs, spec)
-    return LookupTable(described, keys, weight="source_rows")
 
 
 def _with_context(
-    candidates: Callable[[], DataFrame], shop: Shop, cutoffs: Sequence[date], spec: FeatureSpec
+    candidates: Callable[[], DataFrame],
+    shop: Shop,
+    cutoffs: Sequence[date],
+    spec: FeatureSpec,
+    parts: FeatureParts | None = None,
 ) -> DataFrame:
     """Prepare the candidates, the user table and the product table at once, and join them."""
-    entities = [partial(_entity_table, shop, entity, cutoffs, spec) for entity in ENTITY_KEYS]
-    rows, *tables = side_by_side(shop.actions.sparkSession, candidates, *entities)
+    if parts:
+        profiles, reviews = parts.user_features, parts.review_states
+    else:
+        profiles = user_features(shop.users)
+        reviews = reviews_as_of(shop.reviews, cutoffs, spec.review_calendar)
+
+    def users() -> LookupTable:
+        ratios = _active_ratios(shop.actions, "user", cutoffs, spec)
+        described = ratios.join(profiles, "user_id", "left")
+        return LookupTable(described, ["cutoff", "user_id"], weight="source_rows")
+
+    def products() -> LookupTable:
+        ratios = _active_ratios(shop.actions, "product", cutoffs, spec)
+        described = with_product_facts(ratios, shop.products, reviews)
+        return LookupTable(described, ["cutoff", "sku_id"], weight="source_rows")
+
+    rows, *tables = side_by_side(shop.actions.sparkSession, candidates, users, products)
     for table in tables:
         rows = table.attach(rows, spread_by=PAIR).drop("source_rows")
     return rows

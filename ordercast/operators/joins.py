@@ -12,7 +12,8 @@ ROW_OVERHEAD_BYTES = 24
 PIECES_PER_TASK = 4
 
 
-def _shuffle_tasks(table: DataFrame) -> int:
+def shuffle_tasks(table: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle to."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -27,7 +28,12 @@ def _join_strategy(table: DataFrame, row_count: int) -> str:
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if size <= limit:
         return "broadcast"
-    return "shuffle_hash" if size <= limit * _shuffle_tasks(table) else "merge"
+    return "shuffle_hash" if size <= limit * shuffle_tasks(table) else "merge"
+
+
+def sized_for_join(table: DataFrame, row_count: int) -> DataFrame:
+    """A join side known to have at most ``row_count`` rows, hinted with the strategy for that."""
+    return table.hint(_join_strategy(table, row_count))
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def measured(table: DataFrame) -> DataFrame:
     sides, the one shape in which adaptive execution splits skewed partitions.
     """
     table = materialize(table)
-    return table.hint(_join_strategy(table, table.count()))
+    return sized_for_join(table, table.count())
 
 
 class LookupTable:
@@ -61,7 +67,7 @@ class LookupTable:
         if self._strategy == "broadcast":
             return facts.join(F.broadcast(self.rows), self.keys, how)
 
-        pieces = PIECES_PER_TASK * _shuffle_tasks(facts)
+        pieces = PIECES_PER_TASK * shuffle_tasks(facts)
         salts = F.greatest(F.ceil(self._share * pieces), F.lit(1))
         # Fewer than ``pieces`` keys can each hold more than one piece of the total weight.
         heavy = self.rows.select(*self.keys, salts.alias("_salts")).where("_salts > 1")

@@ -4,5 +4,5 @@ Every job has the form ``job(spark, data_dir, *, options...)``. A job that store
 an ``output_dir``; without one it writes to a new folder under ``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, for the default options. The
-tests hold each job to its statement.
+tests hold each job to its statement, and the statements document what each job computes.
 """

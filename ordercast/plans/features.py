@@ -1,29 +1,38 @@
 """Jobs that build features, labels and training sets."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast import config
 from ordercast.config import Boosting, FeatureSpec, cutoffs_ending
-from ordercast.operators.counts import candidates, decayed_counts, range_counts, window_counts
+from ordercast.operators.counts import candidates, decayed_counts, window_counts
 from ordercast.operators.feature_sets import labelled_sets
 from ordercast.operators.labels import ordered_pairs, with_labels
-from ordercast.operators.profiles import user_features
 from ordercast.operators.ratios import conversion_ratios
 from ordercast.operators.recency import recency_features
-from ordercast.operators.reviews import reviews_as_of
 from ordercast.operators.sampling import with_halves, with_sides
 from ordercast.schemas import window_columns
-from ordercast.session import output_folder
+from ordercast.session import materialize, output_folder
+from ordercast.sources import files
 from ordercast.sources.feature_store import FeatureStore
-from ordercast.sources.parquet import store, store_cutoffs
-from ordercast.sources.tables import read_actions, read_shop, read_table
+from ordercast.sources.part_store import PartStore
+from ordercast.sources.tables import read_actions, read_shop
 
 # One feature from each source, as a quick sign that every join of a stored set found its rows.
 WATCHED_FEATURES = ("user_1_ratio", "product_2_ratio", "user_lv_cd", "a1", "comment_num")
 
+# For each stored table, a value whose sum shows at a glance whether the table has changed.
+CHECKSUMS = {
+    "user_features": "user_lv_cd",
+    "review_states": "comment_num",
+    "range_counts": "action_1",
+    "labels": "label",
+    "feature_set": "action_1_{widest} + user_lv_cd + comment_num + label",
+}
+
 
 def training_feature_set(
     spark: SparkSession,
@@ -31,14 +40,15 @@ def training_feature_set(
     *,
     cutoff: date = config.TRAINING_CUTOFF,
     spec: FeatureSpec = FeatureSpec(),
+    rebuild: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The 45 features and the label of every recently active user and product at one cutoff.
 
-    The set is stored under its cutoff, and reused if it is already there.
+    The set is stored under its cutoff, and reused until a source changes or ``rebuild`` is set.
     """
     features = FeatureStore.open(spark, data_dir, output_folder(spark, output_dir), spec)
-    return features.labelled([cutoff]).drop("cutoff")
+    return features.labelled([cutoff], [cutoff] if rebuild else []).drop("cutoff")
 
 
 def scoring_feature_set(
@@ -48,14 +58,15 @@ def scoring_feature_set(
     cutoff: date = config.PREDICTION_CUTOFF,
     category: int = config.TARGET_CATEGORY,
     spec: FeatureSpec = FeatureSpec(),
+    rebuild: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The 45 features of one category's candidates at the prediction date, without a label.
 
-    The set is stored under its cutoff, apart from the labelled ones.
+    The set is stored under its cutoff, apart from the labelled ones, and reused as they are.
     """
     features = FeatureStore.open(spark, data_dir, output_folder(spark, output_dir), spec)
-    return features.scoring([cutoff], category).drop("cutoff")
+    return features.scoring([cutoff], category, [cutoff] if rebuild else []).drop("cutoff")
 
 
 def stacked_training_set(
@@ -88,7 +99,7 @@ def feature_store_backfill(
 
     The ``first_run`` earliest cutoffs are committed on their own, so that a later failure does not
     lose them; a second run then builds whatever is still missing. Finished cutoffs are built again
-    only if they are named in ``rebuild``.
+    only if their source files have changed or they are named in ``rebuild``.
 
     The summary has a row for each cutoff with candidates. A count or mean that jumps from one
     cutoff to the next points to a gap in a source.
@@ -111,6 +122,42 @@ def feature_store_backfill(
     )
 
 
+def refresh_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = config.TRAINING_CUTOFF,
+    spec: FeatureSpec = FeatureSpec(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Keep a cutoff's feature set and its four stored parts current, rebuilding only stale ones.
+
+    The parts are the user features, review states, range counts and labels. Each is read back as
+    long as the files of its own source are unchanged, and the feature set is built from them.
+
+    One row per table: its ``row_count``, a ``value_sum`` that changes with it, and whether this run
+    ``rebuilt`` it.
+    """
+    folder = output_folder(spark, output_dir)
+    parts_store = PartStore(spark, data_dir, folder, spec)
+    features = FeatureStore(read_shop(spark, data_dir), f"{folder}/features", spec)
+    earlier = files.listing(spark, folder if files.exists(spark, folder) else []).inputFiles()
+    parts = parts_store.parts(cutoff)
+    tables = {**parts._asdict(), "feature_set": features.labelled_from(parts, cutoff)}
+    summaries = [
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.expr(
+                f"coalesce(sum({CHECKSUMS[name]}), 0)".format(widest=max(spec.windows))
+            ).alias("value_sum"),
+            F.lit(not set(rows.inputFiles()).issubset(earlier)).alias("rebuilt"),
+        )
+        for name, rows in tables.items()
+    ]
+    return materialize(reduce(DataFrame.union, summaries))
+
+
 def user_basic_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -119,8 +166,7 @@ def user_basic_features(
     Age bands become 0 to 5, and male, female and undisclosed become -1, 0 and 1. Incomplete
     profiles stay, with -1 for whatever is missing or misspelled.
     """
-    users = user_features(read_table(spark, data_dir, "user_profiles"))
-    return store(users, f"{output_folder(spark, output_dir)}/user_features")
+    return PartStore(spark, data_dir, output_folder(spark, output_dir)).user_features()
 
 
 def pair_action_counts(
@@ -135,8 +181,7 @@ def pair_action_counts(
 
     A product that was logged under two brands or categories has a row for each.
     """
-    counts = range_counts(read_actions(spark, data_dir), start, end)
-    return store(counts, f"{output_folder(spark, output_dir)}/pair_counts/{start}_{end}")
+    return PartStore(spark, data_dir, output_folder(spark, output_dir)).range_counts(start, end)
 
 
 def nine_window_counts(
@@ -198,8 +243,8 @@ def purchase_labels(
     All categories count. Several orders of a pair give one row, with the lowest category and brand
     that they were logged under.
     """
-    labels = ordered_pairs(read_actions(spark, data_dir), cutoffs, horizon_days)
-    return store_cutoffs(labels, f"{output_folder(spark, output_dir)}/labels", cutoffs)
+    spec = FeatureSpec(horizon_days=horizon_days)
+    return PartStore(spark, data_dir, output_folder(spark, output_dir), spec).labels(cutoffs)
 
 
 def comment_snapshot_asof(
@@ -215,9 +260,8 @@ def comment_snapshot_asof(
     A snapshot taken on the cutoff day is not known yet. A product that is absent from the last
     period before the cutoff has no row, rather than an outdated one.
     """
-    snapshots = read_table(spark, data_dir, "comment_snapshots")
-    states = reviews_as_of(snapshots, cutoffs, review_calendar)
-    return store_cutoffs(states, f"{output_folder(spark, output_dir)}/review_states", cutoffs)
+    spec = FeatureSpec(review_calendar=review_calendar)
+    return PartStore(spark, data_dir, output_folder(spark, output_dir), spec).review_states(cutoffs)
 
 
 def stratified_half_split(
@@ -259,14 +303,15 @@ def time_decay_features(
     *,
     start: date = config.HISTORY_START,
     cutoff: date = config.PREDICTION_CUTOFF,
-    half_life_days: float = 3.0,
+    half_life_days: float = config.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Action counts weighted by age, so that recent interest counts more than old interest.
 
     ``decayed_2`` sums a candidate's cart adds: 1 for each on the eve of the cutoff, and half as
     much for every half-life before that.
     """
-    return decayed_counts(read_actions(spark, data_dir), cutoff, half_life_days, start)
+    actions = read_actions(spark, data_dir)
+    return decayed_counts(actions, [cutoff], half_life_days, start).drop("cutoff")
 
 
 def pair_recency_features(
@@ -281,4 +326,4 @@ def pair_recency_features(
     Seconds count back from the cutoff. ``category_share`` and ``category_rank`` compare a candidate
     with the same user's others in its category: most actions first, then most recent.
     """
-    return recency_features(read_actions(spark, data_dir), cutoff, days)
+    return recency_features(read_actions(spark, data_dir), [cutoff], days).drop("cutoff")

@@ -3,8 +3,9 @@
 The loaders read a table of raw lines from ``data_dir``, or headed CSV files from ``csv_path``.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from ordercast import config
 from ordercast.config import FeatureSpec
 from ordercast.operators.deliveries import cutoff_impact
-from ordercast.operators.feature_sets import labelled_sets
 from ordercast.schemas import SHOP_TABLES, TABLES, Shop, columns_of
 from ordercast.session import output_folder
-from ordercast.sources.csv_files import read_lines
+from ordercast.sources import files
+from ordercast.sources.csv_files import read_lines, split_into_lines
+from ordercast.sources.feature_store import FeatureStore
 from ordercast.sources.feeds import ACTION_FEED, FEEDS, USER_FEED
 from ordercast.sources.loaders import (
     ActionLoader,
@@ -28,9 +30,19 @@ from ordercast.sources.loaders import (
 from ordercast.sources.parquet import no_rows, store, write_table
 from ordercast.sources.refresh import delivery_folder, refresh_shop
 from ordercast.sources.scan import scan_with
-from ordercast.sources.tables import read_actions, read_shop, read_table
+from ordercast.sources.tables import read_actions, read_table
 from ordercast.sources.validation import count_verdicts, validate_action_files
 
+# How the names of each table's export files begin.
+EXPORT_PREFIXES = {
+    "user_actions": "actions_",
+    "user_profiles": "users_",
+    "products": "products_",
+    "comment_snapshots": "comments_",
+}
+
+DEFAULT_SCAN_RANGE = {"start_date": date(2016, 3, 30), "end_date": date(2016, 4, 2)}
+
 
 def _delivery(spark: SparkSession, data_dir: str, table: str, csv_path: str | None) -> DataFrame:
     lines_table, feed = FEEDS[table]
@@ -55,7 +67,7 @@ def load_action_files(
 ) -> DataFrame:
     """Load raw action lines into a typed table stored by month, and set bad lines aside.
 
-    A rerun loads only the lines, or the files of the ``csv_path`` folder, that are new.
+    A rerun loads only the lines that are new, also where a file below ``csv_path`` has grown.
     """
     table = ActionTable(spark, f"{output_folder(spark, output_dir)}/actions")
     _load_actions(table, data_dir, csv_path)
@@ -155,38 +167,53 @@ def feed_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def _exported_lines(
+    spark: SparkSession, data_dir: str, table: str, csv_path: str | None
+) -> DataFrame:
+    (lines_table, feed), prefix = FEEDS[table], EXPORT_PREFIXES[table]
+    if not csv_path:
+        exports = read_table(spark, data_dir, "csv_exports")
+        return split_into_lines(exports.where(F.col("file_name").startswith(prefix)), feed)
+    pattern = f"{files.literal(csv_path)}/{prefix}*"
+    if files.exists(spark, csv_path) and not files.has_match(spark, pattern):
+        return no_rows(spark, TABLES[lines_table])
+    return read_lines(spark, pattern, feed)
+
+
 def import_csv_exports(
     spark: SparkSession,
     data_dir: str,
     *,
-    actions: str = "actions*.csv",
-    users: str = "users*.csv",
-    products: str = "products*.csv",
-    comments: str = "comments*.csv",
+    csv_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Turn a folder of headed CSV exports into the four tables that all other jobs read.
+    """Turn a shop's whole CSV exports into the four tables that all other jobs read.
 
-    The options are file name patterns within ``data_dir``; users are GBK text. Returns the
-    location and size of each table. Their folder is the ``data_dir`` for later jobs.
+    The files are the rows of ``csv_exports``, or lie in the folder ``csv_path``. Their names start
+    with ``actions_``, ``users_`` (GBK text), ``products_`` or ``comments_``. Every usable action
+    stays; of a user, product or snapshot the last line of the latest file wins.
+
+    The file ``DATA_DIR`` in the output folder names the ``data_dir`` for later jobs. The result has
+    the rows of all four tables under their ``table_name``, with nulls for columns that one lacks.
     """
-    lines = {
-        table: _delivery(spark, data_dir, table, f"{data_dir}/{pattern}")
-        for table, pattern in zip(SHOP_TABLES, (actions, users, products, comments))
-    }
-    folder = f"{delivery_folder(output_folder(spark, output_dir), lines)}/tables"
-    empty_shop = Shop(*(no_rows(spark, TABLES[table]) for table in SHOP_TABLES))
-    sizes = [
-        rows.agg(F.lit(folder), F.lit(table), F.count("*"))
-        for table, rows in zip(SHOP_TABLES, refresh_shop(empty_shop, lines, folder))
+    lines = {table: _exported_lines(spark, data_dir, table, csv_path) for table in SHOP_TABLES}
+    root, empty = output_folder(spark, output_dir), Shop(
+        *(no_rows(spark, TABLES[t]) for t in lines)
+    )
+    folder = f"{delivery_folder(root, empty, lines)}/tables"
+    tables = [
+        rows.select(F.lit(table).alias("table_name"), *columns_of(table))
+        for table, rows in zip(SHOP_TABLES, refresh_shop(empty, lines, folder))
     ]
-    return reduce(DataFrame.union, sizes).toDF("data_dir", "table_name", "row_count")
+    if files.read_note(spark, f"{root}/DATA_DIR") != folder:
+        files.write_note(spark, f"{root}/DATA_DIR", folder)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def _current_daily_counts(
     spark: SparkSession, data_dir: str, csv_path: str | None, output_dir: str | None
 ) -> DailyCountTable:
-    table = DailyCountTable(spark, f"{output_folder(spark, output_dir)}/daily_counts")
+    table = DailyCountTable.within(spark, output_folder(spark, output_dir))
     table.start_from(read_actions(spark, data_dir))
     _load_actions(table, data_dir, csv_path)
     return table
@@ -201,7 +228,7 @@ def daily_counts_late_merge(
 ) -> DataFrame:
     """Keep the daily count table behind all features, and add late actions to it exactly once.
 
-    The log is read on the first run only.
+    The log is read on the first run, and again only if its files change.
 
     One row per day and candidate. ``late_actions`` tells how many of its actions came from
     deliveries.
@@ -220,11 +247,13 @@ def features_from_daily_counts(
 ) -> DataFrame:
     """The labelled features of a cutoff, late actions included, from the daily count table.
 
-    This is the cheap way to rebuild a stale feature set: the log is not read again.
+    This is the cheap way to refresh a stale feature set: the log is not read again. The set
+    replaces the stored one, and later jobs with the same ``output_dir`` build on the daily counts
+    too.
     """
-    counts = _current_daily_counts(spark, data_dir, csv_path, output_dir).as_actions()
-    shop = read_shop(spark, data_dir)._replace(actions=counts)
-    return labelled_sets(shop, [cutoff], spec).drop("cutoff")
+    folder = output_folder(spark, output_dir)
+    _current_daily_counts(spark, data_dir, csv_path, folder)
+    return FeatureStore.open(spark, data_dir, folder, spec).labelled([cutoff]).drop("cutoff")
 
 
 def late_action_cutoff_impact(
@@ -245,21 +274,24 @@ def late_action_cutoff_impact(
     return cutoff_impact(read_actions(spark, data_dir), late, cutoffs, spec)
 
 
+def _keep_range(batch: pd.DataFrame, start_date: date | str, end_date: date | str) -> pd.DataFrame:
+    bounds = pd.Timestamp(start_date), pd.Timestamp(end_date)
+    return batch[batch["action_time"].between(*bounds, inclusive="left")]
+
+
 def scan_with_caller_transform(
     spark: SparkSession,
     data_dir: str,
     *,
-    start_date: date = date(2016, 3, 30),
-    end_date: date = date(2016, 4, 2),
+    transform: Callable | None = _keep_range,
+    arguments: Mapping | None = None,
 ) -> DataFrame:
-    """Scan the log through pandas code with named arguments; here it keeps a date range.
+    """Scan the log through the caller's pandas code: ``transform(batch, **arguments)``.
 
-    This is the pattern for plugging any code of one's own into ``sources.scan.scan_with``.
+    The code must keep the columns. By default it keeps the actions from ``start_date`` up to
+    ``end_date``, three days around the first backtest. With ``None`` the log comes back unchanged.
     """
-
-    def keep_range(batch: pd.DataFrame, start_date: date, end_date: date) -> pd.DataFrame:
-        bounds = pd.Timestamp(start_date), pd.Timestamp(end_date)
-        return batch[batch["action_time"].between(*bounds, inclusive="left")]
-
+    if transform is _keep_range:
+        arguments = {**DEFAULT_SCAN_RANGE, **(arguments or {})}
     log = read_actions(spark, data_dir).select(*columns_of("user_actions"))
-    return scan_with(log, keep_range, {"start_date": start_date, "end_date": end_date})
+    return scan_with(log, transform, arguments)

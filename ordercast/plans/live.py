@@ -1,28 +1,25 @@
 """Jobs that run a stored table through a streaming job, in several micro-batches.
 
-Run again with the same ``output_dir``, a job resumes where it stopped.
+Run again with the same ``output_dir``, a job resumes where it stopped and takes in new files.
 To run one of these jobs on a live source instead, use its class from ``ordercast.streaming``.
 """
 
-from datetime import date, timedelta
-from itertools import pairwise
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast import config
 from ordercast.config import Boosting, FeatureSpec
-from ordercast.functions.dates import midnight
 from ordercast.models.forecaster import Forecaster
 from ordercast.models.purchase import PurchaseModel
-from ordercast.operators.periods import during
 from ordercast.session import output_folder
 from ordercast.sources.tables import read_shop
 from ordercast.streaming.aggregates import BrandDemand, OpenCarts, ProductConversion, WindowCounts
-from ordercast.streaming.alerts import AlertRule, BuyerAlerts
+from ordercast.streaming.alerts import AlertRule, ReplayedBuyerAlerts
 from ordercast.streaming.cart_labels import CartOrderLabels
 from ordercast.streaming.ingest import ActionIngest
-from ordercast.streaming.replay import replay_in_order, replay_table
+from ordercast.streaming.replay import replay_table
 from ordercast.streaming.sessions import UserSessions
 
 BATCHES = 3
@@ -164,18 +161,18 @@ def stream_live_buyer_alerts(
     threshold: float = config.THRESHOLD,
     spec: FeatureSpec = FeatureSpec(),
     boosting: Boosting = Boosting(),
-    batches: int = 4,
-    batch_days: int = 4,
+    batches: int = BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rescore candidates whenever their user acts; alert when one first reaches the threshold.
 
-    Actions before ``live_from`` are the history. All later ones are streamed in order of time,
-    ``batch_days`` at once, and the last batch takes whatever remains. Without a ``model_path``, a
-    model is trained and stored on cutoffs whose labels end by ``live_from``.
+    Actions before ``live_from`` are the history. All later ones are streamed in their order of
+    arrival, and a user is scored for every day on which they act, however many days a batch holds.
+    Without a ``model_path``, a model is trained and stored on cutoffs whose labels end by
+    ``live_from``.
 
-    One row per alerted user and product, with the time of the user's latest action then, the score
-    and the number of the batch.
+    One row per alerted user and product, with the time of the user's latest action then, and the
+    score.
     """
     shop, folder = read_shop(spark, data_dir), output_folder(spark, output_dir)
     if model_path:
@@ -184,10 +181,6 @@ def stream_live_buyer_alerts(
         forecaster = Forecaster(shop, folder, spec, boosting)
         model = forecaster.model(forecaster.stacked_cutoffs(live_from, cutoff_count + 1)[:-1])
     rule = AlertRule(model, live_from, spec, category, threshold)
-    job = BuyerAlerts(spark, f"{folder}/live_alerts", rule)
+    job = ReplayedBuyerAlerts(spark, f"{folder}/live_alerts", rule)
     job.start_from(shop)
-
-    starts = [live_from + timedelta(batch_days * number) for number in range(batches)]
-    deliveries = [during(shop.actions, start, end) for start, end in pairwise(starts)]
-    rest = shop.actions.where(F.col("action_time") >= midnight(starts[-1]))
-    return replay_in_order(job, [*deliveries, rest])
+    return replay_table(job, data_dir, "user_actions", batches)

@@ -20,6 +20,7 @@ TABLES = {
     "user_lines": "line_id BIGINT, file_name STRING, raw_bytes BINARY",
     "product_lines": "line_id BIGINT, file_name STRING, raw_line STRING",
     "comment_lines": "line_id BIGINT, file_name STRING, raw_line STRING",
+    "csv_exports": "file_id BIGINT, file_name STRING, content BINARY",
 }
 
 # Codes of ``action_type``. The log may hold others; they mark activity but count as none of these.

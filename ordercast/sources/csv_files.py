@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.dates import month_of
@@ -19,32 +19,79 @@ from ordercast.sources.parquet import no_rows
 MONTH_FOLDER = "action_month=%Y-%m"
 
 
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+
+
+def _with_padded_numbers(name: Column) -> Column:
+    """A name with its runs of digits at one width, so that ``_10`` sorts after ``_2``."""
+    padded = F.regexp_replace(name, "([0-9]+)", "0" * 20 + "$1")
+    return F.regexp_replace(padded, "0*([0-9]{20})", "$1")
+
+
 def read_lines(
     spark: SparkSession, paths: str | list[str], feed: Feed, *, after_line_id: int = 0
 ) -> DataFrame:
     """Files, or folders of files, as raw lines, numbered by file path and position in the file.
 
+    Numbers within paths compare by value.
+    """
+    return locate_lines(spark, paths, feed, after_line_id).drop("uri", "line_number")
+
+
+def locate_lines(
+    spark: SparkSession, paths: str | list[str], feed: Feed, after_line_id: int
+) -> DataFrame:
+    """``read_lines`` with the ``uri`` of each line's file and its ``line_number`` there, from 1.
+
     Big files are read in parallel blocks. Each block is numbered on its own and then shifted by
     the number of lines in the blocks before it.
     """
-    block = ["file_path", "file_block_start"]
+    block = ["uri", "file_block_start"]
     lines = materialize(
-        spark.read.text(paths).select(
-            *[f"_metadata.{name}" for name in block],
-            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        spark.read.text(paths, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("uri"),
+            "_metadata.file_block_start",
+            _decoded("_metadata.file_name").alias("file_name"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").cast("binary" if feed.encoding else "string").alias(feed.raw_column),
         )
     )
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     block_id = F.xxhash64(*block).alias("block_id")
-    shifts = with_running_total(blocks, "through", "size", [], block).select(
-        block_id, (after_line_id + F.col("through") - F.col("last")).alias("shift")
+    order = [_with_padded_numbers(_decoded("uri")), *block]
+    before_file = F.min(F.col("through") - F.col("size")).over(Window.partitionBy("uri"))
+    shifts = with_running_total(blocks, "through", "size", [], order).select(
+        block_id, F.expr("through - last AS shift"), before_file.alias("before_file")
     )
     return (
         lines.select("*", block_id)
         .join(measured(shifts), "block_id")
-        .selectExpr("serial + shift AS line_id", "file_name", feed.raw_column)
+        .selectExpr(
+            f"serial + shift + {after_line_id:d} AS line_id",
+            "file_name",
+            feed.raw_column,
+            "uri",
+            "serial + shift - before_file AS line_number",
+        )
+    )
+
+
+def split_into_lines(exports: DataFrame, feed: Feed) -> DataFrame:
+    """Whole files (``file_id``, ``file_name``, ``content``) as raw lines, in order of ``file_id``.
+
+    Lines end as in ``read_lines``, at LF, CR LF or CR, and a leading byte order mark is dropped.
+    """
+    # Latin-1 gives every byte a character of its own, so any encoding survives the splitting.
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"))
+    raw = F.encode("line", "ISO-8859-1")
+    return exports.select(
+        "file_id", "file_name", F.posexplode(lines).alias("place", "line")
+    ).select(
+        (F.col("file_id").cast("decimal(20)") * 2**31 + F.col("place")).alias("line_id"),
+        "file_name",
+        (raw if feed.encoding else F.make_valid_utf8(raw.cast("string"))).alias(feed.raw_column),
     )
 
 

@@ -2,29 +2,45 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordercast.config import FeatureSpec
-from ordercast.operators.feature_sets import feature_schema, labelled_sets, scoring_sets
+from ordercast.operators.feature_sets import (
+    FeatureParts,
+    feature_schema,
+    halved_set_from_parts,
+    halved_sets,
+    scoring_sets,
+)
+from ordercast.operators.sampling import Half
 from ordercast.schemas import Shop
-from ordercast.sources import files
-from ordercast.sources.parquet import write_cutoffs
+from ordercast.sources.loaders import DailyCountTable
 from ordercast.sources.tables import read_shop
+from ordercast.sources.versions import SourceVersion, provide_cutoffs
 
-STATE_FILE = "_STATE"
-IN_PROGRESS = "in progress"
+Build = Callable[[list[date]], DataFrame]
+
+
+def current_shop(spark: SparkSession, data_dir: str, output_dir: str) -> Shop:
+    """The tables of ``data_dir``, with the late actions that ``output_dir`` has taken in.
+
+    If that folder keeps daily counts of this log, they stand in for it.
+    """
+    shop, counts = read_shop(spark, data_dir), DailyCountTable.within(spark, output_dir)
+    return shop._replace(actions=counts.as_actions()) if counts.covers(shop.actions) else shop
 
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """Hands out feature sets of a shop, building only the cutoffs that are not stored yet.
+    """Hands out feature sets of a shop, building only the cutoffs that are missing or stale.
 
     The sets are plain Parquet, under ``labelled/cutoff=...`` and ``scoring/<category>/cutoff=...``.
-    A cutoff is finished once a note in its folder names the spec it was built with; a half-written
-    cutoff, or one built with another spec, is built again. The store cannot see that the sources
-    have changed: name the cutoffs that this affects in ``rebuild``.
+    A cutoff is current if a note in its folder names the spec and the version of the source files.
+    For a change that no file shows, such as another filter on a table, name it in ``rebuild``.
     """
 
     shop: Shop
@@ -36,7 +52,7 @@ class FeatureStore:
         cls, spark: SparkSession, data_dir: str, output_dir: str, spec: FeatureSpec = FeatureSpec()
     ) -> "FeatureStore":
         """The store in a job's output folder, over the source tables in ``data_dir``."""
-        return cls(read_shop(spark, data_dir), f"{output_dir}/features", spec)
+        return cls(current_shop(spark, data_dir, output_dir), f"{output_dir}/features", spec)
 
     @property
     def spark(self) -> SparkSession:
@@ -45,48 +61,46 @@ class FeatureStore:
 
     def labelled(self, cutoffs: Sequence[date], rebuild: Sequence[date] = ()) -> DataFrame:
         """The labelled sets of the cutoffs, over all categories."""
-        return self._provide(
-            f"{self.path}/labelled",
-            feature_schema(self.spec, labelled=True),
-            lambda missing: labelled_sets(self.shop, missing, self.spec),
-            cutoffs,
-            rebuild,
-        )
+        return self._halved(cutoffs, rebuild).drop("half")
+
+    def half(self, cutoffs: Sequence[date], half: Half) -> DataFrame:
+        """One half of the labelled sets. Halves are stored with a set, so this is only a scan."""
+        return self._halved(cutoffs).where(F.col("half") == half).drop("half")
+
+    def labelled_from(self, parts: FeatureParts, cutoff: date) -> DataFrame:
+        """The labelled set of a cutoff; if it has to be built, then from its stored ``parts``."""
+
+        def build(_: list[date]) -> DataFrame:
+            return halved_set_from_parts(parts, self.shop, cutoff, self.spec)
+
+        return self._halved([cutoff], build=build).drop("half")
 
     def scoring(
         self, cutoffs: Sequence[date], category: int, rebuild: Sequence[date] = ()
     ) -> DataFrame:
         """The unlabelled sets of the cutoffs, for one category."""
-        return self._provide(
-            f"{self.path}/scoring/category_{category}",
-            feature_schema(self.spec, labelled=False),
-            lambda missing: scoring_sets(self.shop, missing, self.spec, category=category),
-            cutoffs,
-            rebuild,
-        )
+        schema = feature_schema(self.spec, labelled=False)
+        build = partial(scoring_sets, self.shop, spec=self.spec, category=category)
+        return self._provide(f"scoring/category_{category}", schema, build, cutoffs, rebuild)
+
+    @cached_property
+    def _version(self) -> SourceVersion:
+        return SourceVersion.of(*self.shop)
+
+    def _halved(
+        self, cutoffs: Sequence[date], rebuild: Sequence[date] = (), build: Build | None = None
+    ) -> DataFrame:
+        schema = f"{feature_schema(self.spec, labelled=True)}, half STRING"
+        build = build or partial(halved_sets, self.shop, spec=self.spec)
+        return self._provide("labelled", schema, build, cutoffs, rebuild)
 
     def _provide(
-        self,
-        table: str,
-        schema: str,
-        build: Callable[[list[date]], DataFrame],
-        cutoffs: Sequence[date],
-        rebuild: Sequence[date],
+        self, name: str, schema: str, build: Build, cutoffs: Sequence[date], rebuild: Sequence[date]
     ) -> DataFrame:
-        folders = {cutoff: f"{table}/cutoff={cutoff}" for cutoff in (*cutoffs, *rebuild)}
-        notes = {cutoff: f"{folder}/{STATE_FILE}" for cutoff, folder in folders.items()}
-        missing = [
-            cutoff
-            for cutoff, note in notes.items()
-            if cutoff in rebuild or files.read_note(self.spark, note) != repr(self.spec)
-        ]
-        if missing:
-            rows = build(missing)
-            for cutoff in missing:
-                files.write_note(self.spark, notes[cutoff], IN_PROGRESS)
-            write_cutoffs(rows, table, missing)
-            for cutoff in missing:
-                files.write_note(self.spark, notes[cutoff], repr(self.spec))
-        reader = self.spark.read.schema(schema).option("basePath", table)
-        stored = reader.parquet(*sorted({folders[cutoff] for cutoff in cutoffs}))
-        return stored.selectExpr("cutoff", "* EXCEPT (cutoff)")
+        horizon = timedelta(self.spec.horizon_days)
+        states = {
+            cutoff: repr((self._version.through(cutoff + horizon), self.spec))
+            for cutoff in (*cutoffs, *rebuild)
+        }
+        stored = provide_cutoffs(self.spark, f"{self.path}/{name}", schema, states, build, rebuild)
+        return stored.where(F.col("cutoff").isin(*cutoffs))

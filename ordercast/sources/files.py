@@ -1,8 +1,10 @@
 """The few file operations that jobs need, on whatever file system a path names."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -15,6 +17,35 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def from_uri(uri: str) -> str:
+    """The literal path of a file that Spark has named by its URI."""
+    return literal(unquote(uri))
+
+
+def listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``path``, ``uri``, ``length`` and ``modified`` of the files at or below the paths.
+
+    Hidden and empty files are left out, as Spark's readers leave them out. No content is read.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    modified = F.unix_millis("modificationTime").alias("modified")
+    return found.select("path", F.col("_metadata.file_path").alias("uri"), "length", modified)
+
+
+def named_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """``listing`` with each file's path from the folder as its ``file_name``."""
+    system, location = _resolve(spark, folder)
+    root, path = f"{system.makeQualified(location).toString()}/", F.col("path")
+    name = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+    return listing(spark, folder).withColumn("file_name", name)
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)

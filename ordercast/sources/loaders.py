@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from ordercast.functions.dates import month_of
 from ordercast.functions.measures import sums
 from ordercast.operators.counts import daily_counts
+from ordercast.operators.joins import LookupTable
 from ordercast.operators.merge import upsert
 from ordercast.schemas import CANDIDATE, COUNT_COLUMNS, TABLES, columns_of
+from ordercast.session import materialize
 from ordercast.sources import files
-from ordercast.sources.csv_files import read_lines
+from ordercast.sources.csv_files import locate_lines
 from ordercast.sources.feeds import ACTION_FEED, FEEDS, REVIEW_FEED, Feed
 from ordercast.sources.parquet import BatchTable, is_finished, write_partitions, write_table
+from ordercast.sources.versions import IN_PROGRESS, SourceVersion
 
 BY_MONTH = ("action_month",)
 
+# What a receipt knows of a file that was read from a folder; for a table of lines these are null.
+FILE_FACTS = ["length", "modified", "line_count", "digest"]
+RECEIPT_SCHEMA = ", ".join(["file_name STRING", *(f"{n} BIGINT" for n in ["line_id", *FILE_FACTS])])
+
 
 def _quarantine(spark: SparkSession, folder: str, feed: Feed) -> BatchTable:
     return BatchTable(spark, f"{folder}/quarantine", feed.rejected_schema)
@@ -44,7 +51,7 @@ class ActionLoader(ABC):
         self.spark = spark
         self.table = BatchTable(spark, f"{folder}/rows", f"{schema}, action_month STRING", BY_MONTH)
         self.quarantine = _quarantine(spark, folder, ACTION_FEED)
-        self.receipts = BatchTable(spark, f"{folder}/receipts", "file_name STRING, line_id BIGINT")
+        self.receipts = BatchTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
 
     def load(self, lines: DataFrame) -> None:
         """Load those of the raw lines that have not been loaded yet."""
@@ -56,16 +63,40 @@ class ActionLoader(ABC):
         number = _next_number(self.receipts)
         self.write_batch(lines, number)
         last_lines = lines.groupBy("file_name").agg(F.max("line_id").alias("line_id"))
-        self.receipts.write(number, last_lines)
+        unknown = dict.fromkeys(FILE_FACTS, F.lit(None).cast("bigint"))
+        self.receipts.write(number, last_lines.withColumns(unknown))
 
     def load_files(self, folder: str) -> None:
-        """Load those headed CSV files of a folder whose names have not been loaded yet."""
-        loaded = {row.file_name for row in self.receipts.read().select("file_name").collect()}
-        names = [name for name in files.list_names(self.spark, folder) if name not in loaded]
-        if names:
-            paths = [files.literal(f"{folder}/{name}") for name in names]
-            last_loaded = self._last_line_id() or 0
-            self.load(read_lines(self.spark, paths, ACTION_FEED, after_line_id=last_loaded))
+        """Load what is new in the headed CSV files of a folder and its subfolders.
+
+        A file is known by its path from the folder. Of one that has grown, the added lines are
+        loaded. If lines that were loaded have changed, nothing is loaded and an error says so.
+        """
+        offered = materialize(self._new_or_changed(files.named_listing(self.spark, folder)))
+        paths = [files.literal(row.path) for row in offered.select("path").collect()]
+        if not paths:
+            return
+        last_loaded, file_key = self._last_line_id() or 0, F.xxhash64("uri").alias("file_key")
+        by_file = LookupTable(
+            offered.select(file_key, "loaded", "length"), ["file_key"], weight="length"
+        )
+        lines = locate_lines(self.spark, paths, ACTION_FEED, last_loaded).select("*", file_key)
+        lines = by_file.attach(lines, spread_by=["line_id"])
+        is_new, mark = F.col("line_number") > F.col("loaded"), F.xxhash64("line_number", "raw_line")
+        contents = lines.groupBy("uri").agg(
+            F.max("line_id").alias("line_id"),
+            F.count("*").alias("line_count"),
+            F.bit_xor(mark).alias("digest"),
+            F.bit_xor(F.when(~is_new, mark)).alias("digest_of_old"),
+        )
+        receipts = materialize(
+            offered.join(contents, "uri", "left").fillna({"line_id": last_loaded})
+        )
+        if altered := receipts.where("NOT digest_of_old <=> loaded_digest").first():
+            raise ValueError(f"lines of {altered.path} have changed since they were loaded")
+        number = _next_number(self.receipts)
+        self.write_batch(lines.where(is_new).select(*columns_of("action_lines")), number)
+        self.receipts.write(number, receipts)
 
     def write_batch(self, lines: DataFrame, number: int) -> None:
         """Store raw lines as a given batch, for callers that track their own progress."""
@@ -76,6 +107,17 @@ class ActionLoader(ABC):
     def _rows_of(self, actions: DataFrame) -> DataFrame:
         """What to store for some accepted lines, with its ``action_month``."""
 
+    def _new_or_changed(self, listed: DataFrame) -> DataFrame:
+        """The files that differ from their last receipt, with the lines ``loaded`` so far."""
+        newest = F.max_by(F.struct(*FILE_FACTS), "batch").alias("was")
+        return (
+            listed.join(self.receipts.read().groupBy("file_name").agg(newest), "file_name", "left")
+            .where("NOT (length <=> was.length AND modified <=> was.modified)")
+            .withColumn("loaded", F.coalesce("was.line_count", F.lit(0)))
+            .withColumn("loaded_digest", F.col("was.digest"))
+            .drop("was")
+        )
+
     def _last_line_id(self) -> int | None:
         newest = self.receipts.numbers()[-1:]
         return self.receipts.read(newest).agg(F.max("line_id")).first()[0] if newest else None
@@ -108,12 +150,26 @@ class DailyCountTable(ActionLoader):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         key = "action_day DATE, user_id BIGINT, sku_id BIGINT, cate INT, brand INT"
         super().__init__(spark, folder, ", ".join([key, *(f"{m} BIGINT" for m in self.MEASURES)]))
+        self._log_note = f"{folder}/_LOG"
+
+    @classmethod
+    def within(cls, spark: SparkSession, output_dir: str) -> "DailyCountTable":
+        """The table in a job's output folder."""
+        return cls(spark, f"{output_dir}/daily_counts")
+
+    def covers(self, actions: DataFrame) -> bool:
+        """Whether the counts were started from these very files of the log."""
+        counted = files.read_note(self.spark, self._log_note)
+        return counted is not None and counted == SourceVersion.of(actions).through()
 
     def start_from(self, actions: DataFrame) -> None:
-        """Count the log, unless that has been done."""
-        if self.LOG_BATCH not in self.table.numbers():
+        """Count the log, unless its files have been counted. Delivered lines stay either way."""
+        if not self.covers(actions):
+            version = SourceVersion.of(actions).through()
             counts = daily_counts(actions, F.lit(0).cast("bigint").alias("late_actions"))
+            files.write_note(self.spark, self._log_note, IN_PROGRESS)
             self.table.write(self.LOG_BATCH, self._laid_out(counts))
+            files.write_note(self.spark, self._log_note, version)
 
     def read(self) -> DataFrame:
         """One row per day and candidate; ``late_actions`` counts its delivered lines."""

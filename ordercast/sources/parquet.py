@@ -52,7 +52,7 @@ def write_cutoffs(rows: DataFrame, path: str, cutoffs: Sequence[date]) -> None:
     write_partitions(rows, path, "cutoff")
     for folder, names in earlier_files.items():
         # Spark leaves a partition alone if it has no rows for it.
-        if names and names == files.list_names(spark, folder):
+        if names == files.list_names(spark, folder) and files.exists(spark, folder):
             write_table(rows.drop("cutoff").limit(0), folder)
 
 
@@ -86,10 +86,14 @@ class BatchTable:
     schema: str
     partition_by: tuple[str, ...] = ()
 
-    def write(self, number: int, rows: DataFrame) -> None:
+    def write(self, number: int, rows: DataFrame, **options: object) -> None:
         """Store one batch."""
         columns = StructType.fromDDL(self.schema).names
-        write_table(rows.select(*columns), self._folder(number), *self.partition_by)
+        write_table(rows.select(*columns), self._folder(number), *self.partition_by, **options)
+
+    def is_finished(self, number: int) -> bool:
+        """Whether a batch has been stored to its end."""
+        return is_finished(self.spark, self._folder(number))
 
     def numbers(self) -> list[int]:
         """The finished batches, oldest first."""
@@ -99,7 +103,7 @@ class BatchTable:
         """The finished batches, checked one by one, for readers that need only the last few."""
         names = files.list_names(self.spark, self.path)
         found = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
-        return (number for number in found if is_finished(self.spark, self._folder(number)))
+        return filter(self.is_finished, found)
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all finished ones, with their ``batch`` number."""

@@ -1,16 +1,18 @@
 """Running a caller's own pandas code over a table while it is scanned."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ordercast.shipping import ship_library
+
 
 def scan_with(
     table: DataFrame,
     transform: Callable[..., pd.DataFrame] | None = None,
-    arguments: dict | None = None,
+    arguments: Mapping | None = None,
 ) -> DataFrame:
     """Apply ``transform(batch, **arguments)`` to every batch of rows, on the executors.
 
@@ -21,6 +23,7 @@ def scan_with(
     """
     if transform is None:
         return table
+    ship_library(table.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nullable = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}

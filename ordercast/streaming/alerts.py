@@ -2,32 +2,38 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercast.config import TARGET_CATEGORY, THRESHOLD, FeatureSpec
-from ordercast.functions.dates import each_date
+from ordercast.functions.dates import each_date, midnight
 from ordercast.functions.measures import sums
 from ordercast.models.purchase import PurchaseModel
 from ordercast.operators.counts import count_by_age, daily_counts, with_indicators
 from ordercast.operators.feature_sets import with_defaults, with_product_facts
-from ordercast.operators.joins import LookupTable
+from ordercast.operators.joins import LookupTable, sized_for_join
 from ordercast.operators.periods import during
 from ordercast.operators.profiles import user_features
 from ordercast.operators.ratios import counts_since, history_totals, ratio_medians, with_ratios
-from ordercast.schemas import COUNT_COLUMNS, PAIR, Shop
+from ordercast.operators.reviews import reviews_as_of
+from ordercast.schemas import CANDIDATE, COUNT_COLUMNS, PAIR, PROFILE_COLUMNS, Shop
 from ordercast.session import materialize
-from ordercast.sources.parquet import BatchTable, write_table
+from ordercast.sources.parquet import no_rows, write_table
 from ordercast.streaming.job import StreamJob
-from ordercast.streaming.live_table import LiveTable
+from ordercast.streaming.live_table import SNAPSHOT_EVERY, LiveTable
 
 _COUNTS = ", ".join(f"{name} BIGINT" for name in COUNT_COLUMNS)
-USER_SCHEMA = f"user_id BIGINT, last_action TIMESTAMP_NTZ, {_COUNTS}"
+_PROFILE = ", ".join(f"{name} INT" for name in PROFILE_COLUMNS)
+USER_SCHEMA = f"user_id BIGINT, last_action TIMESTAMP_NTZ, {_PROFILE}, {_COUNTS}"
 DAY_SCHEMA = f"action_day DATE, user_id BIGINT, sku_id BIGINT, cate INT, brand INT, {_COUNTS}"
 ALERT_SCHEMA = "user_id BIGINT, sku_id BIGINT, alert_time TIMESTAMP_NTZ, score DOUBLE"
 
+DAY_KEY = ["action_day", *CANDIDATE]
+_LATEST = ["last_action", *PROFILE_COLUMNS]
+_ACTIVITY = " + ".join(COUNT_COLUMNS)
+
 # The history is stored as batch 0, so the stream's batches are stored from 1 on.
 HISTORY_BATCH = 0
 
@@ -46,43 +52,79 @@ class AlertRule:
 class BuyerAlerts(StreamJob):
     """Rescores all candidates of every user who acts, and alerts once per user and product.
 
-    A user is scored as if the cutoff were the midnight after their latest action, whose time is
-    the ``alert_time``. Window counts and the user's ratios include everything that has arrived.
+    A batch scores a user once for each day on which they act in it, as if the cutoff were the next
+    midnight. The ``alert_time`` is their last action of the first day that reaches the threshold,
+    so a backlog of many days raises the alerts that daily batches would have. A late action counts
+    under its own day, and has the user scored again as of their latest one.
+
     What changes slowly stays as it was when the job went live: profiles, the medians that fill
-    ratios, and all product features.
+    ratios, and all product features. A batch reads at most ``snapshot_every`` earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: AlertRule) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: AlertRule,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ) -> None:
         super().__init__(spark, folder)
         self.rule = rule
-        self.users = LiveTable(spark, f"{folder}/users", USER_SCHEMA, ["user_id"])
-        self.days = BatchTable(spark, f"{folder}/days", DAY_SCHEMA)
-        self.alerts = BatchTable(spark, f"{folder}/rows", ALERT_SCHEMA)
+        table = partial(LiveTable, spark, snapshot_every=snapshot_every)
+        self.users = table(f"{folder}/users", USER_SCHEMA, ["user_id"])
+        self.days = table(f"{folder}/days", DAY_SCHEMA, DAY_KEY, partition_by=("action_day",))
+        self.alerts = table(f"{folder}/rows", ALERT_SCHEMA, PAIR)
 
     def start_from(self, shop: Shop) -> None:
         """Store what was known when the job went live, unless that has been done."""
-        if self.days.numbers():
+        if self.alerts.batches.is_finished(HISTORY_BATCH) or self.has_started():
             return
         live_from, spec = self.rule.live_from, self.rule.spec
         totals = materialize(history_totals(shop.actions, "user", [live_from], spec.history_start))
         write_table(ratio_medians(totals), f"{self.folder}/context/medians")
-        write_table(user_features(shop.users), f"{self.folder}/context/profiles")
         write_table(self._product_features(shop), f"{self.folder}/context/products")
+        users = totals.join(user_features(shop.users), "user_id", "full")
         last_action = F.col("last_day").cast("timestamp_ntz")
-        self.users.update(totals.withColumn("last_action", last_action), HISTORY_BATCH)
-        recent = during(shop.actions, live_from - timedelta(max(spec.windows)), live_from)
-        self.days.write(HISTORY_BATCH, self._watched_days(recent))
+        self.users.update(users.withColumn("last_action", last_action), HISTORY_BATCH)
+        recent = during(shop.actions, live_from - timedelta(self._reach), live_from)
+        self.days.update(self._watched_days(recent), HISTORY_BATCH)
+        self.alerts.update(no_rows(self.spark, ALERT_SCHEMA), HISTORY_BATCH)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         number += HISTORY_BATCH + 1
-        self.days.write(number, self._watched_days(batch))
-        acting = materialize(self._updated_users(batch, number))
+        moments = self._moments(batch, number)
+        first, last, size = moments.rows.agg(F.min("cutoff"), F.max("cutoff"), F.count("*")).first()
+        first, last = first or self.rule.live_from, last or self.rule.live_from
+        acting = moments.rows.where("is_latest").select("user_id", *_LATEST, *COUNT_COLUMNS)
         self.users.update(acting, number)
-        self.alerts.write(number, self._new_alerts(self._features(acting), number))
+
+        in_reach = F.col("action_day") >= first - timedelta(self._reach)
+        users = sized_for_join(acting.select("user_id"), size)
+        stored = self.days.read(
+            number, lambda rows: rows.where(in_reach).join(users, "user_id", "semi")
+        )
+        added = self._watched_days(batch).where(in_reach).withColumn("is_new", F.lit(True))
+        days = (
+            stored.unionByName(added, allowMissingColumns=True)
+            .groupBy(*DAY_KEY)
+            .agg(*sums(COUNT_COLUMNS), F.max("is_new").alias("is_new"))
+            .persist()
+        )
+        try:
+            self.days.update(days.where("is_new").drop("is_new"), number, self._within_a_window)
+            features = self._features(days, moments, first, last)
+            raised = self.alerts.read(number, lambda rows: rows.join(users, "user_id", "semi"))
+            self.alerts.update(self._first_crossings(features.join(raised, PAIR, "anti")), number)
+        finally:
+            days.unpersist()
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    @property
+    def _reach(self) -> int:
+        return max(self.rule.spec.windows)
+
     def _watched_days(self, actions: DataFrame) -> DataFrame:
         return daily_counts(actions.where(F.col("cate") == self.rule.category))
 
@@ -97,7 +139,8 @@ class BuyerAlerts(StreamJob):
             .withColumn("cutoff", each_date(cutoffs))
             .join(with_ratios(totals, "product"), ["cutoff", "sku_id"], "full")
         )
-        described = with_product_facts(products, shop, cutoffs, spec)
+        reviews = reviews_as_of(shop.reviews, cutoffs, spec.review_calendar)
+        described = with_product_facts(products, shop.products, reviews)
         return described.drop("cutoff", "last_day", *COUNT_COLUMNS)
 
     def _context(self, name: str) -> DataFrame:
@@ -107,50 +150,84 @@ class BuyerAlerts(StreamJob):
     def _products(self) -> LookupTable:
         return LookupTable(self._context("products"), ["sku_id"], weight="source_rows")
 
-    def _updated_users(self, batch: DataFrame, number: int) -> DataFrame:
-        """The running totals and latest action of the users who act in a batch."""
-        counts = counts_since(self.rule.spec.history_start)
-        by_user = with_indicators(batch).groupBy("user_id")
-        added = by_user.agg(F.max("action_time").alias("last_action"), *counts)
-        return (
-            self.users.read(before=number)
-            .join(added, "user_id", "left_semi")
-            .unionByName(added)
-            .groupBy("user_id")
-            .agg(F.max("last_action").alias("last_action"), *sums(COUNT_COLUMNS))
+    def _moments(self, batch: DataFrame, number: int) -> LookupTable:
+        """Totals, ratios and profile of each user at the ``cutoff`` after each active day."""
+        added = (
+            with_indicators(batch)
+            .groupBy("user_id", "action_day")
+            .agg(
+                F.max("action_time").alias("last_action"),
+                *counts_since(self.rule.spec.history_start),
+            )
         )
-
-    def _features(self, acting: DataFrame) -> DataFrame:
-        """The feature rows of the acting users' candidates, with the user's ``last_action``."""
-        windows, users = self.rule.spec.windows, self._user_features(acting)
-        first_day = users.rows.agg(F.date_sub(F.min("cutoff"), max(windows))).first()[0]
-        days = self.days.read().where(F.col("action_day") >= first_day)
-        in_window = (
-            users.attach(days, spread_by=["sku_id"], how="inner")
+        users = sized_for_join(added.select("user_id"), added.count())
+        known = self.users.read(number, lambda rows: rows.join(users, "user_id", "semi"))
+        # A user has a row for each day at most, so these windows are bounded by the calendar.
+        user = Window.partitionBy("user_id")
+        so_far = user.orderBy("cutoff")
+        day = F.to_date("last_action")
+        known_day = F.max(F.when(F.col("action_day").isNull(), day)).over(user)
+        moments = (
+            known.unionByName(added, allowMissingColumns=True)
+            .withColumn("cutoff", F.date_add(F.greatest(day, known_day), 1))
+            .select(
+                "user_id",
+                "action_day",
+                F.col("cutoff").alias("own_cutoff"),
+                (F.col("cutoff") == F.max("cutoff").over(user)).alias("is_latest"),
+                *(F.max(name).over(so_far).alias(name) for name in _LATEST),
+                *(F.sum(name).over(so_far).alias(name) for name in COUNT_COLUMNS),
+            )
+            .where("action_day IS NOT NULL")
+            .drop("action_day")
+            .distinct()
+            .withColumn("cutoff", each_date([self.rule.live_from]))
+        )
+        rated = with_ratios(moments, "user", self._context("medians"))
+        rated = rated.withColumns({"cutoff": F.col("own_cutoff"), "activity": F.expr(_ACTIVITY)})
+        return LookupTable(rated.drop("own_cutoff"), ["cutoff", "user_id"], weight="activity")
+
+    def _features(
+        self, days: DataFrame, moments: LookupTable, first: date, last: date
+    ) -> DataFrame:
+        """The features of the candidates at each moment, with the user's ``last_action`` then."""
+        soonest = F.greatest(F.date_add("action_day", 1), F.lit(first))
+        latest = F.least(F.date_add("action_day", self._reach), F.lit(last))
+        dated = (
+            days.where(soonest <= latest)
+            .withColumn("cutoff", F.explode(F.sequence(soonest, latest)))
             .withColumn("days_before", F.datediff("cutoff", "action_day"))
-            .where(F.col("days_before") <= max(windows))
         )
-        rows = users.attach(count_by_age(in_window, windows).drop("cutoff"), spread_by=["sku_id"])
+        scored = moments.attach(dated, spread_by=["sku_id"], how="left_semi")
+        rows = moments.attach(count_by_age(scored, self.rule.spec.windows), spread_by=["sku_id"])
         rows = self._products.attach(rows, spread_by=["user_id"])
         return with_defaults(rows, self.rule.spec, keep=["last_action"])
 
-    def _user_features(self, acting: DataFrame) -> LookupTable:
-        """Ratios and profile of the acting users, each with a ``cutoff`` of their own."""
-        at_start = acting.withColumn("cutoff", each_date([self.rule.live_from]))
-        users = (
-            with_ratios(at_start, "user", self._context("medians"))
-            .withColumn("cutoff", F.date_add(F.to_date("last_action"), 1))
-            .withColumn("user_actions", F.expr(" + ".join(COUNT_COLUMNS)))
-            .drop(*COUNT_COLUMNS)
-            .join(self._context("profiles"), "user_id", "left")
-        )
-        return LookupTable(users, ["user_id"], weight="user_actions")
-
-    def _new_alerts(self, features: DataFrame, number: int) -> DataFrame:
-        raised = self.alerts.read([n for n in self.alerts.numbers() if n < number])
+    def _first_crossings(self, features: DataFrame) -> DataFrame:
+        earliest_then_highest = F.struct("last_action", -F.col("score"))
         return (
-            self.rule.model.score(features.join(raised, PAIR, "left_anti"))
-            .groupBy(*PAIR)
-            .agg(F.max("last_action").alias("alert_time"), F.max("score").alias("score"))
+            self.rule.model.score(features)
             .where(F.col("score") >= self.rule.threshold)
+            .groupBy(*PAIR)
+            .agg(
+                F.min("last_action").alias("alert_time"),
+                F.min_by("score", earliest_then_highest).alias("score"),
+            )
+        )
+
+    def _within_a_window(self, days: DataFrame) -> DataFrame:
+        """The days that can still count. A user's cutoff only ever moves forward."""
+        users = self.users.read().selectExpr("user_id", "last_action", f"{_ACTIVITY} AS activity")
+        dated = LookupTable(users, ["user_id"], weight="activity").attach(
+            days, spread_by=["sku_id"]
+        )
+        return dated.where(
+            F.coalesce(F.datediff("last_action", "action_day"), F.lit(0)) < self._reach
         )
+
+
+class ReplayedBuyerAlerts(BuyerAlerts):
+    """The alerts on a stream of the whole log, whose earlier part the history has counted."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("action_time") >= midnight(self.rule.live_from))

@@ -1,18 +1,26 @@
 """A keyed table that a stream updates without rewriting it every time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.sources.parquet import BatchTable
 
+SNAPSHOT_EVERY = 32
+
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class LiveTable:
     """Each batch stores the rows that it changed, and readers take the newest row of each key.
 
-    Every ``snapshot_every``-th batch stores all rows, so a reader never needs more batches than
-    that. Batches before the latest snapshot can be archived.
+    Batches are numbered from 0 without gaps. Every ``snapshot_every``-th stores all rows, so a
+    reader never needs more batches than that. Batches before the latest snapshot can be archived.
     """
 
     def __init__(
@@ -21,39 +29,34 @@ class LiveTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 32,
+        snapshot_every: int = SNAPSHOT_EVERY,
+        partition_by: tuple[str, ...] = (),
     ) -> None:
-        self.batches = BatchTable(spark, path, schema)
+        self.batches = BatchTable(spark, path, schema, partition_by)
         self.key = list(key)
         self.snapshot_every = snapshot_every
 
-    def update(self, changed: DataFrame, number: int) -> None:
-        """Store the new rows of some keys as batch ``number``."""
-        if self._is_snapshot(number) and (earlier := self._needed(before=number)):
+    def update(self, changed: DataFrame, number: int, keep: Selection = _all_rows) -> None:
+        """Store the new rows of some keys as batch ``number``; a snapshot has those to ``keep``."""
+        if number and number % self.snapshot_every == 0:
             numbered = changed.withColumn("batch", F.lit(number))
-            changed = self._newest(self.batches.read(earlier).unionByName(numbered))
+            changed = keep(self._newest(self._versions(before=number).unionByName(numbered)))
         self.batches.write(number, changed)
 
-    def read(self, before: int | None = None, among: Column | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: Selection = _all_rows) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch.
 
-        ``among`` prunes the scan. It must hold for a key's newest row if it holds for an older one.
+        ``among`` narrows the stored versions before they are shuffled. It must keep a key's newest
+        row if it keeps an older one.
         """
-        versions = self.batches.read(self._needed(before))
-        return self._newest(versions if among is None else versions.where(among))
-
-    def _needed(self, before: int | None) -> list[int]:
-        """The batches back to the latest snapshot."""
-        needed = []
-        for number in self.batches.newest_first():
-            if before is None or number < before:
-                needed.append(number)
-                if self._is_snapshot(number):
-                    break
-        return needed
-
-    def _is_snapshot(self, number: int) -> bool:
-        return number % self.snapshot_every == 0
+        if before is None:
+            before = next(self.batches.newest_first(), -1) + 1
+        return self._newest(among(self._versions(before)))
+
+    def _versions(self, before: int) -> DataFrame:
+        """The rows of the batches back to the latest snapshot."""
+        snapshot = max(before - 1, 0) // self.snapshot_every * self.snapshot_every
+        return self.batches.read(list(range(snapshot, before)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self.key, "batch")]

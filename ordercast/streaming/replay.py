@@ -8,8 +8,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from ordercast.schemas import TABLES
+from ordercast.session import materialize
 from ordercast.sources import files
-from ordercast.sources.parquet import is_finished, write_table
+from ordercast.sources.parquet import BatchTable, is_finished, write_table
 from ordercast.sources.tables import read_table, table_path
 from ordercast.streaming.job import StreamJob
 
@@ -21,26 +23,46 @@ ANY_FILE_AGE = "36500d"
 
 
 def replay_table(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
-    """Stream a whole source table in ``batches`` micro-batches or more; return the job's result.
+    """Stream the files of a source table that the job has not had yet; return the job's result.
 
-    The table's own files are streamed, oldest first. A micro-batch takes whole files, so a table
-    with too few of them is first cut into more, in the job's folder and with its rows unchanged.
+    The whole table makes ``batches`` micro-batches or more, oldest files first. A micro-batch takes
+    whole files, so a table that starts with too few is cut into more, in the job's folder and with
+    its rows unchanged, and so is each file that it gains. A file counts once, by its name: one that
+    has changed its length since stops the job.
     """
-    spark, pieces = job.spark, f"{job.folder}/pieces"
-    rows = read_table(spark, data_dir, table)
-    source, file_count = table_path(data_dir, table), len(rows.inputFiles())
-    if file_count <= batches and not job.has_started():
-        batch_rows = ceil(rows.count() / batches)
+    spark, source = job.spark, table_path(data_dir, table)
+    pieces = BatchTable(spark, f"{job.folder}/pieces", TABLES[table])
+    taken = BatchTable(spark, f"{job.folder}/taken", "file_name STRING, length BIGINT")
+    number, rows = len(taken.numbers()), read_table(spark, data_dir, table)
+    in_pieces = bool(pieces.numbers()) or (number == 0 and len(rows.inputFiles()) <= batches)
+
+    listed = files.named_listing(spark, source)
+    new = _untaken(listed, taken.read()) if number else listed
+    if in_pieces and (paths := [files.literal(row.path) for row in new.select("path").collect()]):
+        arrived = spark.read.schema(TABLES[table]).parquet(*paths)
+        batch_rows = ceil(arrived.count() / batches)
         per_core = max(batch_rows // spark.sparkContext.defaultParallelism, MIN_FILE_ROWS)
-        write_table(rows, pieces, maxRecordsPerFile=min(batch_rows, per_core))
-    if is_finished(spark, pieces):
-        source, file_count = pieces, len(files.list_names(spark, pieces))
+        pieces.write(number, arrived, maxRecordsPerFile=min(batch_rows, per_core))
+    # The stream starts only after this, so it never sees pieces that a restart would cut again.
+    if number == 0 or not new.isEmpty():
+        taken.write(number, new)
 
     reader = spark.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
-    job.catch_up(reader.option("maxFilesPerTrigger", max(file_count // batches, 1)).parquet(source))
+    if pieces.numbers():
+        source, rows = pieces.path, pieces.read()
+        reader = reader.schema(TABLES[table]).option("recursiveFileLookup", True)
+    files_per_batch = max(len(rows.inputFiles()) // batches, 1)
+    job.catch_up(reader.option("maxFilesPerTrigger", files_per_batch).parquet(source))
     return job.read()
 
 
+def _untaken(listed: DataFrame, taken: DataFrame) -> DataFrame:
+    new = materialize(listed.join(taken, ["file_name", "length"], "left_anti"))
+    if changed := new.join(taken, "file_name", "left_semi").first():
+        raise ValueError(f"{changed.path} has changed since it was streamed; add rows as new files")
+    return new
+
+
 def replay_in_order(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Stream each delivery as one micro-batch, for jobs whose result depends on arrival order."""
     for number, delivery in enumerate(deliveries):

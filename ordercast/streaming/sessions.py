@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.dates import seconds, time_slot
 from ordercast.functions.measures import count_of
+from ordercast.operators.joins import sized_for_join
 from ordercast.schemas import CART_ADD, ORDER, VIEW
 from ordercast.streaming.job import StreamJob
 from ordercast.streaming.live_table import LiveTable
@@ -36,7 +37,7 @@ class UserSessions(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         pieces = self._pieces(batch).persist()
         try:
-            reached = self._within_reach(pieces, number).withColumn("is_new", F.lit(False))
+            reached = self.within_reach(pieces, number).withColumn("is_new", F.lit(False))
             self.sessions.update(self._changes(pieces.unionByName(reached)), number)
         finally:
             pieces.unpersist()
@@ -44,6 +45,30 @@ class UserSessions(StreamJob):
     def read(self) -> DataFrame:
         return self.sessions.read().where("NOT absorbed").drop("absorbed")
 
+    def within_reach(self, spans: DataFrame, number: int) -> DataFrame:
+        """The sessions stored before a batch that its spans can touch, user by user.
+
+        The scan starts at the earliest span of all, but the sessions of other users are dropped
+        before they are regrouped, so a late action costs only its own user's sessions.
+        """
+        gap = seconds(self.gap_seconds)
+        reach = spans.groupBy("user_id").agg(
+            (
+                F.min("session_start") - gap
+            ).alias("since"), (F.max("session_end") + gap).alias("until")
+        )
+        users, earliest = reach.agg(F.count("*"), F.min("since").cast("string")).first()
+
+        def reached(versions: DataFrame) -> DataFrame:
+            return (
+                versions.where(F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz"))
+                .join(sized_for_join(reach, users), "user_id")
+                .where("session_end >= since AND session_start <= until")
+                .drop("since", "until")
+            )
+
+        return self.sessions.read(number, among=reached).where("NOT absorbed").drop("absorbed")
+
     def _pieces(self, actions: DataFrame) -> DataFrame:
         """Actions in one slot of the gap's length share a session, and are reduced to one row.
 
@@ -62,14 +87,6 @@ class UserSessions(StreamJob):
             .select(*SPAN, *COUNTS, F.lit(True).alias("is_new"))
         )
 
-    def _within_reach(self, pieces: DataFrame, number: int) -> DataFrame:
-        """The stored sessions of the batch's users that end late enough to be continued by it."""
-        reach = F.min("session_start") - seconds(self.gap_seconds)
-        earliest = F.lit(pieces.agg(reach.cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = self.sessions.read(before=number, among=F.col("session_end") >= earliest)
-        users = pieces.select("user_id").distinct()
-        return recent.where("NOT absorbed").drop("absorbed").join(users, "user_id", "left_semi")
-
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Chain pieces into sessions; return those with a new piece and what they absorbed."""
         in_order = Window.partitionBy("user_id").orderBy("session_start", "is_new")

@@ -49,6 +49,13 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, name: str, actions: list[tuple]) -> None:
+    """Add one file to the log of a data folder, or replace it."""
+    path = folder / "user_actions.parquet" / f"{name}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(TABLES["user_actions"], actions), path)
+
+
 def action(user, product, time, kind, cate=8, brand=100, model=None) -> tuple:
     """One row of the log."""
     return user, product, datetime.fromisoformat(time), model, kind, cate, brand

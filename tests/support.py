@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordercast.schemas import TABLES
 from tests.datasets import arrow_table
@@ -106,3 +107,9 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

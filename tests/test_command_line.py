@@ -9,7 +9,9 @@ from ordercast.cli import build_parser, job_options, jobs, main
 from ordercast.config import Boosting, FeatureSpec
 from ordercast.plans.exploration_sql import CLEAN_USER_PROFILES
 from ordercast.session import output_folder, session_settings, shared_folder
-from tests.support import Stopped, assert_matches_sql
+from ordercast.plans.ingestion import scan_with_caller_transform
+from ordercast.sources.tables import read_actions
+from tests.support import Stopped, assert_matches_sql, assert_rows
 
 
 def test_without_options_every_job_gets_its_defaults():
@@ -33,6 +35,14 @@ def test_a_job_runs_and_writes_its_result(spark, tiny_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), tiny_dir, CLEAN_USER_PROFILES)
 
 
+def test_a_scan_takes_code_by_name_and_its_arguments_as_json(spark, tiny_dir, tmp_path):
+    code = ["--transform", "pandas:DataFrame.query", "--arguments", '{"expr": "action_type == 4"}']
+    main(["scan_with_caller_transform", tiny_dir, *code, "--result", str(tmp_path / "result")])
+    log = read_actions(spark, tiny_dir)
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), log.where("action_type = 4"))
+    assert_rows(scan_with_caller_transform(spark, tiny_dir, transform=None), log)
+
+
 def cluster_session(checkpoint_dir: str | None) -> Mock:
     session = Mock(conf={"spark.checkpoint.dir": checkpoint_dir})
     session.sparkContext.master = "yarn"

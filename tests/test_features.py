@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ordercast.config import WINDOWS, FeatureSpec
+from ordercast.config import PREDICTION_CUTOFF, WINDOWS, FeatureSpec
+from ordercast.operators.added_features import ADDED_FEATURES, with_added_features
 from ordercast.operators.counts import candidates, daily_counts, range_counts, window_counts
 from ordercast.operators.feature_sets import labelled_sets, scoring_sets
 from ordercast.operators.ratios import conversion_ratios
@@ -17,7 +18,7 @@ from ordercast.operators.sampling import with_halves, with_sides
 from ordercast.plans import features_sql
 from ordercast.plans.features import train_validation_split
 from ordercast.schemas import CANDIDATE, window_columns
-from ordercast.sources import feature_store
+from ordercast.sources import versions
 from ordercast.sources.feature_store import FeatureStore
 from ordercast.sources.tables import read_shop
 from tests.datasets import action
@@ -76,7 +77,25 @@ def test_doubling_the_log_changes_no_ratio(shop):
 def test_active_days_are_counted_in_windows_of_any_length(spark):
     ages = [1, 1, 2, 64, 65, 66, 129, 130, 131]
     log = frame(spark, "user_actions", [action(1, 1, str(CUTOFF - timedelta(a)), 1) for a in ages])
-    assert recency_features(log, CUTOFF, days=130).first().active_days == 7
+    assert recency_features(log, [CUTOFF], days=130).first().active_days == 7
+
+
+def test_added_features_of_each_cutoff_come_from_its_own_past(shop, awkward_dir):
+    def added(log, cutoffs):
+        rows = candidates(log, cutoffs)
+        return with_added_features(rows, log, cutoffs, ADDED_FEATURES, FeatureSpec())
+
+    together = added(shop.actions, [CUTOFF, PREDICTION_CUTOFF])
+    past = shop.actions.where(F.to_date("action_time") < CUTOFF)
+    assert_rows(together.where(F.col("cutoff") == CUTOFF), added(past, [CUTOFF]))
+    statement = f"""
+        SELECT * REPLACE (coalesce(seconds_since_cart, 15 * 86400 + 1) AS seconds_since_cart)
+        FROM ({features_sql.TIME_DECAY_FEATURES})
+        NATURAL JOIN ({features_sql.PAIR_RECENCY_FEATURES})
+    """
+    assert_matches_sql(
+        together.where(F.col("cutoff") > CUTOFF).drop("cutoff"), awkward_dir, statement
+    )
 
 
 def test_unlabelled_candidates_cannot_be_halved(shop):
@@ -113,10 +132,10 @@ def test_store_builds_only_what_is_missing_or_asked_for(shop, tmp_path):
 
 def test_store_does_not_trust_a_half_written_cutoff(shop, tmp_path, monkeypatch):
     store = FeatureStore(shop, str(tmp_path))
-    write = feature_store.write_cutoffs
+    write = versions.write_cutoffs
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         write_a_part = fail_after(lambda rows, *rest: write(rows.limit(3), *rest))
-        patch.setattr(feature_store, "write_cutoffs", write_a_part)
+        patch.setattr(versions, "write_cutoffs", write_a_part)
         store.labelled([CUTOFF])
     assert list(Path(store.path).rglob("*.parquet"))
     assert store.labelled([CUTOFF]).count() == candidates(shop.actions, [CUTOFF]).count()

@@ -11,7 +11,7 @@ from ordercast.config import BACKTEST_CUTOFFS
 from ordercast.operators.periods import during
 from ordercast.plans.evaluation import decision_store
 from ordercast.plans.exploration import crawler_users, explore_unknown_segments
-from ordercast.plans.ingestion import import_csv_exports
+from ordercast.plans.ingestion import catalogue_upsert, import_csv_exports
 from ordercast.schemas import columns_of
 from ordercast.session import session_settings
 from ordercast.sources.csv_files import (
@@ -24,6 +24,7 @@ from ordercast.sources.feeds import FEEDS, PRODUCT_FEED
 from ordercast.sources.scan import scan_with
 from ordercast.sources.submission import read_submission, write_submission
 from ordercast.sources.tables import SHOP_TABLES, read_actions, read_table
+from tests.datasets import write_tables
 from tests.support import assert_rows, files_in, frame, rows_of
 
 PAIRS = "user_id BIGINT, sku_id BIGINT"
@@ -31,17 +32,48 @@ PAIRS = "user_id BIGINT, sku_id BIGINT"
 
 def test_exports_round_trip_into_a_data_folder(spark, tiny_dir, tmp_path):
     originals = {table: rows_of(read_table(spark, tiny_dir, table)) for table in SHOP_TABLES}
-    for table, name in zip(SHOP_TABLES, ["actions_1", "users", "products", "comments"]):
+    for table, name in zip(SHOP_TABLES, ["actions_1", "users_2", "products_3", "comments_4"]):
         _, feed = FEEDS[table]
         lines = [",".join("" if v is None else str(v) for v in row) for row in originals[table]]
         text = "\n".join([feed.header, *lines])
         (tmp_path / f"{name}.csv").write_text(text, encoding=feed.encoding or "utf-8")
 
-    imported = import_csv_exports(spark, str(tmp_path), output_dir=str(tmp_path / "out")).collect()
-    assert [row.table_name for row in imported] == list(SHOP_TABLES)
-    for folder, table, row_count in imported:
-        assert row_count == len(originals[table])
-        assert_rows(read_table(spark, folder, table).select(*columns_of(table)), originals[table])
+    out = tmp_path / "out"
+    imported = import_csv_exports(spark, "", csv_path=str(tmp_path), output_dir=str(out))
+    for table, rows in originals.items():
+        assert_rows(imported.where(f"table_name = '{table}'").select(*columns_of(table)), rows)
+        stored = read_table(spark, (out / "DATA_DIR").read_text(), table)
+        assert_rows(stored.select(*columns_of(table)), rows)
+
+
+def test_exports_read_alike_from_a_table_and_from_a_folder(spark, tmp_path):
+    # Made-up files, with made-up damage.
+    view = b"1,2,2016-03-01 10:00:00,,1,8,5"
+    exports = [
+        (1, "actions_201603_1.csv", b"\xef\xbb\xbf" + view + b"\r" + view + b"\r\n\xff\n\n" + view),
+        (2, "users_2.csv", b"1,-1,0,1,\n2,\x81,0,1,\n" + "3,56岁以上,1,2,\n".encode("gbk")),
+        (10, "users_10.csv", b"1,-1,0,2,\r\nuser_id,age,sex,user_lv_cd,user_reg_tm\r\n1,,,3,\r\n"),
+        (11, "old_users_11.csv", b"1,-1,0,4,"),
+        (12, "products_12.csv", b""),
+    ]
+    for _, name, content in exports:
+        (tmp_path / name).write_bytes(content)
+    data_dir = write_tables(tmp_path / "data", csv_exports=exports)
+    expected = [(1, None, None, 2)] * 3 + [(1, None, 3, None), (3, "56岁以上", 2, None)]
+    for out, csv_path in [(tmp_path / "a", None), (tmp_path / "b", str(tmp_path))]:
+        imported = import_csv_exports(spark, data_dir, csv_path=csv_path, output_dir=str(out))
+        assert_rows(imported.select("user_id", "age", "user_lv_cd", "sku_id"), expected)
+        reasons = spark.read.schema("reason STRING").parquet(f"{out}/*/tables/quarantine/*")
+        assert_rows(reasons, [("bad_shape",), ("blank",), ("bad_encoding",), ("header",)])
+        finished = files_in(out)
+        import_csv_exports(spark, data_dir, csv_path=csv_path, output_dir=str(out))
+        assert files_in(out) == finished
+
+
+def test_the_tenth_delivery_wins_over_the_second(spark, empty_dir, tmp_path):
+    for number in (2, 10):
+        (tmp_path / f"products_{number}.csv").write_text(f"1,1,1,1,8,{number}")
+    assert catalogue_upsert(spark, empty_dir, csv_path=str(tmp_path)).first().brand == 10
 
 
 def test_lines_are_numbered_in_file_order_across_blocks(spark, tmp_path):

@@ -73,6 +73,30 @@ def test_only_new_files_of_a_folder_are_loaded(spark, tmp_path):
     assert_rows(table.read().select("line_id", "action_type"), [(2, 4), (4, 1), (5, 1)])
 
 
+def test_equal_names_in_month_folders_are_each_loaded_once(spark, tmp_path):
+    table = DailyCountTable(spark, str(tmp_path / "table"))
+    for month, line in [("action_month=2016-03", VIEW_IN_MARCH), ("2016/april", ORDER_IN_APRIL)]:
+        (tmp_path / "inbox" / month).mkdir(parents=True)
+        (tmp_path / "inbox" / month / "actions.csv").write_text(line)
+        for _ in range(3):
+            table.load_files(str(tmp_path / "inbox"))
+    assert_rows(table.read().select("action_1", "action_4"), [(1, 0), (0, 1)])
+
+
+def test_a_grown_file_adds_its_new_lines_and_an_altered_one_is_refused(spark, tmp_path):
+    table, monthly = ActionTable(spark, str(tmp_path / "table")), tmp_path / "inbox/actions.csv"
+    monthly.parent.mkdir()
+    for count in (1, 4, 4):
+        monthly.write_text("\n".join(ACTION_LINES[:count]))
+        table.load_files(str(monthly.parent))
+    for altered in (ACTION_LINES[::-1] + [VIEW_IN_MARCH], ACTION_LINES[:2]):
+        monthly.write_text("\n".join(altered))
+        with pytest.raises(ValueError, match="actions.csv have changed"):
+            table.load_files(str(monthly.parent))
+    assert_rows(table.read().select("action_type"), [(1,), (1,), (4,)])
+    assert table.quarantine.read().count() == 1
+
+
 def test_a_failed_merge_leaves_the_earlier_version_readable(spark, tmp_path, monkeypatch):
     stored = [(1, 1, 1, 1, 8, 5), (2, 1, 1, 1, 8, 5)]
     lines = frame(spark, "product_lines", numbered(["2,3,1,1,8,5", "2,-1,1,1,8,5", "3,1,1,1,8,5"]))

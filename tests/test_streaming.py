@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,11 +17,12 @@ from ordercast.schemas import PAIR, TABLES
 from ordercast.sources.parquet import BatchTable
 from ordercast.sources.tables import read_actions, read_shop
 from ordercast.streaming.aggregates import OpenCarts
+from ordercast.streaming.alerts import AlertRule, BuyerAlerts
 from ordercast.streaming.cart_labels import CartOrderLabels
 from ordercast.streaming.live_table import LiveTable
 from ordercast.streaming.replay import replay_in_order
 from ordercast.streaming.sessions import UserSessions
-from tests.datasets import action
+from tests.datasets import action, add_file
 from tests.support import assert_matches_sql, assert_rows, fail_after, frame, rows_of
 
 
@@ -68,6 +70,33 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path
     assert not list(tmp_path.rglob("pieces"))
 
 
+@pytest.mark.parametrize("first_files", [1, 3, 4])
+def test_a_rerun_takes_in_new_files_however_few_there_were(spark, tmp_path, first_files):
+    def views() -> int:
+        counted = live.stream_product_conversion(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        return counted.first().action_1
+
+    for number in range(first_files):
+        add_file(tmp_path, f"part {number}", [acts(1, "10:00")] * 3)
+    assert views() == 3 * first_files
+    add_file(tmp_path, "later", [acts(1, "10:00")])
+    assert views() == views() == 3 * first_files + 1
+    add_file(tmp_path, "later", [acts(1, "10:00"), acts(2, "11:00")])
+    with pytest.raises(ValueError, match="later.parquet has changed"):
+        views()
+
+
+def test_a_late_action_regroups_only_its_own_users_sessions(spark, tmp_path):
+    job = UserSessions(spark, str(tmp_path), gap_minutes=30)
+    deliver(
+        job, [action(user, 1, str(at("10:00", day)), 1) for user in (1, 2) for day in (1, 5, 9)]
+    )
+    schema = "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ"
+    spans = frame(spark, schema, [(1, *[at("09:30")] * 2), (2, *[at("10:30", 9)] * 2)])
+    reached = job.within_reach(spans, number=1).select("user_id", "session_start")
+    assert_rows(reached, [(1, at("10:00")), (2, at("10:00", 9))])
+
+
 def test_live_table_reads_from_its_latest_snapshot_on(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), "id INT, value INT", ["id"], snapshot_every=2)
     for number, rows in enumerate([[(1, 1), (2, 1)], [(2, None)], [(3, 3)], [(1, 4)]]):
@@ -124,30 +153,74 @@ def test_a_cart_add_takes_its_earliest_order_whichever_arrives_first(spark, tmp_
     )
 
 
-def test_alerts_are_raised_once_with_the_score_of_the_batch_features(spark, sample_dir, tmp_path):
+LIVE_DAYS = [date(2016, 4, day) for day in range(12, 17)]
+
+
+@pytest.fixture(scope="module")
+def shop(spark, sample_dir):
+    return read_shop(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def rule(shop):
     """The model here leaves out the features that the live job holds still."""
-    shop, threshold = read_shop(spark, sample_dir), 0.15
-    days = [date(2016, 4, day) for day in (14, 15, 16)]
     inputs = [name for name in FeatureSpec().features if not re.search("ratio|comment", name)]
     model = PurchaseModel.fit(labelled_sets(shop, [date(2016, 4, 5)]), inputs, Boosting(rounds=2))
-    model.save(spark, str(tmp_path / "model"))
+    return AlertRule(model, LIVE_DAYS[0], threshold=0.15)
+
 
-    scored = model.score(scoring_sets(shop, days[1:], category=8)).where(f"score >= {threshold}")
+@pytest.fixture(scope="module")
+def daily_alerts(shop, rule):
+    """The alerts that scoring the batch features after every day gives."""
+    scored = rule.model.score(scoring_sets(shop, LIVE_DAYS[1:], category=8))
+    likely = scored.where(F.col("score") >= rule.threshold).groupBy("cutoff", *PAIR).max("score")
+    next_midnight = F.date_add(F.to_date("action_time"), 1).alias("cutoff")
+    acting = shop.actions.groupBy(next_midnight, "user_id").agg(F.max("action_time"))
     expected = {}
-    for day, cutoff in zip(days, days[1:]):
-        acting = during(shop.actions, day, cutoff).groupBy("user_id").agg(F.max("action_time"))
-        likely = scored.where(F.col("cutoff") == cutoff).groupBy(*PAIR).agg(F.max("score"))
-        for user, product, score, time in rows_of(likely.join(acting, "user_id")):
-            expected.setdefault((user, product), (user, product, time, score))
-
-    alerts = live.stream_live_buyer_alerts(
-        spark,
-        sample_dir,
-        live_from=days[0],
-        model_path=str(tmp_path / "model"),
-        threshold=threshold,
-        batches=2,
-        batch_days=1,
+    for _, user, product, score, time in sorted(
+        rows_of(likely.join(acting, ["cutoff", "user_id"]))
+    ):
+        expected.setdefault((user, product), (user, product, time, score))
+    assert len({time.date() for _, _, time, _ in expected.values()}) == 4
+    return list(expected.values())
+
+
+def test_one_batch_of_four_days_raises_the_daily_alerts(
+    spark, shop, rule, daily_alerts, tmp_path, sample_dir
+):
+    rule.model.save(spark, str(tmp_path))
+    options = {"live_from": rule.live_from, "threshold": rule.threshold, "batches": 1}
+    alerts = live.stream_live_buyer_alerts(spark, sample_dir, model_path=str(tmp_path), **options)
+    assert_rows(alerts, daily_alerts)
+
+
+def test_daily_batches_survive_a_stop_and_read_a_bounded_past(
+    spark, shop, rule, daily_alerts, tmp_path, monkeypatch
+):
+    job = BuyerAlerts(spark, str(tmp_path), rule, snapshot_every=2)
+    job.start_from(shop)
+    deliveries = [during(shop.actions, *day) for day in pairwise(LIVE_DAYS)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(BatchTable, "write", fail_after(BatchTable.write, 6))
+        replay_in_order(job, deliveries)
+
+    opened, read = [], BatchTable.read
+    monkeypatch.setattr(BatchTable, "read", lambda *call: opened.append(call[1]) or read(*call))
+    assert_rows(replay_in_order(job, deliveries), daily_alerts)
+    assert max(map(len, opened)) == 2
+
+
+def test_a_late_action_counts_and_alerts_as_of_the_users_latest(spark, empty_dir, tmp_path):
+    class CountsViews:
+        def score(self, rows):
+            return rows.withColumn("score", F.col("action_1_15") / 10)
+
+    job = BuyerAlerts(
+        spark, str(tmp_path), AlertRule(CountsViews(), date(2016, 3, 1), threshold=0.2)
     )
-    assert len({time.date() for _, _, time, _ in expected.values()}) == 2
-    assert_rows(alerts.drop("batch"), list(expected.values()))
+    job.start_from(read_shop(spark, empty_dir))
+    latest, too_old, in_window = [
+        acts(1, "10:00", 20)
+    ], [acts(1, "23:59", 5)], [acts(1, "00:00", 6)]
+    assert deliver(job, latest, too_old).isEmpty()
+    assert_rows(deliver(job, latest, too_old, [], in_window), [(1, 1, at("10:00", 20), 0.2)])
