@@ -1,26 +1,28 @@
 """Recommending products that a user has not touched yet.
 
-The model is one step of a walk. From any product in a user's history it moves to the products
-that other users discovered right before or after that one; with the weight of a few more products
-it moves to a product at random, by popularity. ``affinity`` is the chance of landing on a product.
+Products are divided into taste groups by which ones users discover one after the other. The model
+is then one step of a walk: from any product in a user's history it moves to a product of the same
+group, by popularity, and with the weight of a few more products it moves to any product, by
+popularity. ``affinity`` is the chance of landing on a product. The model has one row per product,
+and every touch and every step of the history counts in it.
 
 That rates every product for every user, yet the exact best ones are found without rating them
-all: a product that no link leads to is rated by popularity alone, so only the most popular unseen
-ones can compete. The work grows with the history, not with users times products.
+all: within a group, and among the groups that a user lacks, the more popular product always wins.
+The work grows with the history, not with users times products.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.operators.joins import LookupTable, measured
+from ordercast.operators.joins import LookupTable
 from ordercast.operators.ordering import with_position
 from ordercast.schemas import PAIR
+from ordercast.session import materialize
 
 # Popularity weighs as much as this many products of the user's own history.
 POPULARITY_WEIGHT = 2.0
 
-# The model puts a step that is rarer than this among a product's users down to chance, not taste.
-MIN_STEP_SHARE = 0.02
+GROUPING_PASSES = 4
 
 
 def recommend_unseen(history: DataFrame, catalogue: DataFrame, per_user: int) -> DataFrame:
@@ -28,20 +30,24 @@ def recommend_unseen(history: DataFrame, catalogue: DataFrame, per_user: int) ->
 
     Only actions on products of the ``catalogue`` count.
     """
-    touched = _in_order_of_discovery(history, catalogue)
-    products = LookupTable(_popularity(touched), ["sku_id"], weight="users")
-    linked = touched.join(measured(_links(touched, products)), "sku_id").select(
-        "user_id", F.col("target").alias("sku_id"), "history_size", "popularity", "step_share"
+    touched = in_order_of_discovery(history, catalogue)
+    products = LookupTable(_ranked(taste_groups(touched)), ["sku_id"], weight="users")
+    tasted = products.attach(touched, spread_by=["user_id"]).selectExpr(
+        *PAIR, "history_size", "taste", "1 AS held"
     )
-    popular = _most_popular(touched, products.rows, per_user)
-    pull = F.col("step_share") + POPULARITY_WEIGHT * F.col("popularity")
+    by_taste = with_position(
+        tasted, "position", ["user_id", "taste"], ["sku_id"], group_sums=["held"]
+    )
+    pull = F.col("pull") + POPULARITY_WEIGHT * F.col("popularity")
     rated = (
-        linked.unionByName(popular, allowMissingColumns=True)
+        _first_ranks(by_taste, products.rows, ["taste", "taste_rank"], per_user)
+        .unionByName(
+            _first_ranks(touched, products.rows, ["rank"], per_user), allowMissingColumns=True
+        )
         .unionByName(touched.selectExpr(*PAIR, "true AS seen"), allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
-            # Decimal sums do not depend on the order of addition, which keeps ties repeatable.
-            F.expr("double(coalesce(sum(cast(step_share AS DECIMAL(8, 7))), 0)) AS step_share"),
+            F.expr("coalesce(max(group_held * taste_share), 0) AS pull"),
             *[F.max(name).alias(name) for name in ("history_size", "popularity", "seen")],
         )
         .where("seen IS NULL")
@@ -53,58 +59,85 @@ def recommend_unseen(history: DataFrame, catalogue: DataFrame, per_user: int) ->
     return ranked.where(F.col("user_rank") <= per_user)
 
 
-def _in_order_of_discovery(history: DataFrame, catalogue: DataFrame) -> DataFrame:
+def in_order_of_discovery(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each user's distinct products, with their ``position`` by first touch and their number."""
-    firsts = (
-        history.groupBy(*PAIR)
-        .agg(F.min("action_time").alias("first_touch"), F.lit(1).alias("size"))
-        .join(catalogue, "sku_id", "left_semi")
+    firsts = materialize(history.groupBy(*PAIR).agg(F.min("action_time").alias("first_touch")))
+    listed = firsts.groupBy("sku_id").count().join(catalogue, "sku_id", "left_semi")
+    firsts = LookupTable(listed, ["sku_id"], weight="count").attach(
+        firsts.withColumn("size", F.lit(1)), spread_by=["user_id"], how="left_semi"
     )
     order = ["first_touch", "sku_id"]
     numbered = with_position(firsts, "position", ["user_id"], order, group_sums=["size"])
     return numbered.select(*PAIR, "position", F.col("group_size").alias("history_size"))
 
 
-def _popularity(touched: DataFrame) -> DataFrame:
-    """Each product's users, its share of all touches and its rank by that share."""
-    users = touched.groupBy("sku_id").agg(F.count("*").alias("users"))
-    ranked = with_position(users, "rank", [], [F.desc("users"), "sku_id"], group_sums=["users"])
-    return ranked.selectExpr("sku_id", "users", "rank", "users / group_users AS popularity")
-
-
-def _links(touched: DataFrame, products: LookupTable) -> DataFrame:
-    """Where the walk goes from each product, with the popularity of the ``target``.
+def taste_groups(touched: DataFrame) -> DataFrame:
+    """Each product's ``users`` and ``taste`` group, by label propagation over all steps.
 
-    A user steps from a product at most twice, so its shares add up to at most 1 and no more than
-    ``1 / MIN_STEP_SHARE`` of them can be links.
+    A product joins the group that it shares the most steps with beyond those expected by chance,
+    so a best seller does not draw everything into one group.
     """
     following = touched.selectExpr("user_id", "position - 1 AS position", "sku_id AS next_id")
     steps = (
         touched.join(following, ["user_id", "position"])
-        .selectExpr("stack(2, sku_id, next_id, next_id, sku_id) AS (sku_id, target)")
-        .groupBy("sku_id", "target")
+        .selectExpr("stack(2, sku_id, next_id, next_id, sku_id) AS (sku_id, neighbour)")
+        .groupBy("sku_id", "neighbour")
         .agg(F.count("*").alias("steps"))
     )
-    by_target = (
-        products.attach(steps, spread_by=["target"])
-        .selectExpr("sku_id AS source", "target AS sku_id", "steps / (2 * users) AS step_share")
-        .where(F.col("step_share") >= MIN_STEP_SHARE)
+    steps = materialize(steps)
+    degrees = steps.groupBy("sku_id").agg(F.sum("steps").alias("degree"))
+    degrees = LookupTable(degrees, ["sku_id"], weight="degree")
+    all_steps = degrees.rows.agg(F.sum("degree")).first()[0] or 1
+    links = degrees.attach(steps, spread_by=["neighbour"]).selectExpr(
+        "sku_id AS chooser", "degree AS own_steps", "neighbour AS sku_id", "steps"
     )
-    return products.attach(by_target, spread_by=["source"]).selectExpr(
-        "source AS sku_id", "sku_id AS target", "step_share", "popularity"
+    groups = degrees.rows.withColumn("taste", F.col("sku_id"))
+    for number in range(GROUPING_PASSES):
+        groups = materialize(_regrouped(groups, links, all_steps, downwards=number % 2 == 0))
+    users = touched.groupBy("sku_id").agg(F.count("*").alias("users"))
+    grouped = users.join(groups, "sku_id", "left")
+    return grouped.select("sku_id", "users", F.coalesce("taste", "sku_id").alias("taste"))
+
+
+def _regrouped(groups: DataFrame, links: DataFrame, all_steps: int, downwards: bool) -> DataFrame:
+    """All products choose at once, but only towards lower or higher ids, lest two swap groups."""
+    masses = groups.groupBy("taste").agg(F.sum("degree").alias("mass"), F.count("*").alias("size"))
+    members = LookupTable(masses, ["taste"], weight="size").attach(groups, spread_by=["sku_id"])
+    members = LookupTable(members, ["sku_id"], weight="degree")
+    offered = members.attach(links, spread_by=["chooser"]).selectExpr(
+        "chooser", "own_steps", "taste", "steps", "mass", "false AS is_own"
+    )
+    staying = members.rows.selectExpr("sku_id", "degree", "taste", "0", "mass - degree", "true")
+    gain = F.sum("steps") - F.col("own_steps") * (F.min("mass") / all_steps)
+    choices = offered.union(staying).groupBy("chooser", "own_steps", "taste")
+    best = F.max_by("taste", F.struct("gain", "is_own", F.bitwise_not("taste")))
+    own = F.max(F.when(F.col("is_own"), F.col("taste")))
+    return (
+        choices.agg(gain.alias("gain"), F.max("is_own").alias("is_own"))
+        .groupBy(F.col("chooser").alias("sku_id"), F.col("own_steps").alias("degree"))
+        .agg((F.least if downwards else F.greatest)(best, own).alias("taste"))
     )
 
 
-def _most_popular(touched: DataFrame, products: DataFrame, per_user: int) -> DataFrame:
-    """For each user, enough of the most popular products that ``per_user`` of them are unseen.
+def _ranked(products: DataFrame) -> DataFrame:
+    """Add each product's share of all touches and of those in its group, and its rank by both."""
+    order = [F.desc("users"), "sku_id"]
+    share = F.col("users") / F.col("group_users")
+    ranked = with_position(materialize(products), "rank", [], order, group_sums=["users"])
+    ranked = ranked.withColumn("popularity", share).drop("group_users")
+    ranked = with_position(ranked, "taste_rank", ["taste"], order, group_sums=["users"])
+    return ranked.withColumn("taste_share", share).drop("group_users")
+
+
+def _first_ranks(held: DataFrame, products: DataFrame, keys: list[str], per_user: int) -> DataFrame:
+    """Enough of the first products, by the last of ``keys``, that ``per_user`` of them are unseen.
 
-    Every touched product pays for one more rank, so a long history is not unrolled in one task.
-    All users ask for the first ranks, and ever fewer for the later ones.
+    Every product held pays for one more rank, so a long history is not unrolled in one task. A
+    popular product is asked for most, and so its row is spread over the most tasks.
     """
     last_rank = F.col("position") + per_user
     ranks = F.sequence(F.when(F.col("position") == 1, 1).otherwise(last_rank), last_rank)
-    wanted = touched.select("user_id", "history_size", F.explode(ranks).alias("rank"))
-    demand = 1 / F.greatest(F.col("rank") - per_user, F.lit(1))
-    by_rank = LookupTable(products.withColumn("demand", demand), ["rank"], weight="demand")
-    found = by_rank.attach(wanted, spread_by=["user_id"], how="inner")
-    return found.select(*PAIR, "history_size", "popularity")
+    wanted = held.withColumn(keys[-1], F.explode(ranks)).drop("sku_id", "position")
+    demand = wanted.groupBy(*keys).agg(F.count("*").alias("demand"))
+    by_rank = LookupTable(products.join(demand, keys), keys, weight="demand")
+    return by_rank.attach(wanted, spread_by=["user_id"], how="inner")
