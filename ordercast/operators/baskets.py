@@ -7,20 +7,23 @@ first and a best seller is never the item that others are paired under.
 Outsized baskets are not unrolled into pairs. A pair with support ``s`` is in some basket that is
 not among the ``s - 1`` biggest of either product. So each product sets its ``s - 1`` biggest
 baskets aside, pairs are proposed from the rest, and the baskets set aside are only probed for the
-proposed pairs. No frequent pair is lost and all counts are exact.
+proposed pairs. No frequent pair is lost and all counts are exact. Where a big basket does have to
+be unrolled, it is cut into blocks, and every two blocks meet in a task of their own.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.measures import is_type
-from ordercast.operators.joins import LookupTable, measured
+from ordercast.operators.joins import LookupTable, shuffle_tasks
 from ordercast.schemas import CART_ADD, ORDER, PAIR
 from ordercast.session import materialize
 
 # Below this size, pairing a basket's products is cheaper than probing it.
 OUTSIZED_BASKET = 40
 
+BLOCK_ITEMS = 32
+
 
 def mine_rules(actions: DataFrame, min_support: int, one_basket_in: int) -> DataFrame:
     """Rules from one or two products to another, with support, confidence and lift.
@@ -31,10 +34,10 @@ def mine_rules(actions: DataFrame, min_support: int, one_basket_in: int) -> Data
     baskets = materialize(actions.where(is_type(CART_ADD, ORDER)).select(*PAIR).distinct())
     basket_count = baskets.select("user_id").distinct().count()
 
-    pairs_held = _pairs_held(_frequent_items(baskets, min_support), min_support)
+    pairs_held = materialize(_pairs_held(_frequent_items(baskets, min_support), min_support))
     pairs = _support_table(pairs_held, ["a", "b"], min_support)
     frequent_held = pairs.attach(pairs_held, spread_by=["user_id"], how="left_semi")
-    triples_held = _extend(materialize(frequent_held), ["user_id", "a"], "b", "c")
+    triples_held = extend_sets(materialize(frequent_held), ["user_id", "a"], "b", "c")
     triples = _frequent(triples_held, ["a", "b", "c"], min_support)
 
     support = F.col("rule_support")
@@ -68,32 +71,52 @@ def _frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
     return materialize(kept.select("user_id", F.struct("support", "sku_id").alias("a")))
 
 
-def _extend(held: DataFrame, prefix: list[str], last: str, added: str) -> DataFrame:
+def extend_sets(held: DataFrame, prefix: list[str], last: str, added: str) -> DataFrame:
     """Grow sets by one item, from two sets that one basket holds and that share their prefix."""
-    partners = held.withColumnRenamed(last, added)
-    return held.join(partners, prefix).where(F.col(last) < F.col(added))
+    sizes = held.groupBy(*prefix).count().where(F.col("count") > BLOCK_ITEMS)
+    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_ITEMS), F.lit(1))
+    tiled = LookupTable(sizes, prefix, weight="count").attach(held, spread_by=[last]).select(
+        *prefix,
+        last,
+        F.pmod(F.xxhash64(last), blocks).alias("own_block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+    )
+    partners = tiled.toDF(*prefix, added, "other_block", "own_block")
+    # A stated number of tasks keeps Spark from merging tiles, whose output far exceeds their input.
+    tile, tasks = [*prefix, "own_block", "other_block"], shuffle_tasks(held)
+    both = tiled.repartition(tasks, *tile).join(
+        partners.repartition(tasks, *tile).hint("merge"), tile
+    )
+    return both.where(F.col(last) < F.col(added)).select(*prefix, last, added)
 
 
 def _pairs_held(items: DataFrame, min_support: int) -> DataFrame:
     """``user_id``, ``a`` and ``b`` for every basket that holds a pair that might be frequent."""
-    outsized = items.groupBy("user_id").count().where(F.col("count") >= OUTSIZED_BASKET)
+    sizes = items.groupBy("user_id").count().where(F.col("count") >= OUTSIZED_BASKET)
+    outsized = LookupTable(sizes, ["user_id"], weight="count")
     biggest_first = Window.partitionBy("a").orderBy(F.desc("count"), "user_id")
-    aside = measured(
-        items.join(measured(outsized), "user_id")
+    aside = materialize(
+        outsized.attach(items, spread_by=["a"], how="inner")
         .withColumn("place", F.row_number().over(biggest_first))
         .where(F.col("place") < min_support)
-        .select("user_id", F.col("a.sku_id").alias("sku_id"))
+        .select("user_id", "a")
     )
-    keyed = items.withColumn("sku_id", F.col("a.sku_id"))
-    proposed = _extend(keyed.join(aside, PAIR, "left_anti").drop("sku_id"), ["user_id"], "a", "b")
     if aside.isEmpty():
-        return proposed
+        return extend_sets(items, ["user_id"], "a", "b")
+    others = materialize(items.join(aside, ["user_id", "a"], "left_anti"))
+    proposed = materialize(extend_sets(others, ["user_id"], "a", "b"))
+    # A product has fewer baskets aside than the least support, so this list is short.
+    holders = aside.groupBy(F.col("a").alias("item"), "a.support").agg(
+        F.collect_list("user_id").alias("holders")
+    )
+    ends = proposed.select("a", "b").distinct().selectExpr(
+        "*", "stack(2, a, b, b, a) AS (item, partner)"
+    )
     probed = (
-        proposed.select("a", "b")
-        .distinct()
-        .selectExpr("*", "stack(2, a.sku_id, b.sku_id, b.sku_id, a.sku_id) AS (sku_id, partner)")
-        .join(aside, "sku_id")
-        .join(keyed.selectExpr("user_id", "sku_id AS partner"), ["user_id", "partner"], "left_semi")
+        LookupTable(holders, ["item"], weight="support")
+        .attach(ends, spread_by=["partner"], how="inner")
+        .withColumn("user_id", F.explode("holders"))
+        .join(items.withColumnRenamed("a", "partner"), ["user_id", "partner"], "left_semi")
     )
     return proposed.unionByName(probed.select("user_id", "a", "b").distinct())
 

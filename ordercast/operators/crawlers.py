@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.dates import time_slot
 from ordercast.functions.measures import count_of, is_type, sums
-from ordercast.operators.joins import measured
+from ordercast.operators.joins import LookupTable
 from ordercast.schemas import CART_ADD, ORDER, PAIR, VIEW
 from ordercast.session import materialize
 
@@ -23,7 +23,7 @@ class CrawlerSplit(NamedTuple):
 
 def split_off_crawlers(actions: DataFrame, min_views: int) -> CrawlerSplit:
     """Find the users with ``min_views`` views or more but no cart add and no order."""
-    crawlers = measured(
+    found = (
         actions.groupBy("user_id")
         .agg(
             F.count("*").alias("action_rows"),
@@ -33,11 +33,11 @@ def split_off_crawlers(actions: DataFrame, min_views: int) -> CrawlerSplit:
         .where((F.col("view_rows") >= min_views) & ~F.col("shops"))
         .drop("shops")
     )
+    crawlers = LookupTable(found, ["user_id"], weight="action_rows")
     day = F.to_date("action_time").alias("day")
     minute = time_slot(F.col("action_time"), SECONDS_PER_MINUTE).alias("minute")
-    crawled = materialize(
-        actions.groupBy(*PAIR, day, minute).count().join(crawlers, "user_id", "left_semi")
-    )
+    minutes = actions.groupBy(*PAIR, day, minute).count()
+    crawled = materialize(crawlers.attach(minutes, spread_by=["sku_id", "minute"], how="left_semi"))
     breadth = crawled.groupBy("user_id").agg(F.count_distinct("sku_id").alias("product_count"))
     pace = (
         crawled.groupBy("user_id", "day", "minute")
@@ -49,8 +49,9 @@ def split_off_crawlers(actions: DataFrame, min_views: int) -> CrawlerSplit:
         )
     )
     described = (
-        crawlers.join(breadth, "user_id")
+        crawlers.rows.join(breadth, "user_id")
         .join(pace, "user_id")
         .withColumn("log_share", F.try_divide("action_rows", F.lit(actions.count())))
     )
-    return CrawlerSplit(described, actions.join(crawlers, "user_id", "left_anti"))
+    others = crawlers.attach(actions, spread_by=["sku_id", "action_time"], how="left_anti")
+    return CrawlerSplit(described, others)

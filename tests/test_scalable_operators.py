@@ -8,16 +8,17 @@ from itertools import accumulate, combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from ordercast.operators.baskets import OUTSIZED_BASKET, mine_rules
+from ordercast.operators.baskets import OUTSIZED_BASKET, extend_sets, mine_rules
+from ordercast.operators.crawlers import split_off_crawlers
 from ordercast.operators.graph import component_roots
 from ordercast.operators.joins import LookupTable, measured
 from ordercast.operators.medians import exact_medians
 from ordercast.operators.ordering import with_position, with_running_total
 from ordercast.plans.behaviour import association_rules
 from ordercast.plans.behaviour_sql import ASSOCIATION_RULES
-from ordercast.session import session_settings
+from ordercast.session import materialize, session_settings
 from tests.datasets import action, write_tables
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of
+from tests.support import assert_matches_sql, assert_rows, frame, largest_task_share, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -32,11 +33,6 @@ def sorted_groups(rows):
     return [list(members) for _, members in groupby(in_order, key=lambda row: row[0])]
 
 
-def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_positions_continue_across_slices(spark, as_if_large, skewed_rows):
     rows = frame(spark, "g INT, v INT, id INT", skewed_rows)
     numbered = with_position(rows, "at", ["g"], [F.desc("v"), "id"], start=0, group_sums=["v"])
@@ -112,6 +108,14 @@ def test_components_of_long_chains_stars_and_cliques(spark):
     assert_rows(component_roots(frame(spark, "a BIGINT, b BIGINT", edges * 2)), expected)
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark):
+    rows = spark.range(3)
+    for _ in range(4):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+        assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+    assert_rows(rows, [(0,), (1,), (2,)])
+
+
 def basket_actions(baskets):
     return [
         action(user, product, "2016-03-01", 2)
@@ -128,6 +132,20 @@ def test_rules_held_only_by_outsized_baskets_are_found(spark, tmp_path):
     assert_matches_sql(association_rules(spark, folder), folder, ASSOCIATION_RULES)
 
 
+def test_no_task_makes_a_quarter_of_a_big_baskets_pairs(spark):
+    basket = frame(spark, "user_id BIGINT, a BIGINT", [(1, item) for item in range(300)])
+    pairs = extend_sets(basket, ["user_id"], "a", "b")
+    assert_rows(pairs, [(1, *pair) for pair in combinations(range(300), 2)])
+    assert largest_task_share(pairs) < 0.25
+
+
+def test_a_crawlers_rows_are_salted_when_the_log_is_cleaned(spark, as_if_large):
+    log = [action(max(n - 600, 0), n, "2016-03-01", 1) for n in range(1000)]
+    clean_log = split_off_crawlers(frame(spark, "user_actions", log), min_views=100).clean_log
+    assert_rows(clean_log, log[601:])
+    assert re.search(r"hashpartitioning\(user_id#\d+L, _salt", plan_of(clean_log))
+
+
 def test_two_baskets_that_hold_everything_are_never_unrolled(spark):
     """Listing the pairs of these two baskets would take 3.6 billion rows."""
     everything = range(60_000)
