@@ -18,7 +18,7 @@ EXPANDED_PER_STEP = 4
 
 @dataclass(frozen=True)
 class SmallWorld:
-    """``layers[level][node]`` lists the node's neighbours, with ``NO_NODE`` in unused places.
+    """``layers[level][node]`` lists distinct neighbours, with ``NO_NODE`` in unused places.
 
     The last place of the bottom layer links all nodes in a ring, so that every one can be reached.
     """
@@ -45,7 +45,8 @@ class SmallWorld:
             stop = min(2 * done, done + BATCH, layer_end)
             growing._insert(np.arange(done, stop), degree, beam)
             done = stop
-        graph.layers[0][:, -1] = np.roll(np.arange(len(points)), -1)
+        bottom, following = graph.layers[0], np.roll(np.arange(len(points)), -1)
+        bottom[:, -1] = np.where((bottom == following[:, None]).any(1), NO_NODE, following)
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
