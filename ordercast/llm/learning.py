@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordercast.session import materialize
 
 HELD_OUT_ONE_IN = 5
+DOCS_PER_TASK = 2000
 
 
 def is_held_out() -> Column:
@@ -33,11 +34,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
         .limit(max_docs)
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return materialize(
-        sample.groupBy("doc_id", F.col("label").cast("int").alias("label")).agg(
-            F.max("text").alias("text")
-        )
-    )
+    by_document = sample.groupBy("doc_id", F.col("label").cast("int").alias("label"))
+    tasks = max_docs // DOCS_PER_TASK + 1
+    return materialize(by_document.agg(F.max("text").alias("text")).coalesce(tasks))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
