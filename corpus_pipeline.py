@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordercast.llm import bpe, jobs, pii
 from ordercast.llm.jaccard_join import drop_near_duplicates
-from ordercast.llm.mixing import Mix, rotating_schedules
+from ordercast.llm.mixing import Mix, rotating_schedules, with_training_order
 from ordercast.llm.parity_sketch import Similarity
 from ordercast.llm.tables import read_documents
 from ordercast.llm.vocabulary import tokenizer_file
@@ -39,8 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, the packed ``ids`` and the SHA-256 of what they decode to."""
-    encoded = bpe.encode(docs, tokenizer_file(jobs.RANK_FILE), with_decoded=True)
+    """Replace ``text`` by ``n_tokens``, the packed ``ids`` and the SHA-256 of what they decode to.
+
+    Spark reads files in an order of its own, so ``training_order`` records that of the mix.
+    """
+    encoded = bpe.encode(
+        with_training_order(docs), tokenizer_file(jobs.RANK_FILE), with_decoded=True
+    )
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

@@ -61,7 +61,8 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def _readable(texts: pa.Array) -> pa.Array:
-    # Arrow 23 widens the offsets of a slice wrongly, so the slice is first made an array of its own.
+    # Arrow 23 widens the offsets of a slice wrongly, so the slice is first made an array of its
+    # own.
     raw = pa.concat_arrays([texts]).cast(pa.large_binary()).fill_null(b"")
     try:
         return raw.cast(pa.large_string())

@@ -24,7 +24,12 @@ class ChainCrf:
 
     @classmethod
     def fit(
-        cls, codes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, basis: np.ndarray, ridge: float
+        cls,
+        codes: np.ndarray,
+        bounds: np.ndarray,
+        labels: np.ndarray,
+        basis: np.ndarray,
+        ridge: float,
     ) -> "ChainCrf":
         """The field of the highest likelihood, under a Gaussian prior of precision ``ridge``.
 

@@ -28,7 +28,7 @@ LARGEST_SCORE = np.iinfo(np.int64).max
 
 
 def quantised(rows: DataFrame, scale: int) -> DataFrame:
-    """``rows`` with each component ``x`` of ``embedding`` as ``floor(scale * x)``, or null if infinite."""
+    """Each finite component ``x`` of ``embedding`` as ``floor(scale * x)``, and others as null."""
 
     def step(component):
         exact = component.cast("double")
@@ -45,7 +45,7 @@ def top_k(
     shard_rows: int = SHARD_ROWS,
     block_rows: int = vectors.QUERY_BLOCK_ROWS,
 ) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best.
 
     Both tables have ``vec_id`` and ``embedding``; ``vectors.usable_vectors`` says which rows count.
     A query never finds its own id, ties go to the lower id, and missing components count as 0.
@@ -65,7 +65,7 @@ def top_k(
 
 
 class Columns:
-    """Vectors in vertical layout: for each block of dimensions, its values and the mass after it."""
+    """Vectors in vertical layout: the values of each block of dimensions, and the mass after it."""
 
     def __init__(self, values: list[np.ndarray], remaining: np.ndarray) -> None:
         self.values, self.remaining = values, remaining

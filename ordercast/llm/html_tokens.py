@@ -23,8 +23,8 @@ FURNITURE_ELEMENTS = set(
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # First words of class names that describe a layout or a topic, such as "has-sidebar".
 QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
@@ -103,9 +103,13 @@ def _scan(html: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _opened(name: str, attributes: str, around: _Element) -> _Element:
-    named = bool(attributes) and name not in ("html", "body", "main") and _names_furniture(attributes)
+    named = bool(attributes) and name not in (
+        "html", "body", "main"
+    ) and _names_furniture(attributes)
     # Some sites wrap the whole page in a form, and some never close their menu or header.
-    escapes = name == "main" or (name == "article" and around.furniture in ("form", "nav", "header"))
+    escapes = name == "main" or (
+        name == "article" and around.furniture in ("form", "nav", "header")
+    )
     furniture = None if escapes else around.furniture
     if named or name in FURNITURE_ELEMENTS:
         furniture = name

@@ -50,7 +50,9 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         adds = f"n_shingles long, xor_of_set long, sum_of_set long, bands {BANDS_TYPE}"
         sketched = map_texts(texts, partial(_coarse_sketches, rule), adds, keep=["doc_id"])
-        self._sketched = materialize(sketched.withColumn("keys", F.flatten("bands.keys")).drop("bands"))
+        self._sketched = materialize(
+            sketched.withColumn("keys", F.flatten("bands.keys")).drop("bands")
+        )
         self._linkable = self._sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
         sets = self._linkable.groupBy(*_DIGEST).agg(
             F.min("doc_id").alias("representative"),
@@ -86,7 +88,7 @@ class JaccardJoin:
         return self._in_tiles(tiled, _all_links, columns).distinct()
 
     def components(self) -> DataFrame:
-        """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it reaches."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it reaches."""
         return self._sketched.join(self.followers(), "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
         )
@@ -145,7 +147,9 @@ class JaccardJoin:
         def solve_tile(rows: pa.Table) -> pa.Table:
             return solve(Tile(rows["text"].combine_chunks(), rule), rows["label"].to_numpy())
 
-        placed = tiled.join(self._texts, "doc_id").select("cell", F.inline("tiles"), "label", "text")
+        placed = tiled.join(self._texts, "doc_id").select(
+            "cell", F.inline("tiles"), "label", "text"
+        )
         return placed.groupBy("cell", "row", "column").applyInArrow(solve_tile, columns)
 
 

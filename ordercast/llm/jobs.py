@@ -43,11 +43,16 @@ def near_duplicate_components(
 
 
 def bpe_round_trip(
-    spark: SparkSession, data_dir: str, *, rank_file: str = RANK_FILE, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rank_file: str = RANK_FILE,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again, to audit a tokenized corpus.
 
-    One row per document: ``doc_id``, ``n_tokens``, and the SHA-256 of the ids and of the decoded text.
+    One row per document: ``doc_id``, ``n_tokens``, and the SHA-256 of the ids and of the decoded
+    text.
     """
     texts = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.encode(texts, tokenizer_file(rank_file, tokenizer_dir), with_decoded=True).select(
@@ -61,7 +66,8 @@ def bpe_round_trip(
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
     """Learn from the toxic labels outside the held-out fifth, and score every document.
 
-    One row per document: ``doc_id``, ``held_out``, ``score``, ``predicted`` and its toxic ``passages``.
+    One row per document: ``doc_id``, ``held_out``, ``score``, ``predicted`` and its toxic
+    ``passages``.
     """
     docs = read_documents(spark, data_dir)
     model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
@@ -95,7 +101,8 @@ def exact_neighbours(
 ) -> DataFrame:
     """Find the ``k`` highest integer inner products of each query among all quantised vectors.
 
-    Queries are the rows whose id ``query_every`` divides: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    Queries are the rows whose id ``query_every`` divides: ``query_id``, ``rank``, ``vec_id``,
+    ``score``.
     """
     rows = exact_search.quantised(read_embeddings(spark, data_dir), scale)
     return exact_search.top_k(rows.where(F.col("vec_id") % query_every == 0), rows, k)
@@ -122,7 +129,8 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Index all vectors, store the index, and find about the ``k`` highest inner products in it.
 
-    Queries are the rows whose id ``query_every`` divides: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    Queries are the rows whose id ``query_every`` divides: ``query_id``, ``rank``, ``vec_id``,
+    ``score``.
     """
     rows = read_embeddings(spark, data_dir)
     index = NeighbourIndex.build(rows).save(f"{output_folder(spark, output_dir)}/neighbour_index")
@@ -164,7 +172,9 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     """The session's secret key for pseudonyms or, with a warning, a public one."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+        warnings.warn(
+            f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2
+        )
     return (key or PUBLIC_KEY).encode()
 
 

@@ -73,7 +73,9 @@ def describe_lines(texts: pa.Array) -> Lines:
         ]
     )
     size_class = np.searchsorted(WORD_COUNT_STEPS, n_words)[:, None] * (len(SHARE_STEPS) + 1)
-    codes = np.searchsorted(SHARE_STEPS, shares) + size_class + np.arange(FEATURES) * CODES_PER_FEATURE
+    codes = np.searchsorted(
+        SHARE_STEPS, shares
+    ) + size_class + np.arange(FEATURES) * CODES_PER_FEATURE
     first_lines = np.searchsorted(line_starts, content.bounds)
     bounds = np.searchsorted(filled, first_lines)
     return Lines(codes, lengths, filled + 1 - np.repeat(first_lines[:-1], np.diff(bounds)), bounds)
@@ -91,6 +93,7 @@ def _repeats(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     previous = earlier(1)
     triples = scramble(scramble(earlier(2) + text.view(np.uint64)) + previous) + hashes
-    # Codes are dealt in order of first appearance, so a new triple has a higher one than all before.
+    # Codes are dealt in order of first appearance, so a new triple has a higher one than all
+    # before.
     codes = pa.array(triples).dictionary_encode().indices.to_numpy()
     return hashes == previous, np.diff(np.maximum.accumulate(codes), prepend=-1) == 0

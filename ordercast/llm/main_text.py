@@ -44,7 +44,7 @@ def best_subsequence(scores: Iterable[float]) -> slice:
 
 @dataclass(frozen=True)
 class Extractor:
-    """``counts`` holds, by feature, how often it was seen within an article and how often at all."""
+    """``counts`` holds, by feature, how often it was seen within an article and at all."""
 
     counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
@@ -60,7 +60,9 @@ class Extractor:
             .orderBy(F.desc("total"), "zone", "kind")
             .limit(MAX_FEATURES)
         )
-        return cls({(zone, kind): (inside, total) for zone, kind, inside, total in counts.collect()})
+        return cls(
+            {(zone, kind): (inside, total) for zone, kind, inside, total in counts.collect()}
+        )
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """``pages`` with ``text`` in place of ``html``: the article's words, joined by one space.
@@ -73,7 +75,9 @@ class Extractor:
         def main_texts(htmls: pa.Array) -> list:
             return [[self.text_of(html) for html in htmls.to_pylist()]]
 
-        return map_texts(pages, main_texts, "text string", keep=pages.drop("html").columns, column="html")
+        return map_texts(
+            pages, main_texts, "text string", keep=pages.drop("html").columns, column="html"
+        )
 
     def text_of(self, html: str) -> str:
         """The main text of one page."""

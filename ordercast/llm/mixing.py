@@ -11,6 +11,7 @@ of any size is spread over tasks by range.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +40,15 @@ def rotating_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> Dat
 class Mix:
     """The training order of ``docs`` (``doc_id``, ``text``, ``source``) under ``schedules``.
 
-    ``schedules`` has ``source`` and ``schedule``, an array of weights. The mix holds ``share`` of all
-    words, divided by weight. No target exceeds ``max_epochs`` times its source; the excess is shared
-    anew by weight. Documents are taken whole, so a source misses its target by at most half of one.
+    ``schedules`` has ``source`` and ``schedule``, an array of weights. The mix holds ``share`` of
+    all words, divided by weight. No target exceeds ``max_epochs`` times its source; the excess is
+    shared anew by weight. Documents are taken whole, so a source misses its target by at most half
+    of one.
 
     A source without a schedule weighs nothing, as do null and negative weights. Null and empty
     texts have size 0 and are not taken. Rows that share ``doc_id`` and ``source``, nulls included,
-    are one document: their sizes add up and they stay together. The same ``seed`` gives the same mix
-    on any cluster.
+    are one document: their sizes add up and they stay together. The same ``seed`` gives the same
+    mix on any cluster.
     """
 
     def __init__(
@@ -74,14 +76,14 @@ class Mix:
         self._queued = by_source.attach(queued, spread_by=["doc_id"], how="inner")
 
     def order(self) -> DataFrame:
-        """One row per use of a document: ``step`` (from 0), ``position``, ``doc_id``, ``epoch``, ``size``.
+        """Each use of a document: ``step``, ``position``, ``doc_id``, ``epoch``, ``size``.
 
-        ``position`` is the moment of training, from 0 to 1.
+        Steps count from 0, and ``position`` is the moment of training, from 0 to 1.
         """
         return self._steps().select("step", "position", "doc_id", "epoch", "size")
 
     def report(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and its ``steps``."""
+        """Per ``doc_id``: ``size``, ``source_size``, ``target``, ``taken`` and its ``steps``."""
         uses = self._steps().select("doc_id", "source_key", "step")
         facts = ["size", "source_size", "target"]
         return (
@@ -104,7 +106,9 @@ class Mix:
         return placed.orderBy(*(f"use.{name}" for name in _ORDER)).select("doc.*")
 
     def _steps(self) -> DataFrame:
-        return with_position(self._uses().withColumn("all", F.lit(0)), "step", ["all"], _ORDER, start=0)
+        return with_position(
+            self._uses().withColumn("all", F.lit(0)), "step", ["all"], _ORDER, start=0
+        )
 
     def _uses(self) -> DataFrame:
         middle = F.col("epoch") * F.col("source_size") + F.col("served") - F.col("size") / 2
@@ -117,8 +121,21 @@ class Mix:
         )
 
 
+def with_training_order(mixed: DataFrame) -> DataFrame:
+    """Add ``training_order``, which rises, with gaps, along the stored rows of ``Mix.documents``.
+
+    Rows that do not come straight from Parquet files are numbered as they lie.
+    """
+    try:
+        file = mixed.metadataColumn("_metadata")
+        part = F.concat(F.lit("0"), F.regexp_extract(file["file_name"], r"^part-(\d{1,9})", 1))
+        return mixed.withColumn("training_order", part.cast("long") * 2**33 + file["row_index"])
+    except AnalysisException:
+        return mixed.withColumn("training_order", F.monotonically_increasing_id())
+
+
 def _weighed_sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Each source's size, ``schedule``, its ``integral`` up to each moment, and overall ``weight``."""
+    """Each source's size, ``schedule``, its ``integral`` up to each moment, and ``weight``."""
     weights = F.transform("schedule", lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))
     given = (
         schedules.where(F.size("schedule") > 0)
@@ -136,7 +153,10 @@ def _weighed_sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
         sizes.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         .join(given, "source_key", "left")
-        .withColumn("schedule", F.when(F.size(schedule) > 1, schedule).otherwise(F.concat(schedule, schedule)))
+        .withColumn(
+            "schedule",
+            F.when(F.size(schedule) > 1, schedule).otherwise(F.concat(schedule, schedule)),
+        )
         .withColumn("integral", F.aggregate(spans, F.lit([0.0]), add_span))
         .withColumn("weight", F.element_at("integral", -1) / F.size(spans))
     )
@@ -150,10 +170,14 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     while True:
         is_full = limit < F.col("weight") * level
         now_full, words_of_full, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))
+            F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(
+                F.when(~is_full, F.col("weight"))
+            )
         ).first()
         if now_full == full_sources or not open_weight:
-            return sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * level))
+            return sources.withColumn(
+                "target", F.least(limit.cast("double"), F.col("weight") * level)
+            )
         level, full_sources = max(level, (budget - (words_of_full or 0)) / open_weight), now_full
 
 

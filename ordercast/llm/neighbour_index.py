@@ -30,8 +30,8 @@ INDEX_SCHEMA = (
 class NeighbourIndex:
     """``rows`` has the columns of ``INDEX_SCHEMA``, in ``shards`` shards.
 
-    Equal vectors of a shard share a ``node``. The first of its rows holds the node's ``neighbours``,
-    layer after layer from the bottom, in one flat array.
+    Equal vectors of a shard share a ``node``. The first of its rows holds the node's
+    ``neighbours``, layer after layer from the bottom, in one flat array.
     """
 
     rows: DataFrame
@@ -39,7 +39,12 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, candidates: DataFrame, *, degree: int = 16, beam: int = 64, shard_rows: int = SHARD_ROWS
+        cls,
+        candidates: DataFrame,
+        *,
+        degree: int = 16,
+        beam: int = 64,
+        shard_rows: int = SHARD_ROWS,
     ) -> "NeighbourIndex":
         """Index every row that ``vectors.usable_vectors`` keeps, unless all its components are 0.
 
@@ -67,9 +72,14 @@ class NeighbourIndex:
         return cls(rows, (rows.agg(F.max("shard")).first()[0] or 0) + 1)
 
     def search(
-        self, queries: DataFrame, k: int, *, beam: int = 128, block_rows: int = vectors.QUERY_BLOCK_ROWS
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        beam: int = 128,
+        block_rows: int = vectors.QUERY_BLOCK_ROWS,
     ) -> DataFrame:
-        """``query_id``, ``rank`` (from 1), ``vec_id`` and exact ``score`` of the ``k`` nearest found.
+        """``query_id``, ``rank`` (from 1), ``vec_id`` and exact ``score`` of the ``k`` best found.
 
         Queries count as candidates do. A query never finds its own id, gets all candidates if there
         are no more than ``k``, and ties go to the lower id. Missing components count as 0. A wider
@@ -100,7 +110,9 @@ def _linked_rows(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     layers = SmallWorld.build(points[first_rows], degree, beam).layers
 
     row_of_link = np.concatenate([np.repeat(first_rows[: len(x)], x.shape[1]) for x in layers])
-    links = np.concatenate([layer.ravel() for layer in layers])[np.argsort(row_of_link, kind="stable")]
+    links = np.concatenate([layer.ravel() for layer in layers])[
+        np.argsort(row_of_link, kind="stable")
+    ]
     neighbours = list_column(links, bounds_of(np.bincount(row_of_link, minlength=len(points))))
     columns = {name: rows[name] for name in ("shard", "vec_id", "embedding")}
     numbers = {"node": nodes.astype(np.int32), "degree": np.full(len(points), degree, np.int32)}
@@ -121,7 +133,9 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, beam: int) -> tuple[
     block = block.sort_by("query_id")
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
     query_ids, ids = block["query_id"].to_numpy(), shard["vec_id"].to_numpy()
-    _, first_rows, copies = np.unique(shard["node"].to_numpy(), return_index=True, return_counts=True)
+    _, first_rows, copies = np.unique(
+        shard["node"].to_numpy(), return_index=True, return_counts=True
+    )
     heads = shard.take(first_rows)
     queries, points = vectors.as_matrices(block["query"], heads["embedding"])
     graph = _graph_of(points, heads["neighbours"], shard["degree"][0].as_py())

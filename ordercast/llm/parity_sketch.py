@@ -82,7 +82,9 @@ def band_keys(sets: Lists, rule: Similarity, *, spread: float, with_spare: bool)
     chosen = fullest_first[segment < taken[sketch]]
     keys = parity[chosen] ^ scramble(band[sketch[chosen]] << 32 | segment[chosen])
     fields = [(taken - needed).astype(np.int32), list_column(keys.view(np.int64), bounds_of(taken))]
-    return list_column(pa.StructArray.from_arrays(fields, ["spare", "keys"]), bounds_of(band_counts))
+    return list_column(
+        pa.StructArray.from_arrays(fields, ["spare", "keys"]), bounds_of(band_counts)
+    )
 
 
 def bit_sketches(sets: Lists) -> np.ndarray:

@@ -27,9 +27,9 @@ _TELLTALE = re.compile("[0-9@]")
 def pseudonymise(docs: DataFrame, key: bytes, *, findings: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all other columns and text stay.
 
-    If ``findings`` names a column, it is added, or replaced, with the ``kind``, ``start`` and ``end``
-    of each pseudonym in the new text (code points from 0, the end excluded). A null text stays null
-    and has no findings. Every row is treated on its own, repeats included.
+    If ``findings`` names a column, it is added, or replaced, with the ``kind``, ``start`` and
+    ``end`` of each pseudonym in the new text (code points from 0, the end excluded). A null text
+    stays null and has no findings. Every row is treated on its own, repeats included.
     """
     return _permute_texts(docs, Permutation(key), findings)
 
@@ -76,7 +76,9 @@ def _changes(text: Column, move: Permutation) -> Column:
     @F.arrow_udf(result_type)
     def permute_texts(texts: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _TELLTALE.pattern)).to_pylist():
+        for row in pc.indices_nonzero(
+            pc.match_substring_regex(texts, _TELLTALE.pattern)
+        ).to_pylist():
             new_text, found = permute_text(texts[row].as_py(), move)
             if found:
                 results[row] = new_text, found

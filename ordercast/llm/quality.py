@@ -61,7 +61,9 @@ class QualityModel:
         ``score`` the chance that the document is. A null text, or one without words, scores 0.
         Every row is scored on its own, and the new columns replace any of their names.
         """
-        return map_texts(docs, self._scores, "score double, good_share double, n_lines long", keep=keep)
+        return map_texts(
+            docs, self._scores, "score double, good_share double, n_lines long", keep=keep
+        )
 
     def label_lines(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``line`` (from 1), ``chance`` and ``good`` for every line that has words."""
@@ -70,7 +72,7 @@ class QualityModel:
         return lines.select("doc_id", F.inline("lines")).withColumn("good", F.col("chance") >= 0.5)
 
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows of ``docs``, with all their columns unchanged, that score at least ``threshold``."""
+        """The rows of ``docs``, with their columns unchanged, that score at least ``threshold``."""
         unused_name = "score" + "_" * max(map(len, docs.columns))
         scored = map_texts(docs, lambda texts: self._scores(texts)[:1], f"{unused_name} double")
         return scored.where(F.col(unused_name) >= threshold).drop(unused_name)

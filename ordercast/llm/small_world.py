@@ -81,18 +81,24 @@ class SmallWorld:
             new_scores = self._scores(queries, new)
             nodes, scores = np.hstack([nodes, new]), np.hstack([scores, new_scores])
             kept = row, _best_places(scores, beam)
-            nodes, scores, waiting = nodes[kept], scores[kept], np.hstack([waiting, new_scores])[kept]
+            nodes, scores, waiting = nodes[kept], scores[kept], np.hstack(
+                [waiting, new_scores]
+            )[kept]
         return nodes, scores
 
     def _insert(self, batch: np.ndarray, degree: int, beam: int) -> None:
         queries, row = self.points[batch], np.arange(len(batch))[:, None]
         # The graph cannot lead a node to the earlier ones of its own batch.
         earlier = batch < batch[:, None]
-        mates, mate_scores = np.where(earlier, batch, NO_NODE), np.where(earlier, queries @ queries.T, -np.inf)
+        mates, mate_scores = np.where(earlier, batch, NO_NODE), np.where(
+            earlier, queries @ queries.T, -np.inf
+        )
         nodes = np.zeros((len(batch), 1), np.int32)
         for layer in reversed(self.layers):
             joins = batch[0] < len(layer)
-            nodes, scores = self._search_layer(layer, queries, nodes, beam if joins else EXPANDED_PER_STEP)
+            nodes, scores = self._search_layer(
+                layer, queries, nodes, beam if joins else EXPANDED_PER_STEP
+            )
             if joins:
                 nearest = row, _best_places(np.hstack([scores, mate_scores]), beam)
                 chosen = self._choose(batch, np.hstack([nodes, mates])[nearest], degree)
@@ -113,7 +119,9 @@ class SmallWorld:
         crowded = shortest_first[lengths[shortest_first] > places]
         for start in range(0, len(crowded), BATCH):
             some = crowded[start : start + BATCH]
-            layer[targets[some]] = self._choose(targets[some], lists[some, : lengths[some[-1]]], places)
+            layer[targets[some]] = self._choose(
+                targets[some], lists[some, : lengths[some[-1]]], places
+            )
 
     def _choose(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """The nearest candidates, preferring those that are not nearer still to a chosen one."""

@@ -83,7 +83,9 @@ def search_in_tiles(
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = search(block, shard) if block.num_rows and shard.num_rows else ([], [], [])
         score = pa.int64() if score_type == "long" else pa.float64()
-        return pa.table(list(found), pa.schema({"query_id": "int64", "vec_id": "int64", "score": score}))
+        return pa.table(
+            list(found), pa.schema({"query_id": "int64", "vec_id": "int64", "score": score})
+        )
 
     left = queries.select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("to_shard"),

@@ -13,7 +13,13 @@ from tests.support import frame
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
@@ -52,8 +58,10 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def awkward_documents(spark: SparkSession) -> DataFrame:
-    """The odd texts, a repeated row, a row without id, bytes that are not UTF-8 and extra columns."""
-    more = frame(spark, "doc_id BIGINT, text BINARY", [(3, b"one"), (None, b"two"), (99, b"a \xff b")])
+    """The odd texts, a repeated row, a row without id, broken UTF-8 and extra columns."""
+    more = frame(
+        spark, "doc_id BIGINT, text BINARY", [(3, b"one"), (None, b"two"), (99, b"a \xff b")]
+    )
     rows = documents(spark, ODD_TEXTS).union(more.withColumn("text", F.col("text").cast("string")))
     return with_clashing_columns(rows)
 

@@ -22,7 +22,9 @@ def test_shingles_hash_alike_exactly_when_they_are_alike(texts, width):
     pairs = set()
     for number, text in enumerate(texts):
         found = re.findall(r"[^\x20\x09-\x0D]+", text)
-        plain = [tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))]
+        plain = [
+            tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))
+        ]
         pairs.update(zip(plain, hashed.at(number), strict=True))
         assert words.distinct(hashed).at(number).tolist() == sorted(set(hashed.at(number)))
     assert len(pairs) == len({plain for plain, _ in pairs}) == len({code for _, code in pairs})
@@ -40,9 +42,13 @@ def test_texts_come_whole_and_in_bounded_slices(spark):
 
 
 @pytest.mark.parametrize("bitmap_words", [1, selection.BITMAP_WORDS])
-def test_selection_is_exact_however_full_the_bitmap_is(spark, as_if_large, monkeypatch, bitmap_words):
+def test_selection_is_exact_however_full_the_bitmap_is(
+    spark, as_if_large, monkeypatch, bitmap_words
+):
     monkeypatch.setattr(selection, "BITMAP_WORDS", bitmap_words)
-    rows = with_clashing_columns(frame(spark, "n INT, id BIGINT", enumerate([*range(200), 3, None])))
+    rows = with_clashing_columns(
+        frame(spark, "n INT, id BIGINT", enumerate([*range(200), 3, None]))
+    )
     keys = frame(spark, "id BIGINT", [(key,) for key in range(0, 300, 3)])
     chosen = [row for row in rows_of(rows) if row[1] is not None and row[1] % 3 == 0]
     assert_rows(selection.only_keys(rows, keys), chosen)

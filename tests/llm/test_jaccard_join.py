@@ -11,7 +11,7 @@ from ordercast.llm import jaccard_join, jobs, jobs_sql
 from ordercast.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from ordercast.llm.parity_sketch import Similarity, Tile, band_keys, bit_sketches
 from tests.llm.support import documents, prose, run_sql, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame
 
 
 def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
@@ -39,7 +39,9 @@ def families(seed: int) -> list[str]:
 
 def plain_sets(texts: list[str], width: int) -> list[frozenset]:
     return [
-        frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words)
+        frozenset(
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words
+        )
         for words in map(str.split, texts)
     ]
 
@@ -50,7 +52,9 @@ def plain_links(sets: list[frozenset], percent: int) -> list[tuple]:
     return [link for link in sized if 100 * link[2] >= percent * link[3]]
 
 
-@pytest.mark.parametrize("rule", [Similarity(4, 85), Similarity(5, 80), Similarity(1, 30), Similarity(2, 100)])
+@pytest.mark.parametrize(
+    "rule", [Similarity(4, 85), Similarity(5, 80), Similarity(1, 30), Similarity(2, 100)]
+)
 def test_sketches_lose_no_link(rule):
     texts = families(rule.percent)
     sets, hashed = plain_sets(texts, rule.width), rule.shingle_sets(pa.array(texts))

@@ -28,9 +28,11 @@ CHATTER = "<p>" + "A reader has a great deal to say about all this. " * 20
 MENU = "<ul>" + "<li><a href=/>Home page</a></li>" * 8 + "</ul>"
 LAYOUTS = [
     f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
-    f"<div id=cookie-notice>{CHATTER}</div><main>{STORY}<section id=comments>{CHATTER}</section></main>",
+    f"<div id=cookie-notice>{CHATTER}</div>"
+    f"<main>{STORY}<section id=comments>{CHATTER}</section></main>",
     f"<body class=has-sidebar><form><div>{MENU}</div><ARTICLE>{STORY}</ARTICLE>Send us mail</form>",
-    f"<main><article>{STORY}</article><div class=comments><article>{CHATTER}</article></div></main>",
+    f"<main><article>{STORY}</article>"
+    f"<div class=comments><article>{CHATTER}</article></div></main>",
     f"<title>Site</title><div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>All rights</div>",
     f"<nav>{MENU}<article>{STORY}<footer>Unclosed",
 ]

@@ -21,7 +21,7 @@ def test_sources_take_turns_by_code_point_with_null_last(spark):
 
 
 def test_the_excess_is_shared_anew_until_no_source_is_over_its_limit(spark):
-    """Of 130 words a gets 50, capped at 6; then b gets 31, capped at 30; c and d share 94 as 1 : 5."""
+    """Of 130 words a gets 50, capped at 6; then b 31, capped at 30; c and d share 94 as 1 : 5."""
     sizes = {"a": 2, "b": 10, "c": 78, "d": 40}
     rows = [(f"{source}{n}", "word", source) for source, size in sizes.items() for n in range(size)]
     docs = frame(spark, "doc_id STRING, text STRING, source STRING", rows)
@@ -44,7 +44,9 @@ def test_each_stretch_of_training_has_the_scheduled_mix(spark, as_if_large):
     in_order = Mix(docs.repartition(5), schedules).documents()
     assert [row.doc_id for row in in_order.collect()] == order.doc_id.tolist()
     plan = plan_of(in_order)
-    assert "rangepartitioning" in plan and not re.search("Python|Pandas|Arrow|SinglePartition", plan)
+    assert "rangepartitioning" in plan and not re.search(
+        "Python|Pandas|Arrow|SinglePartition", plan
+    )
 
 
 def test_odd_rows(spark):
@@ -71,7 +73,9 @@ def test_odd_rows(spark):
 def test_the_job_meets_the_stated_targets(spark, sample_dir):
     report = jobs.source_mix(spark, sample_dir).toArrow()
     assert_rows(report.select(range(4)), run_sql(sample_dir, jobs_sql.SOURCE_TARGETS))
-    rows = report.to_pandas().merge(run_sql(sample_dir, "SELECT doc_id, source FROM documents").to_pandas())
+    rows = report.to_pandas().merge(
+        run_sql(sample_dir, "SELECT doc_id, source FROM documents").to_pandas()
+    )
     assert (rows.taken <= 3 * rows["size"]).all()
     for _, own in rows.groupby("source"):
         assert abs(own.taken.sum() - own.target.max()) <= own["size"].max() / 2

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,12 +34,17 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tiny_dir, tmp_pa
     links = plain_links(plain_sets([text.encode().lower().decode() for text in texts], 5), 80)
     assert links and set(dict(distinct)) == set(ids) - {ids[higher] for _, higher, *_ in links}
 
-    addresses = [set(re.findall(r"\S+@\S+", " ".join(dict(rows).values()))) for rows in (distinct, hidden)]
+    addresses = [
+        set(re.findall(r"\S+@\S+", " ".join(dict(rows).values()))) for rows in (distinct, hidden)
+    ]
     assert dict(hidden).keys() == dict(distinct).keys()
     assert addresses[0] and not addresses[0] & addresses[1]
 
     assert set(mixed) < set(hidden) and max(Counter(mixed).values()) == 3
     assert_rows(bpe.decode(encoded, tokenizer_file(jobs.RANK_FILE)).select("doc_id", "text"), mixed)
+    parts = [pq.read_table(part) for part in sorted(tmp_path.glob("4_*/part-*"))]
+    in_order = encoded.orderBy("training_order").toArrow()["doc_id"]
+    assert in_order.to_pylist() == pa.concat_tables(parts)["doc_id"].to_pylist()
 
 
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, tiny_dir):

@@ -33,7 +33,10 @@ def chances_of_labellings(field: ChainCrf, codes: np.ndarray) -> dict[tuple, flo
 def test_marginals_equal_summing_over_all_labellings():
     field = ChainCrf(np.random.default_rng(1).normal(size=(3, 4)), coupling=1.3)
     expected = [
-        sum(chance * np.array(labels) for labels, chance in chances_of_labellings(field, CODES[a:b]).items())
+        sum(
+            chance * np.array(labels)
+            for labels, chance in chances_of_labellings(field, CODES[a:b]).items()
+        )
         for a, b in pairwise(BOUNDS)
     ]
     assert field.marginals(CODES, BOUNDS) == pytest.approx(np.concatenate(expected))
@@ -44,7 +47,10 @@ def test_the_fit_maximises_the_penalised_likelihood():
 
     def objective(parameters: np.ndarray) -> float:
         field = ChainCrf(parameters[:-1].reshape(3, 4), parameters[-1])
-        chances = [chances_of_labellings(field, CODES[a:b])[tuple(labels[a:b])] for a, b in pairwise(BOUNDS)]
+        chances = [
+            chances_of_labellings(field, CODES[a:b])[tuple(labels[a:b])]
+            for a, b in pairwise(BOUNDS)
+        ]
         return np.log(chances).sum() - parameters @ parameters / 2
 
     fitted = ChainCrf.fit(CODES, BOUNDS, labels, basis=np.eye(4), ridge=1.0)
@@ -58,7 +64,9 @@ def test_a_texts_features_do_not_depend_on_its_neighbours():
     alone = [describe_lines(pa.array([text])) for text in texts]
     together = describe_lines(pa.array(texts))
     for field in ("codes", "lengths", "numbers"):
-        assert np.array_equal(getattr(together, field), np.concatenate([getattr(a, field) for a in alone]))
+        assert np.array_equal(
+            getattr(together, field), np.concatenate([getattr(a, field) for a in alone])
+        )
 
 
 def good_line(draw: random.Random) -> str:
@@ -88,13 +96,17 @@ def test_lines_are_labelled_one_by_one_and_weigh_by_length(spark, model):
     assert labelled.line.tolist() == list(range(1, 20, 2))
     assert labelled.good.tolist() == [kind is good_line for kind in kinds]
     lengths = [len(line.replace(" ", "").encode()) for line in lines]
-    assert model.score(docs).first().good_share == pytest.approx(np.average(labelled.chance, weights=lengths))
+    assert model.score(docs).first().good_share == pytest.approx(
+        np.average(labelled.chance, weights=lengths)
+    )
 
 
 def test_the_end_of_a_long_text_counts(spark, model):
     draw = random.Random(2)
     start = [good_line(draw) for _ in range(2000)]
-    docs = documents(spark, ["\n".join(start), "\n".join(start + [bad_line(draw) for _ in range(9000)])])
+    docs = documents(
+        spark, ["\n".join(start), "\n".join(start + [bad_line(draw) for _ in range(9000)])]
+    )
     assert_rows(model.keep_good(docs, 0.3).select("doc_id"), [(0,)])
 
 

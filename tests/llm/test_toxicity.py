@@ -36,7 +36,9 @@ def test_p_values_of_clean_maxima_are_uniform_at_every_length():
     draw = np.random.default_rng(0)
     law = ExtremeValues.fit(draw.exponential(2.0, 50_000), clean_words=5_000_000)
     for length in (1_000, 50_000):
-        best = [draw.exponential(2.0, draw.poisson(length / 100)).max(initial=0) for _ in range(3000)]
+        best = [
+            draw.exponential(2.0, draw.poisson(length / 100)).max(initial=0) for _ in range(3000)
+        ]
         p_values = np.exp(-law.surprise(np.array(best), length))
         assert np.mean(p_values < 0.05) == pytest.approx(0.05, abs=0.015)
     assert np.isfinite(law.surprise(np.array([1e6]), 10))

@@ -69,7 +69,9 @@ def test_exact_search_on_odd_rows(spark):
 
 
 def test_the_exact_job_matches_its_statement(spark, large_dir):
-    assert_rows(jobs.exact_neighbours(spark, large_dir), run_sql(large_dir, jobs_sql.EXACT_NEIGHBOURS))
+    assert_rows(
+        jobs.exact_neighbours(spark, large_dir), run_sql(large_dir, jobs_sql.EXACT_NEIGHBOURS)
+    )
 
 
 def test_layers_shrink_and_hold_distinct_neighbours_of_their_own():
@@ -100,7 +102,9 @@ def test_a_stored_index_finds_nine_in_ten(spark, tmp_path, shape):
     pairs = {(query, other) for query, _, other, _ in found}
     exact = {(query, other) for query, _, other, _ in brute_force(points, range(0, 3000, 20), 10)}
     assert len(pairs) == len(found) == len(exact) and len(pairs & exact) >= 0.9 * len(exact)
-    assert [score for *_, score in found] == pytest.approx([points[q] @ points[n] for q, _, n, _ in found])
+    assert [score for *_, score in found] == pytest.approx(
+        [points[q] @ points[n] for q, _, n, _ in found]
+    )
 
 
 def test_approximate_search_on_odd_rows(spark):
@@ -113,6 +117,8 @@ def test_approximate_search_on_odd_rows(spark):
 
 def test_recall_of_the_approximate_job(spark, large_dir):
     rows = read_embeddings(spark, large_dir)
-    found, exact = jobs.approximate_neighbours(spark, large_dir), top_k(rows.where("vec_id % 20 = 0"), rows, 20)
+    found, exact = jobs.approximate_neighbours(spark, large_dir), top_k(
+        rows.where("vec_id % 20 = 0"), rows, 20
+    )
     assert vectors.recall(found, exact) >= 0.95
     assert found.select("query_id", "vec_id").distinct().count() == exact.count()
