@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, TimestampNTZType
 
+from ordercast.operators.joins import LookupTable
 from ordercast.session import materialize
 
 # The columns that hold a value in the long form, by the kind of value, with their types.
@@ -106,6 +107,6 @@ def rank_values(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("row_share", F.col("row_count") / column_rows)
         .withColumn("frequency_rank", (at_least_as_frequent - F.col("tied") + 1).cast("int"))
     )
-    return counts.join(ranks, [*column, "row_count"]).select(
-        *counts.columns, "row_share", "frequency_rank"
-    )
+    by_count = LookupTable(ranks, [*column, "row_count"], weight="tied")
+    ranked = by_count.attach(counts, spread_by=["value_text"], how="inner")
+    return ranked.select(*counts.columns, "row_share", "frequency_rank")
