@@ -8,23 +8,19 @@ output column replaces an input column of its name.
 import base64
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.llm.batches import map_texts
+from ordercast.llm.pieces import SPLIT_PATTERN, split
 from ordercast.llm.transducer import MergeTransducer, Utf8Stream
 from ordercast.llm.vocabulary import Vocabulary
-from ordercast.llm.word_memo import WordMemo
+from ordercast.llm.words import Lists, bytes_of
 from ordercast.shipping import ship_library
 
-# The pieces that are encoded separately: contractions, words, numbers, symbols and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 ID_TYPE = np.dtype("<u4")
 DECODE_WINDOW = 4096
 
@@ -39,26 +35,19 @@ class Codec:
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         by_id = [tokens.get(rank, unknown) for rank in range(max(tokens) + 2)]
         self._tokens = pa.array(by_id, pa.large_binary())
-        self._split = regex.compile(pattern)
-        if self._split.groups:
-            raise ValueError("the split pattern must not have capturing groups")
-        self._transducer = MergeTransducer(ranks)
-        # Another pattern may match across a space, and then has to see whole texts.
-        cuts_at_spaces = pattern == SPLIT_PATTERN
-        self._by_word = WordMemo(self._encode_each, pa.large_binary()) if cuts_at_spaces else None
+        self._pattern, self._transducer = pattern, MergeTransducer.from_ranks(ranks)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
-        ids, bounds = self._by_word(texts)
-        return [_joined(ids[start:stop]) for start, stop in pairwise(bounds.tolist())]
+        ids = token_ids(self._transducer, texts, self._pattern)
+        return [ids.at(number).astype(ID_TYPE).tobytes() for number in range(len(texts))]
 
     def decode_stream(self, windows: Iterable[np.ndarray]) -> Iterator[str]:
         """For each array of ids as it comes, the text that it completes."""
         stream = Utf8Stream()
         for ids in windows:
-            yield stream.feed(_joined(self._tokens.take(np.minimum(ids, len(self._tokens) - 1))))
+            tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
+            yield stream.feed(tokens.buffers()[2][: tokens.total_values_length].to_pybytes())
         yield stream.finish()
 
     def decode(self, packed: bytes) -> str:
@@ -67,16 +56,13 @@ class Codec:
         windows = (ids[at : at + DECODE_WINDOW] for at in range(0, len(ids), DECODE_WINDOW))
         return "".join(self.decode_stream(windows))
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        pieces = (self._split.findall(text, concurrent=False) for text in texts)
-        return [b"".join(map(self._transducer.encode, map(str.encode, found))) for found in pieces]
-
 
-def _joined(values: pa.LargeBinaryArray) -> bytes:
-    """All values in a row, which is how Arrow holds them."""
-    _, offsets, content = values.buffers()
-    bounds = memoryview(offsets).cast("q")
-    return content[bounds[values.offset] : bounds[values.offset + len(values)]].to_pybytes()
+def token_ids(transducer: MergeTransducer, texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Lists:
+    """The ids of each text. Each distinct piece goes through the transducer once."""
+    pieces, bounds = split(texts, pattern)
+    distinct = pieces.dictionary_encode()
+    ids = transducer.encode(bytes_of(distinct.dictionary)).take(distinct.indices.to_numpy())
+    return Lists(ids.values, ids.bounds[bounds])
 
 
 @lru_cache(maxsize=1)

@@ -6,6 +6,7 @@ mostly stay in the task that read them.
 
 import hashlib
 import json
+import math
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,16 +15,17 @@ from importlib.metadata import version
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.llm.batches import map_texts
+from ordercast.llm.bpe import token_ids
 from ordercast.llm.selection import only_keys, without_keys
+from ordercast.llm.transducer import MergeTransducer
 from ordercast.llm.vocabulary import Vocabulary
-from ordercast.llm.word_memo import WordMemo
-from ordercast.llm.words import Lists
 from ordercast.operators.joins import LookupTable
 from ordercast.session import materialize
 from ordercast.sources import files
@@ -31,6 +33,12 @@ from ordercast.sources.parquet import no_rows
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
+# Byte-level vocabularies write printable bytes as themselves, and the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
+    chr(code): byte for code, byte in enumerate(sorted({*range(0x100)} - {*_PRINTABLE}), 0x100)
+}
+
 
 @dataclass(frozen=True)
 class CountCache:
@@ -63,7 +71,7 @@ class CountCache:
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, repeats and null ids included.
+    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row, repeated or not.
 
     The file is a ``tokenizers`` .json or a ``sentencepiece`` .model. No special token is added, and
     nothing is cut or padded. Content is normalised only in ways that no tokenizer can notice: null
@@ -92,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
         cache.append(
             map_texts(
                 texts.select(_digest(), "text"),
-                lambda batch: [_counter(vocabulary)(batch)],
+                lambda batch: [counter(vocabulary)(batch)],
                 "n_tokens long",
                 keep=["digest"],
             )
@@ -107,7 +115,7 @@ def _digest() -> Column:
 
 
 @lru_cache(maxsize=1)
-def _counter(vocabulary: Vocabulary) -> Callable[[pa.Array], np.ndarray | list[int]]:
+def counter(vocabulary: Vocabulary) -> Callable[[pa.Array], np.ndarray | list[int]]:
     """The counting function of a tokenizer. It uses one core, as Spark runs a task on each."""
     if vocabulary.suffix == ".model":
         model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content.value)
@@ -118,27 +126,45 @@ def _counter(vocabulary: Vocabulary) -> Callable[[pa.Array], np.ndarray | list[i
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def count(texts: list[str]) -> list[int]:
-        return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    def by_library(texts: pa.Array) -> list[int]:
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return list(map(len, encodings))
 
-    if not _splits_before_spaces(json.loads(tokenizer.to_str())):
-        return lambda texts: count(texts.to_pylist())
-    by_word = WordMemo(count, pa.int64())
+    setup = json.loads(tokenizer.to_str())
+    if not _is_plain_byte_level(setup):
+        return by_library
+    transducer = _compiled(setup["model"])
+    special_strings = [token["content"] for token in setup["added_tokens"]]
 
-    def sum_of_words(texts: pa.Array) -> np.ndarray:
-        counts, bounds = by_word(texts)
-        return Lists(counts.to_numpy(), bounds).reduce(np.add)
+    def by_transducer(texts: pa.Array) -> np.ndarray:
+        """The same counts several times as fast. Texts with special strings go to the library."""
+        counts, special = token_ids(transducer, texts).sizes, np.zeros(len(texts), bool)
+        for string in special_strings:
+            special |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
+        counts[special] = by_library(texts.filter(special))
+        return counts
 
-    return sum_of_words
+    return by_transducer
 
 
-def _splits_before_spaces(setup: dict) -> bool:
-    """Whether nothing in a tokenizer looks across the gap between a visible character and a space."""
-    splitter = setup["pre_tokenizer"] or {}
+def _is_plain_byte_level(setup: dict) -> bool:
+    """Whether a tokenizer does nothing but split by the usual pattern and merge bytes."""
+    splitter, model = setup["pre_tokenizer"] or {}, setup["model"]
     return (
         setup["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in setup["added_tokens"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set("".join(model["vocab"])) == _BYTE_OF.keys() <= model["vocab"].keys()
+    )
+
+
+def _compiled(model: dict) -> MergeTransducer:
+    tokens = {name: bytes(map(_BYTE_OF.get, name)) for name in model["vocab"]}
+    ranks = {(tokens[left], tokens[right]): n for n, (left, right) in enumerate(model["merges"])}
+    return MergeTransducer(
+        {tokens[name]: token_id for name, token_id in model["vocab"].items()},
+        lambda *parts: ranks.get(parts, math.inf),
+        whole_pieces=model["ignore_merges"],
     )

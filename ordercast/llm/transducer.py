@@ -8,108 +8,191 @@ far too big to build, so states and transitions are made when the input first ne
 """
 
 import math
-import struct
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Callable, Mapping
+from functools import cache
 from itertools import pairwise
-from os.path import commonprefix
 
-# A guess about the bytes not yet emitted: the tokens it has closed, and the start of the next.
-Guess = tuple[tuple[bytes, ...], bytes]
+import numpy as np
 
-MAX_TRANSITIONS = 400_000
+from ordercast.llm.words import Lists, enumerate_lists, scramble
 
+# A guess about the bytes not yet emitted: the tokens it has closed, and the start of the next.
+Guess = tuple[tuple[bytes, ...], bytes]
 
-class _State(dict):
-    """The live guesses, and a map from the next byte to the ids emitted and the next state."""
+# A stage in merging a token's bytes: the first part, the last part and the rank of the next merge.
+Stage = tuple[bytes, bytes, float]
 
-    __slots__ = ("guesses", "closed", "at_end", "_machine")
+# The input symbols are the bytes and the end of a piece.
+END = 256
+SYMBOLS = 257
 
-    def __init__(self, machine: "MergeTransducer", guesses: tuple[Guess, ...]) -> None:
-        self._machine = machine
-        self.guesses = guesses
-        self.closed = machine.close(guesses)
-        self.at_end = machine.pack(self.closed)
+# An empty token leads the guesses until the first token of a piece has been emitted.
+PIECE_START = (b"",)
 
-    def __missing__(self, byte: int) -> tuple[bytes, "_State"]:
-        self[byte] = transition = self._machine.determinise(self, byte)
-        return transition
+MAX_TRANSITIONS = 500_000
+TABLE_BITS = 21
+FEWEST_IN_LOCKSTEP = 48
 
 
 class MergeTransducer:
-    """Encodes bytes by merge ranks in one pass, emitting a token once all guesses agree on it.
+    """Encodes pieces in one pass over their bytes, emitting a token once all guesses agree on it.
 
-    Ids come as little-endian unsigned 32-bit integers. After ``max_transitions`` the states are
+    ``rank_of`` gives the rank of merging two parts, or infinity. With ``whole_pieces``, a piece
+    that is a token is that token however its merges go. After ``max_transitions`` the states are
     forgotten and made anew, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+    def __init__(
+        self,
+        ids: Mapping[bytes, int],
+        rank_of: Callable[[bytes, bytes], float],
+        *,
+        whole_pieces: bool,
+        max_transitions: int = MAX_TRANSITIONS,
+    ) -> None:
+        if any(bytes([byte]) not in ids for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks = ranks
-        self._beginnings = {token[:end] for token in ranks for end in range(2, len(token))}
-        self._max_transitions = max_transitions
-        self._transitions = 0
-        self._start = _State(self, ())
-        self._states = {(): self._start}
-
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of one piece. A piece that is a token is that token, however its merges go."""
-        if piece in self._ranks and piece:
-            return self.pack([piece])
-        state, ids = self._start, bytearray()
-        for byte in piece:
-            emitted, state = state[byte]
-            ids += emitted
-        return bytes(ids + state.at_end)
+        self._ids, self._rank_of = ids, rank_of
+        self._whole_pieces, self._max_transitions = whole_pieces, max_transitions
+        # Each beginning of a token maps to itself, so that all states share one copy of it.
+        beginnings = (token[: end + 1] for token in ids for end in range(len(token)))
+        self._beginnings = {beginning: beginning for beginning in beginnings}
+        self._stages = cache(self._merge)
+        self._start_afresh([])
+
+    @classmethod
+    def from_ranks(cls, ranks: Mapping[bytes, int], **options) -> "MergeTransducer":
+        """For a rank file, in which a token's id is also the rank of every merge that makes it."""
+        return cls(ranks, lambda a, b: ranks.get(a + b, math.inf), whole_pieces=True, **options)
+
+    def encode(self, pieces: Lists) -> Lists:
+        """The token ids of each piece of bytes. Pieces advance in lockstep while many are left."""
+        symbols = np.insert(pieces.values.astype(np.int32), pieces.bounds[1:], END)
+        bounds = pieces.bounds + np.arange(len(pieces.bounds))
+        # A piece has fewer tokens than symbols, so its ids are written from its own start on.
+        ids = np.full(len(symbols), -1, np.int64)
+        at, ends, written = bounds[:-1], bounds[1:], bounds[:-1]
+        states = np.zeros(len(at), np.int32)
+        while len(at) >= FEWEST_IN_LOCKSTEP:
+            self._make_room(states)
+            states, firsts, counts = self._look_up(states * SYMBOLS + symbols[at])
+            piece, place = enumerate_lists(counts)
+            ids[written[piece] + place] = np.frombuffer(self._output, np.uint32)[
+                firsts[piece] + place
+            ]
+            going = at + 1 < ends
+            at, ends, written, states = at[going] + 1, ends[going], (
+                written + counts
+            )[going], states[going]
+        for piece, start in enumerate(written):
+            emitted = array("I")
+            for symbol in symbols[at[piece] : ends[piece]].tolist():
+                self._make_room(states)
+                states[piece], first, count = self._transition(
+                    int(states[piece]) * SYMBOLS + symbol
+                )
+                emitted += self._output[first : first + count]
+            ids[start : start + len(emitted)] = emitted
+        filled = np.flatnonzero(ids >= 0)
+        return Lists(ids[filled].astype(np.uint32), np.searchsorted(filled, bounds))
 
     def lookahead(self) -> int:
         """The most bytes that any state made so far holds back."""
-        return max(sum(map(len, state.closed)) for state in self._states.values())
-
-    def pack(self, tokens: Sequence[bytes]) -> bytes:
-        """The ids of tokens."""
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-
-    def close(self, guesses: tuple[Guess, ...]) -> tuple[bytes, ...]:
-        """The tokens of the one guess that holds if a token ends here."""
-        for tokens, started in guesses:
-            if started in self._ranks and self._merges_into([*tokens[-1:], started]):
-                return (*tokens, started)
-        return ()
-
-    def determinise(self, state: _State, byte: int) -> tuple[bytes, _State]:
-        """One step of the subset construction: the byte continues a token, or begins one."""
-        if self._transitions >= self._max_transitions:
-            self._forget()
-        self._transitions += 1
-        last = bytes([byte])
+        return max(sum(map(len, closed)) for _, closed in self._states)
+
+    def _start_afresh(self, live: list[tuple[Guess, ...]]) -> list[int]:
+        """Forget all states but the start and the ``live`` ones, whose new numbers are returned."""
+        self._states, self._numbers = [((), PIECE_START)], {(): 0}
+        self._transitions, self._output = {}, array("I")
+        self._table = np.full((1 << TABLE_BITS, 4), -1, np.int32)
+        return list(map(self._number_of, live))
+
+    def _make_room(self, states: np.ndarray) -> None:
+        if len(self._transitions) >= self._max_transitions:
+            states[:] = self._start_afresh([self._states[state][0] for state in states])
+
+    def _look_up(self, codes: np.ndarray) -> np.ndarray:
+        """``_transition`` for many codes, through a hash table in which the last comer wins."""
+        slots = (scramble(codes) >> 64 - TABLE_BITS).view(np.int64)
+        rows = self._table.take(slots, axis=0)
+        if len(missed := np.flatnonzero(rows[:, 0] != codes)):
+            new, first, repeat = np.unique(codes[missed], return_index=True, return_inverse=True)
+            made = np.array([(code, *self._transition(code)) for code in new.tolist()], np.int32)
+            self._table[slots[missed[first]]], rows[missed] = made, made[repeat]
+        return rows.T[1:]
+
+    def _transition(self, code: int) -> tuple[int, int, int]:
+        """For a state and symbol: the next state, and start and length of its ids in the output."""
+        if code not in self._transitions:
+            tokens, guesses = self._determinise(*divmod(code, SYMBOLS))
+            emitted = [self._ids[token] for token in tokens if token]
+            self._transitions[code] = self._number_of(guesses), len(self._output), len(emitted)
+            self._output.extend(emitted)
+        return self._transitions[code]
+
+    def _determinise(self, state: int, symbol: int) -> tuple[tuple[bytes, ...], tuple[Guess, ...]]:
+        """One step of the subset construction: a byte continues a token, or begins one."""
+        guesses, closed = self._states[state]
+        if symbol == END:
+            whole = [started for tokens, started in guesses if tokens == PIECE_START]
+            is_token = self._whole_pieces and whole and whole[0] in self._ids
+            return tuple(whole) if is_token else closed, ()
+        byte = bytes([symbol])
         guesses = [
             (tokens, longer)
-            for tokens, started in state.guesses
-            if (longer := started + last) in self._ranks or longer in self._beginnings
+            for tokens, started in guesses
+            if (longer := self._beginnings.get(started + byte))
         ]
-        guesses.append((state.closed, last))
-        agreed = commonprefix([tokens for tokens, _ in guesses])
-        pending = tuple((tokens[len(agreed) :], started) for tokens, started in guesses)
-        if pending not in self._states:
-            self._states[pending] = _State(self, pending)
-        return self.pack(agreed), self._states[pending]
-
-    def _forget(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._states, self._transitions = {(): self._start}, 0
-
-    def _merges_into(self, tokens: list[bytes]) -> bool:
-        """Whether the merges, lowest rank and leftmost first, make these tokens of their bytes."""
-        parts = [bytes([byte]) for token in tokens for byte in token]
-        while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-            at = ranks.index(min(ranks))
-            if ranks[at] == math.inf:
-                break
+        guesses.append((closed, self._beginnings[byte]))
+        agreed = closed
+        for tokens, _ in guesses:
+            while tokens[: len(agreed)] != agreed:
+                agreed = agreed[:-1]
+        if agreed == PIECE_START:
+            agreed = ()
+        return agreed, tuple([(tokens[len(agreed) :], started) for tokens, started in guesses])
+
+    def _number_of(self, guesses: tuple[Guess, ...]) -> int:
+        """The number of a state. It is kept with the one guess that holds if a token ends there."""
+        number = self._numbers.setdefault(guesses, len(self._states))
+        if number == len(self._states):
+            closed = next(
+                (*tokens, last) for tokens, last in guesses if self._may_follow(tokens, last)
+            )
+            self._states.append((guesses, closed))
+        return number
+
+    def _merge(self, token: bytes) -> list[Stage]:
+        """The stages of merging a token's bytes on their own, lowest rank and leftmost first."""
+        parts, stages = [bytes([byte]) for byte in token], []
+        while True:
+            ranks = [self._rank_of(left, right) for left, right in pairwise(parts)]
+            rank = min(ranks, default=math.inf)
+            stages.append((parts[0], parts[-1], rank))
+            if rank == math.inf:
+                return stages
+            at = ranks.index(rank)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == tokens
+
+    def _may_follow(self, tokens: tuple[bytes, ...], token: bytes) -> bool:
+        """Whether merges make this token, and none joins a part of it to the token before."""
+        if token not in self._ids or self._stages(token)[-1][0] != token:
+            return False
+        if tokens in ((), PIECE_START):
+            return True
+        left, right, on_left, on_right = self._stages(tokens[-1]), self._stages(token), 0, 0
+        while True:
+            (_, last, left_rank), (first, _, right_rank) = left[on_left], right[on_right]
+            across = self._rank_of(last, first)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                on_right += 1
+            elif left_rank < math.inf:
+                on_left += 1
+            else:
+                return True
 
 
 # Well-formed UTF-8 (Unicode, table 3-7): first bytes, and the ranges of the bytes that must follow.

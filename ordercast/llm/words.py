@@ -28,6 +28,13 @@ class Lists(NamedTuple):
         """One list."""
         return self.values[self.bounds[number] : self.bounds[number + 1]]
 
+    def take(self, numbers: np.ndarray) -> "Lists":
+        """The lists with these numbers, in that order."""
+        sizes = self.sizes[numbers]
+        bounds = bounds_of(sizes)
+        shifts = np.repeat(self.bounds[numbers] - bounds[:-1], sizes)
+        return Lists(self.values[shifts + np.arange(bounds[-1])], bounds)
+
     def reduce(self, operation: np.ufunc) -> np.ndarray:
         """Each list folded by ``operation``; 0 for an empty one."""
         filled = self.sizes > 0
@@ -65,12 +72,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def bytes_of(texts: pa.Array) -> Lists:
+    """The bytes of each value of a string or binary array."""
+    _, offsets, data = pa.concat_arrays([texts]).cast(pa.large_binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return Lists(np.frombuffer(data, np.uint8, bounds[-1]), bounds)
+
+
 def text_bytes(texts: pa.Array) -> Lists:
     """The UTF-8 bytes of each text, with a line feed after it so that no word spans two texts."""
-    ended = pc.binary_join_element_wise(texts, *pa.array(["", "\n"], texts.type))
-    _, offsets, data = ended.cast(pa.large_string()).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(ended) + 1)
-    return Lists(np.frombuffer(data, np.uint8, bounds[-1]), bounds)
+    return bytes_of(pc.binary_join_element_wise(texts, *pa.array(["", "\n"], texts.type)))
 
 
 def between(data: np.ndarray, low: str, high: str) -> np.ndarray:
@@ -107,7 +118,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def shingles(words: Lists, width: int) -> Lists:
-    """A hash of every ``width`` words in a row. Fewer words make one shingle, and none make none."""
+    """A hash of every ``width`` words in a row. Fewer words make one shingle, unless none."""
     sizes = words.sizes
     spaced = np.insert(words.values, np.repeat(words.bounds[1:], width - 1), 0)
     windows = max(len(spaced) - width + 1, 0)

@@ -8,13 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordercast.llm import bpe, jobs
+from ordercast.llm import bpe, jobs, pieces, transducer
 from ordercast.llm.transducer import MergeTransducer, Utf8Stream
 from ordercast.llm.vocabulary import tokenizer_file
+from ordercast.llm.words import bytes_of
 from tests.llm.support import ODD_TEXTS, awkward_documents, texts_of
 from tests.support import assert_rows, frame, plan_of
 
@@ -45,6 +47,7 @@ def both(rank_file, ranks):
     return bpe.Codec(rank_file.read_bytes()), library(ranks)
 
 
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 TRICKY = st.text(" \t\n\r\x0b\x1c\x85\xa0 'sStrelvmd1２.!é×ж中🙂", max_size=40)
 
 
@@ -57,21 +60,33 @@ def test_any_text_is_encoded_as_by_the_library(both, texts):
     assert list(map(codec.decode, ids)) == texts
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(TRICKY | st.text("' \nslre") | st.text(ASSIGNED), min_size=1, max_size=4))
+def test_splitting_by_kind_finds_the_matches_of_the_pattern(texts):
+    found, bounds = pieces.split(pa.array(texts))
+    for text, start, stop in zip(texts, bounds, bounds[1:]):
+        assert found[start:stop].to_pylist() == regex.findall(pieces.SPLIT_PATTERN, text)
+
+
 @pytest.mark.parametrize("seed", range(20))
-def test_any_ranks_work_even_when_states_are_forgotten(seed):
+def test_any_ranks_work_even_when_states_are_forgotten(monkeypatch, seed):
+    monkeypatch.setattr(transducer, "TABLE_BITS", 6)
     draw = random.Random(seed)
     tokens = dict.fromkeys("".join(draw.choices("ab", k=draw.randint(2, 5))) for _ in range(25))
     ranks = BYTE_RANKS | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    machine, expected = MergeTransducer(ranks, max_transitions=draw.choice([3, 10_000])), library(ranks)
-    for _ in range(100):
-        text = "".join(draw.choices("ab", k=draw.randint(1, 40)))
-        assert machine.encode(text.encode()) == packed(expected.encode_ordinary(text))
+    machine = MergeTransducer.from_ranks(ranks, max_transitions=draw.choice([20, 10_000]))
+    texts = [
+        "".join(draw.choices("ab", k=draw.randint(0, draw.choice([5, 40])))) for _ in range(300)
+    ]
+    ids = machine.encode(bytes_of(pa.array(texts)))
+    assert [ids.at(n).tolist() for n in range(300)] == list(
+        map(library(ranks).encode_ordinary, texts)
+    )
 
 
 def test_lookahead_does_not_grow_with_the_piece(ranks):
-    machine = MergeTransducer(ranks)
-    for piece in (b"a" * 200_000, b"-" * 200_000, b"thereon" * 30_000):
-        machine.encode(piece)
+    machine = MergeTransducer.from_ranks(ranks)
+    machine.encode(bytes_of(pa.array([b"a" * 100_000, b"-" * 100_000, b"thereon" * 15_000])))
     assert machine.lookahead() < 100
 
 
@@ -81,7 +96,9 @@ def test_another_pattern_sees_whole_texts(rank_file, ranks):
     assert bpe.Codec(rank_file.read_bytes(), pattern).encode(pa.array([text])) == [expected]
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc3\xe0\xe4\xed\xf0\xf4\xff")).map(bytes)))
+@given(
+    st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc3\xe0\xe4\xed\xf0\xf4\xff")).map(bytes))
+)
 def test_chunks_decode_as_their_concatenation(chunks):
     stream = Utf8Stream()
     streamed = "".join(map(stream.feed, chunks)) + stream.finish()

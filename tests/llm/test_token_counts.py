@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 from ordercast.llm import jobs, token_counts
 from ordercast.llm.token_counts import CountCache, count_tokens
 from ordercast.llm.vocabulary import Vocabulary, tokenizer_file
-from ordercast.llm.word_memo import cut_before_spaces
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents, texts_of
 from tests.support import assert_rows, files_in, frame, rows_of
 
@@ -31,11 +30,20 @@ def encode():
     return encoder(BYTE_LEVEL)
 
 
+@pytest.fixture(scope="module")
+def compiled(spark):
+    return token_counts.counter(Vocabulary.load(spark, tokenizer_file(BYTE_LEVEL)))
+
+
+TRICKY = st.lists(
+    st.sampled_from([*"  \t\n\x1c\x85\xa0\u2003'sare1.,é×中", "<|endoftext|>"])
+).map("".join)
+
+
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"  \t\n\x85\xa0 'sa1.é×中", "<|endoftext|>"])).map("".join))
-def test_cutting_before_spaces_changes_no_token(encode, text):
-    words, _ = cut_before_spaces(pa.array([text]))
-    assert [token for word in words.to_pylist() for token in encode(word)] == encode(text)
+@given(st.lists(TRICKY | st.text(st.characters(max_codepoint=0x7FF)), min_size=1))
+def test_compiled_merges_count_as_the_library_does(compiled, encode, texts):
+    assert compiled(pa.array(texts)).tolist() == [len(encode(text)) for text in texts]
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json", "piece_bpe_32k.model"])
