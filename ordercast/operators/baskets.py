@@ -84,9 +84,8 @@ def extend_sets(held: DataFrame, prefix: list[str], last: str, added: str) -> Da
     partners = tiled.toDF(*prefix, added, "other_block", "own_block")
     # A stated number of tasks keeps Spark from merging tiles, whose output far exceeds their input.
     tile, tasks = [*prefix, "own_block", "other_block"], shuffle_tasks(held)
-    both = tiled.repartition(tasks, *tile).join(
-        partners.repartition(tasks, *tile).hint("merge"), tile
-    )
+    left, right = (side.repartition(tasks, *tile) for side in (tiled, partners))
+    both = left.join(right.hint("merge"), tile)
     return both.where(F.col(last) < F.col(added)).select(*prefix, last, added)
 
 
@@ -109,9 +108,8 @@ def _pairs_held(items: DataFrame, min_support: int) -> DataFrame:
     holders = aside.groupBy(F.col("a").alias("item"), "a.support").agg(
         F.collect_list("user_id").alias("holders")
     )
-    ends = proposed.select("a", "b").distinct().selectExpr(
-        "*", "stack(2, a, b, b, a) AS (item, partner)"
-    )
+    pairs = proposed.select("a", "b").distinct()
+    ends = pairs.selectExpr("*", "stack(2, a, b, b, a) AS (item, partner)")
     probed = (
         LookupTable(holders, ["item"], weight="support")
         .attach(ends, spread_by=["partner"], how="inner")

@@ -144,13 +144,12 @@ def refresh_stored_tables(
     earlier = files.listing(spark, folder if files.exists(spark, folder) else []).inputFiles()
     parts = parts_store.parts(cutoff)
     tables = {**parts._asdict(), "feature_set": features.labelled_from(parts, cutoff)}
+    values = {name: value.format(widest=max(spec.windows)) for name, value in CHECKSUMS.items()}
     summaries = [
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.expr(
-                f"coalesce(sum({CHECKSUMS[name]}), 0)".format(widest=max(spec.windows))
-            ).alias("value_sum"),
+            F.expr(f"coalesce(sum({values[name]}), 0) AS value_sum"),
             F.lit(not set(rows.inputFiles()).issubset(earlier)).alias("rebuilt"),
         )
         for name, rows in tables.items()

@@ -197,9 +197,8 @@ def import_csv_exports(
     the rows of all four tables under their ``table_name``, with nulls for columns that one lacks.
     """
     lines = {table: _exported_lines(spark, data_dir, table, csv_path) for table in SHOP_TABLES}
-    root, empty = output_folder(spark, output_dir), Shop(
-        *(no_rows(spark, TABLES[t]) for t in lines)
-    )
+    root = output_folder(spark, output_dir)
+    empty = Shop(*(no_rows(spark, TABLES[table]) for table in SHOP_TABLES))
     folder = f"{delivery_folder(root, empty, lines)}/tables"
     tables = [
         rows.select(F.lit(table).alias("table_name"), *columns_of(table))

@@ -86,9 +86,8 @@ def split_into_lines(exports: DataFrame, feed: Feed) -> DataFrame:
     text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
     lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"))
     raw = F.encode("line", "ISO-8859-1")
-    return exports.select(
-        "file_id", "file_name", F.posexplode(lines).alias("place", "line")
-    ).select(
+    split = exports.select("file_id", "file_name", F.posexplode(lines).alias("place", "line"))
+    return split.select(
         (F.col("file_id").cast("decimal(20)") * 2**31 + F.col("place")).alias("line_id"),
         "file_name",
         (raw if feed.encoding else F.make_valid_utf8(raw.cast("string"))).alias(feed.raw_column),

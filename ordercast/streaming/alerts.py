@@ -218,12 +218,9 @@ class BuyerAlerts(StreamJob):
     def _within_a_window(self, days: DataFrame) -> DataFrame:
         """The days that can still count. A user's cutoff only ever moves forward."""
         users = self.users.read().selectExpr("user_id", "last_action", f"{_ACTIVITY} AS activity")
-        dated = LookupTable(users, ["user_id"], weight="activity").attach(
-            days, spread_by=["sku_id"]
-        )
-        return dated.where(
-            F.coalesce(F.datediff("last_action", "action_day"), F.lit(0)) < self._reach
-        )
+        by_user = LookupTable(users, ["user_id"], weight="activity")
+        age = F.coalesce(F.datediff("last_action", "action_day"), F.lit(0))
+        return by_user.attach(days, spread_by=["sku_id"]).where(age < self._reach)
 
 
 class ReplayedBuyerAlerts(BuyerAlerts):

@@ -53,9 +53,8 @@ class UserSessions(StreamJob):
         """
         gap = seconds(self.gap_seconds)
         reach = spans.groupBy("user_id").agg(
-            (
-                F.min("session_start") - gap
-            ).alias("since"), (F.max("session_end") + gap).alias("until")
+            (F.min("session_start") - gap).alias("since"),
+            (F.max("session_end") + gap).alias("until"),
         )
         users, earliest = reach.agg(F.count("*"), F.min("since").cast("string")).first()
 

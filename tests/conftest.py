@@ -11,9 +11,7 @@ from tests.support import AS_IF_LARGE
 
 # On a few rows, compiling and loading generated code takes longer than running it.
 MANY_SMALL_QUERIES = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
 }

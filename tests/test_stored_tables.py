@@ -97,6 +97,5 @@ def test_the_next_fit_sees_late_actions(spark, awkward_dir, tmp_path):
     refreshed = files_in(tmp_path / "features")
     even_halves = sum((rows + 1) // 2 for rows in expected.to_pandas().label.value_counts())
     assert before < fitted_rows() == even_halves
-    assert files_in(tmp_path / "features") == refreshed and len(
-        list(tmp_path.glob("models/*"))
-    ) == 2
+    assert files_in(tmp_path / "features") == refreshed
+    assert len(list(tmp_path.glob("models/*"))) == 2

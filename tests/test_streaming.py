@@ -219,8 +219,7 @@ def test_a_late_action_counts_and_alerts_as_of_the_users_latest(spark, empty_dir
         spark, str(tmp_path), AlertRule(CountsViews(), date(2016, 3, 1), threshold=0.2)
     )
     job.start_from(read_shop(spark, empty_dir))
-    latest, too_old, in_window = [
-        acts(1, "10:00", 20)
-    ], [acts(1, "23:59", 5)], [acts(1, "00:00", 6)]
+    latest = [acts(1, "10:00", 20)]
+    too_old, in_window = [acts(1, "23:59", 5)], [acts(1, "00:00", 6)]
     assert deliver(job, latest, too_old).isEmpty()
     assert_rows(deliver(job, latest, too_old, [], in_window), [(1, 1, at("10:00", 20), 0.2)])
