@@ -103,13 +103,10 @@ def _scan(html: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _opened(name: str, attributes: str, around: _Element) -> _Element:
-    named = bool(attributes) and name not in (
-        "html", "body", "main"
-    ) and _names_furniture(attributes)
+    named = name not in ("html", "body", "main") and _names_furniture(attributes)
     # Some sites wrap the whole page in a form, and some never close their menu or header.
-    escapes = name == "main" or (
-        name == "article" and around.furniture in ("form", "nav", "header")
-    )
+    is_wrapper = around.furniture in ("form", "nav", "header")
+    escapes = name == "main" or (name == "article" and is_wrapper)
     furniture = None if escapes else around.furniture
     if named or name in FURNITURE_ELEMENTS:
         furniture = name

@@ -9,6 +9,7 @@
    verified. Candidate pairs never become rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -33,6 +34,8 @@ BLOCK_SHINGLES = 500_000
 
 _DIGEST = ["xor_of_set", "sum_of_set"]
 
+Solver = Callable[[Tile, np.ndarray], pa.Table]
+
 
 class JaccardJoin:
     """The links among ``docs`` (``doc_id``, ``text``) under a similarity rule.
@@ -60,9 +63,11 @@ class JaccardJoin:
             F.max(F.size("keys")).alias("n_keys"),
         )
         self._sets = LookupTable(sets, _DIGEST, weight="copies")
+
         wanted = self._sets.rows.select("representative", "n_keys")
         suspects = materialize(_not_alone(self._linkable.select("doc_id", "keys"), wanted))
         self._texts = materialize(only_keys(texts, suspects).distinct())
+
         self._members = materialize(self._cell_members())
         cells = self._members.groupBy("cell").agg(
             F.count("*").alias("texts"), F.ceil(F.sum("blocks") / 2).alias("parts")
@@ -140,16 +145,15 @@ class JaccardJoin:
     def _connect(self, tiled: DataFrame) -> DataFrame:
         return self._in_tiles(tiled, _spanning_links, "node long, root long")
 
-    def _in_tiles(self, tiled: DataFrame, solve, columns: str) -> DataFrame:
+    def _in_tiles(self, tiled: DataFrame, solve: Solver, columns: str) -> DataFrame:
         """Send each member's text and ``label`` to all its ``tiles``, and solve every tile."""
         rule = self._rule
 
         def solve_tile(rows: pa.Table) -> pa.Table:
             return solve(Tile(rows["text"].combine_chunks(), rule), rows["label"].to_numpy())
 
-        placed = tiled.join(self._texts, "doc_id").select(
-            "cell", F.inline("tiles"), "label", "text"
-        )
+        texts = tiled.join(self._texts, "doc_id")
+        placed = texts.select("cell", F.inline("tiles"), "label", "text")
         return placed.groupBy("cell", "row", "column").applyInArrow(solve_tile, columns)
 
 

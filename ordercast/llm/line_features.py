@@ -73,9 +73,8 @@ def describe_lines(texts: pa.Array) -> Lines:
         ]
     )
     size_class = np.searchsorted(WORD_COUNT_STEPS, n_words)[:, None] * (len(SHARE_STEPS) + 1)
-    codes = np.searchsorted(
-        SHARE_STEPS, shares
-    ) + size_class + np.arange(FEATURES) * CODES_PER_FEATURE
+    first_codes = np.arange(FEATURES) * CODES_PER_FEATURE
+    codes = first_codes + size_class + np.searchsorted(SHARE_STEPS, shares)
     first_lines = np.searchsorted(line_starts, content.bounds)
     bounds = np.searchsorted(filled, first_lines)
     return Lines(codes, lengths, filled + 1 - np.repeat(first_lines[:-1], np.diff(bounds)), bounds)

@@ -106,9 +106,8 @@ class Mix:
         return placed.orderBy(*(f"use.{name}" for name in _ORDER)).select("doc.*")
 
     def _steps(self) -> DataFrame:
-        return with_position(
-            self._uses().withColumn("all", F.lit(0)), "step", ["all"], _ORDER, start=0
-        )
+        uses = self._uses().withColumn("all", F.lit(0))
+        return with_position(uses, "step", ["all"], _ORDER, start=0)
 
     def _uses(self) -> DataFrame:
         middle = F.col("epoch") * F.col("source_size") + F.col("served") - F.col("size") / 2
@@ -168,16 +167,15 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     limit = F.col("source_size") * max_epochs
     level, full_sources = 0.0, None
     while True:
-        is_full = limit < F.col("weight") * level
+        demand = F.col("weight") * level
+        is_full = limit < demand
         now_full, words_of_full, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, limit)), F.sum(
-                F.when(~is_full, F.col("weight"))
-            )
+            F.count_if(is_full),
+            F.sum(F.when(is_full, limit)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if now_full == full_sources or not open_weight:
-            return sources.withColumn(
-                "target", F.least(limit.cast("double"), F.col("weight") * level)
-            )
+            return sources.withColumn("target", F.least(limit.cast("double"), demand))
         level, full_sources = max(level, (budget - (words_of_full or 0)) / open_weight), now_full
 
 

@@ -250,9 +250,8 @@ def _word_counts(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndar
     totals = np.array([total or 0 for total in sums]).reshape(FOLDS, 2)
     seen, toxic = sum(map(F.col, cells)), sum(map(F.col, list(cells)[1::2]))
     lean = (toxic - seen * float(totals[:, 1].sum() / max(totals.sum(), 1))) / F.sqrt(seen)
-    top = counts.where(
-        (toxic > 1) & (lean > 0)
-    ).orderBy(lean.desc(), "word").limit(max_words).toArrow()
+    leaning = counts.where((toxic > 1) & (lean > 0))
+    top = leaning.orderBy(lean.desc(), "word").limit(max_words).toArrow()
     by_cell = np.column_stack([top[name].to_numpy() for name in cells]).reshape(-1, FOLDS, 2)
     return top["word"].to_numpy().view(np.uint64), by_cell, totals
 

@@ -78,20 +78,16 @@ class MergeTransducer:
             self._make_room(states)
             states, firsts, counts = self._look_up(states * SYMBOLS + symbols[at])
             piece, place = enumerate_lists(counts)
-            ids[written[piece] + place] = np.frombuffer(self._output, np.uint32)[
-                firsts[piece] + place
-            ]
+            emitted = np.frombuffer(self._output, np.uint32)[firsts[piece] + place]
+            ids[written[piece] + place] = emitted
             going = at + 1 < ends
-            at, ends, written, states = at[going] + 1, ends[going], (
-                written + counts
-            )[going], states[going]
+            at, ends, written, states = (x[going] for x in (at + 1, ends, written + counts, states))
         for piece, start in enumerate(written):
             emitted = array("I")
             for symbol in symbols[at[piece] : ends[piece]].tolist():
                 self._make_room(states)
-                states[piece], first, count = self._transition(
-                    int(states[piece]) * SYMBOLS + symbol
-                )
+                code = int(states[piece]) * SYMBOLS + symbol
+                states[piece], first, count = self._transition(code)
                 emitted += self._output[first : first + count]
             ids[start : start + len(emitted)] = emitted
         filled = np.flatnonzero(ids >= 0)

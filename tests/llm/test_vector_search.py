@@ -117,8 +117,7 @@ def test_approximate_search_on_odd_rows(spark):
 
 def test_recall_of_the_approximate_job(spark, large_dir):
     rows = read_embeddings(spark, large_dir)
-    found, exact = jobs.approximate_neighbours(spark, large_dir), top_k(
-        rows.where("vec_id % 20 = 0"), rows, 20
-    )
+    found = jobs.approximate_neighbours(spark, large_dir)
+    exact = top_k(rows.where("vec_id % 20 = 0"), rows, 20)
     assert vectors.recall(found, exact) >= 0.95
     assert found.select("query_id", "vec_id").distinct().count() == exact.count()
