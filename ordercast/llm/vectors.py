@@ -9,7 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordercast.llm.words import enumerate_lists
@@ -41,6 +41,11 @@ def part_of(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
 
+def one_task_each(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by a part number. Spark would merge parts by size, but their work far exceeds that."""
+    return rows.repartitionById(parts, part).groupBy(part)
+
+
 def as_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """Columns of vectors as matrices of one width; shorter vectors are filled up with zeros."""
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]
@@ -87,14 +92,17 @@ def search_in_tiles(
             list(found), pa.schema({"query_id": "int64", "vec_id": "int64", "score": score})
         )
 
+    def tiles_from(first: Column, count: int, step: int) -> Column:
+        return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
+
     left = queries.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("to_shard"),
-        part_of("vec_id", blocks).alias("block"),
+        tiles_from(part_of("vec_id", blocks), shards, blocks).alias("query_tile"),
         F.col("vec_id").alias("query_id"),
         F.col("embedding").alias("query"),
     )
-    right = sharded.withColumn("to_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tiles = left.groupBy("to_shard", "block").cogroup(right.groupBy("shard", "to_block"))
+    right = sharded.withColumn("tile", tiles_from(F.col("shard") * blocks, blocks, 1))
+    count = shards * blocks
+    tiles = one_task_each(left, "query_tile", count).cogroup(one_task_each(right, "tile", count))
     found = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
