@@ -30,8 +30,8 @@ def fail_after(step: Callable, calls: int = 1) -> Callable:
     """A stand-in for ``step`` that does its work, but stops the job after that many calls."""
     counter = itertools.count(1)
 
-    def stand_in(*arguments):
-        step(*arguments)
+    def stand_in(*arguments, **options):
+        step(*arguments, **options)
         if next(counter) >= calls:
             raise Stopped
 

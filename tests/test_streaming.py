@@ -23,7 +23,7 @@ from ordercast.streaming.live_table import LiveTable
 from ordercast.streaming.replay import replay_in_order
 from ordercast.streaming.sessions import UserSessions
 from tests.datasets import action, add_file
-from tests.support import assert_matches_sql, assert_rows, fail_after, frame, rows_of
+from tests.support import Stopped, assert_matches_sql, assert_rows, fail_after, frame, rows_of
 
 
 def deliver(job, *batches):
@@ -54,13 +54,22 @@ def test_a_stop_between_write_and_commit_changes_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, job
 ):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(BatchTable, "write", fail_after(BatchTable.write, 2))
+        # The pieces and their receipt come first, so this stops the stream at its second write.
+        patch.setattr(BatchTable, "write", fail_after(BatchTable.write, 4))
         job(spark, awkward_dir, output_dir=str(tmp_path))
     resumed = job(spark, awkward_dir, output_dir=str(tmp_path))
     assert_matches_sql(resumed, awkward_dir, getattr(live_sql, job.__name__.upper()))
     assert len(list(tmp_path.rglob("rows/batch=*"))) >= live.BATCHES
 
 
+def test_pieces_cut_before_a_stop_are_not_streamed_twice(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(BatchTable, "write", fail_after(BatchTable.write))
+        live.stream_window_counts(spark, awkward_dir, output_dir=str(tmp_path), batches=1)
+    resumed = live.stream_window_counts(spark, awkward_dir, output_dir=str(tmp_path), batches=1)
+    assert_matches_sql(resumed, awkward_dir, live_sql.STREAM_WINDOW_COUNTS)
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
     log = read_actions(spark, awkward_dir)
     by_month = log.withColumn("action_month", F.col("action_time").cast("string").substr(1, 7))
