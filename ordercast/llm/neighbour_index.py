@@ -59,7 +59,10 @@ class NeighbourIndex:
             return _linked_rows(rows, degree, beam)
 
         sharded = _directed(candidates).withColumn("shard", vectors.part_of("vec_id", shards))
-        return cls(sharded.groupBy("shard").applyInArrow(build_shard, INDEX_SCHEMA), shards)
+        return cls(
+            vectors.one_task_each(sharded, "shard", shards).applyInArrow(build_shard, INDEX_SCHEMA),
+            shards,
+        )
 
     def save(self, path: str) -> "NeighbourIndex":
         """Write the index, and return it as stored."""
@@ -110,9 +113,8 @@ def _linked_rows(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     layers = SmallWorld.build(points[first_rows], degree, beam).layers
 
     row_of_link = np.concatenate([np.repeat(first_rows[: len(x)], x.shape[1]) for x in layers])
-    links = np.concatenate([layer.ravel() for layer in layers])[
-        np.argsort(row_of_link, kind="stable")
-    ]
+    by_row = np.argsort(row_of_link, kind="stable")
+    links = np.concatenate([layer.ravel() for layer in layers])[by_row]
     neighbours = list_column(links, bounds_of(np.bincount(row_of_link, minlength=len(points))))
     columns = {name: rows[name] for name in ("shard", "vec_id", "embedding")}
     numbers = {"node": nodes.astype(np.int32), "degree": np.full(len(points), degree, np.int32)}

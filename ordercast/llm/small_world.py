@@ -15,6 +15,9 @@ NO_NODE = -1
 BATCH = 256
 EXPANDED_PER_STEP = 4
 
+# The neighbours of so many queries fit the processor's cache while they are scored.
+SCORED_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class SmallWorld:
@@ -57,7 +60,10 @@ class SmallWorld:
         return self._search_layer(self.layers[0], queries, nodes, beam)[0]
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = np.matvec(self.points.take(nodes, axis=0, mode="wrap"), queries)
+        products = np.empty(nodes.shape)
+        for start in range(0, len(nodes), SCORED_AT_ONCE):
+            some = slice(start, start + SCORED_AT_ONCE)
+            products[some] = np.matvec(self.points.take(nodes[some], 0, mode="clip"), queries[some])
         return np.where(nodes == NO_NODE, -np.inf, products)
 
     def _search_layer(
@@ -65,40 +71,38 @@ class SmallWorld:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Expand the best nodes of each query's beam, from ``nodes`` on, until all are expanded."""
         row = np.arange(len(queries))[:, None]
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[row, nodes] = seen[:, NO_NODE] = True
+        seen, origin = np.zeros(len(queries) * (len(layer) + 1), bool), row * (len(layer) + 1) + 1
+        seen[origin + nodes] = True
         scores = self._scores(queries, nodes)
         waiting = scores.copy()
         while (waiting > -np.inf).any():
             reached = []
             for place in _best_places(waiting, EXPANDED_PER_STEP).T[:, :, None]:
-                neighbours = layer[nodes[row, place][:, 0]]
-                neighbours[seen[row, neighbours] | (waiting[row, place] == -np.inf)] = NO_NODE
-                seen[row, neighbours], waiting[row, place] = True, -np.inf
-                reached.append(neighbours)
+                neighbours = layer.take(nodes[row, place][:, 0], axis=0)
+                neighbours[waiting[row, place][:, 0] == -np.inf] = NO_NODE
+                marks = origin + neighbours
+                reached.append(np.where(seen.take(marks), NO_NODE, neighbours))
+                seen[marks], waiting[row, place] = True, -np.inf
             new = np.sort(np.hstack(reached), axis=1)
             new = new[:, (new != NO_NODE).any(0)]
             new_scores = self._scores(queries, new)
             nodes, scores = np.hstack([nodes, new]), np.hstack([scores, new_scores])
             kept = row, _best_places(scores, beam)
-            nodes, scores, waiting = nodes[kept], scores[kept], np.hstack(
-                [waiting, new_scores]
-            )[kept]
+            nodes, scores = nodes[kept], scores[kept]
+            waiting = np.hstack([waiting, new_scores])[kept]
         return nodes, scores
 
     def _insert(self, batch: np.ndarray, degree: int, beam: int) -> None:
         queries, row = self.points[batch], np.arange(len(batch))[:, None]
         # The graph cannot lead a node to the earlier ones of its own batch.
         earlier = batch < batch[:, None]
-        mates, mate_scores = np.where(earlier, batch, NO_NODE), np.where(
-            earlier, queries @ queries.T, -np.inf
-        )
+        mates = np.where(earlier, batch, NO_NODE)
+        mate_scores = np.where(earlier, queries @ queries.T, -np.inf)
         nodes = np.zeros((len(batch), 1), np.int32)
         for layer in reversed(self.layers):
             joins = batch[0] < len(layer)
-            nodes, scores = self._search_layer(
-                layer, queries, nodes, beam if joins else EXPANDED_PER_STEP
-            )
+            width = beam if joins else EXPANDED_PER_STEP
+            nodes, scores = self._search_layer(layer, queries, nodes, width)
             if joins:
                 nearest = row, _best_places(np.hstack([scores, mate_scores]), beam)
                 chosen = self._choose(batch, np.hstack([nodes, mates])[nearest], degree)
@@ -119,9 +123,8 @@ class SmallWorld:
         crowded = shortest_first[lengths[shortest_first] > places]
         for start in range(0, len(crowded), BATCH):
             some = crowded[start : start + BATCH]
-            layer[targets[some]] = self._choose(
-                targets[some], lists[some, : lengths[some[-1]]], places
-            )
+            candidates = lists[some, : lengths[some].max()]
+            layer[targets[some]] = self._choose(targets[some], candidates, places)
 
     def _choose(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """The nearest candidates, preferring those that are not nearer still to a chosen one."""
