@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. A null or empty text scores 0 for quality,
-links with no other, holds no personal data, has no words to mix and encodes to no tokens.
+links with no other, holds no personal data, has no words to mix and encodes to no tokens. Repeated
+rows stay together, extra columns pass through, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

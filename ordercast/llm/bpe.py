@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding of whole tables, without a shuffle.
 
 ``ids`` is a binary column of little-endian unsigned 32-bit integers, the form that training loaders
-map into memory. Every input row gives one output row, repeats and null keys included, and an
-output column replaces an input column of its name.
+map into memory. Every input row gives one output row, repeats and null keys included, and an output
+column replaces an input column of its name. Texts of any length are encoded whole, and an empty
+table gives no rows.
 """
 
 import base64

@@ -50,6 +50,7 @@ def top_k(
     Both tables have ``vec_id`` and ``embedding``; ``vectors.usable_vectors`` says which rows count.
     A query never finds its own id, ties go to the lower id, and missing components count as 0.
     Integer vectors get exact long scores, which stop at the ends of that type; others get doubles.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     kinds = [rows.schema["embedding"].dataType.elementType for rows in (queries, candidates)]
     shards = vectors.parts_needed(candidates, shard_rows)

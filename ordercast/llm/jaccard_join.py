@@ -40,10 +40,11 @@ Solver = Callable[[Tile, np.ndarray], pa.Table]
 class JaccardJoin:
     """The links among ``docs`` (``doc_id``, ``text``) under a similarity rule.
 
-    Words are runs of anything but ASCII white space, and shingles are compared by 64-bit hashes.
-    No link is lost, whatever the size of a group. A null text or one without words links with
-    nothing, and neither does a row without ``doc_id``. Rows that share a ``doc_id`` are one
-    document that links through any of its texts. Other columns are ignored.
+    Words are runs of anything but ASCII white space, and shingles are compared by 64-bit hashes. No
+    link is lost, whatever the size of a group. A null text or one without words links with nothing,
+    and neither does a row without ``doc_id``. Rows that share a ``doc_id`` are one document that
+    links through any of its texts. Other columns are ignored. Texts of any length count whole, and
+    an empty table gives no rows.
     """
 
     def __init__(

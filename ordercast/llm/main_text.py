@@ -69,7 +69,9 @@ class Extractor:
 
         Character references are decoded. Scripts, styles and marked page furniture, such as menus,
         adverts and comments, are left out even in the midst of the article. A null page, or one
-        without such words, gives the empty text. Every row is treated on its own.
+        without such words, gives the empty text. Every row is treated on its own. A column named
+        ``text`` is replaced. Pages of any length count whole, the first of equally good regions
+        wins, and an empty table gives no rows.
         """
 
         def main_texts(htmls: pa.Array) -> list:

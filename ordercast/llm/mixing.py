@@ -48,7 +48,8 @@ class Mix:
     A source without a schedule weighs nothing, as do null and negative weights. Null and empty
     texts have size 0 and are not taken. Rows that share ``doc_id`` and ``source``, nulls included,
     are one document: their sizes add up and they stay together. The same ``seed`` gives the same
-    mix on any cluster.
+    mix on any cluster. Equal positions are ordered by source key and ``doc_id``. Other columns play
+    no part. Texts of any length count whole, and an empty table gives no rows.
     """
 
     def __init__(

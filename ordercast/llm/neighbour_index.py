@@ -86,7 +86,8 @@ class NeighbourIndex:
 
         Queries count as candidates do. A query never finds its own id, gets all candidates if there
         are no more than ``k``, and ties go to the lower id. Missing components count as 0. A wider
-        ``beam`` finds more of the true neighbours, which ``vectors.recall`` measures.
+        ``beam`` finds more of the true neighbours, which ``vectors.recall`` measures. Other columns
+        are ignored, and an empty table on either side gives no rows.
         """
         return vectors.search_in_tiles(
             _directed(queries),

@@ -29,7 +29,8 @@ def pseudonymise(docs: DataFrame, key: bytes, *, findings: str | None = None) ->
 
     If ``findings`` names a column, it is added, or replaced, with the ``kind``, ``start`` and
     ``end`` of each pseudonym in the new text (code points from 0, the end excluded). A null text
-    stays null and has no findings. Every row is treated on its own, repeats included.
+    stays null and has no findings. Every row is treated on its own, repeats included. Texts of any
+    length are searched whole, and an empty table gives no rows.
     """
     return _permute_texts(docs, Permutation(key), findings)
 

@@ -59,7 +59,8 @@ class QualityModel:
 
         ``good_share`` is the mean chance of the lines to be good, weighted by their length, and
         ``score`` the chance that the document is. A null text, or one without words, scores 0.
-        Every row is scored on its own, and the new columns replace any of their names.
+        Every row is scored on its own, and the new columns replace any of their names. Texts of any
+        length count whole, and an empty table gives no rows.
         """
         return map_texts(
             docs, self._scores, "score double, good_share double, n_lines long", keep=keep

@@ -75,7 +75,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
 
     The file is a ``tokenizers`` .json or a ``sentencepiece`` .model. No special token is added, and
     nothing is cut or padded. Content is normalised only in ways that no tokenizer can notice: null
-    is the empty text, and bytes that are not UTF-8 are U+FFFD. Other columns are ignored.
+    is the empty text, and bytes that are not UTF-8 are U+FFFD. Other columns are ignored. Texts of
+    any length count whole, and an empty table gives no rows.
     """
     vocabulary = Vocabulary.load(docs.sparkSession, tokenizer_file)
     if vocabulary.suffix not in LIBRARIES:

@@ -163,8 +163,9 @@ class ToxicityModel:
 
         ``score`` is the chance that the document is toxic. ``passages`` lists every segment whose
         ``p_value`` is at most ``significance``; ``start`` and ``end`` count code points from 0, the
-        end excluded. A null or empty text scores like any text without a signal word. Every row
-        is scored on its own, and the new columns replace any of their names.
+        end excluded. A null or empty text scores like any text without a signal word. Every row is
+        scored on its own, and the new columns replace any of their names. Texts of any length count
+        whole, and an empty table gives no rows.
         """
 
         def score_texts(texts: pa.Array) -> list:
