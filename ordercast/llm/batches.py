@@ -6,14 +6,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordercast.shipping import ship_library
 
 # Work arrays are some tens of times the size of the text that they describe.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * SLICE_BYTES
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the workers and, unless the session has chosen, make its batches small.
+
+    A batch of long texts is held several times over outside the heap, in the JVM and in Python.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def map_texts(
@@ -29,7 +42,7 @@ def map_texts(
     ``compute`` gets whole texts and returns one column for each of ``adds``. It sees null as the
     empty text, and bytes that are not UTF-8 as U+FFFD. An added column replaces one of its name.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(adds)
     replaced = {name.lower() for name in added.names}
     kept = [n for n in (rows.columns if keep is None else keep) if n.lower() not in replaced]

@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.llm.batches import map_texts
+from ordercast.llm.batches import map_texts, prepare_workers
 from ordercast.llm.pieces import SPLIT_PATTERN, split
 from ordercast.llm.transducer import MergeTransducer, Utf8Stream
 from ordercast.llm.vocabulary import Vocabulary
 from ordercast.llm.words import Lists, bytes_of
-from ordercast.shipping import ship_library
 
 ID_TYPE = np.dtype("<u4")
 DECODE_WINDOW = 4096
@@ -96,7 +95,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     An id that is cut off or unknown, and bytes that form no character, become U+FFFD.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     vocabulary = Vocabulary.load(encoded.sparkSession, rank_file)
 
     @F.arrow_udf("string")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ordercast.llm.batches import prepare_workers
 from ordercast.llm.feistel import Permutation
 from ordercast.llm.pii_formats import CANDIDATE, KINDS
-from ordercast.shipping import ship_library
 
 RESULT_TYPE = "text string, findings array<struct<kind: string, start: int, end: int>>"
 
@@ -63,7 +63,7 @@ def permute_text(text: str, move: Permutation) -> tuple[str, list[tuple[str, int
 def _permute_texts(docs: DataFrame, move: Permutation, findings: str | None) -> DataFrame:
     if not move.key:
         raise ValueError("the key must not be empty")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     changes = _changes(F.make_valid_utf8("text"), move)
     columns = {"text": F.coalesce(changes["text"], "text")}
     return docs.withColumns(columns | ({findings: changes["findings"]} if findings else {}))
@@ -77,9 +77,8 @@ def _changes(text: Column, move: Permutation) -> Column:
     @F.arrow_udf(result_type)
     def permute_texts(texts: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)
-        for row in pc.indices_nonzero(
-            pc.match_substring_regex(texts, _TELLTALE.pattern)
-        ).to_pylist():
+        has_telltale = pc.match_substring_regex(texts, _TELLTALE.pattern)
+        for row in pc.indices_nonzero(has_telltale).to_pylist():
             new_text, found = permute_text(texts[row].as_py(), move)
             if found:
                 results[row] = new_text, found
