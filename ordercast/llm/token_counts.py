@@ -93,11 +93,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
         F.min("row_key").alias("row_key"), F.count("*").alias("copies")
     )
     misses = materialize(wanted.join(cache.read(), "digest", "left_anti").select("row_key"))
-    if missing := misses.count():
-        if 2 * missing <= digests.count():
-            texts = only_keys(contents, misses)
-        else:
-            texts = without_keys(contents, materialize(digests.select("row_key").subtract(misses)))
+    if not misses.isEmpty():
+        texts = _one_row_each(contents, digests, misses)
         cache.append(
             map_texts(
                 texts.select(_digest(), "text"),
@@ -111,6 +108,31 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
     return counted.select("doc_id", "n_bytes", "n_tokens")
 
 
+def _one_row_each(contents: DataFrame, digests: DataFrame, misses: DataFrame) -> DataFrame:
+    """The rows of ``contents`` whose ``row_key`` is among the ``misses``, without repeats.
+
+    Only the smaller part of the texts, wanted or not, goes through a join, and only rows that are
+    known to repeat are shuffled to be made distinct.
+    """
+    missed = misses.withColumn("missed", F.lit(True))
+    keys = materialize(
+        digests.groupBy("row_key").count().join(missed, "row_key", "left").fillna(False)
+    )
+    is_single = F.expr("missed AND count = 1")
+    is_repeated = F.expr("missed AND count > 1")
+    singles, repeated, all_keys = keys.agg(
+        F.count_if(is_single), F.count_if(is_repeated), F.count("*")
+    ).first()
+    if 2 * singles <= all_keys:
+        rows = only_keys(contents, keys.where(is_single).select("row_key"))
+    else:
+        rows = without_keys(contents, keys.where(~is_single).select("row_key"))
+    if not repeated:
+        return rows
+    repeats = only_keys(contents, keys.where(is_repeated).select("row_key"))
+    return rows.unionByName(repeats.distinct())
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
 

@@ -54,17 +54,34 @@ def test_odd_rows_under_every_tokenizer_in_one_cache(spark, tmp_path_factory, na
     assert_rows(counted, [(n, len(text.encode()), len(encode(text))) for n, text in texts])
 
 
-def test_only_distinct_misses_are_encoded(spark, as_if_large, tmp_path, monkeypatch):
-    encoded, map_texts, path = [], token_counts.map_texts, tokenizer_file(BYTE_LEVEL)
+@pytest.fixture
+def encoded(monkeypatch):
+    """For each run, the texts that reached the tokenizer, sorted and joined."""
+    runs, map_texts = [], token_counts.map_texts
 
     def recording(rows, *rest, **options):
-        encoded.append("".join(text for (text,) in rows_of(rows.select("text"))))
+        runs.append("".join(text for (text,) in rows_of(rows.select("text"))))
         return map_texts(rows, *rest, **options)
 
+    monkeypatch.setattr(token_counts, "map_texts", recording)
+    return runs
+
+
+@pytest.mark.parametrize("others", ["b", "bcdefg"])
+def test_a_repeated_row_is_encoded_once(spark, as_if_large, tmp_path, encoded, others):
+    rows = [*enumerate(others), *[(7, "a")] * 50, *[(None, "z")] * 3]
+    docs = frame(spark, "doc_id BIGINT, text STRING", rows)
+    counted = count_tokens(docs, tokenizer_file(BYTE_LEVEL), str(tmp_path))
+    assert_rows(counted, [(n, 1, 1) for n, _ in rows])
+    assert encoded == [f"a{others}z"]
+
+
+def test_only_distinct_misses_are_encoded(spark, as_if_large, tmp_path, encoded):
+    path = tokenizer_file(BYTE_LEVEL)
+
     def counts(texts):
         return [n for *_, n in rows_of(count_tokens(documents(spark, texts), path, str(tmp_path)))]
 
-    monkeypatch.setattr(token_counts, "map_texts", recording)
     # A made-up count, stored twice, shows that a hit is read and not computed.
     cache = CountCache.of(spark, str(tmp_path), Vocabulary.load(spark, path))
     for _ in range(2):
