@@ -14,6 +14,13 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+# The standard elements that structure a page. Tags of any name not listed share one feature.
+STRUCTURE = set(
+    "address article blockquote body caption center colgroup dd details div dl dt fieldset "
+    "figcaption figure h1 h2 h3 h4 h5 h6 head hgroup html legend li main ol p picture pre section "
+    "summary table tbody td tfoot th thead tr ul".split()
+)
+_STANDARD = VOID | INLINE | STRUCTURE
 
 # Elements, and words of class, id and role attributes, that mark what is never part of an article.
 FURNITURE_ELEMENTS = set(
@@ -81,7 +88,8 @@ def tokenize(html: str) -> list[Token]:
         gap = "" if name in INLINE else " "
         element = around if closing else _opened(name, attributes, around)
         if not element.furniture:
-            tokens.append(Token(f"<{closing}{name}>", 1, gap, around.mark))
+            kind = name if name in _STANDARD else "custom"
+            tokens.append(Token(f"<{closing}{kind}>", 1, gap, around.mark))
         elif not around.furniture:
             tokens.append(Token(FURNITURE, 1, gap, around.mark))
         if not (closing or name in VOID or (name == "svg" and attributes.endswith("/"))):

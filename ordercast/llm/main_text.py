@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from ordercast.llm.batches import map_texts
 from ordercast.llm.html_tokens import INLINE, LINK_WORD, UNMARKED, WORD, Token, tokenize
 
-MAX_FEATURES = 10_000
-
 # Where a token lies: within the element that marks the article, beside it, or on a page without.
 INSIDE, OUTSIDE, UNKNOWN = "inside", "outside", "unknown"
 
@@ -50,15 +48,16 @@ class Extractor:
 
     @classmethod
     def fit(cls, pages: DataFrame) -> "Extractor":
-        """Learn from all ``pages`` whose ``html`` marks its article. Without any, priors decide."""
+        """Learn from all ``pages`` whose ``html`` marks its article. Without any, priors decide.
+
+        Every token counts. There are a few hundred features at most, whatever the pages hold.
+        """
         adds = "seen array<struct<zone: string, kind: string, inside: long, total: long>>"
         counts = (
             map_texts(pages, _feature_counts, adds, keep=[], column="html")
             .select(F.inline("seen"))
             .groupBy("zone", "kind")
-            .agg(F.sum("inside"), F.sum("total").alias("total"))
-            .orderBy(F.desc("total"), "zone", "kind")
-            .limit(MAX_FEATURES)
+            .agg(F.sum("inside"), F.sum("total"))
         )
         return cls(
             {(zone, kind): (inside, total) for zone, kind, inside, total in counts.collect()}

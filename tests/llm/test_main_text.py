@@ -67,6 +67,12 @@ def test_labelled_pages_teach_where_unlabelled_ones_end(spark):
     assert Extractor.fit(labelled).text_of(body + plug) == " ".join(["word"] * 30)
 
 
+def test_any_number_of_tag_names_is_counted_in_a_few_features(spark):
+    tags = "".join(f"<x-{number}>" for number in range(20_000))
+    counts = Extractor.fit(frame(spark, "html STRING", [(f"<article>one{tags}two",)])).counts
+    assert counts[UNKNOWN, "<custom>"] == (20_000, 20_000) and len(counts) < 10
+
+
 def test_odd_pages(spark, fitted):
     long = "<p>some words" * 100_000
     cases = [
