@@ -6,7 +6,8 @@
    segments, so that a passage which many documents share brings none of them together. Buckets
    that have the same lowest document form one cell, because near copies meet in many buckets.
 4. Cells are cut into tiles of bounded size, where pairs are tested by Hamming distance and then
-   verified. Candidate pairs never become rows.
+   verified. Candidate pairs never become rows. In a crowded cell, no tile is spent on texts that
+   are connected already, nor on texts that each have too many shingles of their own.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.llm.batches import map_texts
+from ordercast.llm.batches import list_column, map_texts
 from ordercast.llm.parity_sketch import BANDS_TYPE, Similarity, Tile, band_keys
 from ordercast.llm.selection import only_keys, without_keys
 from ordercast.operators.graph import component_roots
@@ -32,6 +33,12 @@ COARSE, FINE = 1.25, 2.5
 BLOCK_TEXTS = 128
 BLOCK_SHINGLES = 500_000
 
+# How a text stands in a crowded cell. It is settled within the largest component. Outside it, lone
+# texts cannot link with each other, and open ones may link with any.
+STANDINGS = LONE, OPEN, SETTLED = ["lone", "open", "settled"]
+# Up to so many open blocks, trying all their pairs costs less than looking for lone texts.
+FEW_BLOCKS = 8
+
 _DIGEST = ["xor_of_set", "sum_of_set"]
 
 Solver = Callable[[Tile, np.ndarray], pa.Table]
@@ -88,7 +95,7 @@ class JaccardJoin:
         members = self._cells.attach(self._members, spread_by=["doc_id"], how="inner")
         block = _pick(F.col("parts"))
         tiled = members.withColumns(
-            {"label": F.col("doc_id"), "tiles": _tiles_with(block, F.col("parts"))}
+            {"label": F.col("doc_id"), "tiles": _tiles_with(block, F.lit(0), F.col("parts"))}
         )
         columns = "low_id long, high_id long, n_common long, n_union long"
         return self._in_tiles(tiled, _all_links, columns).distinct()
@@ -111,8 +118,7 @@ class JaccardJoin:
         edges = self._connect(members.withColumns({"label": F.col("doc_id"), "tiles": tiles}))
         roots = component_roots(edges.union(self.membership()))
         if not self._cells.rows.where("parts > 1").isEmpty():
-            edges = materialize(self._connect(_open_tiles(members.where("parts > 1"), roots)))
-            roots = roots if edges.isEmpty() else component_roots(roots.union(edges))
+            roots = self._completed(roots, members.where("parts > 1"))
         return roots.toDF("doc_id", "component_id")
 
     def _cell_members(self) -> DataFrame:
@@ -143,6 +149,62 @@ class JaccardJoin:
             .distinct()
         )
 
+    def _completed(self, roots: DataFrame, members: DataFrame) -> DataFrame:
+        """``roots`` after trying all pairs of these cells that may still join two components."""
+        labelled = materialize(
+            members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+                "cell", "doc_id", "blocks", F.coalesce("root", "doc_id").alias("label")
+            )
+        )
+        components = labelled.groupBy("cell", "label").agg(F.sum("blocks").alias("blocks"))
+        cells = components.groupBy("cell").agg(
+            F.max_by("label", "blocks").alias("largest"),
+            F.lit(0).alias(LONE),
+            F.ceil(F.sum("blocks") - F.max("blocks")).alias(OPEN),
+            F.ceil(F.max("blocks")).alias(SETTLED),
+            F.sum("blocks").alias("weight"),
+        )
+        divided = LookupTable(cells.where(F.col(OPEN) > 0), ["cell"], weight="weight")
+        (most_open,) = divided.rows.agg(F.max(OPEN)).first()
+        if not most_open:
+            return roots
+        standing = F.when(F.col("label") == F.col("largest"), SETTLED).otherwise(OPEN)
+        members = divided.attach(labelled, spread_by=["doc_id"], how="inner")
+        members = members.withColumn("standing", standing).drop("weight")
+        if most_open > FEW_BLOCKS:
+            members = self._with_lone_texts(members)
+        edges = materialize(self._connect(members.withColumn("tiles", _open_tiles())))
+        return roots if edges.isEmpty() else component_roots(roots.union(edges))
+
+    def _with_lone_texts(self, members: DataFrame) -> DataFrame:
+        """Tell lone texts from open ones, and count the blocks of each standing anew."""
+        is_open = F.col("standing") == OPEN
+        hopeful = self._may_link_among(members.where(is_open).select("doc_id"))
+        standing = F.when(is_open & F.col("hopeful").isNull(), LONE).otherwise(F.col("standing"))
+        members = materialize(
+            members.drop(*STANDINGS)
+            .join(hopeful.withColumn("hopeful", F.lit(True)), "doc_id", "left")
+            .withColumn("standing", standing)
+        )
+        blocks = [
+            F.ceil(F.sum(F.col("blocks") * (F.col("standing") == name).cast("int"))).alias(name)
+            for name in STANDINGS
+        ]
+        sizes = members.groupBy("cell").agg(*blocks, F.sum("blocks").alias("weight"))
+        cells = LookupTable(sizes, ["cell"], weight="weight")
+        return cells.attach(members, spread_by=["doc_id"], how="inner")
+
+    def _may_link_among(self, ids: DataFrame) -> DataFrame:
+        """Some of ``ids``, such that every link among them has an end there.
+
+        The others have too many shingles of their own, as do forms filled in from one template.
+        """
+        texts, adds = only_keys(self._texts, ids), "keys array<long>, too_many long"
+        shingled = map_texts(texts, partial(_whole_sets, self._rule), adds, keep=["doc_id"])
+        sets = materialize(shingled.withColumn("set_id", F.monotonically_increasing_id()))
+        hopeful = _not_alone(sets.select("set_id", "keys"), sets.select("set_id", "too_many"))
+        return sets.join(hopeful, "set_id", "left_semi").select("doc_id").distinct()
+
     def _connect(self, tiled: DataFrame) -> DataFrame:
         return self._in_tiles(tiled, _spanning_links, "node long, root long")
 
@@ -177,10 +239,15 @@ def _fine_sketches(rule: Similarity, texts: pa.Array) -> list:
     return [sets.sizes, band_keys(sets, rule, spread=FINE, with_spare=True)]
 
 
+def _whole_sets(rule: Similarity, texts: pa.Array) -> list:
+    sets = rule.shingle_sets(texts)
+    return [list_column(sets.values.view(np.int64), sets.bounds), rule.most_own(sets.sizes) + 1]
+
+
 def _not_alone(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ids that may have a partner, because too few of their keys are theirs alone.
 
-    ``keyed`` has an id and its ``keys``. ``wanted`` has an id and the number of differing segments
+    ``keyed`` has an id and its ``keys``. ``wanted`` has an id and the number of keys held alone
     that rules out any partner. Counting sole holders needs no join, so common keys cost nothing.
     """
     name, _ = keyed.columns
@@ -203,35 +270,26 @@ def _tile(row: Column, column: Column) -> Column:
     return F.struct(row.alias("row"), column.alias("column"))
 
 
-def _tiles_with(block: Column, partners: Column) -> Column:
-    """The tiles in which a block meets each of the first ``partners`` blocks of its cell."""
+def _tiles_with(block: Column, first: Column, stop: Column) -> Column:
+    """The tiles in which a block meets the blocks of its cell from ``first`` to before ``stop``."""
     return F.transform(
-        F.sequence(F.lit(0), partners - 1),
+        F.sequence(first, stop - 1),
         lambda other: _tile(F.least(block, other), F.greatest(block, other)),
     )
 
 
-def _open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles for all pairs of a cell but those within its largest component."""
-    labelled = materialize(
-        members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-            "cell", "doc_id", "blocks", F.coalesce("root", "doc_id").alias("label")
-        )
-    )
-    components = labelled.groupBy("cell", "label").agg(F.sum("blocks").alias("blocks"))
-    cells = components.groupBy("cell").agg(
-        F.max_by("label", "blocks").alias("largest"),
-        F.ceil(F.max("blocks")).alias("settled"),
-        F.ceil(F.sum("blocks") - F.max("blocks")).alias("open"),
-        F.sum("blocks").alias("weight"),
+def _open_tiles() -> Column:
+    """A member's tiles. Open blocks meet all of the cell; the others all but their own kind.
+
+    Blocks are numbered in the order of ``STANDINGS``, whose columns say how many each has.
+    """
+    lone, undecided, settled = map(F.col, STANDINGS)
+    first, strays, total = F.lit(0), lone + undecided, lone + undecided + settled
+    return (
+        F.when(F.col("standing") == LONE, _tiles_with(_pick(lone), lone, total))
+        .when(F.col("standing") == OPEN, _tiles_with(lone + _pick(undecided), first, total))
+        .otherwise(_tiles_with(strays + _pick(settled), first, strays))
     )
-    open_cells = LookupTable(cells.where("open > 0"), ["cell"], weight="weight")
-    open_blocks, settled_blocks = F.col("open"), F.col("settled")
-    tiles = F.when(
-        F.col("label") == F.col("largest"),
-        _tiles_with(open_blocks + _pick(settled_blocks), open_blocks),
-    ).otherwise(_tiles_with(_pick(open_blocks), open_blocks + settled_blocks))
-    return open_cells.attach(labelled, spread_by=["doc_id"], how="inner").withColumn("tiles", tiles)
 
 
 def _spanning_links(tile: Tile, labels: np.ndarray) -> pa.Table:

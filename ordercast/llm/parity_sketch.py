@@ -42,6 +42,10 @@ class Similarity:
         """The largest symmetric difference of two linked sets, given the size of the smaller."""
         return smaller_size * (100 - self.percent) // self.percent
 
+    def most_own(self, size: np.ndarray) -> np.ndarray:
+        """Of two linked sets, at least one has no more shingles than this that the other lacks."""
+        return size * (100 - self.percent) // (100 + self.percent)
+
     def allows(self, difference: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         """Whether sets link, given their symmetric difference and the sum of their sizes."""
         return difference * (100 + self.percent) <= both_sizes * (100 - self.percent)

@@ -84,18 +84,43 @@ def test_links_and_components_are_whole_when_groups_span_many_tiles(spark, as_if
     assert_rows(join.links(), [link for link in links if all(first[n] == n for n in link[:2])])
 
 
-def test_a_crowd_and_a_common_passage_cost_linear_work(spark, monkeypatch):
-    draw = random.Random(0)
-    base, passage = prose(draw, 200), prose(draw, 60)
-    crowd = [edited(draw, base, 1) for _ in range(1000)]
-    quoting = [passage + prose(draw, 60) for _ in range(1000)]
-    sent, in_tiles = [], JaccardJoin._in_tiles
+@pytest.fixture
+def sent(monkeypatch):
+    """How many texts each step of a join sends to tiles."""
+    counts, in_tiles = [], JaccardJoin._in_tiles
 
     def counting(self, tiled, *rest):
-        sent.append(tiled.selectExpr("explode(tiles)").count())
+        counts.append(tiled.selectExpr("explode(tiles)").count())
         return in_tiles(self, tiled, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_in_tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize("percent", [30, 80, 85, 100])
+def test_sets_with_too_many_own_shingles_never_link(percent):
+    rule, (common, one, other) = Similarity(percent=percent), np.indices((300, 60, 60))
+    both_lone = (one > rule.most_own(common + one)) & (other > rule.most_own(common + other))
+    linked = 100 * common >= percent * (common + one + other)
+    assert not (both_lone & linked).any() and (both_lone | linked)[one == other].all()
+
+
+def test_forms_of_one_template_cost_linear_work_and_lose_no_link(spark, sent):
+    draw = random.Random(0)
+    template = prose(draw, 170)
+    forms = [template + prose(draw, 30) for _ in range(1000)]
+    resent = [[*form, "again"] for form in forms[:4]]
+    docs = documents(spark, map(" ".join, [*forms, *resent]))
+    found = JaccardJoin(docs, block_texts=16).components().drop("n_shingles")
+    assert_rows(found, [(n, n % 1000) for n in range(1004)])
+    assert len(sent) == 2 and sent[1] <= 1.5 * sent[0]
+
+
+def test_a_crowd_and_a_common_passage_cost_linear_work(spark, sent):
+    draw = random.Random(0)
+    base, passage = prose(draw, 200), prose(draw, 60)
+    crowd = [edited(draw, base, 1) for _ in range(1000)]
+    quoting = [passage + prose(draw, 60) for _ in range(1000)]
     docs = documents(spark, map(" ".join, [*crowd, *[base] * 1000, *quoting]))
     found = JaccardJoin(docs, block_texts=16).components().drop("n_shingles")
     assert_rows(found, [(n, 0 if n < 2000 else n) for n in range(3000)])
