@@ -8,13 +8,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordercast.config import TRAINING_CUTOFF, Boosting
+from ordercast.operators.periods import during
 from ordercast.plans import features, features_sql, forecasting, ingestion, ingestion_sql
 from ordercast.schemas import TABLES
 from ordercast.sources import versions
-from ordercast.sources.tables import read_actions
+from ordercast.sources.feeds import FEEDS
+from ordercast.sources.refresh import delivery_folder, extend_shop
+from ordercast.sources.tables import read_actions, read_shop
 from ordercast.sources.versions import SourceVersion
-from tests.datasets import action, add_file, arrow_table
-from tests.support import Stopped, assert_matches_sql, assert_rows, fail_after, files_in, run_sql
+from tests.datasets import action, add_file, arrow_table, numbered, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    fail_after,
+    files_in,
+    frame,
+    run_sql,
+)
 
 QUICK = {"boosting": Boosting(rounds=1, depth=1), "cutoff_count": 1}
 
@@ -83,6 +94,25 @@ def test_a_changed_log_reaches_scoring_sets_daily_counts_and_submissions(spark,
     assert [step().where("user_id = 4242").count() for step in steps] == [1, 1, 1]
 
 
+def test_a_new_delivery_does_not_write_the_log_again(spark, tmp_path):
+    own = [action(1, 1, "2016-03-05", 1), action(2, 1, "2016-04-05", 1)]
+    shop = read_shop(spark, write_tables(tmp_path / "data", user_actions=own))
+    history = tmp_path / "history"
+
+    def merged_log(*delivered: str):
+        lines = {table: frame(spark, name, []) for table, (name, _) in FEEDS.items()}
+        lines["user_actions"] = frame(spark, "action_lines", numbered(delivered))
+        folder = delivery_folder(str(tmp_path), shop, lines)
+        return extend_shop(shop, lines, folder, str(history)).actions
+
+    assert_rows(merged_log().select("user_id"), [(1,), (2,)])
+    written = files_in(history)
+    log = merged_log(*["3,1,2016-03-06 10:00:00,,1,8,1"] * 2, "")
+    march = during(log, date(2016, 3, 1), date(2016, 4, 1))
+    assert_rows(march.select("user_id"), [(1,), (3,), (3,)])
+    assert log.count() == 4 and files_in(history) == written
+
+
 def test_the_next_fit_sees_late_actions(spark, awkward_dir, tmp_path):
     def fitted_rows() -> int:
         job = forecasting.train_purchase_model
