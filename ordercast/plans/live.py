@@ -19,7 +19,7 @@ from ordercast.streaming.aggregates import BrandDemand, OpenCarts, ProductConver
 from ordercast.streaming.alerts import AlertRule, ReplayedBuyerAlerts
 from ordercast.streaming.cart_labels import CartOrderLabels
 from ordercast.streaming.ingest import ActionIngest
-from ordercast.streaming.replay import replay_table
+from ordercast.streaming.replay import replay_by_arrival, replay_table
 from ordercast.streaming.sessions import UserSessions
 
 BATCHES = 3
@@ -168,8 +168,8 @@ def stream_live_buyer_alerts(
 
     Actions before ``live_from`` are the history. All later ones are streamed in their order of
     arrival, and a user is scored for every day on which they act, however many days a batch holds.
-    Without a ``model_path``, a model is trained and stored on cutoffs whose labels end by
-    ``live_from``.
+    The files of a log arrive in the order of their names. Without a ``model_path``, a model is
+    trained and stored on cutoffs whose labels end by ``live_from``.
 
     One row per alerted user and product, with the time of the user's latest action then, and the
     score.
@@ -183,4 +183,4 @@ def stream_live_buyer_alerts(
     rule = AlertRule(model, live_from, spec, category, threshold)
     job = ReplayedBuyerAlerts(spark, f"{folder}/live_alerts", rule)
     job.start_from(shop)
-    return replay_table(job, data_dir, "user_actions", batches)
+    return replay_by_arrival(job, data_dir, "user_actions", batches)

@@ -3,10 +3,13 @@
 A replay that was interrupted resumes from the job's checkpoint when it is run again.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from ordercast.schemas import TABLES
 from ordercast.session import materialize
@@ -21,6 +24,12 @@ MIN_FILE_ROWS = 50_000
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# The rows of one file that go into one delivery. ``position`` orders the spans of a delivery.
+SPAN_SCHEMA = (
+    "delivery BIGINT, position BIGINT, file_name STRING, length BIGINT, "
+    "first_row BIGINT, end_row BIGINT"
+)
+
 
 def replay_table(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
     """Stream the files of a source table that the job has not had yet; return the job's result.
@@ -63,6 +72,67 @@ def _untaken(listed: DataFrame, taken: DataFrame) -> DataFrame:
     return new
 
 
+def replay_by_arrival(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
+    """Like ``replay_table``, for jobs whose result depends on arrival order.
+
+    Rows arrive file by file, in the order of the files' names with numbers compared as numbers,
+    and within a file as they are stored. The files that the job has not had yet are cut into at
+    most ``batches`` consecutive ranges of that order, and each is streamed before the next is
+    written. Neither the files' times nor the way Spark splits a scan has any say.
+    """
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+    listed = materialize(files.named_listing(spark, table_path(data_dir, table)))
+    rows = read_table(spark, data_dir, table)
+    taken = BatchTable(spark, f"{job.folder}/taken", SPAN_SCHEMA)
+
+    new = _untaken(listed, taken.read()).collect()
+    is_new = F.col("_metadata.file_path").isin([file.uri for file in new])
+    sizes = dict(rows.where(is_new).groupBy("_metadata.file_path").count().collect())
+    # The cuts are stored before any is delivered, so a restart keeps them whatever its ``batches``.
+    if sizes:
+        planned = taken.read().select("delivery").dropna().distinct().count()
+        spans = list(_spans(new, sizes, batches, first_delivery=planned))
+        taken.write(len(taken.numbers()), spark.createDataFrame(spans, SPAN_SCHEMA).coalesce(1))
+
+    uris = dict(listed.select("file_name", "uri").collect())
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
+    last_begun = len(files.list_names(spark, inbox)) - 1
+    pending = sorted(taken.read().where(F.col("delivery") >= last_begun).collect())
+    for number, spans in groupby(pending, lambda span: span.delivery):
+        if not is_finished(spark, f"{inbox}/{number}"):
+            write_table(rows.where(_within(list(spans), uris)), f"{inbox}/{number}")
+        job.catch_up(reader.parquet(f"{inbox}/*"))
+    return job.read()
+
+
+def _spans(
+    new: list[Row], sizes: dict[str, int], batches: int, first_delivery: int
+) -> Iterator[tuple]:
+    """Cut files, whose row counts ``sizes`` gives by URI, into rows of ``SPAN_SCHEMA``."""
+    batch_rows, position = ceil(sum(sizes.values()) / batches), 0
+    for file in sorted(new, key=lambda file: _name_order(file.file_name)):
+        row, size = 0, sizes.get(file.uri, 0)
+        while row < size:
+            number, filled = divmod(position, batch_rows)
+            end = min(row + batch_rows - filled, size)
+            yield first_delivery + number, position, file.file_name, file.length, row, end
+            row, position = end, position + end - row
+
+
+def _name_order(name: str) -> tuple[list, str]:
+    parts = re.split("([0-9]+)", name)
+    return [int(part) if place % 2 else part for place, part in enumerate(parts)], name
+
+
+def _within(spans: list[Row], uris: dict[str, str]) -> Column:
+    """Whether a row lies in consecutive spans, of which all but the outer two are whole files."""
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    wanted = [uris[span.file_name] for span in spans]
+    from_start = (file != wanted[0]) | (row >= spans[0].first_row)
+    before_end = (file != wanted[-1]) | (row < spans[-1].end_row)
+    return file.isin(wanted) & from_start & before_end
+
+
 def replay_in_order(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Stream each delivery as one micro-batch, for jobs whose result depends on arrival order."""
     for number, delivery in enumerate(deliveries):

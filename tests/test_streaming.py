@@ -1,9 +1,11 @@
 """Streaming jobs count every row once, whatever arrives late and wherever they are stopped."""
 
+import os
 import re
 from datetime import date, datetime
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,15 +16,17 @@ from ordercast.operators.feature_sets import labelled_sets, scoring_sets
 from ordercast.operators.periods import during
 from ordercast.plans import live, live_sql
 from ordercast.schemas import PAIR, TABLES
+from ordercast.session import session_settings
 from ordercast.sources.parquet import BatchTable
 from ordercast.sources.tables import read_actions, read_shop
 from ordercast.streaming.aggregates import OpenCarts
 from ordercast.streaming.alerts import AlertRule, BuyerAlerts
 from ordercast.streaming.cart_labels import CartOrderLabels
+from ordercast.streaming.job import StreamJob
 from ordercast.streaming.live_table import LiveTable
-from ordercast.streaming.replay import replay_in_order
+from ordercast.streaming.replay import replay_by_arrival, replay_in_order
 from ordercast.streaming.sessions import UserSessions
-from tests.datasets import action, add_file
+from tests.datasets import action, add_file, arrow_table, write_tables
 from tests.support import Stopped, assert_matches_sql, assert_rows, fail_after, frame, rows_of
 
 
@@ -219,6 +223,62 @@ def test_daily_batches_survive_a_stop_and_read_a_bounded_past(
     assert max(map(len, opened)) == 2
 
 
+@pytest.mark.parametrize("splits", [1, 2])
+def test_alerts_do_not_depend_on_how_the_scan_is_split(spark, tmp_path, monkeypatch, splits):
+    class CountsTheDaysViews:
+        def score(self, rows):
+            return rows.withColumn("score", F.col("action_1_1") / 10)
+
+    # Each product reaches the threshold on one day only, so a day that goes unscored shows.
+    days = range(1, 25)
+    log = [acts(1, "10:00", day, product=day) for day in days]
+    data_dir, path = write_tables(tmp_path), tmp_path / "user_actions.parquet"
+    pq.write_table(arrow_table(TABLES["user_actions"], log), path, row_group_size=12)
+    monkeypatch.setattr(PurchaseModel, "load", lambda *_: CountsTheDaysViews())
+    options = {"live_from": date(2016, 3, 1), "threshold": 0.1, "batches": 3}
+    split_bytes = "128m" if splits == 1 else str(path.stat().st_size // 8)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        scanned = read_actions(spark, data_dir).select(F.spark_partition_id())
+        assert scanned.distinct().count() == splits
+        alerts = live.stream_live_buyer_alerts(spark, data_dir, model_path="stand-in", **options)
+        assert_rows(alerts, [(1, day, at("10:00", day), 0.1) for day in days])
+
+
+def test_a_replay_by_arrival_keeps_its_order_across_files_stops_and_reruns(
+    spark, tmp_path, monkeypatch
+):
+    seen = BatchTable(spark, str(tmp_path / "seen"), "sku_id BIGINT")
+
+    class Recorder(StreamJob):
+        def write_batch(self, batch, number):
+            seen.write(number, batch)
+
+        def read(self):
+            return seen.read()
+
+    def replay(batches: int):
+        job = Recorder(spark, str(tmp_path / "job"))
+        return replay_by_arrival(job, str(tmp_path), "user_actions", batches)
+
+    def add(name: str, products: range, modified: int) -> None:
+        add_file(tmp_path, name, [acts(1, "10:00", product=product) for product in products])
+        os.utime(tmp_path / "user_actions.parquet" / f"{name}.parquet", (modified, modified))
+
+    add("part 0", range(0), modified=4000)
+    assert replay(3).isEmpty()
+    add("part 1", range(4), modified=3000)
+    add("part 2", range(4, 5), modified=2000)
+    add("part 10", range(5, 9), modified=1000)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(Recorder, "write_batch", fail_after(Recorder.write_batch, 2))
+        replay(3)
+    add("later", range(9, 12), modified=500)
+    assert_rows(replay(1), [(product, product // 3) for product in range(12)])
+    add("later", range(9, 13), modified=500)
+    with pytest.raises(ValueError, match="later.parquet has changed"):
+        replay(1)
+
+
 def test_a_late_action_counts_and_alerts_as_of_the_users_latest(spark, empty_dir, tmp_path):
     class CountsViews:
         def score(self, rows):
