@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ordercast.llm.batches import prepare_workers
 from ordercast.llm.feistel import Permutation
-from ordercast.llm.pii_formats import CANDIDATE, KINDS
+from ordercast.llm.pii_formats import CANDIDATE, KINDS, MAX_OVERLAP
 
 RESULT_TYPE = "text string, findings array<struct<kind: string, start: int, end: int>>"
 
@@ -50,7 +50,7 @@ def permute_text(text: str, move: Permutation) -> tuple[str, list[tuple[str, int
         while match := CANDIDATE.search(text, at, line_end):
             image = KINDS[match.lastgroup][1](match[0], move)
             if image is None:
-                at = match.start() + 1
+                at = max(match.start() + 1, match.end() - MAX_OVERLAP)
                 continue
             start = written + match.start() - copied
             pieces += [text[copied : match.start()], image]

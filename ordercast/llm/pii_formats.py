@@ -24,6 +24,21 @@ CARD_NETWORKS = "23456"
 
 # Issuers' prefixes of access keys. They say what a key is for and are kept.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_live_|xox[abp]-"
+
+# Secrets are permuted in chunks of this length, as one permutation takes quadratic time.
+SECRET_CHUNK = 512
+
+# A value that starts within an invalid match and ends beyond it starts at most this far from the
+# match's end. The longest such overlap is the part of an email address before the "@".
+MAX_OVERLAP = 64
+
+_EMAIL = r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?!\w)"
+_SECRET_NAME = (
+    r"\w{0,32}+(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=_key)|(?<=apikey))"
+    r"""["']? {0,4}[=:] {0,4}["']?"""
+)
+# A secret goes on to the end of its run, across inner dots, or to the name of the next secret.
+_SECRET_RUN = rf"(?!\.)(?:\w++|(?:[+/-]|=?=?\.++(?=[\w+/-]))(?!{_SECRET_NAME}[\w+/.-]{{8}}))++"
 _MONTH = "|".join(MONTHS)
 _NUMBER_START, _NUMBER_END = r"(?<![0-9][.,-])", r"(?!\w|[.,-][0-9])"
 
@@ -109,10 +124,14 @@ def _email(text: str, move: Permutation) -> str:
 
 def _secret(text: str, move: Permutation) -> str | None:
     """A value without a digit is taken for a word or a name in code."""
-    kept = re.match(rf"""[^=:]*[=:] *["']?|{KEY_PREFIX}""", text).end()
+    kept = re.match(f"{_SECRET_NAME}|{KEY_PREFIX}", text).end()
     if not _digits(text[kept:]):
         return None
-    return text[:kept] + _permuted(text[kept:], move, HEX_AND_LETTERS, "secret")
+    pieces = [text[:kept]]
+    for number, at in enumerate(range(kept, len(text), SECRET_CHUNK)):
+        tweak = f"secret {number}" if number else "secret"
+        pieces.append(_permuted(text[at : at + SECRET_CHUNK], move, HEX_AND_LETTERS, tweak))
+    return "".join(pieces)
 
 
 def _date(text: str, move: Permutation) -> str | None:
@@ -149,12 +168,12 @@ def _number(*forms: str) -> str:
 
 
 # Where two kinds match at one place, the earlier wins. No pattern spans a line end, and every
-# repeat is bounded, so a scan takes linear time.
+# repeat is bounded or possessive, so a scan takes linear time.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?!\w)", _email),
+    "email": (_EMAIL, _email),
     "secret": (
-        rf"""(?:{KEY_PREFIX})[\w-]{{16,512}}|\w{{0,32}}+(?i:(?<=token)|(?<=secret)|(?<=password)"""
-        r"""|(?<=_key)|(?<=apikey))["']? {0,4}[=:] {0,4}["']?[\w+/-]{8,512}+(?![\w.%+-]{0,64}@)""",
+        rf"(?:{KEY_PREFIX})(?=[\w.-]{{15}}\.*+[\w-]){_SECRET_RUN}"
+        rf"|{_SECRET_NAME}(?!{_EMAIL})(?=[\w+/.-]{{7}}\.*+[\w+/-]){_SECRET_RUN}",
         _secret,
     ),
     "iban": (
