@@ -3,8 +3,8 @@
 After Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009). From labelled pages, each kind of token gets its chance of lying within the
 article. A word scores that chance, which is positive, and a tag its logarithm, which is negative.
-Pages label themselves where they have an ``<article>`` or ``<main>`` element. They are counted both
-with that markup and as if it were missing, which gives the weights for pages that lack it.
+Pages label themselves where they have an ``<article>`` or ``<main>`` element. The labels serve
+only for learning: a token scores the same within such an element as beside it.
 """
 
 import math
@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.llm.batches import map_texts
-from ordercast.llm.html_tokens import INLINE, LINK_WORD, UNMARKED, WORD, Token, tokenize
-
-# Where a token lies: within the element that marks the article, beside it, or on a page without.
-INSIDE, OUTSIDE, UNKNOWN = "inside", "outside", "unknown"
+from ordercast.llm.html_tokens import IN_ARTICLE, IN_MAIN, INLINE, LINK_WORD, WORD, Token, tokenize
 
 # Elements that running text is made of. Until pages say otherwise, they seldom end an article.
 PROSE = INLINE | set("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 
-Feature = tuple[str, str]
+HEADING_ENDS = {f"</h{level}>" for level in range(1, 7)}
+ARTICLE_STARTS = {"<article>", "<main>"}
 
 
 def best_subsequence(scores: Iterable[float]) -> slice:
@@ -44,7 +42,7 @@ def best_subsequence(scores: Iterable[float]) -> slice:
 class Extractor:
     """``counts`` holds, by feature, how often it was seen within an article and at all."""
 
-    counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
+    counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, pages: DataFrame) -> "Extractor":
@@ -52,16 +50,14 @@ class Extractor:
 
         Every token counts. There are a few hundred features at most, whatever the pages hold.
         """
-        adds = "seen array<struct<zone: string, kind: string, inside: long, total: long>>"
+        adds = "seen array<struct<feature: string, inside: long, total: long>>"
         counts = (
             map_texts(pages, _feature_counts, adds, keep=[], column="html")
             .select(F.inline("seen"))
-            .groupBy("zone", "kind")
+            .groupBy("feature")
             .agg(F.sum("inside"), F.sum("total"))
         )
-        return cls(
-            {(zone, kind): (inside, total) for zone, kind, inside, total in counts.collect()}
-        )
+        return cls({feature: (inside, total) for feature, inside, total in counts.collect()})
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """``pages`` with ``text`` in place of ``html``: the article's words, joined by one space.
@@ -88,39 +84,53 @@ class Extractor:
         region = best_subsequence(weights[f] * token.count for f, token in zip(features, tokens))
         return " ".join("".join(token.text for token in tokens[region]).split())
 
-    def weight(self, feature: Feature) -> float:
+    def weight(self, feature: str) -> float:
         """The score of one word or tag. The prior counts as one more sighting."""
         inside, total = self.counts.get(feature, (0, 0))
-        chance = (inside + _prior(*feature)) / (total + 1)
-        return chance if feature[1] in (WORD, LINK_WORD) else math.log(chance)
+        chance = (inside + _prior(feature)) / (total + 1)
+        return chance if feature in (WORD, LINK_WORD) else math.log(chance)
 
 
-def _prior(zone: str, kind: str) -> float:
-    if zone != UNKNOWN:
-        return 0.99 if zone == INSIDE else 0.001
-    if kind == LINK_WORD:
+def _prior(feature: str) -> float:
+    if feature == LINK_WORD:
         return 0.1
-    return 0.9 if kind == WORD or kind.strip("</>") in PROSE else 0.3
+    return 0.9 if feature == WORD or feature.strip("</>") in PROSE else 0.3
+
+
+def _features(tokens: list[Token]) -> list[str]:
+    """What each token is scored as. An article that starts right after a heading continues it.
+
+    No label includes its own start tag, so that tag's learned weight would cut the headline off.
+    """
+    features, after_heading = [], False
+    for token in tokens:
+        continues = after_heading and token.feature in ARTICLE_STARTS
+        features.append("<p>" if continues else token.feature)
+        if token.count and not continues:
+            after_heading = token.feature in HEADING_ENDS
+    return features
 
 
-def _features(tokens: list[Token]) -> list[Feature]:
-    mark = max((token.mark for token in tokens if token.feature == WORD and token.count), default=0)
-    if mark == UNMARKED:
-        return [(UNKNOWN, token.feature) for token in tokens]
-    return [(INSIDE if token.mark >= mark else OUTSIDE, token.feature) for token in tokens]
+def _article_mark(tokens: list[Token]) -> int | None:
+    """The plainest mark that covers half of the page's words. One with fewer may be a teaser's."""
+    words = [token for token in tokens if token.feature == WORD]
+    total = sum(token.count for token in words)
+    for mark in (IN_ARTICLE, IN_MAIN):
+        if 0 < total <= 2 * sum(token.count for token in words if token.mark >= mark):
+            return mark
+    return None
 
 
 def _feature_counts(htmls: pa.Array) -> list:
     """The counts of all these pages together, in the row of the first."""
-    total = Counter()
+    inside, total = Counter(), Counter()
     for html in htmls.to_pylist():
         tokens = tokenize(html)
-        for feature, token in zip(_features(tokens), tokens):
-            total[feature] += token.count
-    labelled = [(zone, kind, count) for (zone, kind), count in total.items() if zone != UNKNOWN]
-    rows = [
-        (seen_as, kind, count if zone == INSIDE else 0, count)
-        for zone, kind, count in labelled
-        for seen_as in (zone, UNKNOWN)
-    ]
+        if (mark := _article_mark(tokens)) is None:
+            continue
+        for token in tokens:
+            total[token.feature] += token.count
+            if token.mark >= mark:
+                inside[token.feature] += token.count
+    rows = [(feature, inside[feature], count) for feature, count in total.items()]
     return [[rows, *[[]] * (len(htmls) - 1)]]

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ordercast.llm import jobs
-from ordercast.llm.main_text import UNKNOWN, Extractor, best_subsequence
+from ordercast.llm.main_text import Extractor, best_subsequence
 from ordercast.llm.tables import read_pages
 from tests.llm.support import run_sql, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
@@ -55,9 +55,23 @@ def test_the_article_is_found_in_layouts_never_seen(fitted, html):
     assert Extractor().text_of(html) == TEXT
 
 
+@pytest.mark.parametrize("element", ["main", "div"])
+def test_a_marked_teaser_does_not_displace_the_story(spark, fitted, element):
+    html = f"<{element}>{STORY}</{element}>{MENU}<article class=card><p>Read this next</article>"
+    on_such_pages = Extractor.fit(frame(spark, "html STRING", [(html,)] * 200))
+    assert fitted.text_of(html) == Extractor().text_of(html) == TEXT
+    assert on_such_pages.text_of(html) == TEXT
+
+
+@pytest.mark.parametrize("start", ["<article>", "<main>", "<main>\n<article>"])
+def test_a_headline_just_before_the_article_is_kept(fitted, start):
+    html = f"<div>{MENU}</div><h1>Flood</h1>\n{start}{STORY}"
+    assert fitted.text_of(html) == Extractor().text_of(html) == f"Flood {TEXT}"
+
+
 def test_words_score_positive_and_tags_negative(fitted):
-    assert all((fitted.weight(feature) > 0) == ("word" in feature[1]) for feature in fitted.counts)
-    assert fitted.weight((UNKNOWN, "<p>")) > -0.1 > -3 > fitted.weight((UNKNOWN, "furniture"))
+    assert all((fitted.weight(feature) > 0) == ("word" in feature) for feature in fitted.counts)
+    assert fitted.weight("<p>") > -0.1 > -3 > fitted.weight("furniture")
 
 
 def test_labelled_pages_teach_where_unlabelled_ones_end(spark):
@@ -70,7 +84,7 @@ def test_labelled_pages_teach_where_unlabelled_ones_end(spark):
 def test_any_number_of_tag_names_is_counted_in_a_few_features(spark):
     tags = "".join(f"<x-{number}>" for number in range(20_000))
     counts = Extractor.fit(frame(spark, "html STRING", [(f"<article>one{tags}two",)])).counts
-    assert counts[UNKNOWN, "<custom>"] == (20_000, 20_000) and len(counts) < 10
+    assert counts["<custom>"] == (20_000, 20_000) and len(counts) < 10
 
 
 def test_odd_pages(spark, fitted):
