@@ -108,18 +108,21 @@ def feature_store_backfill(
     if first_run:
         features.labelled(sorted(cutoffs)[:first_run])
     widest = max(spec.windows)
-    return (
-        features.labelled(cutoffs, rebuild)
-        .groupBy("cutoff")
-        .agg(
-            F.count("*").alias("candidates"),
-            F.sum("label").alias("positives"),
-            F.count_if(F.col("cate") == config.TARGET_CATEGORY).alias("target_candidates"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.sum(F.expr(" + ".join(window_columns([widest])))).alias(f"actions_{widest}"),
-            *[F.avg(name).alias(f"mean_{name}") for name in WATCHED_FEATURES],
-        )
-    )
+    stored = features.labelled(cutoffs, rebuild)
+    counts = {
+        "candidates": F.count("*"),
+        "positives": F.sum("label"),
+        "target_candidates": F.count_if(F.col("cate") == config.TARGET_CATEGORY),
+    }
+    levels = {
+        f"actions_{widest}": F.sum(F.expr(" + ".join(window_columns([widest])))),
+        **{f"mean_{name}": F.avg(name) for name in WATCHED_FEATURES},
+    }
+    by_cutoff = stored.groupBy("cutoff")
+    totals = by_cutoff.agg(*[value.alias(name) for name, value in (counts | levels).items()])
+    # Beside a distinct count, all the other aggregates would be held once for every user.
+    users = by_cutoff.agg(F.count_distinct("user_id").alias("user_count"))
+    return totals.join(users, "cutoff").select("cutoff", *counts, "user_count", *levels)
 
 
 def refresh_stored_tables(

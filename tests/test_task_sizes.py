@@ -1,5 +1,7 @@
 """Wide rows are dealt to tasks by their number, whatever the session's shuffle settings."""
 
+import re
+
 import pytest
 
 from ordercast.config import TRAINING_CUTOFF, cutoffs_ending
@@ -8,7 +10,7 @@ from ordercast.operators.joins import LookupTable
 from ordercast.plans import features, features_sql
 from ordercast.session import session_settings
 from ordercast.sources.tables import SHOP_TABLES, read_table, table_path
-from tests.support import assert_matches_sql, assert_rows, largest_task_share
+from tests.support import assert_matches_sql, assert_rows, largest_task_share, plan_of
 
 CUTOFFS = cutoffs_ending(TRAINING_CUTOFF, 3)
 
@@ -71,3 +73,17 @@ def test_stacked_sets_of_a_long_log_are_spread_over_tasks(spark, busy_dir, one_s
 def test_stacked_sets_are_the_same_in_sized_tasks(spark, tiny_dir, as_if_large, small_tasks):
     stacked = features.stacked_training_set(spark, tiny_dir)
     assert_matches_sql(stacked, tiny_dir, features_sql.STACKED_TRAINING_SET)
+
+
+def test_a_backfill_writes_from_many_tasks_and_holds_no_sums_per_user(
+    spark, busy_dir, one_shuffle_task, tmp_path
+):
+    summary = features.feature_store_backfill(
+        spark, busy_dir, cutoffs=CUTOFFS, first_run=0, output_dir=str(tmp_path)
+    )
+    writers = {path.name.split("-")[1] for path in tmp_path.rglob("part-*.parquet")}
+    assert len(writers) > 1
+    per_user = re.findall(r"Keys \[2\]: .*user_id.*\nFunctions(.*)", plan_of(summary))
+    assert set(per_user) == {": []"}
+    sizes = summary["cutoff", "candidates", "user_count", "actions_15"]
+    assert_rows(sizes, [(cutoff, 6000, 3000, 1_200_000) for cutoff in CUTOFFS])
