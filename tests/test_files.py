@@ -1,6 +1,7 @@
 """CSV input and output, stored results and scans through a caller's code."""
 
 import re
+import time
 from datetime import date
 from pathlib import Path
 
@@ -98,6 +99,40 @@ def test_a_range_scan_opens_no_other_month(spark, awkward_dir, tmp_path):
     assert nothing.isEmpty() and nothing.dtypes == scanned.dtypes
 
 
+def made_up_log(spark, rows: int, months: int):
+    """One task's worth of actions that change their month from row to row."""
+    return spark.range(rows, numPartitions=1).selectExpr(
+        "id AS user_id",
+        "id AS sku_id",
+        f"TIMESTAMP_NTZ'2000-01-01' + make_ym_interval(0, int(id % {months})) AS action_time",
+        *[f"1 AS {name}" for name in ("model_id", "action_type", "cate", "brand")],
+    )
+
+
+def test_an_export_writes_rows_before_it_has_read_them_all(spark, tmp_path):
+    log, folder = made_up_log(spark, 100_000, months=3), tmp_path / "months"
+
+    def until_all_months_are_open(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(folder.rglob("*.csv"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the export holds its rows back")
+            time.sleep(0.05)
+
+    settings = spark.conf.getAll
+    write_monthly_actions(log.mapInArrow(until_all_months_are_open, log.schema), str(folder))
+    assert spark.conf.getAll == settings
+    assert spark.read.csv(str(folder), header=True).count() == 100_000
+
+
+def test_an_export_of_more_months_than_open_files_loses_no_row(spark, tmp_path):
+    log, folder = made_up_log(spark, 500, months=125), str(tmp_path / "months")
+    write_monthly_actions(log, folder)
+    scanned = read_monthly_actions(spark, folder, date(2000, 1, 1), date(2011, 1, 1))
+    assert_rows(scanned, log.drop("model_id"))
+
+
 def test_a_trusted_export_with_a_bad_value_fails_loudly(spark, tmp_path):
     (tmp_path / "products.csv").write_text(f"{PRODUCT_FEED.header}\n1,1,1,1,8,none")
     with pytest.raises(Exception, match="none"):
