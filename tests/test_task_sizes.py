@@ -87,3 +87,18 @@ def test_a_backfill_writes_from_many_tasks_and_holds_no_sums_per_user(
     assert set(per_user) == {": []"}
     sizes = summary["cutoff", "candidates", "user_count", "actions_15"]
     assert_rows(sizes, [(cutoff, 6000, 3000, 1_200_000) for cutoff in CUTOFFS])
+
+
+def test_nine_windows_of_a_long_log_are_widened_after_the_last_shuffle(
+    spark, busy_dir, one_shuffle_task
+):
+    counts = features.nine_window_counts(spark, busy_dir, cutoff=TRAINING_CUTOFF)
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(counts))
+    assert max(map(int, widths)) == 11
+    assert largest_task_share(counts) < 0.7
+
+
+def test_nine_windows_are_the_same_in_sized_tasks(spark, tiny_dir, small_tasks):
+    counts = features.nine_window_counts(spark, tiny_dir)
+    assert "REPARTITION_BY_NUM" in plan_of(counts)
+    assert_matches_sql(counts, tiny_dir, features_sql.NINE_WINDOW_COUNTS)
