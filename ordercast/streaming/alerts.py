@@ -205,8 +205,11 @@ class BuyerAlerts(StreamJob):
 
     def _first_crossings(self, features: DataFrame) -> DataFrame:
         earliest_then_highest = F.struct("last_action", -F.col("score"))
+        # A filter on the plain score would be pushed below it, and walk all the trees again.
+        computed_once = F.explode(F.array("score")).alias("score")
         return (
             self.rule.model.score(features)
+            .select(*PAIR, "last_action", computed_once)
             .where(F.col("score") >= self.rule.threshold)
             .groupBy(*PAIR)
             .agg(
