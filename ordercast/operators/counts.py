stored_tables_refresh: share scans of the log between stored parts

Symptom: Rebuilding one cutoff read the whole action log eight times, and every refresh listed the log's files six times.
Evidence: On 8.1 million actions, four refreshes read 152.5 million rows in 271 stages and 1,409 tasks; each window, the labels and the row count that sizes tasks had a scan of their own.
Fix: The labels and the shorter windows come from one small table of daily counts, tasks are sized from the stored widest window, and the parts share one listing of the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2010 -> 1806 s, shuffle 2.87 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 7.80 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 7268 -> 7000 s, shuffle 19.07 -> 19.46 GB, spill 0.00 -> 0.00 GB, read 74.11 -> 46.81 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2176 -> 1662 s, shuffle 3.57 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 7.83 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,7 +14,7 @@ from ordercast.config import HISTORY_START, WINDOWS
 from ordercast.functions.measures import sums
 from ordercast.operators.periods import action_day, around_cutoffs, during
 from ordercast.operators.task_sizes import tasks_for
-from ordercast.schemas import ACTION_TYPES, CANDIDATE, COUNT_COLUMNS, PAIR
+from ordercast.schemas import ACTION_TYPES, CANDIDATE, COUNT_COLUMNS, ORDER, PAIR
 
 
 def with_indicators(actions: DataFrame) -> DataFrame:
@@ -31,6 +31,20 @@ def daily_counts(actions: DataFrame, *more: Column) -> DataFrame:
     return by_day.agg(*sums(COUNT_COLUMNS), *more)
 
 
+def days_around(
+    actions: DataFrame, cutoffs: Sequence[date], *, before: int, after: int
+) -> DataFrame:
+    """The ``daily_counts`` that the windows and labels of the cutoffs need, from one scan.
+
+    They begin ``before`` days ahead of the first cutoff. Of the ``after`` days from the last cutoff
+    on, only the orders are counted.
+    """
+    last = max(cutoffs)
+    in_reach = during(actions, min(cutoffs) - timedelta(before), last + timedelta(after))
+    is_needed = (F.col("action_day") < last) | (F.col(f"action_{ORDER}") > 0)
+    return daily_counts(with_indicators(in_reach).where(is_needed))
+
+
 def range_counts(actions: DataFrame, start: date, end: date) -> DataFrame:
     """The six counts per candidate over ``[start, end)``."""
     in_range = with_indicators(during(actions, start, end))
@@ -43,11 +57,26 @@ def _span(cutoffs: Sequence[date], windows: Sequence[int]) -> tuple[date, date]:
     return min(cutoffs) - timedelta(max(windows)), max(cutoffs)
 
 
-def window_tasks(actions: DataFrame, cutoffs: Sequence[date], windows: Sequence[int]) -> int:
-    """The ``tasks`` that hold ``window_counts`` even if every action is another candidate's."""
+def _actions_behind(counts: DataFrame) -> int:
+    """A row whose actions are all of unknown types counts as one."""
+    actions = F.expr(f"greatest({' + '.join(COUNT_COLUMNS)}, 1)")
+    return counts.agg(F.sum(actions)).first()[0] or 0
+
+
+def window_tasks(
+    actions: DataFrame,
+    cutoffs: Sequence[date],
+    windows: Sequence[int],
+    counted: DataFrame | None = None,
+) -> int:
+    """The ``tasks`` that hold ``window_counts`` even if every action is another candidate's.
+
+    If a count table has ``counted`` the actions of these windows, it is read in their place.
+    """
     if actions.isStreaming:
         return 0
-    row_count = during(actions, *_span(cutoffs, windows)).count()
+    in_windows = during(actions, *_span(cutoffs, windows))
+    row_count = in_windows.count() if counted is None else _actions_behind(counted)
     overlap = max(
         sum(0 <= (later - cutoff).days < max(windows) for later in cutoffs) for cutoff in cutoffs
     )

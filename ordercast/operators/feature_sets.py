@@ -84,7 +84,8 @@ def halved_set_from_parts(
     parts: FeatureParts, shop: Shop, cutoff: date, spec: FeatureSpec
 ) -> DataFrame:
     """``halved_sets`` of one cutoff, for which the shop supplies only ratios and the catalogue."""
-    tasks = window_tasks(shop.actions, [cutoff], spec.windows)
+    widest = parts.range_counts.where(F.col("window_days") == max(spec.windows))
+    tasks = window_tasks(shop.actions, [cutoff], spec.windows, counted=widest)
 
     def halved_counts() -> DataFrame:
         counts = side_by_side_counts(in_tasks(parts.range_counts, tasks, *PAIR), spec.windows)

@@ -1,21 +1,21 @@
 """The four small tables that a feature set is made of, each stored until its own source changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.config import FeatureSpec
-from ordercast.operators.counts import range_counts
+from ordercast.operators.counts import days_around, range_counts
 from ordercast.operators.feature_sets import FeatureParts
 from ordercast.operators.labels import ordered_pairs
 from ordercast.operators.profiles import user_features
 from ordercast.operators.reviews import reviews_as_of
 from ordercast.schemas import COUNT_COLUMNS
-from ordercast.session import side_by_side
+from ordercast.session import materialize, side_by_side
 from ordercast.sources.tables import read_actions, read_table
 from ordercast.sources.versions import SourceVersion, provide_cutoffs, provide_table
 
@@ -27,6 +27,9 @@ REVIEW_SCHEMA = (
     "cutoff DATE, sku_id BIGINT, comment_num INT, has_bad_comment INT, bad_comment_rate DOUBLE"
 )
 
+# Gives daily counts to build from in place of the log. It is called only for a stale table.
+Days = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class PartStore:
@@ -52,35 +55,57 @@ class PartStore:
         path = f"{self.folder}/review_states"
         return provide_cutoffs(self.spark, path, REVIEW_SCHEMA, states, build)
 
-    def range_counts(self, start: date, end: date) -> DataFrame:
+    def range_counts(self, start: date, end: date, days: Days | None = None) -> DataFrame:
         """The six counts per candidate over ``[start, end)``."""
         log, version = self._log
         path = f"{self.folder}/pair_counts/{start}_{end}"
-        build = partial(range_counts, log, start, end)
+
+        def build() -> DataFrame:
+            return range_counts(days() if days else log, start, end)
+
         return provide_table(self.spark, path, RANGE_SCHEMA, version.through(end), build)
 
-    def labels(self, cutoffs: Sequence[date]) -> DataFrame:
+    def labels(self, cutoffs: Sequence[date], days: Days | None = None) -> DataFrame:
         """The pairs ordered after the cutoffs."""
-        (log, version), days = self._log, self.spec.horizon_days
-        states = {day: repr((version.through(day + timedelta(days)), days)) for day in cutoffs}
-        build = partial(ordered_pairs, log, horizon_days=days)
+        (log, version), ahead = self._log, self.spec.horizon_days
+        states = {day: repr((version.through(day + timedelta(ahead)), ahead)) for day in cutoffs}
+
+        def build(stale: list[date]) -> DataFrame:
+            return ordered_pairs(days() if days else log, stale, ahead)
+
         return provide_cutoffs(self.spark, f"{self.folder}/labels", LABEL_SCHEMA, states, build)
 
     def parts(self, cutoff: date) -> FeatureParts:
-        """All four tables of a cutoff."""
+        """All four tables of a cutoff.
+
+        The labels and the shorter windows share one scan of the log. The widest window has its own,
+        as counting it by day first would shuffle its rows twice.
+        """
+        # Found before the threads start, or each of them would list the log's files again.
+        log, _ = self._log
+        widest, *shorter = sorted(self.spec.windows, reverse=True)
+
+        @cache
+        def nearest_days() -> DataFrame:
+            before, after = max(shorter, default=0), self.spec.horizon_days
+            return materialize(days_around(log, [cutoff], before=before, after=after))
+
+        def window(length: int, days: Days | None = None) -> DataFrame:
+            counts = self.range_counts(cutoff - timedelta(length), cutoff, days)
+            return counts.withColumn("window_days", F.lit(length))
 
-        def window(days: int) -> DataFrame:
-            counts = self.range_counts(cutoff - timedelta(days), cutoff)
-            return counts.withColumn("window_days", F.lit(days))
+        def labels_and_shorter_windows() -> list[DataFrame]:
+            windows = [window(length, nearest_days) for length in shorter]
+            return [self.labels([cutoff], nearest_days), *windows]
 
-        users, reviews, labels, *windows = side_by_side(
+        users, reviews, widest_window, (labels, *windows) = side_by_side(
             self.spark,
             self.user_features,
             partial(self.review_states, [cutoff]),
-            partial(self.labels, [cutoff]),
-            *(partial(window, days) for days in self.spec.windows),
+            partial(window, widest),
+            labels_and_shorter_windows,
         )
-        return FeatureParts(users, reviews, reduce(DataFrame.union, windows), labels)
+        return FeatureParts(users, reviews, reduce(DataFrame.union, windows, widest_window), labels)
 
     @cached_property
     def _log(self) -> tuple[DataFrame, SourceVersion]:

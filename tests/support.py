@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +110,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read_from(actions: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same actions, and a count of their rows that grows with every scan of them."""
+    read = actions.sparkSession.sparkContext.accumulator(0)
+    is_read = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+    return actions.where(is_read()), read
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task makes."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
