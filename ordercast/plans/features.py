@@ -106,9 +106,9 @@ def feature_store_backfill(
     """
     features = FeatureStore.open(spark, data_dir, output_folder(spark, output_dir), spec)
     if first_run:
-        features.labelled(sorted(cutoffs)[:first_run])
+        features.labelled(sorted(cutoffs)[:first_run], by_day=True)
     widest = max(spec.windows)
-    stored = features.labelled(cutoffs, rebuild)
+    stored = features.labelled(cutoffs, rebuild, by_day=True)
     counts = {
         "candidates": F.count("*"),
         "positives": F.sum("label"),

@@ -5,17 +5,21 @@ from datetime import timedelta
 import pytest
 
 from ordercast.config import TRAINING_CUTOFF as CUTOFF
-from ordercast.config import FeatureSpec
+from ordercast.config import FeatureSpec, cutoffs_ending
 from ordercast.operators import task_sizes
-from ordercast.operators.counts import range_counts, window_tasks
+from ordercast.operators.counts import daily_counts, range_counts, window_counts, window_tasks
+from ordercast.operators.feature_sets import halved_sets
 from ordercast.operators.labels import ordered_pairs
 from ordercast.plans import features
-from ordercast.sources import part_store
+from ordercast.session import materialize
+from ordercast.sources import feature_store, part_store
 from ordercast.sources.part_store import PartStore
 from ordercast.sources.tables import read_actions, read_shop
 from ordercast.sources.versions import SourceVersion
 from tests.datasets import action, write_tables
-from tests.support import assert_rows, rows_read_from
+from tests.support import assert_rows, plan_of, rows_read_from
+
+CUTOFFS = cutoffs_ending(CUTOFF, 3)
 
 # Made up for these tests: repeats, null keys, unknown types and the edges of windows and horizon.
 ODD_LOG = [
@@ -75,3 +79,24 @@ def test_counts_call_for_as_many_tasks_as_their_actions(spark, odd_dir, monkeypa
     log = read_actions(spark, odd_dir)
     counts = range_counts(log, CUTOFF - timedelta(15), CUTOFF)
     assert window_tasks(log, [CUTOFF], [15], counts) == window_tasks(log, [CUTOFF], [15]) > 0
+
+
+def test_a_backfill_of_odd_rows_shares_its_scans_of_the_log(spark, odd_dir, tmp_path, monkeypatch):
+    shop = read_shop(spark, odd_dir)
+    log, rows_read = rows_read_from(shop.actions)
+    monkeypatch.setattr(feature_store, "read_shop", lambda *_: shop._replace(actions=log))
+    options = {"cutoffs": CUTOFFS, "first_run": 0, "output_dir": str(tmp_path)}
+    for _ in ("into an empty store", "with nothing to rebuild"):
+        features.feature_store_backfill(spark, odd_dir, **options)
+        assert rows_read.value == 3 * len(ODD_LOG)
+    expected = halved_sets(shop, CUTOFFS, FeatureSpec())
+    stored = spark.read.parquet(f"{tmp_path}/features/labelled")
+    assert_rows(stored.select(*expected.columns), expected)
+
+
+def test_windows_over_daily_counts_take_one_shuffle(spark, odd_dir):
+    log = read_actions(spark, odd_dir)
+    days = materialize(daily_counts(log))
+    counts = window_counts(days.union(days), CUTOFFS)
+    assert plan_of(counts).count(") Exchange") == 1
+    assert_rows(counts, window_counts(log.union(log), CUTOFFS))
